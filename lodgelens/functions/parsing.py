@@ -1,24 +1,19 @@
 """Strict readers for the numbers and names in scraped text. None of them can fail a job."""
 
-INTEGER = r"[+-]?+[0-9]++"
-DECIMAL = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+"
-
-
-def is_finite(number: str) -> str:
-    """True unless the number is infinite or NaN."""
-    return f"abs({number}) < double('Infinity')"
-
 
 def parse_number(text: str, sql_type: str) -> str:
     """The text as an ``int``, ``bigint`` or finite ``double``; null if it is anything else.
 
-    Surrounding white space is ignored. The pattern comes first because a bare cast would also
-    accept ``NaN``, ``12d`` and hexadecimal notation.
+    Surrounding white space is ignored. This runs ten times per record, so it avoids regular
+    expressions and casts only once.
     """
     value = f"try_cast({text} AS {sql_type})"
-    if sql_type == "double":
-        return rf"if({text} RLIKE r'\A\s*+{DECIMAL}\s*+\z' AND {is_finite(value)}, {value}, NULL)"
-    return rf"if({text} RLIKE r'\A\s*+{INTEGER}\s*+\z', {value}, NULL)"
+    if sql_type != "double":
+        return value
+    # The cast also reads Java's notations 12d, 12f and 0x1p3.
+    is_java = " OR ".join(f"contains({text}, '{letter}')" for letter in "dDfFxX")
+    # The remainder by infinity is NaN for an infinite number and the number itself otherwise.
+    return f"if({is_java}, NULL, nanvl({value} % double('Infinity'), NULL))"
 
 
 def parse_income(text: str) -> str:

@@ -1,20 +1,17 @@
 """Plane geometry over parsed polygons (see ``wkt``) and arrays of their edges.
 
-An edge is ``struct<x1, y1, x2, y2, piece>``. It starts at its lower end (at its left end if level),
-so the two shapes on either side of a border hold the same edge and judge a point near it alike.
+An edge is ``struct<x1, y1, x2, y2, piece>``. It starts at its lower end, so the two shapes on either
+side of a border do the same arithmetic for a point near it, and only one of them claims the point.
 """
 
 
 def edges(pieces: str) -> str:
     """The edges of all rings. ``piece`` is a tag that tells the pieces of one geometry apart."""
-
-    def edge(start: str, end: str) -> str:
-        return f"""struct({start}.x AS x1, {start}.y AS y1, {end}.x AS x2, {end}.y AS y2,
-                          xxhash64(piece_number) AS piece)"""
-
-    ring_edges = f"""zip_with(
-        slice(ring, 1, size(ring) - 1), slice(ring, 2, size(ring) - 1),
-        (a, b) -> if(a.y < b.y OR a.y = b.y AND a.x <= b.x, {edge("a", "b")}, {edge("b", "a")}))"""
+    edge = """if(ring[i + 1] <= ring[i + 3],
+        struct(ring[i] AS x1, ring[i + 1] AS y1, ring[i + 2] AS x2, ring[i + 3] AS y2, {0}),
+        struct(ring[i + 2] AS x1, ring[i + 3] AS y1, ring[i] AS x2, ring[i + 1] AS y2, {0}))"""
+    tagged = edge.format("xxhash64(piece_number) AS piece")
+    ring_edges = f"transform(sequence(0, size(ring) - 4, 2), i -> {tagged})"
     piece_edges = f"flatten(transform(rings, ring -> {ring_edges}))"
     return f"flatten(transform({pieces}, (rings, piece_number) -> {piece_edges}))"
 
@@ -31,9 +28,9 @@ def bounds(edge_array: str) -> dict[str, str]:
 
 def area(pieces: str) -> str:
     """Outlines minus holes. Measuring from a ring's first point keeps small areas precise."""
-    ring_area = """abs(aggregate(sequence(1, size(ring) - 2), 0D, (twice, i) -> twice
-        + (ring[i].x - ring[0].x) * (ring[i + 1].y - ring[0].y)
-        - (ring[i + 1].x - ring[0].x) * (ring[i].y - ring[0].y))) / 2"""
+    ring_area = """abs(aggregate(sequence(2, size(ring) - 4, 2), 0D, (twice, i) -> twice
+        + (ring[i] - ring[0]) * (ring[i + 3] - ring[1])
+        - (ring[i + 2] - ring[0]) * (ring[i + 1] - ring[1]))) / 2"""
     signed = f"transform(rings, (ring, place) -> if(place = 0, 1, -1) * {ring_area})"
     return f"aggregate(flatten(transform({pieces}, rings -> {signed})), 0D, (a, b) -> a + b)"
 

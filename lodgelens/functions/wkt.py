@@ -1,13 +1,12 @@
 """POLYGON and MULTIPOLYGON well-known text as nested arrays.
 
 A parsed geometry is an array of *pieces*; a piece is an array of rings, the outline first and then
-its holes; a ring is a closed array of ``struct<x, y>``.
+its holes; a ring is the array ``[x0, y0, x1, y1, ..., x0, y0]``.
 """
 
-from lodgelens.functions.parsing import DECIMAL, is_finite
-
 # Possessive quantifiers keep the matcher's stack flat on rings of any length.
-_POINT = rf"\s*+{DECIMAL}\s++{DECIMAL}\s*+"
+_NUMBER = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+"
+_POINT = rf"\s*+{_NUMBER}\s++{_NUMBER}\s*+"
 _RING = rf"\s*+\({_POINT}(?:,{_POINT}){{3,}}+\)\s*+"
 _PIECE = rf"\s*+\({_RING}(?:,{_RING})*+\)\s*+"
 _GEOMETRY = rf"(?i)\A\s*+(?:POLYGON{_PIECE}|MULTIPOLYGON\s*+\({_PIECE}(?:,{_PIECE})*+\)\s*+)\z"
@@ -25,23 +24,18 @@ def parse_pieces(wkt: str) -> str:
     filter on it, but never the output of a generator, so each text is parsed exactly once.
     """
     piece_texts = rf"split({wkt}, r',(?=\s*+\(\s*+\()')"
-    ring_numbers = r"""transform(
+    rings = r"""transform(
         regexp_extract_all(piece_text, r'\(([^()]++)\)', 1),
-        ring_text -> cast(regexp_extract_all(ring_text, r'[^\s,]++', 0) AS array<double>))"""
-    points = """transform(
-        sequence(0, size(numbers) - 2, 2), i -> struct(numbers[i] AS x, numbers[i + 1] AS y))"""
-    pieces = (
-        f"transform({piece_texts}, piece_text -> transform({ring_numbers}, numbers -> {points}))"
-    )
-    sound_ring = f"""ring[0] = ring[size(ring) - 1]
-        AND forall(ring, p -> {is_finite("p.x")} AND {is_finite("p.y")})"""
+        ring_text -> cast(regexp_extract_all(ring_text, '[-+.0-9eE]++', 0) AS array<double>))"""
+    closed_and_finite = """ring[0] = ring[size(ring) - 2] AND ring[1] = ring[size(ring) - 1]
+        AND greatest(array_max(ring), -array_min(ring)) < double('Infinity')"""
     return f"""filter(
-        if({wkt} RLIKE r'{_GEOMETRY}', array({pieces}), NULL),
-        parsed -> forall(flatten(parsed), ring -> {sound_ring}))"""
+        if({wkt} RLIKE r'{_GEOMETRY}', array(transform({piece_texts}, piece_text -> {rings})), NULL),
+        parsed -> forall(flatten(parsed), ring -> {closed_and_finite}))"""
 
 
 def first_vertex(wkt: str) -> tuple[str, str]:
     """x and y of the first point in the text: a cheap hint of where a shape lies."""
-    pattern = rf"\(\s*+({DECIMAL})\s++({DECIMAL})"
+    pattern = rf"\(\s*+({_NUMBER})\s++({_NUMBER})"
     x, y = (f"try_cast(regexp_extract({wkt}, r'{pattern}', {i}) AS double)" for i in (1, 2))
     return x, y

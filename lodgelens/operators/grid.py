@@ -7,9 +7,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lodgelens.functions.sql import named
+
 TILES_PER_DEGREE = 4
-ITEMS_PER_CELL = 4
-CELL_KEY = ("_splits", "_cell_x", "_cell_y")
+ITEMS_PER_CELL = 2
+
+# More than the number of tiles around the globe.
+_SPAN = 400 * TILES_PER_DEGREE
+_SPLITS = "coalesce(_splits, 1L)"
 
 
 @dataclass(frozen=True)
@@ -17,7 +22,7 @@ class Grid:
     """The globe in quarter-degree tiles, each split as finely as its content calls for.
 
     A downtown tract is a thousand times narrower than a desert one, so no single cell size suits
-    both. ``tiles`` lists the split tiles only. The globe has about a million tiles, at 24 bytes
+    both. ``tiles`` lists the split tiles only. The globe has about a million tiles, at 16 bytes
     each, which bounds its size whatever the data and makes it safe to broadcast.
     """
 
@@ -29,44 +34,55 @@ class Grid:
         positions = items.selectExpr(f"inline(array(struct({x} AS x, {y} AS y)))")
         counts = (
             positions.where("abs(x) <= 180 AND abs(y) <= 90")
-            .selectExpr(f"{_tile('x')} AS _tile_x", f"{_tile('y')} AS _tile_y")
-            .groupBy("_tile_x", "_tile_y")
+            .groupBy(*named(_tile=_tile_id(_tile("x"), _tile("y"))))
             .count()
         )
         # A power of two, so that cell borders fall exactly on tile borders.
         splits = f"shiftleft(1L, cast(round(log2(count / {ITEMS_PER_CELL}) / 2) AS int))"
         crowded = counts.where(f"count > {2 * ITEMS_PER_CELL}")
-        return cls(crowded.selectExpr("_tile_x", "_tile_y", f"{splits} AS _splits"))
+        return cls(crowded.selectExpr("_tile", f"{splits} AS _splits"))
 
     def place(self, points: DataFrame, x: str, y: str) -> DataFrame:
-        """Add ``CELL_KEY``: the one cell that each point lies in."""
-        tiled = points.selectExpr("*", f"{_tile(x)} AS _tile_x", f"{_tile(y)} AS _tile_y")
-        return self._with_splits(tiled).selectExpr(
-            "* EXCEPT (_tile_x, _tile_y)", f"{_cell(x)} AS _cell_x", f"{_cell(y)} AS _cell_y"
+        """Add ``_cell``: the one cell that each point lies in."""
+        cell = _cell_id(_cell(x), _cell(y))
+        return self._with_tile(points, _tile(x), _tile(y)).selectExpr(
+            "* EXCEPT (_tile, _splits)", f"{cell} AS _cell"
         )
 
     def cover(self, boxes: DataFrame, margin: float = 0.0) -> DataFrame:
-        """Repeat each box (``min_x`` .. ``max_y``) for every cell within ``margin`` of it."""
-        spans = {
-            axis: [
+        """Repeat each box (``min_x`` .. ``max_y``) for every ``_cell`` within ``margin`` of it."""
+        tiles, cells = [], []
+        for axis, limit in (("x", 180), ("y", 90)):
+            low, high = (
                 f"least(greatest({end}, -{limit}), {limit})"
                 for end in (f"min_{axis} - {margin!r}D", f"max_{axis} + {margin!r}D")
-            ]
-            for axis, limit in (("x", 180), ("y", 90))
-        }
-        for axis, (low, high) in spans.items():
-            tiles = f"sequence({_tile(low)}, {_tile(high)})"
-            boxes = boxes.selectExpr("*", f"explode({tiles}) AS _tile_{axis}")
-        boxes = self._with_splits(boxes)
-        for axis, (low, high) in spans.items():
-            first = f"greatest({_cell(low)}, _tile_{axis} * _splits)"
-            last = f"least({_cell(high)}, (_tile_{axis} + 1) * _splits - 1)"
-            boxes = boxes.selectExpr("*", f"explode(sequence({first}, {last})) AS _cell_{axis}")
-        return boxes.drop("_tile_x", "_tile_y")
-
-    def _with_splits(self, tiled: DataFrame) -> DataFrame:
-        joined = tiled.join(F.broadcast(self.tiles), ["_tile_x", "_tile_y"], "left")
-        return joined.selectExpr("* EXCEPT (_splits)", "coalesce(_splits, 1L) AS _splits")
+            )
+            first = f"greatest({_cell(low)}, _tile_{axis} * {_SPLITS})"
+            last = f"least({_cell(high)}, (_tile_{axis} + 1) * {_SPLITS} - 1)"
+            tiles.append(f"explode(sequence({_tile(low)}, {_tile(high)})) AS _tile_{axis}")
+            cells.append(f"explode(sequence({first}, {last})) AS _{axis}")
+        return (
+            self._with_tile(boxes.selectExpr("*", *tiles), "_tile_x", "_tile_y")
+            .selectExpr("*", *cells)
+            .selectExpr(
+                "* EXCEPT (_tile, _splits, _tile_x, _tile_y, _x, _y)",
+                f"{_cell_id('_x', '_y')} AS _cell",
+            )
+        )
+
+    def _with_tile(self, rows: DataFrame, tile_x: str, tile_y: str) -> DataFrame:
+        same_tile = F.expr(f"_tile = {_tile_id(tile_x, tile_y)}")
+        return rows.join(F.broadcast(self.tiles), same_tile, "left")
+
+
+def _tile_id(column: str, row: str) -> str:
+    return f"({_SPAN} * {column} + {row})"
+
+
+def _cell_id(column: str, row: str) -> str:
+    """One number per cell: an index for the whole globe at this fineness, after all coarser ones."""
+    width = f"({_SPAN} * {_SPLITS})"
+    return f"({width} * ({width} + {column}) + {row})"
 
 
 def _tile(degrees: str) -> str:
@@ -74,4 +90,4 @@ def _tile(degrees: str) -> str:
 
 
 def _cell(degrees: str) -> str:
-    return f"floor({degrees} * ({TILES_PER_DEGREE} * _splits))"
+    return f"floor({degrees} * ({TILES_PER_DEGREE} * {_SPLITS}))"

@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lodgelens.functions import planar, wkt
-from lodgelens.operators.grid import CELL_KEY, Grid
+from lodgelens.operators.grid import Grid
 from lodgelens.operators.joins import spread
 from lodgelens.storage.scratch import checkpointed
 
-_SLAB_COLUMNS = ("min_x", "min_y", "max_x", "max_y", "edges")
+# What a slab's columns are called during a join, so that they cannot clash with a point's.
+_SLAB = {name: f"_{name}" for name in ("min_x", "min_y", "max_x", "max_y", "edges")}
 
 
 def with_edges(shapes: DataFrame) -> DataFrame:
@@ -58,10 +59,10 @@ class PolygonIndex:
 
         Only shapes that agree with the point in the columns ``on`` are considered.
         """
-        inside = f"""latitude >= _slab.min_y AND latitude < _slab.max_y
-            AND longitude > _slab.min_x AND longitude < _slab.max_x
-            AND {planar.strictly_contains("_slab.edges", "longitude", "latitude")}"""
-        return self._left_join(points, on, inside, margin=0.0).drop("_slab")
+        inside = f"""latitude >= _min_y AND latitude < _max_y
+            AND longitude > _min_x AND longitude < _max_x
+            AND {planar.strictly_contains("_edges", "longitude", "latitude")}"""
+        return self._left_join(points, on, inside)
 
     def near(self, points: DataFrame, on: Sequence[str], within: float) -> DataFrame:
         """Left-join points to the shapes whose border is at most ``within`` degrees away.
@@ -69,45 +70,48 @@ class PolygonIndex:
         A shape can match several times; the least ``distance`` is the one to the shape.
         """
         reach = f"{within!r}D"
-        distance = planar.distance_to_edges("_slab.edges", "longitude", "latitude")
-        close = f"""latitude >= _slab.min_y - {reach} AND latitude <= _slab.max_y + {reach}
-            AND longitude >= _slab.min_x - {reach} AND longitude <= _slab.max_x + {reach}
+        distance = planar.distance_to_edges("_edges", "longitude", "latitude")
+        close = f"""latitude >= _min_y - {reach} AND latitude <= _max_y + {reach}
+            AND longitude >= _min_x - {reach} AND longitude <= _max_x + {reach}
             AND {distance} <= {reach}"""
-        matches = self._left_join(points, on, close, margin=within)
-        return matches.selectExpr("* EXCEPT (_slab)", f"{distance} AS distance")
+        return self._left_join(points, on, close, within, [f"{distance} AS distance"])
 
     def _left_join(
-        self, points: DataFrame, on: Sequence[str], condition: str, margin: float
+        self,
+        points: DataFrame,
+        on: Sequence[str],
+        condition: str,
+        margin: float = 0.0,
+        measures: Sequence[str] = (),
     ) -> DataFrame:
-        twins = {key: f"_shape_{key}" for key in (*on, *CELL_KEY)}
-        slab = ", ".join(_SLAB_COLUMNS)
-        cells = (
-            self.grid.cover(self.slabs, margin)
-            .selectExpr(f"* EXCEPT ({slab})", f"struct({slab}) AS _slab")
-            .withColumnsRenamed(twins)
-        )
-        same_cell = " AND ".join(f"{key} = {twin}" for key, twin in reversed(twins.items()))
+        twins = {key: f"_shape_{key}" for key in ("_cell", *on)}
+        cells = self.grid.cover(self.slabs, margin).withColumnsRenamed(twins | _SLAB)
+        same_cell = " AND ".join(f"{key} = {twin}" for key, twin in twins.items())
         placed = self.grid.place(points, "longitude", "latitude")
         joined = placed.join(cells, F.expr(f"{same_cell} AND {condition}"), "left")
-        return joined.drop(*CELL_KEY, *twins.values())
+        helpers = ", ".join(["_cell", *twins.values(), *_SLAB.values()])
+        return joined.selectExpr(f"* EXCEPT ({helpers})", *measures)
 
 
 def _cut_into_slabs(shapes: DataFrame) -> DataFrame:
     """About sqrt(n) slabs of about sqrt(n) edges balance the cost of cutting and of probing."""
     box = planar.bounds("edges")
-    count = "cast(ceil(sqrt(size(edges)) / 2) AS int)"
-
-    def height(step: str) -> str:
-        rise = f"({box['max_y']} - {box['min_y']}) * ({step}) / {count}"
-        return f"if({step} = {count}, {box['max_y']}, {box['min_y']} + {rise})"
-
-    bands = f"""transform(
-        sequence(1, {count}), i -> struct({height("i - 1")} AS low, {height("i")} AS high))"""
-    filled = f"""transform({bands}, band -> struct(
-        band.low AS low, band.high AS high,
-        filter(edges, e -> e.y2 >= band.low AND e.y1 <= band.high) AS own))"""
-    own_box = planar.bounds("slab.own")
-    slabs = f"""transform(filter({filled}, slab -> size(slab.own) > 0), slab -> struct(
-        {own_box["min_x"]} AS min_x, slab.low AS min_y,
-        {own_box["max_x"]} AS max_x, slab.high AS max_y, slab.own AS edges))"""
-    return shapes.selectExpr("* EXCEPT (edges)", f"inline({slabs})")
+    measured = shapes.selectExpr(
+        "*",
+        f"{box['min_y']} AS _bottom",
+        f"{box['max_y']} AS _top",
+        "int(ceil(sqrt(size(edges)) / 2)) AS _slabs",
+    )
+    height = "(_top - _bottom) / _slabs"
+    bands = measured.selectExpr(
+        "* EXCEPT (_bottom, _top, _slabs)",
+        f"""inline(transform(sequence(1, _slabs), i -> struct(
+            _bottom + (i - 1) * ({height}) AS min_y,
+            if(i = _slabs, _top, _bottom + i * ({height})) AS max_y)))""",
+    )
+    own = planar.bounds("own")
+    return bands.selectExpr(
+        "* EXCEPT (edges)",
+        f"""inline(transform(array(filter(edges, e -> e.y2 >= min_y AND e.y1 <= max_y)), own ->
+            struct({own["min_x"]} AS min_x, {own["max_x"]} AS max_x, own AS edges)))""",
+    )

@@ -16,14 +16,14 @@ def describe_polygons(shapes: DataFrame) -> DataFrame:
         f"{wkt.is_empty('geometry_wkt')} AS is_empty",
         f"explode_outer({wkt.parse_pieces('geometry_wkt')}) AS pieces",
     )
-    return parsed.selectExpr("*", "flatten(flatten(pieces)) AS points").selectExpr(
+    return parsed.selectExpr("*", f"{planar.edges('pieces')} AS edges").selectExpr(
         "shape_set",
         "tract_geoid",
         "if(pieces IS NOT NULL, 'ok', if(is_empty, 'empty', 'unreadable')) AS status",
         "array_size(pieces) AS piece_count",
         "array_size(flatten(pieces)) - array_size(pieces) AS hole_count",
-        "array_size(points) AS point_count",
-        *(f"array_{end}(points.{axis}) AS {end}_{axis}" for end in ("min", "max") for axis in "xy"),
+        "array_size(edges) + array_size(flatten(pieces)) AS point_count",
+        *(f"{bound} AS {name}" for name, bound in planar.bounds("edges").items()),
         f"{planar.area('pieces')} AS area",
     )
 
@@ -34,12 +34,17 @@ def adjacency(shapes: DataFrame) -> DataFrame:
     Neighbours repeat each other's vertices, so this is an equi-join on segments: no tract is
     compared with one that it does not border.
     """
-    segment = ["x1", "y1", "x2", "y2", "shape_set"]
+    segment = ["west", "east", "y1", "y2", "rises_eastwards", "shape_set"]
     sides = (
         with_edges(shapes.select("shape_set", "geoid", "geometry_wkt").distinct())
         .selectExpr("shape_set", "geoid", "inline(edges)")
         .where("x1 != x2 OR y1 != y2")
-        .select(*segment, "geoid")
+        .selectExpr(
+            "* EXCEPT (x1, x2, piece)",
+            "least(x1, x2) AS west",
+            "greatest(x1, x2) AS east",
+            "x1 < x2 AND y1 < y2 AS rises_eastwards",
+        )
         .distinct()
     )
     return (
@@ -47,5 +52,5 @@ def adjacency(shapes: DataFrame) -> DataFrame:
         .join(sides.withColumnRenamed("geoid", "geoid_b"), segment)
         .where("geoid_a < geoid_b")
         .groupBy("shape_set", "geoid_a", "geoid_b")
-        .agg(*named(shared_segments="count(*)", border_length="sum(hypot(x2 - x1, y2 - y1))"))
+        .agg(*named(shared_segments="count(*)", border_length="sum(hypot(east - west, y2 - y1))"))
     )
