@@ -2,6 +2,7 @@
 
 import hashlib
 from collections.abc import Iterable, Sequence
+from datetime import date
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,19 +13,24 @@ def identifier(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def literal(text: str) -> str:
-    """A string constant."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+def literal(value: str | int | float | date | None) -> str:
+    """A constant. A float becomes a double, where plain SQL would make it a decimal."""
+    if value is None:
+        return "NULL"
+    if isinstance(value, str):
+        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    if isinstance(value, date):
+        return f"DATE '{value.isoformat()}'"
+    return f"{value!r}D" if isinstance(value, float) else str(value)
 
 
 def one_of(columns: Sequence[str], combinations: Iterable[Sequence]) -> str:
-    """True where the columns hold one of the combinations. Only the first may be free text.
-
-    On partition columns, Spark evaluates this against the folder names and skips the rest.
-    """
-    keys = sorted(literal("/".join(map(str, values))) for values in combinations)
-    key = ", ".join(f"string({column})" for column in columns)
-    return f"concat_ws('/', {key}) IN ({', '.join(keys)})" if keys else "false"
+    """True where the columns hold one of the combinations of values."""
+    alternatives = [
+        " AND ".join(f"{column} = {literal(value)}" for column, value in zip(columns, values))
+        for values in combinations
+    ]
+    return f"({' OR '.join(alternatives) or 'false'})"
 
 
 def short_digest(text: str) -> str:

@@ -5,11 +5,12 @@ Every function here can be repeated, after a stop or by mistake, without changin
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 
-from lodgelens.functions.sql import named, one_of
+from lodgelens.functions.sql import named
 from lodgelens.jobs.lake import Lake
-from lodgelens.operators.joins import collect_settings, join_null_safe
+from lodgelens.operators.joins import join_null_safe
+from lodgelens.operators.sizing import broadcast_if_small, keep_matching
 from lodgelens.plans import facts
 from lodgelens.plans.listings import clean_listings
 from lodgelens.plans.silver import Geography, enrich
@@ -18,29 +19,29 @@ from lodgelens.storage.keyed_table import differences
 from lodgelens.storage.scratch import checkpointed
 
 
-def refresh_silver(lake: Lake, deliveries: DataFrame, geography: Geography) -> list[Row]:
+def refresh_silver(lake: Lake, deliveries: DataFrame, geography: Geography) -> DataFrame:
     """Let each delivered snapshot's newest edition replace its partition, unless that is as new.
 
     Only the winning editions are enriched, and no other partition is read or written. Returns the
     ``city`` and ``snapshot_date`` of all snapshots that were delivered with usable rows.
     """
     usable = geography.covered(clean_listings(deliveries.drop("sent_at")))
-    offered = _newest_editions(usable)
-    snapshots = [(row.city, row.snapshot_date) for row in offered]
-    stored = _newest_editions(lake.silver.read().where(one_of(SNAPSHOT_KEY, snapshots)))
-    held = {(city, day): edition for city, day, edition in stored if edition is not None}
-    winners = [
-        (city, day, edition)
-        for city, day, edition in offered
-        if (city, day) not in held or edition > held[city, day]
-    ]
-    if winners:
-        newer = usable.where(one_of([*SNAPSHOT_KEY, "delivery_id"], winners))
-        lake.silver.replace_partitions(enrich(newer, geography))
-    return offered
-
-
-def refresh_neighborhood_month(lake: Lake, snapshots: list[Row]) -> DataFrame:
+    offered = broadcast_if_small(
+        usable.groupBy(*SNAPSHOT_KEY).agg(*named(delivery_id="max(delivery_id)"))
+    )
+    snapshots = offered.select(*SNAPSHOT_KEY)
+    stored = keep_matching(lake.silver.read(), snapshots)
+    held = stored.groupBy(*SNAPSHOT_KEY).agg(*named(held_id="max(delivery_id)"))
+    winners = (
+        offered.join(held, list(SNAPSHOT_KEY), "left")
+        .where("held_id IS NULL OR held_id < delivery_id")
+        .drop("held_id")
+    )
+    lake.silver.replace_partitions(enrich(keep_matching(usable, winners), geography))
+    return snapshots
+
+
+def refresh_neighborhood_month(lake: Lake, snapshots: DataFrame) -> DataFrame:
     """Recompute the months of these snapshots, and return the fact with a flag on such months.
 
     The other months of an affected city and year are carried over from the stored fact. The
@@ -48,18 +49,22 @@ def refresh_neighborhood_month(lake: Lake, snapshots: list[Row]) -> DataFrame:
     """
     fact = lake.fact("fact_neighborhood_month")
     fact = replace(fact, schema={**fact.schema, "refreshed": "boolean"})
-    months = {(row.city, row.snapshot_date.year, row.snapshot_date.month) for row in snapshots}
-    if months:
-        in_months = one_of(["city", "year(snapshot_date)", "month(snapshot_date)"], months)
-        recomputed = facts.neighborhood_month(lake.silver.read().where(in_months))
-        kept = fact.read().where(
-            f"{one_of(['city', 'year'], {month[:2] for month in months})}"
-            f" AND NOT {one_of(['city', 'year', 'month'], months)}"
-        )
-        fact.replace_partitions(kept.unionByName(recomputed.selectExpr("*", "true AS refreshed")))
+    months = _months_of(snapshots)
+    silver = keep_matching(facts.with_period(lake.silver.read()), months).drop("year", "month")
+    recomputed = facts.neighborhood_month(silver).selectExpr("*", "true AS refreshed")
+    same_years = keep_matching(fact.read(), months.drop("month"))
+    carried_over = same_years.join(months, months.columns, "left_anti")
+    fact.replace_partitions(recomputed.unionByName(carried_over))
     return fact.read().fillna({"refreshed": False})
 
 
+def refresh_listing_summary(lake: Lake, snapshots: DataFrame) -> None:
+    """Rewrite the listing fact for the cities and years of these snapshots, and for no others."""
+    rows = facts.listing_summary(lake.silver.read())
+    years = _months_of(snapshots).drop("month")
+    lake.fact("fact_listing_summary").replace_partitions(keep_matching(rows, years))
+
+
 def refresh_host_summary(lake: Lake) -> DataFrame:
     """Merge the present state of silver into the host fact: insert, update and delete groups.
 
@@ -86,6 +91,5 @@ def refresh_host_summary(lake: Lake) -> DataFrame:
     )
 
 
-def _newest_editions(rows: DataFrame) -> list[Row]:
-    newest = rows.groupBy(*SNAPSHOT_KEY).agg(*named(delivery_id="max(delivery_id)"))
-    return collect_settings(newest, "snapshots in one refresh")
+def _months_of(snapshots: DataFrame) -> DataFrame:
+    return facts.with_period(snapshots).select("city", "year", "month")

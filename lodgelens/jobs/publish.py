@@ -7,13 +7,16 @@ from pyspark.sql import DataFrame, Row
 
 from lodgelens.functions.sql import literal, short_digest
 from lodgelens.jobs.lake import Lake
-from lodgelens.operators.joins import collect_settings, union_by_name
+from lodgelens.operators.joins import union_by_name
+from lodgelens.operators.sizing import collect_names
 from lodgelens.plans.marts import MARTS, mart_sql
 from lodgelens.schemas import FACTS, no_rows
 from lodgelens.storage.parquet import ParquetTable
 from lodgelens.storage.scratch import checkpointed
 from lodgelens.storage.warehouse import Warehouse
 
+MAX_CITY_TABLES = 20_000
+
 
 class LoadMismatch(RuntimeError):
     """A published table does not have as many rows as its gold folder."""
@@ -83,7 +86,7 @@ def combine_cities(warehouse: Warehouse, stem: str, fact_name: str, cities: Data
 
 
 def _cities(cities: DataFrame) -> list[Row]:
-    return collect_settings(cities.select("city", "city_code"), "cities")
+    return collect_names(cities.select("city", "city_code"), "cities", MAX_CITY_TABLES)
 
 
 def _city_table(stem: str, city: Row) -> str:

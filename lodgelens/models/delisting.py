@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from lodgelens.functions.sql import named
 from lodgelens.models.features import damped, flag, listing_vector
-from lodgelens.operators.joins import broadcast_if_small
+from lodgelens.operators.sizing import broadcast_if_small
 from lodgelens.plans.lifecycle import OWN_HISTORY
 from lodgelens.schemas import SNAPSHOT_KEY
 from lodgelens.storage.folder import Folder

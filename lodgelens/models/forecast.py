@@ -11,8 +11,8 @@ quantile of the past one-step errors in those units, over the whole market.
 
 from pyspark.sql import DataFrame
 
-from lodgelens.functions.sql import named
-from lodgelens.operators.joins import broadcast_if_small
+from lodgelens.functions.sql import literal, named
+from lodgelens.operators.sizing import broadcast_if_small
 from lodgelens.schemas import NEIGHBOURHOOD_KEY
 from lodgelens.storage.scratch import checkpointed
 
@@ -35,7 +35,7 @@ def forecast_supply(neighborhood_month: DataFrame, coverage: float = 0.8) -> Dat
         "*", "greatest(last + coalesce(growth * last + pull * gap, 0), 0) AS forecast"
     )
     margins = fitted.groupBy("measure").agg(
-        *named(margin=f"approx_percentile(abs(next - forecast) / unit, {coverage!r}D)")
+        *named(margin=f"approx_percentile(abs(next - forecast) / unit, {literal(coverage)})")
     )
     ahead = fitted.where("period = latest_period").join(broadcast_if_small(margins), "measure")
 

@@ -7,7 +7,7 @@ from itertools import combinations
 
 from pyspark.sql import DataFrame
 
-from lodgelens.functions.sql import named
+from lodgelens.functions.sql import literal, named
 from lodgelens.schemas import ENTIRE_HOME, SNAPSHOT_KEY
 
 # Features whose correlation matrix has a smaller determinant are collinear, up to rounding.
@@ -71,7 +71,7 @@ def occupancy_regression(silver: DataFrame) -> DataFrame:
     standardised = correlations.selectExpr(
         "*",
         "1 + 2 * ab * ac * bc - ab * ab - ac * ac - bc * bc AS determinant",
-        f"if(determinant > {COLLINEAR!r}D, determinant, NULL) AS divisor",
+        f"if(determinant > {literal(COLLINEAR)}, determinant, NULL) AS divisor",
         "(ay * (1 - bc * bc) + by * (ac * bc - ab) + cy * (ab * bc - ac)) / divisor AS beta_a",
         "(ay * (ac * bc - ab) + by * (1 - ac * ac) + cy * (ab * ac - bc)) / divisor AS beta_b",
         "(ay * (ab * bc - ac) + by * (ab * ac - bc) + cy * (1 - ab * ab)) / divisor AS beta_c",

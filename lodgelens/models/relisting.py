@@ -9,15 +9,15 @@ search only counts such crowds, and never pairs them up. Pairs are then scored o
 from pyspark.sql import DataFrame
 
 from lodgelens.functions import sphere
-from lodgelens.functions.parsing import words
-from lodgelens.functions.sql import named
-from lodgelens.operators.components import connected_components
-from lodgelens.operators.joins import broadcast_if_small, first_per_group
+from lodgelens.functions.parsing import folded, words
+from lodgelens.functions.sql import literal, named
+from lodgelens.operators.components import connected_components, with_component
+from lodgelens.operators.joins import first_per_group, join_null_safe, with_group_totals
 from lodgelens.operators.proximity import SpotTree, gather_spots
 from lodgelens.plans.hosts import PERMIT
-from lodgelens.storage.scratch import checkpointed
+from lodgelens.storage.scratch import checkpointed, written
 
-# Published coordinates are blurred, so one home can appear this many metres from its old position.
+# Published coordinates are blurred, so a home can appear this many metres from its old position.
 MAX_SHIFT = 200
 MIN_SCORE = 0.55
 
@@ -32,10 +32,10 @@ WEIGHTS = {
 
 _CLUES = (
     ("title",),
-    ("wording",),
+    ("description",),
     ("permit",),
     ("host_id", "room_type", "accommodates"),
-    ("title", "wording"),
+    ("title", "description"),
 )
 
 
@@ -45,44 +45,16 @@ def match_relistings(clean: DataFrame, min_score: float = MIN_SCORE) -> DataFram
     Each listing has at most one predecessor and one successor. ``home_id`` is the first id in the
     chain.
     """
-    ends = _arrivals_and_departures(clean)
-    old, new = (
-        ends.selectExpr(f"end_id AS {side}_id", f"struct(*) AS {side}") for side in ("old", "new")
-    )
-    evidence = {
-        "distance_m": sphere.great_circle(
-            "old.latitude", "old.longitude", "new.latitude", "new.longitude"
-        ),
-        "title_similarity": _overlap("old.title", "new.title"),
-        "description_similarity": _overlap("old.wording", "new.wording"),
-        "same_host": "(old.host_id = new.host_id) IS TRUE",
-        "same_permit": "(old.permit = new.permit) IS TRUE",
-        "same_layout": """(old.room_type = new.room_type
-            AND old.accommodates = new.accommodates) IS TRUE""",
-    }
-    score = " + ".join(f"{weight}D * double({name})" for name, weight in WEIGHTS.items())
-    pairs = (
-        _proposed_pairs(ends)
-        .join(old, "old_id")
-        .join(new, "new_id")
-        .select(
-            *named(
-                city="new.city",
-                listing_id="new.listing_id",
-                previous_listing_id="old.listing_id",
-                first_seen="new.snapshot_date",
-                previous_last_seen="old.snapshot_date",
-                **evidence,
-            )
-        )
-        .selectExpr("*", f"round({score}, 6) AS score")
-        .where(f"score >= {min_score!r}D")
-    )
+    turns = _arrivals_and_departures(clean)
+    pairs = _scored(_proposed_pairs(turns), turns).where(f"score >= {literal(min_score)}")
     # In a chain of ids all look alike, so nearness in time decides before the score does.
     latest = "previous_last_seen DESC, score DESC, previous_listing_id"
     pairs = first_per_group(pairs, ["listing_id", "city"], latest)
     earliest = "first_seen, score DESC, listing_id"
-    return _with_home_id(checkpointed(first_per_group(pairs, ["previous_listing_id", "city"], earliest)))
+    links = checkpointed(first_per_group(pairs, ["previous_listing_id", "city"], earliest))
+    return with_component(links, "a", connected_components(links)).selectExpr(
+        "* EXCEPT (a, b, component)", "component.listing_id AS home_id"
+    )
 
 
 def under_home_ids(observations: DataFrame, matches: DataFrame) -> DataFrame:
@@ -96,73 +68,89 @@ def under_home_ids(observations: DataFrame, matches: DataFrame) -> DataFrame:
 def _arrivals_and_departures(clean: DataFrame) -> DataFrame:
     """The first record of each listing that came late, and the last of each that left early."""
     listed = clean.where("listing_id IS NOT NULL")
-    record = f"""struct(snapshot_date, last_scraped, host_id, latitude, longitude, room_type,
-        accommodates, {PERMIT} AS permit, listing_name, description)"""
     lives = listed.groupBy("listing_id", "city").agg(
-        *named(earliest=f"min({record})", latest=f"max({record})")
+        *named(first_seen="min(snapshot_date)", last_seen="max(snapshot_date)")
     )
-    calendars = listed.groupBy("city").agg(*named(calendar="collect_set(snapshot_date)"))
-    ends = (
-        lives.join(broadcast_if_small(calendars), "city")
-        .selectExpr("*", "stack(2, true, earliest, false, latest) AS (arrives, record)")
-        .selectExpr("city", "listing_id", "calendar", "arrives", "record.*")
-        .where("snapshot_date != if(arrives, array_min(calendar), array_max(calendar))")
+    turns = (
+        with_group_totals(lives, ["city"], opening="min(first_seen)", closing="max(last_seen)")
+        .selectExpr("*", "stack(2, true, first_seen, false, last_seen) AS (arrives, snapshot_date)")
+        .where("snapshot_date != if(arrives, opening, closing)")
     )
-    return checkpointed(
-        ends.selectExpr(
-            "* EXCEPT (listing_name, description, last_scraped)",
-            f"{_word_pairs('listing_name')} AS title",
-            f"{_word_pairs('description')} AS wording",
-            "monotonically_increasing_id() AS end_id",
-        )
+    record = f"""struct(last_scraped, host_id, latitude, longitude, room_type, accommodates,
+        {PERMIT} AS permit, {folded("listing_name")} AS title,
+        {folded("description")} AS description)"""
+    observation = ["listing_id", "city", "snapshot_date"]
+    return written(
+        listed.join(turns, observation)
+        .groupBy(*observation, "first_seen", "arrives")
+        .agg(*named(record=f"max({record})"))
+        .selectExpr("* EXCEPT (record)", "record.*")
     )
 
 
-def _proposed_pairs(ends: DataFrame) -> DataFrame:
-    """``new_id`` and ``old_id`` of the ends that some clue ties together."""
+def _proposed_pairs(turns: DataFrame) -> DataFrame:
+    """``city``, ``new_id`` and ``old_id`` of the listings that some clue ties together."""
     clues = ", ".join(
         f"if({' AND '.join(f'{part} IS NOT NULL' for part in parts)},"
-        f" xxhash64({kind}, {', '.join(parts)}), NULL)"
+        f" xxhash64({kind}, city, {', '.join(parts)}), NULL)"
         for kind, parts in enumerate(_CLUES)
     )
-    ends = ends.selectExpr("*", f"explode(array_compact(array({clues}))) AS clue")
-    scope = "struct(clue, city, left_on) AS scope"
-    departures = ends.where("NOT arrives").withColumnRenamed("snapshot_date", "left_on")
-    spots = gather_spots(departures.selectExpr("*", scope), listings="count(*)", old_id="min(end_id)")
+    turns = turns.selectExpr("*", f"explode(array({clues})) AS clue").where("clue IS NOT NULL")
+    departures = turns.where("NOT arrives").selectExpr(
+        "*", "struct(clue, snapshot_date AS left_on) AS scope"
+    )
+    spots = gather_spots(departures, listings="count(*)", old_id="min(listing_id)")
     tree = SpotTree.build(spots, MAX_SHIFT, listings="sum(listings)", old_id="min(old_id)")
+    scopes = spots.selectExpr("scope.clue AS clue", "scope").distinct()
     arrivals = (
-        ends.where("arrives")
-        .selectExpr("*", "explode(filter(calendar, day -> day < snapshot_date)) AS left_on")
-        .selectExpr("end_id AS new_id", "latitude", "longitude", scope)
-        .select("*", *named(**sphere.cartesian("latitude", "longitude")))
+        join_null_safe(turns.where("arrives"), scopes, ["clue"])
+        .where("scope.left_on < snapshot_date")
+        .selectExpr("listing_id AS new_id", "city", "latitude", "longitude", "scope")
     )
     return (
-        tree.search(arrivals, keep=["new_id", "scope"])
-        .groupBy("new_id", "scope")
+        tree.within(arrivals, keep=["new_id", "city", "scope"])
+        .groupBy("new_id", "city", "scope")
         .agg(*named(listings="sum(found.listings)", old_id="min(found.old_id)"))
         .where("listings = 1")
-        .select("new_id", "old_id")
+        .select("city", "new_id", "old_id")
         .distinct()
     )
 
 
-def _with_home_id(matches: DataFrame) -> DataFrame:
-    links = matches.selectExpr(
-        "*", "concat(listing_id, '/', city) AS a", "concat(previous_listing_id, '/', city) AS b"
+def _scored(pairs: DataFrame, turns: DataFrame) -> DataFrame:
+    """The evidence for each pair, and its two listings as nodes ``a`` and ``b`` that sort by age."""
+    old, new = (
+        turns.where(which).selectExpr(f"listing_id AS {side}_id", "city", f"struct(*) AS {side}")
+        for side, which in (("old", "NOT arrives"), ("new", "arrives"))
+    )
+    columns = {
+        "city": "city",
+        "listing_id": "new_id",
+        "previous_listing_id": "old_id",
+        "first_seen": "new.snapshot_date",
+        "previous_last_seen": "old.snapshot_date",
+        "distance_m": sphere.great_circle(
+            "old.latitude", "old.longitude", "new.latitude", "new.longitude"
+        ),
+        "title_similarity": _similarity("old.title", "new.title"),
+        "description_similarity": _similarity("old.description", "new.description"),
+        "same_host": "(old.host_id = new.host_id) IS TRUE",
+        "same_permit": "(old.permit = new.permit) IS TRUE",
+        "same_layout": """(old.room_type = new.room_type
+            AND old.accommodates = new.accommodates) IS TRUE""",
+        "a": "struct(new.first_seen, new.listing_id, city)",
+        "b": "struct(old.first_seen, old.listing_id, city)",
+    }
+    both = pairs.join(old, ["old_id", "city"]).join(new, ["new_id", "city"])
+    score = " + ".join(f"{literal(weight)} * double({name})" for name, weight in WEIGHTS.items())
+    return checkpointed(both.select(*named(**columns))).selectExpr(
+        "*", f"round({score}, 6) AS score"
     )
-    chains = links.join(connected_components(links).withColumnRenamed("node", "a"), "a")
-    # A chain has at most one link per snapshot, so this window is small.
-    first_id = "first_value(previous_listing_id) OVER (PARTITION BY component ORDER BY first_seen)"
-    return chains.selectExpr(*matches.columns, f"{first_id} AS home_id")
-
-
-def _word_pairs(text: str) -> str:
-    """The hashes of all pairs of adjacent words in the text, sorted; null if it has no words."""
-    pairs = "transform(w, (word, i) -> xxhash64(word, get(w, i + 1)))"
-    return f"""transform(array({words(text)}),
-        w -> if(size(w) > 0, sort_array(array_distinct({pairs})), NULL))[0]"""
 
 
-def _overlap(a: str, b: str) -> str:
-    """Dice's coefficient of two sets; 0 if either is missing."""
-    return f"if({a} IS NULL OR {b} IS NULL, 0, 2 * size(array_intersect({a}, {b})) / (size({a}) + size({b})))"
+def _similarity(first: str, second: str) -> str:
+    """Dice's coefficient over the pairs of adjacent words in two texts; 0 if either has none."""
+    word_pairs = "array_distinct(transform(w, (word, i) -> xxhash64(word, get(w, i + 1))))"
+    sets = f"transform(array({words(first)}, {words(second)}), w -> {word_pairs})"
+    dice = "try_divide(2 * array_size(array_intersect(s[0], s[1])), array_size(flatten(s)))"
+    return f"coalesce(transform(array({sets}), s -> {dice})[0], 0)"

@@ -8,7 +8,7 @@ is what keeps the absolute error low. Training is one distributed pass.
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame
 
-from lodgelens.functions.sql import named
+from lodgelens.functions.sql import literal, named
 from lodgelens.models.features import damped, flag, listing_vector
 from lodgelens.storage.folder import Folder
 
@@ -55,7 +55,7 @@ def evaluate(scored: DataFrame) -> DataFrame:
         *named(
             test_rows="count(*)",
             model_error="avg(abs(actual_revenue - predicted_revenue))",
-            baseline_error=f"avg(abs(actual_revenue - {median!r}D))",
+            baseline_error=f"avg(abs(actual_revenue - {literal(median)}))",
         )
     )
 

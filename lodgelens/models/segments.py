@@ -5,7 +5,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Row
 
-from lodgelens.functions.sql import named
+from lodgelens.functions.sql import literal, named
 from lodgelens.schemas import NEIGHBOURHOOD_KEY
 from lodgelens.storage.folder import Folder
 from lodgelens.storage.parquet import store
@@ -33,7 +33,7 @@ def segment_neighbourhoods(
     complete = checkpointed(latest_months.select(*NEIGHBOURHOOD_KEY, *FEATURES).dropna())
     scaling = _scaling(complete)
     scaled = ", ".join(
-        f"({name} - {s.mean!r}D) / {s.deviation!r}D" if s.deviation else "0D"
+        f"({name} - {literal(s.mean)}) / {literal(s.deviation)}" if s.deviation else "0D"
         for name, s in scaling.items()
     )
     points = complete.selectExpr(*NEIGHBOURHOOD_KEY, f"array({scaled}) AS point")
@@ -91,7 +91,7 @@ def _settle(points: DataFrame, centres: list[Point], count: int) -> tuple[DataFr
 
 def _squared_distances(centres: list[Point]) -> str:
     squares = (
-        " + ".join(f"pow(point[{axis}] - {value!r}D, 2)" for axis, value in enumerate(centre))
+        " + ".join(f"pow(point[{axis}] - {literal(value)}, 2)" for axis, value in enumerate(centre))
         for centre in centres
     )
     return f"array({', '.join(squares)})"

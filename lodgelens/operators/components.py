@@ -21,10 +21,11 @@ TASK_EDGES = 200_000
 def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
     """For edges ``(a, b)``, each linked ``node`` with the smallest node of its ``component``.
 
-    The graph shrinks by randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges
-    into the neighbour with the lowest hash. That removes a steady share of the nodes at each step,
-    so even a long chain takes only logarithmically many, and a hub is just a map-side minimum. Once
-    no more than ``task_edges`` edges are left, one task finishes them.
+    Nodes are numbers, strings or flat structs of them. The graph shrinks by randomised contraction
+    (Bögeholz, Brand and Todor, 2020): every node merges into the neighbour with the lowest hash.
+    That removes a steady share of the nodes at each step, so even a long chain takes only
+    logarithmically many, and a hub is just a map-side minimum. Once a count shows that no more than
+    ``task_edges`` edges are left, one task finishes them.
     """
     edges = checkpointed(_distinct_links(edges))
     merges = []
@@ -43,6 +44,11 @@ def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> Data
     return labels.selectExpr("node", "smallest AS component")
 
 
+def with_component(rows: DataFrame, node: str, components: DataFrame) -> DataFrame:
+    """Add the ``component`` of each row's ``node``. A node without links is its own."""
+    return _relabel(rows.selectExpr("*", f"{node} AS component"), "component", components)
+
+
 def _distinct_links(edges: DataFrame) -> DataFrame:
     return edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
@@ -69,13 +75,14 @@ def _label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     if not batches:
         return
     edges = pa.Table.from_batches(batches)
-    ends = np.concatenate([edges["a"].to_numpy(), edges["b"].to_numpy()])
-    nodes, places = np.unique(ends, return_inverse=True)
-    a, b = places.reshape(2, -1)
+    ends = pa.concat_arrays([*edges["a"].chunks, *edges["b"].chunks])
+    fields = pa.table({"node": ends}).flatten().to_pandas()
+    ranks = fields.groupby(list(fields), sort=True).ngroup().to_numpy()
+    nodes = ends.take(np.unique(ranks, return_index=True)[1])
+    a, b = ranks.reshape(2, -1)
     root = np.arange(len(nodes))
     while (root[a] != root[b]).any():
         np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
         while (root[root] != root).any():
             root = root[root]
-    nodes = pa.array(nodes, edges["a"].type)
     yield pa.record_batch({"node": nodes, "component": nodes.take(root)})

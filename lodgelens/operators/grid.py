@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lodgelens.functions.sql import named
+from lodgelens.functions.sql import literal, named
 
 TILES_PER_DEGREE = 4
 ITEMS_PER_CELL = 2
@@ -55,7 +55,7 @@ class Grid:
         for axis, limit in (("x", 180), ("y", 90)):
             low, high = (
                 f"least(greatest({end}, -{limit}), {limit})"
-                for end in (f"min_{axis} - {margin!r}D", f"max_{axis} + {margin!r}D")
+                for end in (f"min_{axis} - {literal(margin)}", f"max_{axis} + {literal(margin)}")
             )
             first = f"greatest({_cell(low)}, _tile_{axis} * {_SPLITS})"
             last = f"least({_cell(high)}, (_tile_{axis} + 1) * {_SPLITS} - 1)"

@@ -1,21 +1,22 @@
-"""Joins for keys that may be null or hot, and broadcasts that check their size first."""
+"""Joins, unions and per-group steps for keys that may be null or hot."""
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lodgelens.functions.sql import named
 
-SMALL_ROWS = 20_000
-SMALL_BYTES = 8 * 2**20
-
 
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join on equally named columns, with null matching null. Keeps the left side's keys."""
+    """Join on equally named columns, with null matching null. Keeps the left side's keys.
+
+    Also the way to join rows to an aggregate by its own keys. A plain join would run inside the
+    aggregate's last stage, where Spark cannot split a hot key; this one gets a shuffle of its own.
+    """
     twins = {key: f"_right_{key}" for key in keys}
     matching = " AND ".join(f"{key} <=> {twin}" for key, twin in twins.items())
     return left.join(right.withColumnsRenamed(twins), F.expr(matching), how).drop(*twins.values())
@@ -31,7 +32,7 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], **totals: str) -> Da
 
 
 def first_per_group(rows: DataFrame, keys: Sequence[str], order: str, count: int = 1) -> DataFrame:
-    """The first rows of each group. Spark trims every task's share to ``count`` before shuffling."""
+    """The first rows of each group. Every task trims its share to ``count`` before the shuffle."""
     place = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {order})"
     return rows.selectExpr("*", f"{place} AS _place").where(f"_place <= {count}").drop("_place")
 
@@ -39,36 +40,3 @@ def first_per_group(rows: DataFrame, keys: Sequence[str], order: str, count: int
 def union_by_name(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of the parts. Columns are lined up by name and are null where a part lacks them."""
     return reduce(lambda rows, part: rows.unionByName(part, allowMissingColumns=True), parts)
-
-
-def broadcast_if_small(summary: DataFrame, max_rows: int = SMALL_ROWS) -> DataFrame:
-    """Compute a summary now and mark it for broadcast if it proves small; else leave it as it is.
-
-    Spark cannot tell in advance that an aggregate of a large table is tiny, and would shuffle the
-    other side of the join before finding out.
-    """
-    head = summary.limit(max_rows + 1).toArrow()
-    if head.num_rows > max_rows or head.nbytes > SMALL_BYTES:
-        return summary
-    if head.num_rows == 0:
-        return summary.limit(0)
-    return F.broadcast(summary.sparkSession.createDataFrame(head, summary.schema))
-
-
-def collect_settings(settings: DataFrame, what: str, max_rows: int = SMALL_ROWS) -> list[Row]:
-    """Fetch rows that shape a plan, such as city or column names. Fails if there are too many."""
-    rows = settings.limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        raise ValueError(f"more than {max_rows} {what}")
-    return rows
-
-
-def count_input_files(rows: DataFrame) -> int:
-    """``len(rows.inputFiles())`` without fetching every name from the JVM."""
-    return len(rows._jdf.inputFiles())
-
-
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal out rows that are costly to process if they come in fewer files than there are cores."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if 0 < count_input_files(rows) < cores else rows

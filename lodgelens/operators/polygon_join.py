@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lodgelens.functions import planar, wkt
+from lodgelens.functions.sql import literal
 from lodgelens.operators.grid import Grid
-from lodgelens.operators.joins import spread
+from lodgelens.operators.sizing import spread
 from lodgelens.storage.scratch import checkpointed
 
 # What a slab's columns are called during a join, so that they cannot clash with a point's.
@@ -69,7 +70,7 @@ class PolygonIndex:
 
         A shape can match several times; the least ``distance`` is the one to the shape.
         """
-        reach = f"{within!r}D"
+        reach = f"{literal(within)}"
         distance = planar.distance_to_edges("_edges", "longitude", "latitude")
         close = f"""latitude >= _min_y - {reach} AND latitude <= _max_y + {reach}
             AND longitude >= _min_x - {reach} AND longitude <= _max_x + {reach}

@@ -1,53 +1,59 @@
-"""Exact searches by distance that stay affordable where points crowd together."""
+"""Exact searches by distance that stay affordable where points crowd together.
+
+Points have a ``latitude``, a ``longitude`` and a ``scope`` of any type. They only ever meet points
+of the same scope, such as the same city and room type.
+"""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from lodgelens.functions import sphere
-from lodgelens.functions.sql import named
+from lodgelens.functions.sql import literal, named
 from lodgelens.operators.joins import union_by_name
+from lodgelens.operators.sizing import broadcast_if_small
 from lodgelens.storage.scratch import checkpointed
 
+SPOT = ("latitude", "longitude", "scope")
+
+# A cell with more spots than this is split into cubes, SPLITS to a side, down to a millimetre.
 LEAF_SPOTS = 512
 SPLITS = 4
 SMALLEST_CUBE = 0.001
+
 # Metres added to bounds, to stay clear of rounding in coordinates of the Earth's size.
-_SLACK = 1e-6
+_SLACK = literal(1e-6)
 _AXES = ("x", "y", "z")
-_CUBE = ("_cube", "scope")
+_DISTANCE = "sqrt((x - _x) * (x - _x) + (y - _y) * (y - _y) + (z - _z) * (z - _z))"
 
 
 def gather_spots(points: DataFrame, **measures: str) -> DataFrame:
-    """Merge the points that share ``scope``, ``latitude`` and ``longitude`` into one *spot* each.
+    """Merge the points that agree in ``SPOT`` into one *spot* each, with the given aggregates.
 
-    However many flats a building has, it is then one row. Spots get the aggregates in ``measures``,
-    a ``spot_id`` (stable, because the result is checkpointed) and a position ``x``, ``y``, ``z``.
+    However many flats a building has, it is then one row.
     """
-    spots = points.groupBy("scope", "latitude", "longitude").agg(*named(**measures))
-    position = sphere.cartesian("latitude", "longitude")
-    return checkpointed(
-        spots.select("*", *named(spot_id="monotonically_increasing_id()", **position))
-    )
+    return checkpointed(points.groupBy(*SPOT).agg(*named(**measures)))
 
 
 def cube_of(side: float) -> str:
-    """The cube with that side, in metres, in which a spot lies."""
-    return "struct(" + ", ".join(f"floor({axis} / {side!r}D) AS {axis}" for axis in _AXES) + ")"
+    """The cube with that side, in metres, in which a point lies."""
+    position = sphere.cartesian("latitude", "longitude")
+    steps = (f"floor({value} / {literal(side)}) AS {axis}" for axis, value in position.items())
+    return f"struct({', '.join(steps)})"
 
 
 @dataclass(frozen=True)
 class SpotTree:
-    """Spots sorted into cubes, with crowded cubes split again and again.
+    """Spots sorted into cells, with crowded cells split again and again.
 
-    ``levels[n]`` holds the content of the cubes at depth ``n``: the spots of a cube that has few,
-    and summaries of the smaller cubes inside one that has many. So no join key has more than
-    ``leaf_spots`` rows, and a search takes a cube that lies wholly within reach by its summary
-    instead of pairing up with each spot. Spots only ever meet spots of the same ``scope``.
+    ``levels[n]`` holds the content of the cells at depth ``n``: the spots of a cell that has few,
+    and summaries of the cubes inside one that has many. A search is one equi-join per level. No
+    join key has more than ``leaf_spots`` rows, and a cube that lies wholly within reach is taken by
+    its summary instead of spot by spot.
     """
 
     levels: Sequence[DataFrame]
@@ -63,75 +69,101 @@ class SpotTree:
         ``summaries`` names the columns that a search returns, each with the aggregate that stands
         for a whole cube, such as ``listings="sum(listings)"``.
         """
-        side = _top_side(radius)
-        spots = spots.selectExpr("scope", "spot_id", *_AXES, *summaries)
-        levels = []
+        placed = spots.selectExpr(*SPOT, *summaries, *_position(), f"{_patch(radius)} AS _cell")
+        side, levels = 2.0 * radius, []
         while True:
-            placed = spots.selectExpr("*", f"{cube_of(side)} AS _cube")
-            leaves = placed.selectExpr("*", "0D AS _extent", "if(false, _cube, NULL) AS _inner")
-            crowded = placed.groupBy(*_CUBE).count().where(f"count > {leaf_spots}")
-            if side < SMALLEST_CUBE or (crowded := checkpointed(crowded)).isEmpty():
+            leaves = placed.selectExpr("*", "0D AS _extent", "bigint(NULL) AS _inner")
+            sizes = placed.groupBy("_cell").count()
+            crowded = broadcast_if_small(sizes.where(f"count > {leaf_spots}"))
+            if side < SMALLEST_CUBE or crowded.isEmpty():
                 return cls([*levels, leaves], radius, tuple(summaries))
-            spots = checkpointed(placed.join(crowded, list(_CUBE), "left_semi"))
             side /= SPLITS
-            leaves = leaves.join(crowded, list(_CUBE), "left_anti")
-            levels.append(union_by_name([leaves, _summarise(spots, side, summaries)]))
-            spots = spots.drop("_cube")
-
-    def search(
-        self,
-        origins: DataFrame,
-        keep: Sequence[str],
-        reach: str | None = None,
-        summary_width: float | None = None,
+            inside = placed.join(crowded, "_cell", "left_semi")
+            inside = checkpointed(
+                inside.selectExpr("*", f"xxhash64(_cell, {cube_of(side)}) AS _inner")
+            )
+            leaves = leaves.join(crowded, "_cell", "left_anti")
+            levels.append(union_by_name([leaves, _summarise(inside, summaries)]))
+            placed = inside.selectExpr("* EXCEPT (_cell, _inner)", "_inner AS _cell")
+
+    def within(
+        self, origins: DataFrame, keep: Sequence[str], summary_width: float | None = None
     ) -> DataFrame:
-        """What lies within reach of each origin: its columns ``keep``, and a struct ``found``.
+        """What lies within the radius of each origin: its columns ``keep``, and a struct ``found``.
 
-        ``found`` holds the measures of one spot or of a whole cube; together, an origin's rows
-        cover every spot within reach exactly once, its own included. ``reach`` is an expression for
-        a straight-line limit below the radius. Cubes wider than ``summary_width`` metres are never
-        taken whole, so 0 returns single spots only.
+        ``found`` holds the measures of one spot or of a whole cube. Together, an origin's rows
+        cover every spot in range exactly once, its own included. Cubes wider than ``summary_width``
+        metres are never taken whole.
         """
-        limit = f"{sphere.chord(self.radius)!r}D"
-        carried = ["scope", *_AXES, "_reach", *(name for name in keep if name != "scope")]
-        frontier = origins.withColumn("_reach", F.expr(f"least({reach or limit}, {limit})"))
-        frontier = _with_reachable_cubes(frontier.select(*carried), _top_side(self.radius))
-
-        squared = " + ".join(f"({axis} - _{axis}) * ({axis} - _{axis})" for axis in _AXES)
-        settled = f"_inner IS NULL OR sqrt({squared}) + _extent <= _reach"
+        whole = f"{_DISTANCE} + _extent <= _reach"
         if summary_width is not None:
-            settled += f" AND 2 * _extent <= {sphere.chord(summary_width)!r}D"
+            whole += f" AND 2 * _extent <= {literal(sphere.chord(summary_width))}"
+        frontier, results = self._set_out(origins, keep), []
+        for level in self.levels:
+            reached = self._meet(frontier, level)
+            results.append(reached.where(whole).selectExpr(*keep, self._found()))
+            frontier = _descend(reached.where(f"NOT ({whole})"), keep)
+        return union_by_name(results)
+
+    def nearest(self, count: int, eligible: str, tolerance: float = 0.0) -> DataFrame:
+        """For every spot, a few spots ``found`` that include its ``count`` nearest eligible ones.
+
+        ``eligible`` names a summed measure that is 1 for a spot that may be found and otherwise 0.
+        The spot itself comes on top, as do those up to ``tolerance`` metres beyond the last.
+        """
+        origins = self._with_first_guess(count, eligible)
+        frontier = self._set_out(origins, SPOT, reach=f"_guess + {literal(tolerance)}")
+        # A cube with enough spots shows that nothing beyond its far side is needed.
+        far_side = f"if(_found_{eligible} > {count}, {_DISTANCE} + _extent, NULL)"
+        bound = f"min({far_side}) OVER (PARTITION BY {', '.join(SPOT)}) + {literal(tolerance)}"
         results = []
         for level in self.levels:
-            content = level.selectExpr(
-                *_CUBE,
-                *(f"{axis} AS _{axis}" for axis in _AXES),
-                "_extent",
-                "_inner",
-                f"struct({', '.join(self.measures)}) AS found",
+            reached = self._meet(frontier, level.where(f"{eligible} > 0"))
+            results.append(reached.where("_inner IS NULL").selectExpr(*SPOT, self._found()))
+            cubes = reached.where("_inner IS NOT NULL").selectExpr(
+                "* EXCEPT (_reach)", f"least(_reach, {bound}) AS _reach"
             )
-            reached = frontier.join(content, list(_CUBE)).where(
-                f"{squared} <= (_reach + _extent) * (_reach + _extent)"
-            )
-            results.append(reached.where(settled).select(*keep, "found"))
-            frontier = reached.where(f"NOT ({settled})").selectExpr(*carried, "_inner AS _cube")
+            frontier = _descend(cubes.where(f"{_DISTANCE} - _extent <= _reach"), SPOT)
         return union_by_name(results)
 
-    def reach_for_nearest(self, count: int, eligible: str) -> DataFrame:
-        """Every spot with a ``reach`` within which ``count`` other eligible spots surely lie.
+    def _set_out(self, origins: DataFrame, keep: Sequence[str], reach: str = "NULL") -> DataFrame:
+        """Each origin once per top-level cell that its ``_reach``, a straight line, can touch."""
+        limit = literal(sphere.chord(self.radius))
+        half = f"_reach / {limit} / 2"
+        corners = ", ".join(
+            _patch(self.radius, f"{north}{half}", f"{east}{half}") for north in "-+" for east in "-+"
+        )
+        return origins.selectExpr("*", *_position(), f"least({reach}, {limit}) AS _reach").selectExpr(
+            *keep, *_AXES, "_reach", f"explode(array_distinct(array({corners}))) AS _cell"
+        )
 
-        It is measured to the spot's neighbours along a space-filling curve through its own cube,
-        and is null where that cube has too few.
-        """
-        spots = union_by_name(
-            level.where("_inner IS NULL").withColumn("_depth", F.lit(depth))
-            for depth, level in enumerate(self.levels)
+    def _meet(self, frontier: DataFrame, level: DataFrame) -> DataFrame:
+        """The origins beside the spots and cubes of their cells that are at least partly in reach."""
+        content = level.selectExpr(
+            "_cell",
+            "_inner",
+            "_extent",
+            *(f"{axis} AS _{axis}" for axis in _AXES),
+            *(f"{name} AS _found_{name}" for name in self.measures),
         )
-        curve = sphere.z_order("degrees(atan2(z, hypot(x, y)))", "degrees(atan2(y, x))")
-        spots = spots.selectExpr(
-            "*", f"if({eligible}, struct(x, y, z), NULL) AS _target", f"{curve} AS _curve"
+        return frontier.join(content, "_cell").where(f"{_DISTANCE} - _extent <= _reach")
+
+    def _found(self) -> str:
+        fields = ", ".join(f"_found_{name} AS {name}" for name in self.measures)
+        return f"struct({fields}) AS found"
+
+    def _with_first_guess(self, count: int, eligible: str) -> DataFrame:
+        """Every spot with a distance, ``_guess``, within which ``count`` eligible others lie.
+
+        It is measured to the spot's neighbours along a space-filling curve through its own cell,
+        and is null where that cell has too few.
+        """
+        spots = union_by_name(level.where("_inner IS NULL") for level in self.levels).selectExpr(
+            "*",
+            f"if({eligible} > 0, struct(x, y, z), NULL) AS _target",
+            f"{sphere.z_order('latitude', 'longitude')} AS _curve",
         )
-        along = "IGNORE NULLS OVER (PARTITION BY _depth, _cube, scope ORDER BY _curve, spot_id)"
+        along = "IGNORE NULLS OVER (PARTITION BY _cell ORDER BY _curve, latitude, longitude)"
         others = {
             f"_{step}{n}": f"{step}(_target, {n}) {along}"
             for step in ("lag", "lead")
@@ -142,31 +174,36 @@ class SpotTree:
             for other in others
         )
         return spots.select("*", *named(**others)).selectExpr(
-            "scope",
-            "spot_id",
-            *_AXES,
-            *self.measures,
-            f"get(sort_array(array_compact(array({gaps}))), {count - 1}) AS reach",
+            *SPOT, f"get(array_sort(array({gaps})), {count - 1}) + {_SLACK} AS _guess"
         )
 
 
-def _top_side(radius: float) -> float:
-    """Wide enough that a search touches at most two cubes along each axis."""
-    return 2.0 * radius + 1.0
+def _position() -> list[str]:
+    position = sphere.cartesian("latitude", "longitude")
+    return [f"{value} AS {axis}" for axis, value in position.items()]
+
+
+def _patch(radius: float, north: str = "", east: str = "") -> str:
+    """The top-level cell of a point, after moving it by fractions of a cell such as ``+0.5``.
+
+    The globe is cut into bands of latitude, and each band into as many patches as keeps them two
+    radii wide. A search thus touches at most four, also at the poles and the date line.
+    """
+    height = literal(math.degrees((2.0 * radius + 1.0) / sphere.EARTH_RADIUS))
+    band = f"floor(latitude / {height} {north})"
+    poleward = f"least((abs({band} + 0.5D) + 1) * {height}, 90)"
+    patches = f"greatest(floor(360 * cos(radians({poleward})) / {height}) - 1, 1)"
+    return f"xxhash64(scope, {band}, pmod(floor(longitude / 360 * {patches} {east}), {patches}))"
 
 
-def _summarise(spots: DataFrame, side: float, summaries: dict[str, str]) -> DataFrame:
+def _summarise(spots: DataFrame, summaries: dict[str, str]) -> DataFrame:
     """One row per inner cube, with a ball (``x``, ``y``, ``z``, ``_extent``) around its spots."""
     diagonal = " + ".join(f"pow(max({axis}) - min({axis}), 2)" for axis in _AXES)
     centre = {axis: f"(min({axis}) + max({axis})) / 2" for axis in _AXES}
-    return spots.groupBy(*_CUBE, *named(_inner=cube_of(side))).agg(
-        *named(_extent=f"sqrt({diagonal}) / 2 + {_SLACK!r}D", **centre, **summaries)
+    return spots.groupBy("_cell", "_inner").agg(
+        *named(_extent=f"sqrt({diagonal}) / 2 + {_SLACK}", **centre, **summaries)
     )
 
 
-def _with_reachable_cubes(origins: DataFrame, side: float) -> DataFrame:
-    carried = origins.columns
-    for axis in _AXES:
-        low, high = (f"floor(({axis} {sign} (_reach + {_SLACK!r}D)) / {side!r}D)" for sign in "-+")
-        origins = origins.selectExpr("*", f"explode(sequence({low}, {high})) AS _step_{axis}")
-    return origins.selectExpr(*carried, "struct(_step_x AS x, _step_y AS y, _step_z AS z) AS _cube")
+def _descend(cubes: DataFrame, keep: Sequence[str]) -> DataFrame:
+    return cubes.selectExpr(*keep, *_AXES, "_reach", "_inner AS _cell")

@@ -7,6 +7,8 @@ the same rows each time, as stored data does.
 
 from collections.abc import Mapping, Sequence
 
+from lodgelens.functions.sql import literal
+
 RANGE_BITS = 10
 LARGE_GROUP = 100_000
 SKETCH_ACCURACY = 10_000
@@ -75,7 +77,7 @@ def quantile_inputs_sql(
     """
     slack = 2 / SKETCH_ACCURACY + 2 / large_group
     ends = ", ".join(
-        f"{min(max(end, 0.0), 1.0)!r}D"
+        f"{literal(min(max(end, 0.0), 1.0))}"
         for fraction in fractions.values()
         for end in (fraction - slack, fraction + slack)
     )

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame
 
-from lodgelens.functions.sql import named
-from lodgelens.operators.joins import broadcast_if_small
+from lodgelens.functions.sql import literal, named
+from lodgelens.operators.sizing import broadcast_if_small
 from lodgelens.plans.facts import with_period
 from lodgelens.plans.marts import INCOME_GROUPS
 from lodgelens.schemas import SNAPSHOT_KEY
@@ -94,6 +94,6 @@ def dominant_hosts(clean: DataFrame, share: float = 0.01) -> DataFrame:
     )
     return (
         cities.selectExpr("city", "city_rows", "inline(frequent) AS (host_id, approx_rows)")
-        .where(f"approx_rows >= {cutoff!r}D * city_rows")
+        .where(f"approx_rows >= {literal(cutoff)} * city_rows")
         .select("city", "host_id", "city_rows", "approx_rows")
     )

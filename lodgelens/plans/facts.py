@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from lodgelens.functions.sql import named
-from lodgelens.operators.joins import union_by_name
+from lodgelens.operators.joins import join_null_safe, union_by_name
 from lodgelens.schemas import FACTS, NEIGHBOURHOOD_KEY, NEIGHBOURHOOD_MONTH_KEY
 
 _PLACE_AND_LISTING = (*NEIGHBOURHOOD_KEY, "listing_id")
@@ -69,7 +69,7 @@ def host_summary(silver: DataFrame) -> DataFrame:
     presence = hosted.groupBy(*NEIGHBOURHOOD_KEY, "host_id").agg(*named(weight="count(*)"))
     listings = silver.select(*NEIGHBOURHOOD_KEY, "listing_id").distinct()
     return (
-        union_by_name([presence.join(sizes, "host_id"), listings])
+        union_by_name([join_null_safe(presence, sizes, ["host_id"]), listings])
         .groupBy(*NEIGHBOURHOOD_KEY)
         .agg(
             *named(

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 
 from lodgelens.functions.parsing import folded
 from lodgelens.functions.sql import named
-from lodgelens.operators.components import connected_components
-from lodgelens.operators.joins import union_by_name, with_group_totals
+from lodgelens.operators.components import connected_components, with_component
+from lodgelens.operators.joins import join_null_safe, union_by_name, with_group_totals
 from lodgelens.schemas import NEIGHBOURHOOD_KEY
 from lodgelens.storage.scratch import checkpointed
 
@@ -70,8 +70,8 @@ def operator_groups(clean: DataFrame) -> DataFrame:
     ties = with_group_totals(assets, ["listing_id", "permit", "city"], first_holder="min(host_id)")
     components = connected_components(ties.selectExpr("host_id AS a", "first_holder AS b"))
     members = checkpointed(
-        holdings.join(components.withColumnRenamed("node", "host_id"), "host_id", "left").selectExpr(
-            "host_id", "coalesce(component, host_id) AS operator_id", "listing_id"
+        with_component(holdings, "host_id", components).selectExpr(
+            "host_id", "component AS operator_id", "listing_id"
         )
     )
     operators = members.groupBy("operator_id").agg(
@@ -80,4 +80,4 @@ def operator_groups(clean: DataFrame) -> DataFrame:
         )
     )
     hosts = members.select("host_id", "operator_id").distinct()
-    return hosts.join(operators, "operator_id").select("host_id", *operators.columns)
+    return join_null_safe(hosts, operators, ["operator_id"])

@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame
 
+from lodgelens.functions.parsing import unquoted
 from lodgelens.functions.sql import literal, named
-from lodgelens.operators.joins import broadcast_if_small, join_null_safe, union_by_name
+from lodgelens.operators.joins import join_null_safe, union_by_name
+from lodgelens.operators.sizing import broadcast_if_small
 from lodgelens.plans.listings import typed
 from lodgelens.schemas import LISTING_FILE_COLUMNS, LISTING_NUMBER_TYPES, SNAPSHOT_KEY
-from lodgelens.sources.listing_csv import unquoted
 
 # A listing counts as changed by a delivery if it differs in one of these.
 _COMPARED = ("host_id", "latitude", "longitude", "room_type", "number_of_reviews")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from lodgelens.functions.parsing import folded, parse_number
 from lodgelens.functions.sql import identifier, named
-from lodgelens.operators.joins import broadcast_if_small
+from lodgelens.operators.sizing import keep_matching
 from lodgelens.schemas import LISTING_NUMBER_TYPES, SNAPSHOT_KEY
 
 # When a listing was fetched more than once, these decide in turn which record stands.
@@ -74,16 +74,16 @@ def deduplicate(clean: DataFrame) -> DataFrame:
 
 def latest_snapshots(rows: DataFrame) -> DataFrame:
     """Each ``city`` with its most recent ``snapshot_date``."""
-    return broadcast_if_small(rows.groupBy("city").agg(*named(snapshot_date="max(snapshot_date)")))
+    return rows.groupBy("city").agg(*named(snapshot_date="max(snapshot_date)"))
 
 
 def at_latest_snapshot(rows: DataFrame) -> DataFrame:
     """The rows of each city's most recent snapshot."""
-    return rows.join(latest_snapshots(rows), list(SNAPSHOT_KEY), "left_semi")
+    return keep_matching(rows, latest_snapshots(rows))
 
 
 def current_listings(clean: DataFrame) -> DataFrame:
-    """The observations at each city's latest snapshot. Older rows drop out before the shuffle."""
+    """The observations at each city's latest snapshot. Older rows drop out in the scan."""
     return deduplicate(at_latest_snapshot(clean.where("listing_id IS NOT NULL")))
 
 

@@ -6,13 +6,11 @@ from pyspark.sql import DataFrame
 
 from lodgelens.functions import sphere
 from lodgelens.functions.sql import named
-from lodgelens.operators.components import connected_components
-from lodgelens.operators.joins import first_per_group, with_group_totals
-from lodgelens.operators.proximity import LEAF_SPOTS, SpotTree, cube_of, gather_spots
+from lodgelens.operators.components import connected_components, with_component
+from lodgelens.operators.joins import first_per_group, join_null_safe, with_group_totals
+from lodgelens.operators.proximity import LEAF_SPOTS, SPOT, SpotTree, cube_of, gather_spots
 from lodgelens.storage.scratch import checkpointed
 
-_SPOT = ["scope", "latitude", "longitude"]
-
 
 def competitors(current: DataFrame, radius: float = 500, leaf_spots: int = LEAF_SPOTS) -> DataFrame:
     """Count the other listings within ``radius`` metres: all, of the same room type, of the host.
@@ -36,7 +34,7 @@ def competitors(current: DataFrame, radius: float = 500, leaf_spots: int = LEAF_
             "*", "stack(3, 'all', '', 'room', room_type, 'host', string(host_id)) AS (kind, trait)"
         )
         .where("trait IS NOT NULL")
-        .selectExpr("* EXCEPT (room_type, host_id, trait)", "struct(city, kind, trait) AS scope")
+        .selectExpr("* EXCEPT (room_type, host_id, trait)", "xxhash64(city, kind, trait) AS scope")
     )
     spots = gather_spots(
         memberships, listings="count(*)", rated="count(occupancy)", nights="sum(occupancy)"
@@ -44,10 +42,9 @@ def competitors(current: DataFrame, radius: float = 500, leaf_spots: int = LEAF_
     measures = ("listings", "rated", "nights")
     tree = SpotTree.build(spots, radius, leaf_spots, **{name: f"sum({name})" for name in measures})
     around = (
-        tree.search(spots, keep=["spot_id"])
-        .groupBy("spot_id")
+        tree.within(spots, keep=SPOT)
+        .groupBy(*SPOT)
         .agg(*named(**{name: f"sum(found.{name})" for name in measures}))
-        .join(spots.select("spot_id", *_SPOT), "spot_id")
     )
 
     def others(kind: str) -> str:
@@ -55,7 +52,7 @@ def competitors(current: DataFrame, radius: float = 500, leaf_spots: int = LEAF_
 
     mean = "try_divide(nights - coalesce(occupancy, 0), rated - int(occupancy IS NOT NULL))"
     return (
-        memberships.join(around, _SPOT)
+        join_null_safe(memberships, around, SPOT)
         .groupBy("city", "listing_id")
         .agg(
             *named(
@@ -74,56 +71,45 @@ def comparables(
     """Each listing's ``count`` nearest of its room type that report a revenue, up to ``radius``.
 
     Ties go to the smaller id, so of a building's listings only the first ``count + 1`` can be
-    anyone's answer, and all its listings share one search. That search reaches no further than a
-    distance within which enough candidates are known to lie.
+    anyone's answer, and all its listings share one search.
     """
     shortlist = count + 1
     listings = checkpointed(
         current.where("room_type IS NOT NULL").selectExpr(
-            "struct(city, room_type) AS scope",
+            "xxhash64(city, room_type) AS scope",
             "latitude",
             "longitude",
+            "city",
             "listing_id",
             "estimated_revenue_l365d AS revenue",
         )
     )
-    first_in_building = first_per_group(listings, _SPOT, "revenue IS NULL, listing_id", shortlist)
     spots = gather_spots(
-        first_in_building,
-        offers="collect_list(struct(listing_id, revenue, latitude, longitude))"
-        " FILTER (WHERE revenue IS NOT NULL)",
-    )
-    tree = SpotTree.build(
-        spots,
-        radius,
-        leaf_spots,
-        offers="max(offers)",
-        latitude="max(latitude)",
-        longitude="max(longitude)",
-    )
-    origins = tree.reach_for_nearest(count, eligible="size(offers) > 0")
-    # Distances are ranked in whole centimetres, so a little further away can still be a tie.
-    hits = tree.search(
-        origins, keep=["spot_id", "latitude", "longitude"], reach="reach + 0.02", summary_width=0
+        first_per_group(listings, SPOT, "revenue IS NULL, listing_id", shortlist),
+        has_offers="bigint(count(revenue) > 0)",
+        offers="""collect_list(struct(listing_id, revenue, latitude, longitude))
+            FILTER (WHERE revenue IS NOT NULL)""",
     )
+    tree = SpotTree.build(spots, radius, leaf_spots, has_offers="sum(has_offers)", offers="NULL")
+    # Distances are ranked in whole centimetres, so a little further away can still be a tie.
+    hits = tree.nearest(count, eligible="has_offers", tolerance=0.02)
     metres = sphere.great_circle("latitude", "longitude", "offer.latitude", "offer.longitude")
     offers = hits.selectExpr("*", "explode(found.offers) AS offer").selectExpr(
-        "spot_id",
+        *SPOT,
         f"floor(100 * {metres} + 0.5D) AS distance_cm",
         "offer.listing_id AS comparable_id",
         "offer.revenue AS comparable_revenue",
     )
     ranking = "sort_array(collect_list(struct(distance_cm, comparable_id, comparable_revenue)))"
     nearest = (
-        first_per_group(offers, ["spot_id"], "distance_cm, comparable_id", shortlist)
-        .groupBy("spot_id")
+        first_per_group(offers, SPOT, "distance_cm, comparable_id", shortlist)
+        .groupBy(*SPOT)
         .agg(*named(nearest=ranking))
-        .join(spots.select("spot_id", *_SPOT), "spot_id")
     )
     others = f"slice(filter(nearest, other -> other.comparable_id != listing_id), 1, {count})"
     return (
-        listings.join(nearest, _SPOT)
-        .selectExpr("scope.city AS city", "listing_id", f"posexplode({others}) AS (place, other)")
+        join_null_safe(listings, nearest, SPOT)
+        .selectExpr("city", "listing_id", f"posexplode({others}) AS (place, other)")
         .selectExpr(
             "city",
             "listing_id",
@@ -138,54 +124,60 @@ def comparables(
 def hotspots(
     current: DataFrame, radius: float = 150, min_listings: int = 8, leaf_spots: int = LEAF_SPOTS
 ) -> DataFrame:
-    """Density clusters (DBSCAN): each listing's role, and the id and size of its hotspot.
-
-    Core spots in a cube whose diagonal is under the radius are all close to each other. Such a
-    cube is one node of the graph, which bounds the links per node however dense the hotspot is.
-    """
+    """Density clusters (DBSCAN): each listing's role, and the id and size of its hotspot."""
     listings = checkpointed(
         current.selectExpr("city AS scope", "latitude", "longitude", "listing_id")
     )
     spots = gather_spots(listings, listings="count(*)", first_id="min(listing_id)")
-    crowd = SpotTree.build(spots, radius, leaf_spots, listings="sum(listings)")
-    core_ids = (
-        crowd.search(spots, keep=["spot_id"])
-        .groupBy("spot_id")
-        .agg(*named(close="sum(found.listings)"))
-        .where(f"close >= {min_listings}")
-    )
-    core = checkpointed(spots.join(core_ids, "spot_id", "left_semi"))
-    core = core.selectExpr("*", f"{cube_of(0.999 * radius / math.sqrt(3))} AS cube")
-    core = checkpointed(with_group_totals(core, ["cube", "scope"], node="min(spot_id)"))
-
-    tree = SpotTree.build(core, radius, leaf_spots, node="min(node)")
-    origins = spots.join(core.select("spot_id", "node"), "spot_id", "left")
+    spots = _as_graph_nodes(spots, radius, min_listings, leaf_spots)
+
+    # The spots of a cube no wider than the radius are connected, so one node can stand for it.
+    core = SpotTree.build(spots.where("is_core"), radius, leaf_spots, node="min(node)")
     contacts = checkpointed(
-        tree.search(origins, keep=["spot_id", "node"], summary_width=radius)
-        .selectExpr("node AS a", "found.node AS b", "if(node IS NULL, spot_id, NULL) AS spot_id")
+        core.within(spots, keep=["scope", "node", "is_core"], summary_width=radius)
+        .selectExpr("scope", "node", "is_core", "found.node AS core_node")
         .distinct()
     )
-    components = connected_components(contacts.where("a IS NOT NULL"))
-    nodes = core.groupBy("node").agg(*named(first_id="min(first_id)"))
-    nodes = nodes.join(components, "node", "left").selectExpr(
-        "node", "first_id", "coalesce(component, node) AS component"
-    )
-    nodes = with_group_totals(checkpointed(nodes), ["component"], hotspot_id="min(first_id)")
-
-    ties = core.selectExpr("spot_id", "node", "'core' AS role").union(
-        contacts.where("a IS NULL").selectExpr("spot_id", "b", "'border'")
+    contacts = contacts.selectExpr(
+        "*", "struct(node AS id, scope) AS a", "struct(core_node AS id, scope) AS b"
     )
-    members = checkpointed(
-        ties.join(nodes, "node")
-        .groupBy("spot_id", "role")
-        .agg(*named(hotspot_id="min(hotspot_id)"))
-        .join(spots.select("spot_id", *_SPOT, "listings"), "spot_id")
+    labels = (
+        with_component(contacts, "b", connected_components(contacts.where("is_core")))
+        .groupBy("node", "scope")
+        .agg(*named(hotspot_id="min(component.id)"))
     )
+    members = checkpointed(join_null_safe(spots, labels, ["node", "scope"]))
     members = with_group_totals(members, ["hotspot_id", "scope"], hotspot_size="sum(listings)")
-    return listings.join(members, _SPOT, "left").selectExpr(
+    return listings.join(members, list(SPOT), "left").selectExpr(
         "scope AS city",
         "listing_id",
-        "coalesce(role, 'noise') AS role",
+        "CASE WHEN is_core THEN 'core' WHEN NOT is_core THEN 'border' ELSE 'noise' END AS role",
         "hotspot_id",
         "hotspot_size",
     )
+
+
+def _as_graph_nodes(
+    spots: DataFrame, radius: float, min_listings: int, leaf_spots: int
+) -> DataFrame:
+    """Add ``is_core``, and the ``node`` that the spot belongs to, named by its smallest listing id.
+
+    Core spots in a cube whose diagonal is under the radius are all close to each other. They form
+    one node, which bounds the links per node however dense a hotspot is.
+    """
+    crowd = SpotTree.build(spots, radius, leaf_spots, listings="sum(listings)")
+    rated = checkpointed(
+        crowd.within(spots, keep=spots.columns)
+        .groupBy(*spots.columns)
+        .agg(*named(is_core=f"sum(found.listings) >= {min_listings}"))
+    )
+    cubes = with_group_totals(
+        rated.selectExpr("*", f"{cube_of(0.999 * radius / math.sqrt(3))} AS cube"),
+        ["cube", "scope"],
+        first_core_id="min(first_id) FILTER (WHERE is_core)",
+    )
+    return checkpointed(
+        cubes.selectExpr(
+            *SPOT, "listings", "is_core", "if(is_core, first_core_id, first_id) AS node"
+        )
+    )

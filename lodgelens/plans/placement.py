@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame
 
 from lodgelens.functions import planar
-from lodgelens.functions.sql import named
-from lodgelens.operators.components import connected_components
-from lodgelens.operators.joins import broadcast_if_small, with_group_totals
+from lodgelens.functions.sql import literal, named
+from lodgelens.operators.components import connected_components, with_component
+from lodgelens.operators.joins import with_group_totals
 from lodgelens.operators.polygon_join import with_edges
+from lodgelens.operators.sizing import broadcast_if_small
 from lodgelens.plans.silver import Geography
 from lodgelens.plans.tracts import adjacency
 from lodgelens.schemas import ENTIRE_HOME, NEIGHBOURHOOD_KEY
@@ -82,12 +83,12 @@ def nearest_tracts(
     nearby = index.near(outside, ["city"], within + SAME_DISTANCE).selectExpr(
         "*", f"min(distance) OVER (PARTITION BY {', '.join(location)}) AS least"
     )
-    found = f"least <= {within!r}D"
-    tied = f"distance <= least + {SAME_DISTANCE!r}D"
+    found = f"least <= {literal(within)}"
+    tied = f"distance <= least + {literal(SAME_DISTANCE)}"
     return nearby.groupBy(*location, "row_count").agg(
         *named(
             tract_geoid=f"min(tract_geoid) FILTER (WHERE {found} AND {tied})",
-            distance_degrees=f"min(if(least < {SAME_DISTANCE!r}D, 0, least)) FILTER (WHERE {found})",
+            distance_degrees=f"min(if(least < {literal(SAME_DISTANCE)}, 0, least)) FILTER (WHERE {found})",
         )
     )
 
@@ -105,16 +106,12 @@ def crosswalk(silver: DataFrame) -> DataFrame:
             main_geoid="min(struct(-listing_count, tract_geoid)).tract_geoid",
         )
     )
-    tracts = links.groupBy("city", "tract_geoid").agg(*named(in_tract="sum(listing_count)"))
-    return (
-        links.join(neighbourhoods, list(NEIGHBOURHOOD_KEY))
-        .join(tracts, ["city", "tract_geoid"])
-        .selectExpr(
-            *links.columns,
-            "listing_count / in_neighbourhood AS share_of_neighbourhood",
-            "listing_count / in_tract AS share_of_tract",
-            "tract_geoid = main_geoid AS main_tract",
-        )
+    weighed = with_group_totals(links, ["tract_geoid", "city"], in_tract="sum(listing_count)")
+    return join_null_safe(weighed, neighbourhoods, NEIGHBOURHOOD_KEY).selectExpr(
+        *links.columns,
+        "listing_count / in_neighbourhood AS share_of_neighbourhood",
+        "listing_count / in_tract AS share_of_tract",
+        "tract_geoid = main_geoid AS main_tract",
     )
 
 
@@ -148,22 +145,20 @@ def dense_regions(
     Only the shapes of those tracts are parsed, with each city standing as a shape set of its own.
     """
     tract = ["city", "tract_geoid"]
-    dense = checkpointed(
-        density.where(f"listings_per_km2 >= {threshold!r}").selectExpr(
-            *tract, "listing_count", "monotonically_increasing_id() AS node"
-        )
+    dense = density.where(f"listings_per_km2 >= {literal(threshold)}")
+    dense = checkpointed(dense.select(*tract, "listing_count"))
+    shapes = geography.city_tracts().join(dense, tract, "left_semi")
+    borders = adjacency(
+        shapes.selectExpr("city AS shape_set", "tract_geoid AS geoid", "geometry_wkt")
     )
-    shapes = geography.city_tracts().join(dense, tract)
-    borders = adjacency(shapes.selectExpr("city AS shape_set", "node AS geoid", "geometry_wkt"))
-    components = connected_components(borders.selectExpr("geoid_a AS a", "geoid_b AS b"))
-    members = dense.join(components, "node", "left").selectExpr(
-        *tract, "listing_count", "coalesce(component, node) AS region"
+    links = borders.selectExpr(
+        *(f"struct(geoid_{end} AS tract_geoid, shape_set AS city) AS {end}" for end in "ab")
     )
+    members = with_component(dense, "struct(tract_geoid, city)", connected_components(links))
     regions = with_group_totals(
-        checkpointed(members),
-        ["region"],
-        region_id="min(tract_geoid)",
+        checkpointed(members.selectExpr(*dense.columns, "component.tract_geoid AS region_id")),
+        ["region_id", "city"],
         region_tracts="count(*)",
         region_listings="sum(listing_count)",
     )
-    return regions.drop("region", "listing_count")
+    return regions.drop("listing_count")

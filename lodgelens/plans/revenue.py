@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame
 
-from lodgelens.functions.sql import named
-from lodgelens.operators.joins import broadcast_if_small, join_null_safe
+from lodgelens.functions.sql import literal, named
+from lodgelens.operators.joins import join_null_safe
 from lodgelens.operators.ranking import LARGE_GROUP, quantile_inputs_sql
+from lodgelens.operators.sizing import broadcast_if_small
 from lodgelens.plans.facts import with_period
 from lodgelens.schemas import NEIGHBOURHOOD_KEY, NEIGHBOURHOOD_MONTH_KEY, SNAPSHOT_KEY
 from lodgelens.storage.scratch import checkpointed
@@ -57,7 +58,7 @@ def outliers(
     )
     exact = {name: f"percentile({name}, {fraction})" for name, fraction in quartiles.items()}
     fences = inputs.groupBy(*peers).agg(*named(peer_count="count(*)", **exact))
-    fences = fences.selectExpr("*", f"q3 + {spreads!r}D * (q3 - q1) AS upper_fence")
+    fences = fences.selectExpr("*", f"q3 + {literal(spreads)} * (q3 - q1) AS upper_fence")
     judged = join_null_safe(earners, broadcast_if_small(fences), peers)
     return judged.where(f"{_REVENUE} > upper_fence")
 

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 
 from lodgelens.functions import planar, wkt
 from lodgelens.functions.sql import named
-from lodgelens.operators.joins import spread
 from lodgelens.operators.polygon_join import with_edges
+from lodgelens.operators.sizing import spread
 
 
 def describe_polygons(shapes: DataFrame) -> DataFrame:

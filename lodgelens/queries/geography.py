@@ -4,7 +4,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lodgelens.operators.joins import spread
+from lodgelens.operators.sizing import spread
 from lodgelens.plans import income, neighbours, placement, tracts
 from lodgelens.plans.listings import at_latest_snapshot
 from lodgelens.plans.silver import enrich

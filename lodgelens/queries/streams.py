@@ -15,7 +15,7 @@ from lodgelens.storage.scratch import output_folder
 from lodgelens.streaming import running_totals
 from lodgelens.streaming.enrichment import append_to_silver
 from lodgelens.streaming.file_ingest import FileIngest
-from lodgelens.streaming.inbox import Replay
+from lodgelens.streaming.replay import Replay
 
 
 def stream_file_ingest(

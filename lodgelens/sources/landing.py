@@ -1,57 +1,23 @@
 """Lay out listing files that came as table rows, so that they can be read like any others."""
 
-import gzip
-import re
-import sys
-import uuid
-from collections.abc import Iterator
 from functools import partial
-from urllib.parse import quote
 
-import pyarrow as pa
-from pyarrow.fs import FileSystem
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lodgelens.sources import task_files
 from lodgelens.storage.folder import Folder
 
-# Tasks receive this module's code with their work, so executors need not have the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 
 def land_listing_files(files: DataFrame, folder: Folder, subfolder: str = "NULL") -> int:
     """Write each ``csv_text`` to ``city=<city>/snapshot_date=<date>/listings_<file_id>.csv.gz``.
 
-    Spark's own writers cannot choose file names, so the tasks write the files themselves. A file
-    appears under its final name only when complete, and a repeated task writes the same bytes to
-    the same name. ``subfolder`` is an expression for an optional level above the cities. Returns
-    the number of files.
+    ``subfolder`` is an expression for an optional level above the cities. Returns the number of
+    files.
     """
     folder.create()
     rows = files.selectExpr(
         "file_id", "city", "snapshot_date", "csv_text", f"string({subfolder}) AS subfolder"
     )
-    counts = rows.mapInArrow(partial(_write_files, uri=folder.uri()), "files bigint")
-    return counts.agg(F.sum("files")).first()[0] or 0
-
-
-def _write_files(batches: Iterator[pa.RecordBatch], uri: str) -> Iterator[pa.RecordBatch]:
-    # Arrow knows Hadoop's s3a scheme as s3.
-    file_system, root = FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", uri), "/:@"))
-    for batch in batches:
-        for row in range(batch.num_rows):
-            (file,) = batch.slice(row, 1).to_pylist()
-            snapshot = f"city={_escape(file['city'])}/snapshot_date={file['snapshot_date']}"
-            parent = "/".join(filter(None, [root, file["subfolder"], snapshot]))
-            unfinished = f"{parent}/.{uuid.uuid4().hex}"
-            file_system.create_dir(parent)
-            with file_system.open_output_stream(unfinished) as stream:
-                stream.write(gzip.compress(file["csv_text"].encode(), compresslevel=1, mtime=0))
-            file_system.move(unfinished, f"{parent}/listings_{file['file_id']}.csv.gz")
-        yield pa.record_batch({"files": [batch.num_rows]})
-
-
-def _escape(value: str) -> str:
-    """The value as Spark spells it in a partition folder's name."""
-    return re.sub(r"""[\x00-\x1f"#%'*/:=?\\\x7f{\[\]^]""", lambda m: f"%{ord(m[0]):02X}", value)
+    write = partial(task_files.write_files, folder_uri=folder.uri())
+    return rows.mapInArrow(write, "files bigint").agg(F.sum("files")).first()[0] or 0

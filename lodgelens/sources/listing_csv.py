@@ -1,74 +1,64 @@
-"""Listing CSV files under ``city=<city>/snapshot_date=<date>/``, each with a header of its own."""
+"""Listing CSV files under ``city=<city>/snapshot_date=<date>/``, each with a header of its own.
+
+Spark applies one header to all files of a scan, which silently misplaces values when they differ.
+So the first line of every file is read apart, the records are read by position in a single scan,
+and each is then arranged by its own file's header. The plan does not grow with the number of files
+or of layouts, and no file is ever held in memory whole.
+"""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lodgelens.functions.sql import literal, named, one_of, short_digest
-from lodgelens.operators.joins import collect_settings, count_input_files
+from lodgelens.functions.sql import identifier, literal, short_digest
+from lodgelens.operators.sizing import broadcast_if_small, collect_names, keep_matching
 from lodgelens.schemas import LISTING_FILE_COLUMNS, SILVER, SNAPSHOT, Schema, ddl, no_rows
+from lodgelens.sources import task_files
 from lodgelens.storage.folder import Folder
 from lodgelens.storage.scratch import checkpointed
 
 BRONZE = {"file_id": "bigint", **SNAPSHOT, **dict.fromkeys(LISTING_FILE_COLUMNS, "string")}
+SNAPSHOT_FOLDERS = "city=*/snapshot_date=*"
 FILE_PATTERN = "*.{csv,csv.gz}"
 MAX_COLUMNS = 1000
 
-# Left to detect line ends, the parser would fail on files that mix them and rewrite those in quotes.
+# The columns of Spark's binaryFile source. A file is opened only if its content is selected.
+FILE_STATUS = {
+    "path": "string",
+    "modificationTime": "timestamp",
+    "length": "bigint",
+    "content": "binary",
+}
+
+# Left to detect line ends, the parser fails on files that mix them and rewrites those in quotes.
 _CSV_OPTIONS = {"header": True, "multiLine": True, "quote": '"', "escape": '"', "lineSep": "\n"}
 _RESERVED = {*BRONZE, *SILVER, "delivery_id", "batch_id"}
 
 
-def read_listing_files(
-    folder: Folder, manifest: DataFrame | None = None, paths: Sequence[str] | None = None
-) -> DataFrame:
+def read_listing_files(folder: Folder, manifest: DataFrame | None = None) -> DataFrame:
     """All records as text: the ``BRONZE`` columns, then any others that the headers name.
 
-    Spark applies one header to all files of a scan, which silently misplaces values when they
-    differ. So the files are read by position, and each record is then arranged by its own file's
-    header: two scans, however many layouts there are, and no file is ever held in memory whole.
-
-    With ``manifest``, only the listed snapshots are opened. With ``paths``, spelled as in Spark's
-    ``_metadata.file_path``, only those files are.
+    With a ``manifest``, only the snapshots that it lists are read.
     """
-    spark = folder.spark
-    wanted = "true" if manifest is None else is_listed(manifest)
-    if paths is not None:
-        wanted += " AND " + one_of(["_metadata.file_path"], ([path] for path in paths))
+    if not folder.has_match(SNAPSHOT_FOLDERS):
+        return no_rows(folder.spark, BRONZE)
+    snapshots = [(folder / SNAPSHOT_FOLDERS).path]
+    if manifest is None:
+        return _read(folder, snapshots, lambda rows: rows)
+    listed = broadcast_if_small(manifest.select(*SNAPSHOT))
+    return _read(folder, snapshots, lambda rows: keep_matching(rows, listed))
 
-    def scan(source: str, columns: Schema, **options) -> DataFrame:
-        reader = spark.read.format(source).schema(ddl({**columns, **SNAPSHOT}))
-        return reader.load(folder.path, pathGlobFilter=FILE_PATTERN, **options)
 
-    lines = scan("text", {"value": "string"}, lineSep="\n")
-    if count_input_files(lines) == 0:
-        return no_rows(spark, BRONZE)
-    headers = checkpointed(_headers(lines.where(wanted)))
-    columns, width = _output_columns(headers)
-    places = headers.selectExpr(
-        "_path",
-        "_unskipped_header",
-        f"{file_id_of('_path')} AS file_id",
-        *(
-            f"cast(array_position(names, {literal(name)}) AS int) - 1 AS _place{i}"
-            for i, name in enumerate(columns)
-        ),
-    )
+def read_listing_batch(folder: Folder, parents: Sequence[str], uris: Sequence[str]) -> DataFrame:
+    """Like ``read_listing_files``, for some files in the snapshot folders ``parents``.
 
-    fields = [f"_field{i}" for i in range(width)]
-    rows = scan("csv", dict.fromkeys(fields, "string"), **_CSV_OPTIONS)
-    return (
-        _records(rows.where(wanted), fields)
-        .join(places, "_path")
-        .where("NOT coalesce(_unskipped_header = _fields[0], false)")
-        .selectExpr(
-            "file_id",
-            *SNAPSHOT,
-            *(f"get(_fields, _place{i}) AS `{name}`" for i, name in enumerate(columns.values())),
-        )
-    )
+    The ``uris`` are spelled as in Spark's ``_metadata.file_path``.
+    """
+    wanted = f"_uri IN ({', '.join(map(literal, uris))})"
+    return _read(folder, parents, lambda rows: rows.where(wanted))
 
 
 def file_id_of(path: str) -> str:
@@ -76,36 +66,49 @@ def file_id_of(path: str) -> str:
     return rf"try_cast(regexp_extract({path}, r'_(-?[0-9]+)\.csv(?:\.gz)?$', 1) AS bigint)"
 
 
-def unquoted(field: str) -> str:
-    """The field without the double quotes that enclose it, if any."""
-    return rf"""regexp_replace({field}, r'(?s)\A"(.*)"\z', '$1')"""
-
-
-def is_listed(manifest: DataFrame) -> str:
-    """A condition that holds for the rows of the snapshots in the manifest."""
-    snapshots = collect_settings(manifest.select(*SNAPSHOT), "snapshots in the manifest")
-    return one_of(list(SNAPSHOT), snapshots)
+def _read(
+    folder: Folder, snapshots: Sequence[str], choose: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    def scan(source: str, columns: Schema, **options) -> DataFrame:
+        reader = folder.spark.read.format(source).schema(ddl({**columns, **SNAPSHOT}))
+        reader = reader.options(basePath=folder.path, pathGlobFilter=FILE_PATTERN, **options)
+        rows = reader.load(list(snapshots))
+        return choose(rows.selectExpr("*", "_metadata.file_path AS _uri"))
+
+    headers = checkpointed(
+        scan("binaryFile", FILE_STATUS)
+        .select("_uri", "path")
+        .mapInArrow(
+            partial(task_files.read_headers, folder_uri=folder.uri()),
+            "_uri string, path string, names array<string>, after_crlf boolean",
+        )
+    )
+    columns, width = _output_columns(headers)
+    fields = [f"_field{i}" for i in range(width)]
+    records = _without_blank_lines(scan("csv", dict.fromkeys(fields, "string"), **_CSV_OPTIONS))
+    values = (
+        f"if(_places[{i}] = _last, _last_field, get(_fields, _places[{i}])) AS {identifier(column)}"
+        for i, column in enumerate(columns.values())
+    )
+    return (
+        records.join(broadcast_if_small(_layouts(headers, list(columns))), "_uri")
+        .where("NOT coalesce(_header_start = _fields[0], false)")
+        .selectExpr("file_id", *SNAPSHOT, *values)
+    )
 
 
-def _headers(lines: DataFrame) -> DataFrame:
-    """Per file, the ``names`` in its first line that is not blank.
+def _layouts(headers: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Per file, the ``_places`` of the names among its fields; -1 where it lacks one.
 
     The CSV scan mistakes a leading blank CRLF line for the header and yields the real one as a
-    record. For such files, ``_unskipped_header`` holds the first name, to know that record by.
+    record. For such files, ``_header_start`` holds the first name, to know that record by.
     """
-    numbered = lines.where("value != ''").selectExpr(
-        "_metadata.file_path AS _path",
-        r"trim(TRAILING '\r' FROM value) AS line",
-        "struct(_metadata.file_block_start, monotonically_increasing_id()) AS place",
-    )
-    first = numbered.groupBy("_path").agg(
-        *named(header="min_by(line, if(line != '', place, NULL))", top="min_by(line, place)")
-    )
-    parts = """split(header, r',(?=(?:[^"]*+"[^"]*+")*+[^"]*+$)')"""
-    return first.selectExpr(
-        "_path",
-        f"transform({parts}, part -> {unquoted('part')}) AS names",
-        "if(top = '', names[0], NULL) AS _unskipped_header",
+    wanted = f"array({', '.join(map(literal, names))})"
+    return headers.selectExpr(
+        "_uri",
+        f"{file_id_of('_uri')} AS file_id",
+        f"transform({wanted}, name -> int(array_position(names, name)) - 1) AS _places",
+        "if(after_crlf, get(names, 0), NULL) AS _header_start",
     )
 
 
@@ -113,7 +116,7 @@ def _output_columns(headers: DataFrame) -> tuple[dict[str, str], int]:
     """The column for each header name, and the number of fields in the widest header."""
     occurrences = headers.selectExpr("posexplode(names) AS (place, name)")
     seen = occurrences.groupBy("name").agg(F.max("place").alias("place"))
-    seen = collect_settings(seen, "different column names in the listing files", MAX_COLUMNS)
+    seen = collect_names(seen, "different column names in the listing files", MAX_COLUMNS)
     unknown = sorted({row.name for row in seen} - {"", *LISTING_FILE_COLUMNS})
     columns = {name: name for name in LISTING_FILE_COLUMNS}
     columns.update((name, _safe_column(name)) for name in unknown)
@@ -127,21 +130,18 @@ def _safe_column(name: str) -> str:
     return f"extra_{re.sub(r'[^a-z0-9]+', '_', name.lower())}_{short_digest(name)}"
 
 
-def _records(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """``_fields`` of each record, without the CR that a CRLF line end leaves on the last one."""
-    values = f"array({', '.join(fields)})"
+def _without_blank_lines(rows: DataFrame) -> DataFrame:
+    """The ``_fields`` of each record, and its ``_last_field`` without the CR of a CRLF line end."""
+    fields = [column for column in rows.columns if column.startswith("_field")]
     last_filled = " ".join(
         f"WHEN {field} IS NOT NULL THEN {i}" for i, field in reversed(list(enumerate(fields)))
     )
-    trimmed = r"""transform(_raw, (field, i) -> if(
-        i = _last AND endswith(field, '\r'), nullif(left(field, length(field) - 1), ''), field))"""
-    return (
-        rows.selectExpr(
-            "_metadata.file_path AS _path",
-            *SNAPSHOT,
-            f"{values} AS _raw",
-            f"CASE {last_filled} END AS _last",
-        )
-        .where(r"NOT (_raw[0] <=> '\r' AND _last = 0)")
-        .selectExpr("_path", *SNAPSHOT, f"{trimmed} AS _fields")
-    )
+    last = "_fields[_last]"
+    return rows.selectExpr(
+        "_uri",
+        *SNAPSHOT,
+        f"array({', '.join(fields)}) AS _fields",
+        f"CASE {last_filled} END AS _last",
+        rf"""if(endswith({last}, '\r'), nullif(left({last}, length({last}) - 1), ''), {last})
+            AS _last_field""",
+    ).where(r"NOT (_fields[0] <=> '\r' AND _last = 0)")

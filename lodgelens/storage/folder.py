@@ -31,6 +31,11 @@ class Folder:
         file_system, path = self._resolve()
         return file_system.exists(path)
 
+    def has_match(self, pattern: str) -> bool:
+        """Whether any entry below the folder matches the glob pattern."""
+        file_system, path = (self / pattern)._resolve()
+        return bool(file_system.globStatus(path))
+
     def create(self) -> None:
         file_system, path = self._resolve()
         file_system.mkdirs(path)

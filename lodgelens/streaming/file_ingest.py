@@ -1,14 +1,16 @@
 """Load listing CSV files into the bronze table as they arrive, and keep a ledger of the loads."""
 
+import posixpath
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from lodgelens.functions.sql import named
-from lodgelens.operators.joins import collect_settings, join_null_safe
+from lodgelens.operators.joins import join_null_safe
+from lodgelens.operators.sizing import broadcast_if_small
 from lodgelens.schemas import SNAPSHOT, SNAPSHOT_KEY
-from lodgelens.sources.listing_csv import BRONZE, file_id_of, is_listed, read_listing_files
+from lodgelens.sources.listing_csv import BRONZE, file_id_of, read_listing_batch
 from lodgelens.storage.folder import Folder
 from lodgelens.storage.keyed_table import KeyedTable
 from lodgelens.storage.parquet import ParquetTable
@@ -47,21 +49,26 @@ class FileIngest:
         return KeyedTable(self.folder / "ledger", schema, list(_FILE))
 
     def writer(self, inbox: Inbox) -> DataStreamWriter:
-        """The stream, ready to start. It reads the manifest now."""
-        arrivals = inbox.listing_files().selectExpr(
-            "*", f"{file_id_of('path')} AS file_id", f"{is_listed(self.manifest)} AS listed"
-        )
-        writer = arrivals.writeStream.option("checkpointLocation", (self.folder / "checkpoint").path)
+        """The stream, ready to start."""
+        for table in (self.bronze, self.set_aside):
+            table.folder.create()
+        checkpoint = self.folder / "checkpoint"
+        writer = inbox.listing_files().writeStream.option("checkpointLocation", checkpoint.path)
         return writer.foreachBatch(lambda files, batch_id: self.load(inbox, files, batch_id))
 
-    def load(self, inbox: Inbox, files: DataFrame, batch_id: int) -> None:
+    def load(self, inbox: Inbox, arrivals: DataFrame, batch_id: int) -> None:
         """Load one batch of files. The ledger comes last and counts the rows as stored."""
-        arrived = collect_settings(files, "files in one batch", inbox.files_per_batch)
-        paths = [file.path for file in arrived if file.listed]
+        listed = self.manifest.selectExpr(*SNAPSHOT_KEY, "true AS listed").distinct()
+        files = arrivals.join(listed, list(SNAPSHOT_KEY), "left").fillna({"listed": False})
+        files = broadcast_if_small(files.selectExpr("*", f"{file_id_of('uri')} AS file_id"))
         this_batch = f"{batch_id}L AS batch_id"
-        records = read_listing_files(inbox.folder, paths=paths)
-        self.bronze.replace_partitions(records.selectExpr("*", this_batch))
-        if len(paths) < len(arrived):
+
+        arrived = files.take(inbox.files_per_batch)
+        if wanted := [file for file in arrived if file.listed]:
+            parents = sorted({posixpath.dirname(file.path) for file in wanted})
+            records = read_listing_batch(inbox.folder, parents, [file.uri for file in wanted])
+            self.bronze.replace_partitions(records.selectExpr("*", this_batch))
+        if len(wanted) < len(arrived):
             unlisted = files.where("NOT listed").selectExpr(*_FILE, "path", this_batch)
             self.set_aside.replace_partitions(unlisted)
 

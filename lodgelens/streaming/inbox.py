@@ -1,23 +1,14 @@
 """Folders into which files arrive, read as streams."""
 
-from __future__ import annotations
-
-import math
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamReader
 
-from lodgelens.operators.joins import count_input_files
 from lodgelens.schemas import SNAPSHOT, Schema, ddl
-from lodgelens.sources.landing import land_listing_files
-from lodgelens.sources.listing_csv import FILE_PATTERN
+from lodgelens.sources.listing_csv import FILE_PATTERN, FILE_STATUS
 from lodgelens.storage.folder import Folder
 
-# By default Spark ignores a file that is a week older than the newest. Here none is too late.
-_ANY_AGE = {"maxFileAge": "36500d"}
-
 
 @dataclass(frozen=True)
 class Inbox:
@@ -28,65 +19,15 @@ class Inbox:
 
     def records(self, schema: Schema) -> DataFrame:
         """The rows of the Parquet files that arrive, at any depth."""
-        reader = self.folder.spark.readStream.schema(ddl(schema))
-        reader = reader.options(maxFilesPerTrigger=self.files_per_batch, recursiveFileLookup=True)
-        return reader.options(**_ANY_AGE).parquet(self.folder.path)
+        return self._reader(schema).option("recursiveFileLookup", True).parquet(self.folder.path)
 
     def listing_files(self) -> DataFrame:
-        """``path``, ``city`` and ``snapshot_date`` of the CSV files that arrive; none is opened."""
-        status = {
-            "path": "string",
-            "modificationTime": "timestamp",
-            "length": "bigint",
-            "content": "binary",
-        }
-        reader = self.folder.spark.readStream.format("binaryFile").schema(ddl(status | SNAPSHOT))
-        reader = reader.options(maxFilesPerTrigger=self.files_per_batch, pathGlobFilter=FILE_PATTERN)
-        files = reader.options(**_ANY_AGE).load(self.folder.path)
-        return files.selectExpr("_metadata.file_path AS path", *SNAPSHOT)
-
-
-def drain(writer: DataStreamWriter) -> None:
-    """Start a stream, let it process all that has arrived, and stop it."""
-    writer.trigger(availableNow=True).start().awaitTermination()
-
-
-@dataclass(frozen=True)
-class Replay:
-    """Feeds a stored table through a streaming job, for a backfill or a rehearsal.
-
-    All rows are dealt out by hash to a few waves, so each listing, snapshot and time window is torn
-    across batches, as it would be by the worst arrival order.
-    """
-
-    waves: Folder
-    inbox: Inbox
-
-    @classmethod
-    def of_records(cls, rows: DataFrame, folder: Folder, waves: int = 3) -> Replay:
-        """Prepare the rows as Parquet files in a new ``folder``."""
-        staged = folder / "waves"
-        dealt = rows.selectExpr("*", f"pmod(xxhash64(*), {waves}) AS wave")
-        dealt.write.partitionBy("wave").parquet(staged.path)
-        files = count_input_files(folder.spark.read.schema(rows.schema).parquet(staged.path))
-        return cls._with_inbox(folder, files, waves)
+        """``path``, ``uri``, ``city`` and ``snapshot_date`` of the CSV files that arrive."""
+        reader = self._reader(FILE_STATUS | SNAPSHOT).format("binaryFile")
+        files = reader.load(self.folder.path, pathGlobFilter=FILE_PATTERN)
+        return files.selectExpr("path", "_metadata.file_path AS uri", *SNAPSHOT)
 
-    @classmethod
-    def of_listing_files(cls, files: DataFrame, folder: Folder, waves: int = 3) -> Replay:
-        """Prepare rows of ``listing_files`` as gzip CSV files in a new ``folder``."""
-        wave = f"concat('wave=', pmod(xxhash64(file_id), {waves}))"
-        return cls._with_inbox(folder, land_listing_files(files, folder / "waves", wave), waves)
-
-    @classmethod
-    def _with_inbox(cls, folder: Folder, files: int, waves: int) -> Replay:
-        per_batch = min(max(math.ceil(files / waves), 1), Inbox.files_per_batch)
-        return cls(folder / "waves", Inbox(folder / "inbox", per_batch))
-
-    def run(self, job: Callable[[Inbox], DataStreamWriter]) -> None:
-        """Run the job on the first wave, stop it, deliver the rest, and start it again."""
-        self.inbox.folder.create()
-        waves = [name for name in self.waves.names() if name.startswith("wave=")]
-        for arrivals in filter(None, (waves[:1], waves[1:])):
-            for wave in arrivals:
-                (self.waves / wave).move_to(self.inbox.folder / wave)
-            drain(job(self.inbox))
+    def _reader(self, schema: Schema) -> DataStreamReader:
+        reader = self.folder.spark.readStream.schema(ddl(schema))
+        # By default Spark ignores a file that is a week older than the newest.
+        return reader.options(maxFilesPerTrigger=self.files_per_batch, maxFileAge="36500d")
