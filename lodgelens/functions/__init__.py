@@ -1,4 +1,5 @@
-"""Builders of Spark SQL expressions.
+"""Scalar formulas: number parsing, well-known text, and geometry in the plane and on the sphere.
 
-They take and return SQL text, so that the same expression serves a DataFrame and a catalog view.
+They take and return Spark SQL text. A formula of a few hundred terms then reaches the JVM in one
+call rather than one per term, and it serves a catalog view as well as a DataFrame.
 """

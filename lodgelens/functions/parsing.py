@@ -22,11 +22,22 @@ def parse_income(text: str) -> str:
     return f"if(startswith({text}, '-'), NULL, try_cast({digits} AS double))"
 
 
+def parse_price(text: str) -> str:
+    """A price like ``$1,250.00`` as a number; null if it is anything else, such as ``34,5``."""
+    pattern = r"\A\s*\$?\s*([0-9]{1,3}(,[0-9]{3}){1,4}|[0-9]{1,15})(\.[0-9]+)?\s*\z"
+    return f"if({text} RLIKE r'{pattern}', try_cast(translate({text}, '$,', '') AS double), NULL)"
+
+
 def folded(text: str) -> str:
     """The text without regard to case or padding."""
     return f"trim(lower({text}))"
 
 
+def permit_number(licence: str) -> str:
+    """A licence as a comparable permit number; null without a digit, as in 'Exempt'."""
+    return f"if({licence} RLIKE '[0-9]', {folded(licence)}, NULL)"
+
+
 def unquoted(field: str) -> str:
     """The field without the double quotes that enclose it, if any."""
     return rf"""regexp_replace({field}, r'(?s)\A"(.*)"\z', '$1')"""

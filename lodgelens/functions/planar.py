@@ -1,6 +1,6 @@
 """Plane geometry over parsed polygons (see ``wkt``) and arrays of their edges.
 
-An edge is ``struct<x1, y1, x2, y2, piece>``. It starts at its lower end, so the two shapes on either
+An edge is ``struct<x1, y1, x2, y2, piece>``. It starts at its lower end, so the shapes on either
 side of a border do the same arithmetic for a point near it, and only one of them claims the point.
 """
 

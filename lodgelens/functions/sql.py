@@ -4,9 +4,6 @@ import hashlib
 from collections.abc import Iterable, Sequence
 from datetime import date
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 
 def identifier(name: str) -> str:
     """A column, table or database name, quoted so that it may hold any character."""
@@ -18,7 +15,9 @@ def literal(value: str | int | float | date | None) -> str:
     if value is None:
         return "NULL"
     if isinstance(value, str):
-        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+        # Spark would take ${...} for a setting and substitute it, even between quotes.
+        escaped = value.replace("\\", r"\\").replace("'", r"\'").replace("$", r"$")
+        return f"'{escaped}'"
     if isinstance(value, date):
         return f"DATE '{value.isoformat()}'"
     return f"{value!r}D" if isinstance(value, float) else str(value)
@@ -36,8 +35,3 @@ def one_of(columns: Sequence[str], combinations: Iterable[Sequence]) -> str:
 def short_digest(text: str) -> str:
     """Twelve characters that stand for arbitrary text in a column, table or database name."""
     return hashlib.sha256(text.encode()).hexdigest()[:12]
-
-
-def named(**expressions: str) -> list[Column]:
-    """Columns for ``select`` or ``agg``, written as ``name="SQL expression"``."""
-    return [F.expr(f"{sql} AS {identifier(name)}") for name, sql in expressions.items()]

@@ -4,12 +4,14 @@ A parsed geometry is an array of *pieces*; a piece is an array of rings, the out
 its holes; a ring is the array ``[x0, y0, x1, y1, ..., x0, y0]``.
 """
 
-# Possessive quantifiers keep the matcher's stack flat on rings of any length.
-_NUMBER = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+"
+# The grammar; whether a token is really a number is left to the cast. Possessive quantifiers keep
+# the matcher's stack flat on rings of any length.
+_NUMBER = r"[-+.0-9eE]++"
 _POINT = rf"\s*+{_NUMBER}\s++{_NUMBER}\s*+"
 _RING = rf"\s*+\({_POINT}(?:,{_POINT}){{3,}}+\)\s*+"
 _PIECE = rf"\s*+\({_RING}(?:,{_RING})*+\)\s*+"
-_GEOMETRY = rf"(?i)\A\s*+(?:POLYGON{_PIECE}|MULTIPOLYGON\s*+\({_PIECE}(?:,{_PIECE})*+\)\s*+)\z"
+_PIECES = rf"\s*+\({_PIECE}(?:,{_PIECE})*+\)\s*+"
+_GEOMETRY = rf"\A\s*+(?:(?i:POLYGON){_PIECE}|(?i:MULTIPOLYGON){_PIECES})\z"
 
 
 def is_empty(wkt: str) -> str:
@@ -23,15 +25,18 @@ def parse_pieces(wkt: str) -> str:
     Meant for ``explode`` or ``explode_outer``. Catalyst copies a projected expression into every
     filter on it, but never the output of a generator, so each text is parsed exactly once.
     """
-    piece_texts = rf"split({wkt}, r',(?=\s*+\(\s*+\()')"
-    rings = r"""transform(
-        regexp_extract_all(piece_text, r'\(([^()]++)\)', 1),
-        ring_text -> cast(regexp_extract_all(ring_text, '[-+.0-9eE]++', 0) AS array<double>))"""
-    closed_and_finite = """ring[0] = ring[size(ring) - 2] AND ring[1] = ring[size(ring) - 1]
-        AND greatest(array_max(ring), -array_min(ring)) < double('Infinity')"""
+    one_line = rf"regexp_replace({wkt}, r'[\t-\r]', ' ')"
+    piece_texts = rf"split({one_line}, r', *+\( *+(?=\()')"
+    ring_texts = r"regexp_extract_all(piece_text, r'\(([^()]++)\)', 1)"
+    numbers = "array_remove(split(replace(ring_text, ',', ' '), ' '), '')"
+    rings = f"transform({ring_texts}, ring_text -> try_cast({numbers} AS array<double>))"
+    pieces = f"transform({piece_texts}, piece_text -> {rings})"
+    # Where a number could not be read, array_contains gives null, which fails the ring too.
+    sound = """ring[0] = ring[size(ring) - 2] AND ring[1] = ring[size(ring) - 1]
+        AND NOT array_contains(ring, double('inf')) AND NOT array_contains(ring, double('-inf'))"""
     return f"""filter(
-        if({wkt} RLIKE r'{_GEOMETRY}', array(transform({piece_texts}, piece_text -> {rings})), NULL),
-        parsed -> forall(flatten(parsed), ring -> {closed_and_finite}))"""
+        if({wkt} RLIKE r'{_GEOMETRY}', array({pieces}), NULL),
+        parsed -> forall(flatten(parsed), ring -> {sound}))"""
 
 
 def first_vertex(wkt: str) -> tuple[str, str]:

@@ -2,17 +2,22 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Item = TypeVar("Item")
+Result = TypeVar("Result")
 
-def for_each(spark: SparkSession, action: Callable[[str], None], names: Iterable[str]) -> None:
-    """Do the action for all names at once, so that one job's last tasks leave no executor idle.
+
+def concurrently(
+    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
+) -> list[Result]:
+    """Do the action for all items at once, so that one job's last tasks leave no executor idle.
 
     Waits for all of them, and then raises the first failure, if there is one.
     """
     with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action), name) for name in names]
-    for job in running:
-        job.result()
+        running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+    return [job.result() for job in running]

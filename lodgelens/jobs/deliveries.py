@@ -6,8 +6,8 @@ Every function here can be repeated, after a stop or by mistake, without changin
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from lodgelens.functions.sql import named
 from lodgelens.jobs.lake import Lake
 from lodgelens.operators.joins import join_null_safe
 from lodgelens.operators.sizing import broadcast_if_small, keep_matching
@@ -19,6 +19,14 @@ from lodgelens.storage.keyed_table import differences
 from lodgelens.storage.scratch import checkpointed
 
 
+def apply_deliveries(lake: Lake, deliveries: DataFrame, geography: Geography) -> None:
+    """Take delivered records into silver, and bring all three facts up to date."""
+    snapshots = refresh_silver(lake, deliveries, geography)
+    refresh_neighborhood_month(lake, snapshots)
+    refresh_listing_summary(lake, snapshots)
+    refresh_host_summary(lake)
+
+
 def refresh_silver(lake: Lake, deliveries: DataFrame, geography: Geography) -> DataFrame:
     """Let each delivered snapshot's newest edition replace its partition, unless that is as new.
 
@@ -27,11 +35,11 @@ def refresh_silver(lake: Lake, deliveries: DataFrame, geography: Geography) -> D
     """
     usable = geography.covered(clean_listings(deliveries.drop("sent_at")))
     offered = broadcast_if_small(
-        usable.groupBy(*SNAPSHOT_KEY).agg(*named(delivery_id="max(delivery_id)"))
+        usable.groupBy(*SNAPSHOT_KEY).agg(F.max("delivery_id").alias("delivery_id"))
     )
     snapshots = offered.select(*SNAPSHOT_KEY)
     stored = keep_matching(lake.silver.read(), snapshots)
-    held = stored.groupBy(*SNAPSHOT_KEY).agg(*named(held_id="max(delivery_id)"))
+    held = stored.groupBy(*SNAPSHOT_KEY).agg(F.max("delivery_id").alias("held_id"))
     winners = (
         offered.join(held, list(SNAPSHOT_KEY), "left")
         .where("held_id IS NULL OR held_id < delivery_id")
@@ -51,7 +59,7 @@ def refresh_neighborhood_month(lake: Lake, snapshots: DataFrame) -> DataFrame:
     fact = replace(fact, schema={**fact.schema, "refreshed": "boolean"})
     months = _months_of(snapshots)
     silver = keep_matching(facts.with_period(lake.silver.read()), months).drop("year", "month")
-    recomputed = facts.neighborhood_month(silver).selectExpr("*", "true AS refreshed")
+    recomputed = facts.neighborhood_month(silver).withColumn("refreshed", F.lit(True))
     same_years = keep_matching(fact.read(), months.drop("month"))
     carried_over = same_years.join(months, months.columns, "left_anti")
     fact.replace_partitions(recomputed.unionByName(carried_over))

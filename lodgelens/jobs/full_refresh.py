@@ -5,35 +5,38 @@ import time
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass, field
-from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from lodgelens.jobs.concurrency import concurrently
 from lodgelens.jobs.lake import Lake
 from lodgelens.jobs.publish import create_marts, publish_gold
 from lodgelens.operators.joins import union_by_name
 from lodgelens.plans.marts import MARTS
 from lodgelens.plans.silver import Geography
-from lodgelens.schemas import FACTS
+from lodgelens.schemas import FACTS, small_table
 from lodgelens.storage.folder import Folder
 from lodgelens.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-STEPS = ("silver", *FACTS, "publish")
+# A stage starts when the one before has succeeded. The steps of a stage run side by side.
+STAGES = (("silver",), tuple(FACTS), ("publish",))
+STEPS = tuple(step for stage in STAGES for step in stage)
 
 
 @dataclass(frozen=True)
 class FullRefresh:
-    """One run over all layers. Each step reads only what the steps before it have stored.
+    """One run over all layers. Each step reads only what the stages before it have stored.
 
     A step that succeeds leaves a marker in ``_runs/<run_id>``. Running again with the same
     ``run_id`` skips the marked steps and does the others from scratch, replacing whatever they had
-    half written. ``read_raw`` is called only if silver has to be built.
+    half written. ``read_sources`` gives the raw records and their geography; it is called only if
+    silver has to be built.
     """
 
-    read_raw: Callable[[], DataFrame]
-    geography: Geography
+    read_sources: Callable[[], tuple[DataFrame, Geography]]
     lake: Lake
     warehouse: Warehouse
     run_id: str = field(default_factory=lambda: uuid.uuid4().hex)
@@ -44,39 +47,32 @@ class FullRefresh:
         return self.lake.folder / "_runs" / self.run_id
 
     def run(self, stop_after: str | None = None) -> list[str]:
-        """Do the unfinished ``STEPS`` in order, up to ``stop_after``. Returns the ones done now."""
-        actions = {
-            "silver": lambda: self.lake.build_silver(self.read_raw(), self.geography),
-            **{name: partial(self.lake.build_fact, name) for name in FACTS},
-            "publish": self._publish,
-        }
+        """Do the unfinished ``STEPS``, up to ``stop_after``. Returns the ones done now."""
         due = STEPS if stop_after is None else STEPS[: STEPS.index(stop_after) + 1]
         done = []
-        for step in due:
-            if self._is_finished(step):
-                log.info("run %s: %s is already finished", self.run_id, step)
-                continue
-            log.info("run %s: starting %s", self.run_id, step)
-            self._with_one_retry(step, actions[step])
-            self.record.mark(step)
-            done.append(step)
+        for stage in STAGES:
+            pending = [step for step in stage if step in due and not self._is_finished(step)]
+            concurrently(self.lake.folder.spark, self._run_step, pending)
+            done += pending
         return done
 
     def report(self) -> DataFrame:
         """The rows in every folder, table and view that a finished run has built."""
-        layers = {
-            "silver": {"silver_listings_enriched": self.lake.silver.read()},
-            "gold": {name: self.lake.fact(name).read() for name in FACTS},
-            "warehouse": {name.upper(): self.warehouse.read(name) for name in FACTS},
-            "mart": {name: self.warehouse.read(name) for name in MARTS},
+        objects = {
+            ("silver", "silver_listings_enriched"): self.lake.silver.read(),
+            **{("gold", name): fact for name, fact in self.lake.read_gold().items()},
+            **{("warehouse", name.upper()): self.warehouse.read(name) for name in FACTS},
+            **{("mart", name): self.warehouse.read(name) for name in MARTS},
         }
-        return union_by_name(
-            rows.selectExpr(f"'{layer}' AS layer", f"'{name}' AS object_name", "count(*) AS row_count")
-            for layer, objects in layers.items()
-            for name, rows in objects.items()
+        spark = self.lake.folder.spark
+        counts = concurrently(spark, lambda rows: rows.count(), objects.values())
+        return small_table(
+            spark,
+            [(*name, count) for name, count in zip(objects, counts)],
+            {"layer": "string", "object_name": "string", "row_count": "bigint"},
         )
 
-    def rows_per_city(self) -> DataFrame:
+    def rows_per_city(self, cities: DataFrame) -> DataFrame:
         """Each city's rows in silver and in the three published tables; zeros if it has none."""
         sources = {
             "silver_rows": self.lake.silver.read(),
@@ -84,13 +80,11 @@ class FullRefresh:
             "host_rows": self.warehouse.read("fact_host_summary"),
             "listing_rows": self.warehouse.read("fact_listing_summary"),
         }
-        ones = union_by_name(rows.selectExpr("city", f"1 AS {name}") for name, rows in sources.items())
-        counts = ones.groupBy("city").sum(*sources).toDF("city", *sources)
-        return self.geography.cities.select("city").join(counts, "city", "left").fillna(0)
-
-    def _publish(self) -> None:
-        publish_gold(self.lake, self.warehouse)
-        create_marts(self.warehouse)
+        marks = union_by_name(
+            rows.select("city", F.lit(True).alias(name)) for name, rows in sources.items()
+        )
+        counts = marks.groupBy("city").agg(*(F.count(name).alias(name) for name in sources))
+        return cities.select("city").join(counts, "city", "left").fillna(0)
 
     def _is_finished(self, step: str) -> bool:
         if not (self.record / step).exists():
@@ -98,10 +92,21 @@ class FullRefresh:
         # A session without a metastore forgets its tables when it ends, whatever the record says.
         return step != "publish" or all(self.warehouse.has(name) for name in (*FACTS, *MARTS))
 
-    def _with_one_retry(self, step: str, action: Callable[[], None]) -> None:
+    def _run_step(self, step: str) -> None:
+        log.info("run %s: starting %s", self.run_id, step)
         try:
-            action()
+            self._build(step)
         except Exception:
             log.warning("run %s: %s failed; trying once more", self.run_id, step, exc_info=True)
             time.sleep(self.retry_delay_seconds)
-            action()
+            self._build(step)
+        self.record.mark(step)
+
+    def _build(self, step: str) -> None:
+        if step == "silver":
+            self.lake.build_silver(*self.read_sources())
+        elif step == "publish":
+            publish_gold(self.lake, self.warehouse)
+            create_marts(self.warehouse)
+        else:
+            self.lake.build_fact(step)

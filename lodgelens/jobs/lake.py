@@ -4,8 +4,9 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from lodgelens.functions.sql import named
+from lodgelens.jobs.concurrency import concurrently
 from lodgelens.operators.joins import union_by_name
 from lodgelens.plans.facts import BUILDERS
 from lodgelens.plans.listings import clean_listings
@@ -38,55 +39,50 @@ class Lake:
     def fact(self, name: str) -> ParquetTable:
         return ParquetTable(self.folder / "gold" / name, FACTS[name], FACT_PARTITIONS[name])
 
+    def read_gold(self) -> dict[str, DataFrame]:
+        """The three stored facts by name."""
+        return {name: self.fact(name).read() for name in FACTS}
+
     def build_silver(self, raw: DataFrame, geography: Geography) -> None:
         """Clean and enrich raw records, replacing the snapshots among them and no others."""
         self.silver.replace_partitions(enrich(clean_listings(raw), geography))
 
     def build_fact(self, name: str) -> None:
-        """Replace a fact wholly from the stored silver table."""
+        """Replace a fact wholly from the stored silver table, and log five rows as read back."""
         self.fact(name).replace(BUILDERS[name](self.silver.read()))
+        preview(name, self.fact(name).read(), 5)
 
     def build_gold(self) -> None:
-        """Replace all three facts, and log a few rows of each as read back."""
-        for name in FACTS:
-            self.build_fact(name)
-            preview(name, self.fact(name).read(), 5)
+        """Replace all three facts."""
+        concurrently(self.folder.spark, self.build_fact, FACTS)
 
     def partition_summary(self) -> DataFrame:
-        """Per stored silver snapshot: the delivery it holds, its size and how well it is enriched."""
+        """Per stored silver snapshot: its delivery, its size and how well it is enriched."""
         partitions = self.silver.read().groupBy(*SNAPSHOT_KEY)
         return partitions.agg(
-            *named(
-                delivery_id="max(delivery_id)",
-                row_count="count(*)",
-                listing_count="count(DISTINCT listing_id)",
-                review_count="sum(number_of_reviews)",
-                rows_with_tract="count(tract_geoid)",
-                rows_with_income="count(median_income)",
-            )
+            F.max("delivery_id").alias("delivery_id"),
+            F.count("*").alias("row_count"),
+            F.count_distinct("listing_id").alias("listing_count"),
+            F.try_sum("number_of_reviews").alias("review_count"),
+            F.count("tract_geoid").alias("rows_with_tract"),
+            F.count("median_income").alias("rows_with_income"),
         )
 
     def control_totals(self) -> DataFrame:
         """Per stored fact and city: its rows, listings and neighbourhoods, to hold side by side."""
-        listing_totals = {
-            "fact_neighborhood_month": "listing_count",
-            "fact_host_summary": "total_listings",
-            "fact_listing_summary": "bigint(listing_id IS NOT NULL)",
+        listings = {
+            "fact_neighborhood_month": F.col("listing_count"),
+            "fact_host_summary": F.col("total_listings"),
+            "fact_listing_summary": F.isnotnull("listing_id").cast("bigint"),
         }
         rows = union_by_name(
-            self.fact(name)
-            .read()
-            .selectExpr(
-                f"'{name}' AS fact_name", "city", "neighbourhood_cleansed", f"{total} AS listings"
-            )
-            for name, total in listing_totals.items()
+            fact.withColumns({"fact_name": F.lit(name), "listings": listings[name]})
+            for name, fact in self.read_gold().items()
         )
         return rows.groupBy("fact_name", "city").agg(
-            *named(
-                row_count="count(*)",
-                listing_total="sum(listings)",
-                neighbourhoods="count(DISTINCT neighbourhood_cleansed)",
-            )
+            F.count("*").alias("row_count"),
+            F.sum("listings").alias("listing_total"),
+            F.count_distinct("neighbourhood_cleansed").alias("neighbourhoods"),
         )
 
 

@@ -4,11 +4,10 @@ A merge reads the stored rows of the listings it brings, and writes only those t
 outcome does not depend on the order of merges, nor on repeating one.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from lodgelens.functions.sql import named
-from lodgelens.operators.joins import union_by_name
-from lodgelens.plans.lifecycle import OWN_HISTORY
+from lodgelens.plans.lifecycle import own_history
 from lodgelens.storage.folder import Folder
 from lodgelens.storage.keyed_table import KeyedTable
 from lodgelens.storage.scratch import checkpointed
@@ -38,9 +37,9 @@ def current_table(folder: Folder) -> KeyedTable:
 def upsert_current(table: KeyedTable, clean: DataFrame) -> None:
     """Take in clean listings. A late old snapshot can move ``first_seen``, but not the state."""
     if "delivery_id" not in clean.columns:
-        clean = clean.selectExpr("*", "cast(NULL AS bigint) AS delivery_id")
+        clean = clean.withColumn("delivery_id", F.lit(None).cast("bigint"))
     incoming = _newest(
-        clean.where("listing_id IS NOT NULL").selectExpr("*", "snapshot_date AS first_seen")
+        clean.where("listing_id IS NOT NULL").withColumn("first_seen", F.col("snapshot_date"))
     )
     if not table.exists():
         table.upsert(incoming)
@@ -79,26 +78,28 @@ def merge_history(table: KeyedTable, observations: DataFrame) -> None:
     stored = table.read().join(incoming, listing, "left_semi")
     earlier = stored.selectExpr(*listing, "explode(seen_on) AS snapshot_date", *_TRACKED)
     earlier = earlier.join(incoming, [*listing, "snapshot_date"], "left_anti")
-    table.merge(stored, _versions(union_by_name([earlier, incoming])))
+    table.merge(stored, _versions(earlier.unionByName(incoming)))
 
 
 def _newest(candidates: DataFrame) -> DataFrame:
-    newest = candidates.groupBy("listing_id").agg(
-        *named(state=f"max(struct({', '.join(_STATE)}))", first_seen="min(first_seen)")
+    return (
+        candidates.groupBy("listing_id")
+        .agg(F.max(F.struct(*_STATE)).alias("state"), F.min("first_seen").alias("first_seen"))
+        .select("listing_id", "state.*", "first_seen")
     )
-    return newest.select("listing_id", "state.*", "first_seen")
 
 
 def _versions(observations: DataFrame) -> DataFrame:
-    traits = f"struct({', '.join(_TRACKED)})"
-    versions = (
-        observations.selectExpr("*", f"NOT {traits} <=> lag({traits}) {OWN_HISTORY} AS changed")
-        .selectExpr("*", f"int(sum(int(changed)) {OWN_HISTORY}) AS version")
+    history, traits = own_history(), F.struct(*_TRACKED)
+    by_version = Window.partitionBy("listing_id", "city").orderBy("version")
+    return (
+        observations.withColumn("changed", ~traits.eqNullSafe(F.lag(traits).over(history)))
+        .withColumn("version", F.count_if("changed").over(history).cast("int"))
         .groupBy("listing_id", "city", "version", *_TRACKED)
-        .agg(*named(seen_on="sort_array(collect_list(snapshot_date))", snapshots="count(*)"))
-    )
-    return versions.selectExpr(
-        "*",
-        "seen_on[0] AS valid_from",
-        "lead(seen_on[0]) OVER (PARTITION BY listing_id, city ORDER BY version) AS valid_to",
+        .agg(
+            F.min("snapshot_date").alias("valid_from"),
+            F.count("*").alias("snapshots"),
+            F.sort_array(F.collect_list("snapshot_date")).alias("seen_on"),
+        )
+        .withColumn("valid_to", F.lead("valid_from").over(by_version))
     )

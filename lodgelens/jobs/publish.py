@@ -6,16 +6,29 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, Row
 
 from lodgelens.functions.sql import literal, short_digest
+from lodgelens.jobs.concurrency import concurrently
 from lodgelens.jobs.lake import Lake
 from lodgelens.operators.joins import union_by_name
 from lodgelens.operators.sizing import collect_names
 from lodgelens.plans.marts import MARTS, mart_sql
-from lodgelens.schemas import FACTS, no_rows
+from lodgelens.schemas import FACTS, no_rows, small_table
 from lodgelens.storage.parquet import ParquetTable
-from lodgelens.storage.scratch import checkpointed
 from lodgelens.storage.warehouse import Warehouse
 
-MAX_CITY_TABLES = 20_000
+MAX_CITY_TABLES = 2000
+
+# The facts that are also kept city by city, and what the names of those tables start with.
+CITY_TABLE_STEMS = {
+    "fact_neighborhood_month": "FACT_NEIGHBORHOOD",
+    "fact_listing_summary": "FACT_LISTING",
+}
+
+_LOAD_REPORT = {
+    "table_name": "string",
+    "row_count": "bigint",
+    "column_names": "string",
+    "success": "boolean",
+}
 
 
 class LoadMismatch(RuntimeError):
@@ -29,37 +42,30 @@ def publish_fact(warehouse: Warehouse, name: str, rows: DataFrame) -> None:
 
 def publish_gold(lake: Lake, warehouse: Warehouse) -> DataFrame:
     """Publish the three facts and report each load. Raises ``LoadMismatch`` if rows went astray."""
-    counts = []
-    for name in FACTS:
+
+    def load(name: str) -> tuple[str, int, str, bool]:
         source = lake.fact(name).read()
         publish_fact(warehouse, name, source)
-        table = warehouse.read(name.upper())
-        tags = [
-            f"'{name.upper()}' AS table_name",
-            f"{literal(','.join(sorted(table.columns)))} AS column_names",
-        ]
-        counts.append(table.selectExpr(*tags, "1 AS loaded", "0 AS expected"))
-        counts.append(source.selectExpr(*tags, "0 AS loaded", "count(*) AS expected"))
-    totals = union_by_name(counts).groupBy("table_name", "column_names").sum("loaded", "expected")
-    report = checkpointed(
-        totals.toDF("table_name", "column_names", "row_count", "expected").selectExpr(
-            "table_name", "row_count", "column_names", "row_count = expected AS success"
-        )
-    )
-    if failed := report.where("NOT success").take(len(FACTS)):
-        raise LoadMismatch(", ".join(row.table_name for row in failed))
-    return report
+        table = warehouse.read(name)
+        loaded = table.count()
+        return name.upper(), loaded, ",".join(sorted(table.columns)), loaded == source.count()
+
+    loads = concurrently(lake.folder.spark, load, FACTS)
+    if failed := [name for name, *_, success in loads if not success]:
+        raise LoadMismatch(", ".join(failed))
+    return small_table(lake.folder.spark, loads, _LOAD_REPORT)
 
 
 def create_marts(warehouse: Warehouse, names: Iterable[str] = MARTS) -> None:
     """Create or replace mart views over the published facts."""
     tables = {fact: warehouse.qualified(fact.upper()) for fact in FACTS}
-    for name in names:
-        warehouse.replace_view(name, mart_sql(name, tables))
+    spark = warehouse.folder.spark
+    concurrently(spark, lambda name: warehouse.replace_view(name, mart_sql(name, tables)), names)
 
 
-def publish_by_city(warehouse: Warehouse, stem: str, fact: DataFrame, cities: DataFrame) -> None:
+def publish_by_city(warehouse: Warehouse, name: str, fact: DataFrame, cities: DataFrame) -> None:
     """Keep a table ``<stem>_<city code>`` per city, without a city column. One job writes all."""
+    stem = CITY_TABLE_STEMS[name]
     tables = {row.city: _city_table(stem, row) for row in _cities(cities)}
     entries = ", ".join(f"{literal(city)}, '{table}'" for city, table in tables.items())
     target = f"cast(map({entries}) AS map<string, string>)[city]"
@@ -71,12 +77,12 @@ def publish_by_city(warehouse: Warehouse, stem: str, fact: DataFrame, cities: Da
         warehouse.register_table(table, schema, files / f"target={table}")
 
 
-def combine_cities(warehouse: Warehouse, stem: str, fact_name: str, cities: DataFrame) -> DataFrame:
+def combine_cities(warehouse: Warehouse, name: str, cities: DataFrame) -> DataFrame:
     """Create or replace ``<stem>_ALL`` from the per-city tables, with each row's city code.
 
     Columns are matched by name, so their order in a city's table does not matter.
     """
-    layout = no_rows(warehouse.folder.spark, FACTS[fact_name])
+    stem, layout = CITY_TABLE_STEMS[name], no_rows(warehouse.folder.spark, FACTS[name])
     parts = [
         warehouse.read(_city_table(stem, row)).selectExpr(f"{literal(row.city_code)} AS city", "*")
         for row in _cities(cities)

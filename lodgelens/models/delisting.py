@@ -2,19 +2,21 @@
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from lodgelens.functions.sql import named
-from lodgelens.models.features import damped, flag, listing_vector
+from lodgelens.models.features import damped, flag, with_features
 from lodgelens.operators.sizing import broadcast_if_small
-from lodgelens.plans.lifecycle import OWN_HISTORY
+from lodgelens.plans.lifecycle import own_history
 from lodgelens.schemas import SNAPSHOT_KEY
 from lodgelens.storage.folder import Folder
 from lodgelens.storage.scratch import checkpointed
 
-# Risks that differ by less than one part in this many count as tied when ranking quality is measured.
+# When ranking quality is measured, risks closer than one part in this many count as tied.
 RISK_STEPS = 10_000
 
+_PAST = (damped("sightings"), damped("review_gain"), flag("review_gain IS NULL"))
+
 
 def with_outcomes(observations: DataFrame) -> DataFrame:
     """Add each observation's past, whether it ``departed``, and its ``data_split``.
@@ -22,24 +24,21 @@ def with_outcomes(observations: DataFrame) -> DataFrame:
     The split is by time, as the model is used: a city's latest snapshot is 'unlabelled', the one
     before is 'test', and the earlier ones are 'train'.
     """
+    history, reviews = own_history(), F.col("number_of_reviews").cast("double")
     histories = checkpointed(
-        observations.selectExpr(
+        observations.select(
             "*",
-            f"row_number() {OWN_HISTORY} AS sightings",
-            f"double(number_of_reviews) - lag(number_of_reviews) {OWN_HISTORY} AS review_gain",
-            f"lead(snapshot_date) {OWN_HISTORY} AS next_seen",
+            F.row_number().over(history).alias("sightings"),
+            (reviews - F.lag(reviews).over(history)).alias("review_gain"),
+            F.lead("snapshot_date").over(history).alias("next_seen"),
         )
     )
-    latest_first = "OVER (PARTITION BY city ORDER BY snapshot_date DESC)"
-    calendar = (
-        histories.select(*SNAPSHOT_KEY)
-        .distinct()
-        .selectExpr(
-            "*",
-            f"lag(snapshot_date) {latest_first} AS next_snapshot",
-            f"""CASE row_number() {latest_first}
-                WHEN 1 THEN 'unlabelled' WHEN 2 THEN 'test' ELSE 'train' END AS data_split""",
-        )
+    latest_first = Window.partitionBy("city").orderBy(F.desc("snapshot_date"))
+    age = F.row_number().over(latest_first)
+    split = F.when(age == 1, "unlabelled").when(age == 2, "test").otherwise("train")
+    snapshots = histories.select(*SNAPSHOT_KEY).distinct()
+    calendar = snapshots.withColumns(
+        {"next_snapshot": F.lag("snapshot_date").over(latest_first), "data_split": split}
     )
     return histories.join(broadcast_if_small(calendar), list(SNAPSHOT_KEY)).selectExpr(
         "* EXCEPT (next_seen, next_snapshot)",
@@ -52,37 +51,31 @@ def train(listings: DataFrame, model_folder: Folder) -> bool:
     examples = listings.where("data_split = 'train'")
     if examples.isEmpty():
         return False
-    examples = _with_features(examples).selectExpr("features", "double(departed) AS label")
-    model = LogisticRegression(family="binomial", regParam=0.01, maxIter=30, tol=1e-4).fit(examples)
-    model.write().overwrite().save(model_folder.path)
+    examples = with_features(examples, _PAST).selectExpr("features", "double(departed) AS label")
+    learner = LogisticRegression(family="binomial", regParam=0.01, maxIter=30, tol=1e-4)
+    learner.fit(examples).write().overwrite().save(model_folder.path)
     return True
 
 
 def score(listings: DataFrame, model_folder: Folder | None) -> DataFrame:
     """Add ``departure_risk`` by the saved model, or even odds without one."""
     if model_folder is None:
-        return listings.selectExpr("*", "0.5D AS departure_risk")
-    scored = LogisticRegressionModel.load(model_folder.path).transform(_with_features(listings))
-    risk = vector_to_array(scored["probability"])[1]
-    return scored.select(*listings.columns, risk.alias("departure_risk"))
+        return listings.withColumn("departure_risk", F.lit(0.5))
+    model = LogisticRegressionModel.load(model_folder.path)
+    risk = vector_to_array(F.col("probability"))[1].alias("departure_risk")
+    return model.transform(with_features(listings, _PAST)).select(*listings.columns, risk)
 
 
 def evaluate(scored: DataFrame) -> DataFrame:
     """``auc``: how often a departed 'test' row outscores a staying one, with ties counting half."""
     steps = (
         scored.where("data_split = 'test'")
-        .groupBy("data_split", *named(step=f"floor(departure_risk * {RISK_STEPS})"))
-        .agg(*named(gone="count_if(departed)", stayed="count_if(NOT departed)"))
+        .groupBy("data_split", F.floor(F.col("departure_risk") * RISK_STEPS).alias("step"))
+        .agg(F.count_if("departed").alias("gone"), F.count_if(~F.col("departed")).alias("stayed"))
     )
-    outscored = "sum(stayed) OVER (PARTITION BY data_split ORDER BY step) - stayed / 2"
-    return steps.selectExpr("*", f"{outscored} AS outscored").agg(
-        *named(
-            test_rows="coalesce(sum(gone + stayed), 0)",
-            auc="try_divide(sum(gone * outscored), double(sum(gone)) * sum(stayed))",
-        )
+    up_to_here = Window.partitionBy("data_split").orderBy("step")
+    outscored = F.sum("stayed").over(up_to_here) - F.col("stayed") / 2
+    return steps.withColumn("outscored", outscored).selectExpr(
+        "coalesce(sum(gone + stayed), 0) AS test_rows",
+        "try_divide(sum(gone * outscored), double(sum(gone)) * sum(stayed)) AS auc",
     )
-
-
-def _with_features(listings: DataFrame) -> DataFrame:
-    past = [damped("sightings"), damped("review_gain"), flag("review_gain IS NULL")]
-    return listings.withColumn("features", listing_vector(past))

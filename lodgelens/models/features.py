@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodgelens.functions.sql import literal
@@ -11,6 +11,8 @@ from lodgelens.schemas import ROOM_TYPES
 
 CITY_BUCKETS = 32
 
+_AMOUNTS = ("accommodates", "number_of_reviews", "reviews_per_month", "estimated_occupancy_l365d")
+
 
 def damped(column: str) -> str:
     """The logarithm of an amount, so that no outlier dominates a fit; 0 if it is missing."""
@@ -22,20 +24,26 @@ def flag(condition: str) -> str:
     return f"if({condition}, 1D, 0D)"
 
 
-def listing_vector(extra: Sequence[str] = ()) -> Column:
-    """The traits of an observation, and the ``extra`` expressions. Neither price nor revenue.
+def deviation(column: str) -> Column:
+    """The population standard deviation: exactly 0 for a constant, whatever the rounding."""
+    return F.when(F.min(column) < F.max(column), F.stddev_pop(column)).otherwise(0.0)
+
+
+def with_features(listings: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """Add ``features``: an observation's traits and the ``extra`` terms. Neither price nor revenue.
 
     Cities are hashed, so nothing is fitted here and a saved model can score a city it never saw.
     """
-    amounts = ["accommodates", "number_of_reviews", "reviews_per_month", "estimated_occupancy_l365d"]
-    terms = [
-        *map(damped, amounts),
-        *(flag(f"{column} IS NULL") for column in (*amounts, "availability_365")),
+    traits = [
+        *map(damped, _AMOUNTS),
+        *(flag(f"{column} IS NULL") for column in (*_AMOUNTS, "availability_365")),
         flag("number_of_reviews = 0"),
         flag("estimated_occupancy_l365d = 0"),
         "least(greatest(availability_365, 0), 365) / 365",
         *(flag(f"room_type = {literal(room_type)}") for room_type in ROOM_TYPES),
-        *(flag(f"pmod(hash(city), {CITY_BUCKETS}) = {bucket}") for bucket in range(CITY_BUCKETS)),
         *extra,
     ]
-    return array_to_vector(F.expr(f"array({', '.join(terms)})"))
+    bucket = f"pmod(hash(city), {CITY_BUCKETS}) + 1"
+    city = f"array_insert(array_repeat(0D, {CITY_BUCKETS - 1}), {bucket}, 1D)"
+    values = F.expr(f"concat(array({', '.join(traits)}), {city})")
+    return listings.withColumn("features", array_to_vector(values))

@@ -9,14 +9,14 @@ Errors are measured in units that make large and small neighbourhoods comparable
 quantile of the past one-step errors in those units, over the whole market.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from lodgelens.functions.sql import literal, named
 from lodgelens.operators.sizing import broadcast_if_small
 from lodgelens.schemas import NEIGHBOURHOOD_KEY
 from lodgelens.storage.scratch import checkpointed
 
-# A city's coefficients count half with this many past steps, so a thin history stays near "no change".
+# A city's coefficients count half with this many past steps: a thin history stays near "no change".
 HALF_TRUST_STEPS = 20
 DEFAULT_GAP_MONTHS = 3
 
@@ -30,94 +30,92 @@ def forecast_supply(neighborhood_month: DataFrame, coverage: float = 0.8) -> Dat
     has two months yet; occupancy is null where it was not reported. Pass a stored fact.
     """
     steps = checkpointed(_steps(neighborhood_month))
+    forecast = F.expr("greatest(last + coalesce(growth * last + pull * gap, 0), 0)")
     fitted = steps.join(broadcast_if_small(_coefficients(steps)), ["city", "measure"], "left")
-    fitted = fitted.selectExpr(
-        "*", "greatest(last + coalesce(growth * last + pull * gap, 0), 0) AS forecast"
-    )
+    fitted = fitted.withColumn("forecast", forecast)
+    past_error = F.expr("abs(next - forecast) / unit")
     margins = fitted.groupBy("measure").agg(
-        *named(margin=f"approx_percentile(abs(next - forecast) / unit, {literal(coverage)})")
+        F.approx_percentile(past_error, coverage).alias("margin")
     )
     ahead = fitted.where("period = latest_period").join(broadcast_if_small(margins), "measure")
 
     figures = {
-        "last_{}": "last",
-        "forecast_{}": "forecast",
-        "{}_low": "forecast - least(margin * unit, nvl2(margin, forecast, NULL))",
-        "{}_high": "forecast + margin * unit",
+        "last_{}": F.col("last"),
+        "forecast_{}": F.col("forecast"),
+        "{}_low": F.expr("if(margin * unit > forecast, 0, forecast - margin * unit)"),
+        "{}_high": F.expr("forecast + margin * unit"),
     }
-    columns = {
-        name.format(measure): f"max({figure}) FILTER (WHERE measure = '{measure}')"
+    columns = [
+        F.max(F.when(F.col("measure") == measure, figure)).alias(name.format(measure))
         for measure in _MEASURES
         for name, figure in figures.items()
-    }
-    target = named(
-        forecast_year="int(target_period div 12)", forecast_month="int(target_period % 12 + 1)"
+    ]
+    return ahead.groupBy(
+        *NEIGHBOURHOOD_KEY,
+        F.expr("int(target_period div 12)").alias("forecast_year"),
+        F.expr("int(target_period % 12 + 1)").alias("forecast_month"),
+    ).agg(*columns)
+
+
+def _calendar(months: DataFrame) -> DataFrame:
+    """Per city and ``period``: the next one, the latest one, and the one to forecast."""
+    whole_city = Window.partitionBy("city")
+    latest = F.max("period").over(whole_city)
+    usual_gap = F.median(F.col("next_period") - F.col("period")).over(whole_city).cast("int")
+    return (
+        months.select("city", "period")
+        .distinct()
+        .withColumn("next_period", F.lead("period").over(whole_city.orderBy("period")))
+        .select(
+            "*",
+            latest.alias("latest_period"),
+            (latest + F.coalesce(usual_gap, F.lit(DEFAULT_GAP_MONTHS))).alias("target_period"),
+        )
     )
-    return ahead.groupBy(*NEIGHBOURHOOD_KEY, *target).agg(*named(**columns))
 
 
 def _steps(neighborhood_month: DataFrame) -> DataFrame:
     """One row per neighbourhood, month and measure: what was known then, and what came ``next``."""
-    months = neighborhood_month.selectExpr("*", "12 * year + month - 1 AS period")
-    in_city = "OVER (PARTITION BY city)"
-    calendar = (
-        months.select("city", "period")
-        .distinct()
-        .selectExpr("*", "lead(period) OVER (PARTITION BY city ORDER BY period) AS next_period")
-        .selectExpr(
-            "*",
-            f"max(period) {in_city} AS latest_period",
-            f"""max(period) {in_city} + coalesce(
-                int(median(next_period - period) {in_city}), {DEFAULT_GAP_MONTHS}) AS target_period""",
+    months = neighborhood_month.withColumn("period", F.expr("12 * year + month - 1"))
+    series = Window.partitionBy(*NEIGHBOURHOOD_KEY).orderBy("period")
+    stays = F.lead("period").over(series) == F.col("next_period")
+
+    def step(measure: str, value: Column, unit: Column, if_vanished: float | None) -> Column:
+        outcome = F.when(stays, F.lead(value).over(series))
+        return F.struct(
+            F.lit(measure).alias("measure"),
+            value.alias("last"),
+            (F.avg(value).over(series) - value).alias("gap"),
+            unit.alias("unit"),
+            outcome.when(F.isnotnull("next_period"), if_vanished).alias("next"),
         )
-    )
-    series = "OVER (PARTITION BY city, neighbourhood_cleansed ORDER BY period)"
-
-    def step(measure: str, column: str, unit: str, if_vanished: str) -> str:
-        return f"""struct(
-            '{measure}' AS measure,
-            double({column}) AS last,
-            avg({column}) {series} - {column} AS gap,
-            {unit} AS unit,
-            double(CASE WHEN lead(period) {series} = next_period THEN lead({column}) {series}
-                        WHEN next_period IS NOT NULL THEN {if_vanished} END) AS next)"""
-
-    size = "sqrt(greatest(listing_count, 1))"
-    count = step("listing_count", "listing_count", unit=size, if_vanished="0")
-    occupancy = step("occupancy", "avg_estimated_occupancy", unit=f"1 / {size}", if_vanished="NULL")
-    timing = ["period", "latest_period", "target_period"]
+
+    # The noise of a count grows with its square root, and that of a mean shrinks with it.
+    size = F.expr("sqrt(greatest(listing_count, 1))")
+    count = step("listing_count", F.col("listing_count").cast("double"), size, if_vanished=0.0)
+    occupancy = step("occupancy", F.col("avg_estimated_occupancy"), 1 / size, if_vanished=None)
     return (
-        months.join(broadcast_if_small(calendar), ["city", "period"])
-        .selectExpr(*NEIGHBOURHOOD_KEY, *timing, f"array({count}, {occupancy}) AS steps")
-        .selectExpr(*NEIGHBOURHOOD_KEY, *timing, "inline(steps)")
+        months.join(broadcast_if_small(_calendar(months)), ["city", "period"])
+        .withColumn("steps", F.array(count, occupancy))
+        .select(*NEIGHBOURHOOD_KEY, "period", "latest_period", "target_period", F.inline("steps"))
         .where("last IS NOT NULL")
     )
 
 
 def _coefficients(steps: DataFrame) -> DataFrame:
     """``growth`` and ``pull`` per city and measure, by least squares on errors in units."""
-    products = {
-        "ll": "last * last",
-        "lg": "last * gap",
-        "gg": "gap * gap",
-        "lc": "last * (next - last)",
-        "gc": "gap * (next - last)",
-    }
-    sums = (
+    level, gap, change = (F.expr(f"({term}) / unit") for term in ("last", "gap", "next - last"))
+    # The added ones keep the equations solvable when a city has no variation to learn from.
+    level_level, gap_gap = F.sum(level * level) + 1, F.sum(gap * gap) + 1
+    level_gap = F.sum(level * gap)
+    level_change, gap_change = F.sum(level * change), F.sum(gap * change)
+    trust = F.count("*") / (F.count("*") + HALF_TRUST_STEPS)
+    scale = F.try_divide(trust, level_level * gap_gap - level_gap * level_gap)
+    return (
         steps.where("next IS NOT NULL")
         .groupBy("city", "measure")
         .agg(
-            *named(
-                trust=f"count(*) / (count(*) + {HALF_TRUST_STEPS})",
-                **{name: f"sum({product} / (unit * unit))" for name, product in products.items()},
-            )
+            (scale * (level_change * gap_gap - gap_change * level_gap)).alias("growth"),
+            (scale * (gap_change * level_level - level_change * level_gap)).alias("pull"),
         )
     )
-    # The added ones keep the equations solvable when a city has no variation to learn from.
-    determinant = "((ll + 1) * (gg + 1) - lg * lg)"
-    return sums.selectExpr(
-        "city",
-        "measure",
-        f"trust * try_divide(lc * (gg + 1) - gc * lg, {determinant}) AS growth",
-        f"trust * try_divide(gc * (ll + 1) - lc * lg, {determinant}) AS pull",
-    )

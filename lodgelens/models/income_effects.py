@@ -5,21 +5,27 @@ Both come from one pass of mergeable moments, so a city's rows never meet in one
 
 from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from lodgelens.functions.sql import literal, named
+from lodgelens.functions.sql import literal
+from lodgelens.models.features import deviation
 from lodgelens.schemas import ENTIRE_HOME, SNAPSHOT_KEY
 
 # Features whose correlation matrix has a smaller determinant are collinear, up to rounding.
 COLLINEAR = 1e-12
 
 
-def correlation(a: str, b: str) -> str:
-    """Pearson's r over the rows that have both values; null if either is constant there."""
-    varies = [f"min(nvl2({y}, {x}, NULL)) < max(nvl2({y}, {x}, NULL))" for x, y in ((a, b), (b, a))]
-    scale = f"sqrt(regr_sxx({a}, {b})) * sqrt(regr_syy({a}, {b}))"
-    r = f"greatest(least(regr_sxy({a}, {b}) / ({scale}), 1D), -1D)"
-    return f"if({' AND '.join(varies)} AND {scale} > 0, {r}, NULL)"
+def correlation(a: str, b: str) -> Column:
+    """Pearson's r over the rows that have both values; null if either is constant there.
+
+    Spark's own ``corr`` fails the job on a constant column.
+    """
+    paired = [F.when(F.isnotnull(other), F.col(own)) for own, other in ((a, b), (b, a))]
+    a_varies, b_varies = (F.min(values) < F.max(values) for values in paired)
+    scale = F.sqrt(F.regr_sxx(a, b)) * F.sqrt(F.regr_syy(a, b))
+    r = F.greatest(F.least(F.regr_sxy(a, b) / scale, F.lit(1.0)), F.lit(-1.0))
+    return F.when(a_varies & b_varies & (scale > 0), r)
 
 
 def income_correlations(silver: DataFrame) -> DataFrame:
@@ -28,12 +34,10 @@ def income_correlations(silver: DataFrame) -> DataFrame:
         silver.where("median_income IS NOT NULL")
         .groupBy(*SNAPSHOT_KEY)
         .agg(
-            *named(
-                row_count="count(*)",
-                corr_occupancy=correlation("median_income", "estimated_occupancy_l365d"),
-                corr_revenue=correlation("median_income", "estimated_revenue_l365d"),
-                corr_reviews=correlation("median_income", "reviews_per_month"),
-            )
+            F.count("*").alias("row_count"),
+            correlation("median_income", "estimated_occupancy_l365d").alias("corr_occupancy"),
+            correlation("median_income", "estimated_revenue_l365d").alias("corr_revenue"),
+            correlation("median_income", "reviews_per_month").alias("corr_reviews"),
         )
     )
 
@@ -42,7 +46,8 @@ def occupancy_regression(silver: DataFrame) -> DataFrame:
     """Per city, least squares of occupancy on income (in 10,000s), capacity and being a whole home.
 
     The normal equations are solved by Cramer's rule on correlations, where the features' units
-    cannot spoil the precision. Without a unique solution, all results are null.
+    cannot spoil the precision. Without a unique solution, all results are null. In the formulas,
+    ``a``, ``b`` and ``c`` are the features, ``y`` is occupancy, and ``ab`` is a correlation.
     """
     features = {
         "income": "median_income / 10000",
@@ -51,16 +56,14 @@ def occupancy_regression(silver: DataFrame) -> DataFrame:
     }
     variables = dict(zip("abc", features.values()), y="estimated_occupancy_l365d")
     moments = (
-        silver.select("city", *named(**variables))
+        silver.selectExpr("city", *(f"{value} AS {v}" for v, value in variables.items()))
         .dropna(subset=list(variables))
         .groupBy("city")
         .agg(
-            *named(
-                row_count="count(*)",
-                **{f"mean_{v}": f"avg({v})" for v in variables},
-                **{f"sd_{v}": f"if(min({v}) < max({v}), stddev_pop({v}), 0)" for v in variables},
-                **{f"cov_{u}{v}": f"covar_pop({u}, {v})" for u, v in combinations(variables, 2)},
-            )
+            F.count("*").alias("row_count"),
+            *(F.avg(v).alias(f"mean_{v}") for v in variables),
+            *(deviation(v).alias(f"sd_{v}") for v in variables),
+            *(F.covar_pop(u, v).alias(f"cov_{u}{v}") for u, v in combinations(variables, 2)),
         )
     )
     correlations = moments.selectExpr(

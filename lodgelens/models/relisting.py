@@ -7,14 +7,13 @@ search only counts such crowds, and never pairs them up. Pairs are then scored o
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from lodgelens.functions import sphere
-from lodgelens.functions.parsing import folded, words
-from lodgelens.functions.sql import literal, named
+from lodgelens.functions.parsing import folded, permit_number, words
 from lodgelens.operators.components import connected_components, with_component
 from lodgelens.operators.joins import first_per_group, join_null_safe, with_group_totals
 from lodgelens.operators.proximity import SpotTree, gather_spots
-from lodgelens.plans.hosts import PERMIT
 from lodgelens.storage.scratch import checkpointed, written
 
 # Published coordinates are blurred, so a home can appear this many metres from its old position.
@@ -46,14 +45,14 @@ def match_relistings(clean: DataFrame, min_score: float = MIN_SCORE) -> DataFram
     chain.
     """
     turns = _arrivals_and_departures(clean)
-    pairs = _scored(_proposed_pairs(turns), turns).where(f"score >= {literal(min_score)}")
+    pairs = _scored(_proposed_pairs(turns), turns).where(F.col("score") >= min_score)
     # In a chain of ids all look alike, so nearness in time decides before the score does.
-    latest = "previous_last_seen DESC, score DESC, previous_listing_id"
+    latest = [F.desc("previous_last_seen"), F.desc("score"), "previous_listing_id"]
     pairs = first_per_group(pairs, ["listing_id", "city"], latest)
-    earliest = "first_seen, score DESC, listing_id"
+    earliest = ["first_seen", F.desc("score"), "listing_id"]
     links = checkpointed(first_per_group(pairs, ["previous_listing_id", "city"], earliest))
     return with_component(links, "a", connected_components(links)).selectExpr(
-        "* EXCEPT (a, b, component)", "component.listing_id AS home_id"
+        "* EXCEPT (a, b, place, component)", "component.listing_id AS home_id"
     )
 
 
@@ -69,21 +68,22 @@ def _arrivals_and_departures(clean: DataFrame) -> DataFrame:
     """The first record of each listing that came late, and the last of each that left early."""
     listed = clean.where("listing_id IS NOT NULL")
     lives = listed.groupBy("listing_id", "city").agg(
-        *named(first_seen="min(snapshot_date)", last_seen="max(snapshot_date)")
+        F.min("snapshot_date").alias("first_seen"), F.max("snapshot_date").alias("last_seen")
     )
+    span = F.min("first_seen").alias("opening"), F.max("last_seen").alias("closing")
     turns = (
-        with_group_totals(lives, ["city"], opening="min(first_seen)", closing="max(last_seen)")
+        with_group_totals(lives, ["city"], *span)
         .selectExpr("*", "stack(2, true, first_seen, false, last_seen) AS (arrives, snapshot_date)")
         .where("snapshot_date != if(arrives, opening, closing)")
     )
     record = f"""struct(last_scraped, host_id, latitude, longitude, room_type, accommodates,
-        {PERMIT} AS permit, {folded("listing_name")} AS title,
+        {permit_number("license")} AS permit, {folded("listing_name")} AS title,
         {folded("description")} AS description)"""
     observation = ["listing_id", "city", "snapshot_date"]
     return written(
         listed.join(turns, observation)
         .groupBy(*observation, "first_seen", "arrives")
-        .agg(*named(record=f"max({record})"))
+        .agg(F.max(F.expr(record)).alias("record"))
         .selectExpr("* EXCEPT (record)", "record.*")
     )
 
@@ -99,8 +99,10 @@ def _proposed_pairs(turns: DataFrame) -> DataFrame:
     departures = turns.where("NOT arrives").selectExpr(
         "*", "struct(clue, snapshot_date AS left_on) AS scope"
     )
-    spots = gather_spots(departures, listings="count(*)", old_id="min(listing_id)")
-    tree = SpotTree.build(spots, MAX_SHIFT, listings="sum(listings)", old_id="min(old_id)")
+    spots = gather_spots(
+        departures, F.count("*").alias("listings"), F.min("listing_id").alias("old_id")
+    )
+    tree = SpotTree.build(spots, MAX_SHIFT, listings=F.sum("listings"), old_id=F.min("old_id"))
     scopes = spots.selectExpr("scope.clue AS clue", "scope").distinct()
     arrivals = (
         join_null_safe(turns.where("arrives"), scopes, ["clue"])
@@ -110,7 +112,7 @@ def _proposed_pairs(turns: DataFrame) -> DataFrame:
     return (
         tree.within(arrivals, keep=["new_id", "city", "scope"])
         .groupBy("new_id", "city", "scope")
-        .agg(*named(listings="sum(found.listings)", old_id="min(found.old_id)"))
+        .agg(F.sum("found.listings").alias("listings"), F.min("found.old_id").alias("old_id"))
         .where("listings = 1")
         .select("city", "new_id", "old_id")
         .distinct()
@@ -118,7 +120,7 @@ def _proposed_pairs(turns: DataFrame) -> DataFrame:
 
 
 def _scored(pairs: DataFrame, turns: DataFrame) -> DataFrame:
-    """The evidence for each pair, and its two listings as nodes ``a`` and ``b`` that sort by age."""
+    """The evidence for each pair, and its listings as nodes ``a`` and ``b`` that sort by age."""
     old, new = (
         turns.where(which).selectExpr(f"listing_id AS {side}_id", "city", f"struct(*) AS {side}")
         for side, which in (("old", "NOT arrives"), ("new", "arrives"))
@@ -142,10 +144,9 @@ def _scored(pairs: DataFrame, turns: DataFrame) -> DataFrame:
         "b": "struct(old.first_seen, old.listing_id, city)",
     }
     both = pairs.join(old, ["old_id", "city"]).join(new, ["new_id", "city"])
-    score = " + ".join(f"{literal(weight)} * double({name})" for name, weight in WEIGHTS.items())
-    return checkpointed(both.select(*named(**columns))).selectExpr(
-        "*", f"round({score}, 6) AS score"
-    )
+    evidence = both.selectExpr(*(f"{value} AS {name}" for name, value in columns.items()))
+    score = sum(weight * F.col(name).cast("double") for name, weight in WEIGHTS.items())
+    return checkpointed(evidence).withColumn("score", F.round(score, 6))
 
 
 def _similarity(first: str, second: str) -> str:

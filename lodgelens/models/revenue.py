@@ -7,24 +7,31 @@ is what keeps the absolute error low. Training is one distributed pass.
 
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from lodgelens.functions.sql import literal, named
-from lodgelens.models.features import damped, flag, listing_vector
+from lodgelens.models.features import damped, flag, with_features
 from lodgelens.storage.folder import Folder
 
 # The listings whose id is a multiple of this are held out of training to measure the error.
 TEST_EVERY = 7
 MAX_LOG_REVENUE = 30
 
+# Where occupancy is missing, the pace of reviews has to stand in for it.
+_STAND_INS = tuple(
+    f"{flag('estimated_occupancy_l365d IS NULL')} * {term}"
+    for term in (damped("reviews_per_month"), flag("reviews_per_month > 0"))
+)
+
 
 def with_split(current: DataFrame) -> DataFrame:
     """Add ``actual_revenue`` and ``data_split``: 'train', 'test' or 'unlabelled'."""
-    return current.selectExpr(
-        "* EXCEPT (estimated_revenue_l365d)",
-        "estimated_revenue_l365d AS actual_revenue",
-        f"""CASE WHEN estimated_revenue_l365d IS NULL THEN 'unlabelled'
-            WHEN listing_id % {TEST_EVERY} = 0 THEN 'test' ELSE 'train' END AS data_split""",
+    split = (
+        F.when(F.isnull("actual_revenue"), "unlabelled")
+        .when(F.col("listing_id") % TEST_EVERY == 0, "test")
+        .otherwise("train")
     )
+    labelled = current.withColumnRenamed("estimated_revenue_l365d", "actual_revenue")
+    return labelled.withColumn("data_split", split)
 
 
 def train(listings: DataFrame, model_folder: Folder) -> bool:
@@ -32,36 +39,29 @@ def train(listings: DataFrame, model_folder: Folder) -> bool:
     examples = listings.where("data_split = 'train'")
     if examples.isEmpty():
         return False
-    examples = _with_features(examples).selectExpr("features", f"{damped('actual_revenue')} AS label")
-    model = LinearRegression(solver="normal", regParam=1e-3).fit(examples)
-    model.write().overwrite().save(model_folder.path)
+    label = F.expr(damped("actual_revenue")).alias("label")
+    examples = with_features(examples, _STAND_INS).select("features", label)
+    learner = LinearRegression(solver="normal", regParam=1e-3)
+    learner.fit(examples).write().overwrite().save(model_folder.path)
     return True
 
 
 def score(listings: DataFrame, model_folder: Folder | None) -> DataFrame:
     """Add ``predicted_revenue`` by the saved model, or 0 without one."""
     if model_folder is None:
-        return listings.selectExpr("*", "0D AS predicted_revenue")
-    scored = LinearRegressionModel.load(model_folder.path).transform(_with_features(listings))
+        return listings.withColumn("predicted_revenue", F.lit(0.0))
+    model = LinearRegressionModel.load(model_folder.path)
     revenue = f"round(expm1(least(greatest(prediction, 0), {MAX_LOG_REVENUE})), 2)"
+    scored = model.transform(with_features(listings, _STAND_INS))
     return scored.selectExpr(*listings.columns, f"{revenue} AS predicted_revenue")
 
 
 def evaluate(scored: DataFrame) -> DataFrame:
     """The mean absolute error on the 'test' rows, beside that of the median training revenue."""
-    training = scored.where("data_split = 'train'")
-    median = training.selectExpr("approx_percentile(actual_revenue, 0.5)").first()[0] or 0.0
+    actual = F.col("actual_revenue")
+    median = scored.where("data_split = 'train'").agg(F.approx_percentile(actual, 0.5)).first()[0]
     return scored.where("data_split = 'test'").agg(
-        *named(
-            test_rows="count(*)",
-            model_error="avg(abs(actual_revenue - predicted_revenue))",
-            baseline_error=f"avg(abs(actual_revenue - {literal(median)}))",
-        )
+        F.count("*").alias("test_rows"),
+        F.avg(F.abs(actual - F.col("predicted_revenue"))).alias("model_error"),
+        F.avg(F.abs(actual - (median or 0.0))).alias("baseline_error"),
     )
-
-
-def _with_features(listings: DataFrame) -> DataFrame:
-    # Where occupancy is missing, the pace of reviews has to stand in for it.
-    unknown = flag("estimated_occupancy_l365d IS NULL")
-    stand_ins = [damped("reviews_per_month"), flag("reviews_per_month > 0")]
-    return listings.withColumn("features", listing_vector([f"{unknown} * {s}" for s in stand_ins]))

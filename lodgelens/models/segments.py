@@ -1,12 +1,13 @@
 """Market segments: k-means clusters of neighbourhoods across all cities."""
 
-import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
-from lodgelens.functions.sql import literal, named
-from lodgelens.schemas import NEIGHBOURHOOD_KEY
+from lodgelens.functions.sql import literal
+from lodgelens.models.features import deviation
+from lodgelens.schemas import NEIGHBOURHOOD_KEY, small_table
 from lodgelens.storage.folder import Folder
 from lodgelens.storage.parquet import store
 from lodgelens.storage.scratch import checkpointed
@@ -19,13 +20,15 @@ FEATURES = (
     "median_income",
 )
 
+_MODEL = {"feature": "string", "mean": "double", "deviation": "double", "centres": "array<double>"}
+
 Point = list[float]
 
 
 def segment_neighbourhoods(
     latest_months: DataFrame, model_folder: Folder, count: int = 5, seed: int = 0
 ) -> DataFrame:
-    """The ``segment`` of each neighbourhood that has all features, and its ``distance`` to the centre.
+    """The ``segment`` of each neighbourhood with all features, and its ``distance`` to the centre.
 
     Features are standardised first. ``model_folder`` receives one row per feature: its ``mean``,
     its ``deviation``, and its standardised value in each of the ``centres``.
@@ -42,7 +45,8 @@ def segment_neighbourhoods(
 
     vectors = points.select(array_to_vector(points["point"]).alias("features"))
     model = KMeans(k=count, seed=seed, maxIter=100, tol=0.005).fit(vectors)
-    members, centres = _settle(points, [centre.tolist() for centre in model.clusterCenters()], count)
+    centres = [centre.tolist() for centre in model.clusterCenters()]
+    members, centres = _settle(points, centres, count)
     _save(scaling, centres, model_folder)
     return members.selectExpr(
         *NEIGHBOURHOOD_KEY, "segment", f"sqrt({_squared_distances(centres)}[segment]) AS distance"
@@ -50,12 +54,11 @@ def segment_neighbourhoods(
 
 
 def _scaling(rows: DataFrame) -> dict[str, Row]:
-    moments = {
-        name: f"""struct(avg({name}) AS mean,
-            if(min({name}) < max({name}), stddev_pop({name}), 0) AS deviation)"""
+    moments = [
+        F.struct(F.avg(name).alias("mean"), deviation(name).alias("deviation")).alias(name)
         for name in FEATURES
-    }
-    return rows.agg(*named(**moments)).first().asDict()
+    ]
+    return rows.agg(*moments).first().asDict()
 
 
 def _settle(points: DataFrame, centres: list[Point], count: int) -> tuple[DataFrame, list[Point]]:
@@ -64,7 +67,7 @@ def _settle(points: DataFrame, centres: list[Point], count: int) -> tuple[DataFr
     k-means can leave segments unused. While it does, and some point still differs from its centre,
     the worst-fitting point becomes a centre of its own.
     """
-    axes = range(len(FEATURES))
+    mean = F.array(*(F.avg(F.col("point")[axis]) for axis in range(len(FEATURES))))
     while True:
         distances = _squared_distances(centres)
         members = points.selectExpr(
@@ -73,12 +76,10 @@ def _settle(points: DataFrame, centres: list[Point], count: int) -> tuple[DataFr
             f"int(array_position({distances}, misfit)) - 1 AS segment",
         )
         summary = members.groupBy("segment").agg(
-            *named(
-                mixed="min(point) < max(point)",
-                mean=f"array({', '.join(f'avg(point[{axis}])' for axis in axes)})",
-                misfit="max(misfit)",
-                worst="max_by(point, misfit)",
-            )
+            (F.min("point") < F.max("point")).alias("mixed"),
+            mean.alias("mean"),
+            F.max("misfit").alias("misfit"),
+            F.max_by("point", "misfit").alias("worst"),
         )
         segments = sorted(summary.take(count))
         centres = [segment.mean if segment.mixed else segment.worst for segment in segments]
@@ -98,8 +99,5 @@ def _squared_distances(centres: list[Point]) -> str:
 
 
 def _save(scaling: dict[str, Row], centres: list[Point], folder: Folder) -> None:
-    rows = [
-        {"feature": name, **scaling[name].asDict(), "centres": list(values)}
-        for name, values in zip(FEATURES, zip(*centres))
-    ]
-    store(folder.spark.createDataFrame(pa.Table.from_pylist(rows)).coalesce(1), folder)
+    rows = [(name, *scaling[name], list(values)) for name, values in zip(FEATURES, zip(*centres))]
+    store(small_table(folder.spark, rows, _MODEL).coalesce(1), folder)

@@ -15,7 +15,8 @@ from lodgelens.storage.scratch import checkpointed, written
 # Tasks receive this module's code with their work, so executors need not have the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-TASK_EDGES = 200_000
+# A graph of at most this many edges takes one task a few seconds and about a hundred megabytes.
+TASK_EDGES = 500_000
 
 
 def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
@@ -40,7 +41,7 @@ def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> Data
         return labels
     for merged in reversed(merges):
         labels = written(_relabel(merged, "component", labels))
-    labels = with_group_totals(labels, ["component"], smallest="min(node)")
+    labels = with_group_totals(labels, ["component"], F.min("node").alias("smallest"))
     return labels.selectExpr("node", "smallest AS component")
 
 

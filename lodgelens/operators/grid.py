@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lodgelens.functions.sql import literal, named
+from lodgelens.functions.sql import literal
 
 TILES_PER_DEGREE = 4
 ITEMS_PER_CELL = 2
@@ -34,7 +34,7 @@ class Grid:
         positions = items.selectExpr(f"inline(array(struct({x} AS x, {y} AS y)))")
         counts = (
             positions.where("abs(x) <= 180 AND abs(y) <= 90")
-            .groupBy(*named(_tile=_tile_id(_tile("x"), _tile("y"))))
+            .groupBy(F.expr(_tile_id(_tile("x"), _tile("y"))).alias("_tile"))
             .count()
         )
         # A power of two, so that cell borders fall exactly on tile borders.
@@ -80,7 +80,7 @@ def _tile_id(column: str, row: str) -> str:
 
 
 def _cell_id(column: str, row: str) -> str:
-    """One number per cell: an index for the whole globe at this fineness, after all coarser ones."""
+    """One number per cell: its index on the globe at this fineness, after all coarser cells."""
     width = f"({_SPAN} * {_SPLITS})"
     return f"({width} * ({width} + {column}) + {row})"
 

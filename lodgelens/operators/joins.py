@@ -3,11 +3,9 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lodgelens.functions.sql import named
-
 
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -22,19 +20,24 @@ def join_null_safe(
     return left.join(right.withColumnsRenamed(twins), F.expr(matching), how).drop(*twins.values())
 
 
-def with_group_totals(rows: DataFrame, keys: Sequence[str], **totals: str) -> DataFrame:
+def with_group_totals(rows: DataFrame, keys: Sequence[str], *totals: Column) -> DataFrame:
     """Add aggregates of its group to each row.
 
     Unlike a window, this never brings a group into one task: the totals are combined map-side and
     joined back, and Spark splits a hot key in that join. The rows are read twice.
     """
-    return join_null_safe(rows, rows.groupBy(*keys).agg(*named(**totals)), keys)
+    return join_null_safe(rows, rows.groupBy(*keys).agg(*totals), keys)
+
 
+def first_per_group(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int = 1
+) -> DataFrame:
+    """The first rows of each group, with their ``place`` in it from 1.
 
-def first_per_group(rows: DataFrame, keys: Sequence[str], order: str, count: int = 1) -> DataFrame:
-    """The first rows of each group. Every task trims its share to ``count`` before the shuffle."""
-    place = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {order})"
-    return rows.selectExpr("*", f"{place} AS _place").where(f"_place <= {count}").drop("_place")
+    Every task trims its share of a group to ``count`` rows before the shuffle.
+    """
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn("place", place).where(f"place <= {count}")
 
 
 def union_by_name(parts: Iterable[DataFrame]) -> DataFrame:

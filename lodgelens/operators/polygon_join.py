@@ -18,13 +18,16 @@ from lodgelens.storage.scratch import checkpointed
 _SLAB = {name: f"_{name}" for name in ("min_x", "min_y", "max_x", "max_y", "edges")}
 
 
-def with_edges(shapes: DataFrame) -> DataFrame:
-    """Replace ``geometry_wkt`` by ``edges``. Empty and unreadable shapes drop out."""
-    parsed = wkt.parse_pieces("geometry_wkt")
-    return spread(shapes).selectExpr(
-        "* EXCEPT (geometry_wkt)",
-        f"explode(transform({parsed}, pieces -> {planar.edges('pieces')})) AS edges",
-    )
+def parse_shapes(shapes: DataFrame) -> DataFrame:
+    """Replace ``geometry_wkt`` by ``pieces``. Empty and unreadable shapes drop out."""
+    pieces = f"explode({wkt.parse_pieces('geometry_wkt')}) AS pieces"
+    return spread(shapes).selectExpr("* EXCEPT (geometry_wkt)", pieces)
+
+
+def with_edges(parsed: DataFrame) -> DataFrame:
+    """Replace ``pieces`` by ``edges``, behind a generator so that no filter computes them again."""
+    edges = f"explode(array({planar.edges('pieces')})) AS edges"
+    return parsed.selectExpr("* EXCEPT (pieces)", edges)
 
 
 def grid_for(shapes: DataFrame) -> Grid:
@@ -47,9 +50,9 @@ class PolygonIndex:
     grid: Grid
 
     @classmethod
-    def build(cls, shapes: DataFrame, grid: Grid | None = None) -> PolygonIndex:
-        """Index ``geometry_wkt``. The other columns are what a matching point receives."""
-        return cls(_cut_into_slabs(with_edges(shapes)), grid or grid_for(shapes))
+    def build(cls, parsed: DataFrame, grid: Grid) -> PolygonIndex:
+        """Index the result of ``parse_shapes``. A matching point receives its other columns."""
+        return cls(_cut_into_slabs(with_edges(parsed)), grid)
 
     def checkpointed(self) -> PolygonIndex:
         """The same index, computed once for many joins."""
@@ -70,7 +73,7 @@ class PolygonIndex:
 
         A shape can match several times; the least ``distance`` is the one to the shape.
         """
-        reach = f"{literal(within)}"
+        reach = literal(within)
         distance = planar.distance_to_edges("_edges", "longitude", "latitude")
         close = f"""latitude >= _min_y - {reach} AND latitude <= _max_y + {reach}
             AND longitude >= _min_x - {reach} AND longitude <= _max_x + {reach}

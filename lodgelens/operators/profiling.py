@@ -2,9 +2,8 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
-
-from lodgelens.functions.sql import named
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 
 def null_profile(
@@ -14,21 +13,21 @@ def null_profile(
 
     A share is a plain fraction, or a percentage with two decimals. It is null without rows.
     """
+    total = F.count("*")
 
-    def share(column: str) -> str:
-        nulls = f"(count(*) - count({column}))"
+    def share(column: str) -> Column:
+        nulls = total - F.count(column)
         if percent:
-            # In whole numbers, so that an exact half always goes up.
-            return f"((20000 * {nulls} + count(*)) div nullif(2 * count(*), 0)) / 100D"
-        return f"try_divide({nulls}, count(*))"
+            return F.round(F.try_divide(100 * nulls, total), 2)
+        return F.try_divide(nulls, total)
 
-    shares = {f"pct_null_{label}": share(column) for label, column in checked.items()}
-    return rows.groupBy(*by).agg(*named(total_rows="count(*)", **shares))
+    shares = [share(column).alias(f"pct_null_{label}") for label, column in checked.items()]
+    return rows.groupBy(*by).agg(total.alias("total_rows"), *shares)
 
 
 def rows_per(rows: DataFrame, keys: Sequence[str], output: str = "row_count") -> DataFrame:
     """The number of rows for each key."""
-    return rows.groupBy(*keys).agg(*named(**{output: "count(*)"}))
+    return rows.groupBy(*keys).agg(F.count("*").alias(output))
 
 
 def duplicate_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -38,9 +37,7 @@ def duplicate_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def value_ranges(rows: DataFrame, checked: Mapping[str, str]) -> DataFrame:
     """One row with ``min_<label>`` and ``max_<label>`` per ``label: column``."""
-    extremes = {
-        f"{extreme}_{label}": f"{extreme}({column})"
-        for label, column in checked.items()
-        for extreme in ("min", "max")
-    }
-    return rows.agg(*named(**extremes))
+    extremes = []
+    for label, column in checked.items():
+        extremes += [F.min(column).alias(f"min_{label}"), F.max(column).alias(f"max_{label}")]
+    return rows.agg(*extremes)

@@ -10,12 +10,13 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from lodgelens.functions import sphere
-from lodgelens.functions.sql import literal, named
+from lodgelens.functions.sql import literal
 from lodgelens.operators.joins import union_by_name
-from lodgelens.operators.sizing import broadcast_if_small
+from lodgelens.operators.sizing import broadcast_if_small, task_count
 from lodgelens.storage.scratch import checkpointed
 
 SPOT = ("latitude", "longitude", "scope")
@@ -31,12 +32,12 @@ _AXES = ("x", "y", "z")
 _DISTANCE = "sqrt((x - _x) * (x - _x) + (y - _y) * (y - _y) + (z - _z) * (z - _z))"
 
 
-def gather_spots(points: DataFrame, **measures: str) -> DataFrame:
+def gather_spots(points: DataFrame, *measures: Column) -> DataFrame:
     """Merge the points that agree in ``SPOT`` into one *spot* each, with the given aggregates.
 
     However many flats a building has, it is then one row.
     """
-    return checkpointed(points.groupBy(*SPOT).agg(*named(**measures)))
+    return checkpointed(points.groupBy(*SPOT).agg(*measures))
 
 
 def cube_of(side: float) -> str:
@@ -62,12 +63,12 @@ class SpotTree:
 
     @classmethod
     def build(
-        cls, spots: DataFrame, radius: float, leaf_spots: int = LEAF_SPOTS, **summaries: str
+        cls, spots: DataFrame, radius: float, leaf_spots: int = LEAF_SPOTS, **summaries: Column
     ) -> SpotTree:
         """Prepare searches of up to ``radius`` metres among the result of ``gather_spots``.
 
         ``summaries`` names the columns that a search returns, each with the aggregate that stands
-        for a whole cube, such as ``listings="sum(listings)"``.
+        for a whole cube, such as ``listings=F.sum("listings")``.
         """
         placed = spots.selectExpr(*SPOT, *summaries, *_position(), f"{_patch(radius)} AS _cell")
         side, levels = 2.0 * radius, []
@@ -89,7 +90,7 @@ class SpotTree:
     def within(
         self, origins: DataFrame, keep: Sequence[str], summary_width: float | None = None
     ) -> DataFrame:
-        """What lies within the radius of each origin: its columns ``keep``, and a struct ``found``.
+        """What lies within the radius of each origin: its columns ``keep`` and a struct ``found``.
 
         ``found`` holds the measures of one spot or of a whole cube. Together, an origin's rows
         cover every spot in range exactly once, its own included. Cubes wider than ``summary_width``
@@ -129,16 +130,18 @@ class SpotTree:
     def _set_out(self, origins: DataFrame, keep: Sequence[str], reach: str = "NULL") -> DataFrame:
         """Each origin once per top-level cell that its ``_reach``, a straight line, can touch."""
         limit = literal(sphere.chord(self.radius))
-        half = f"_reach / {limit} / 2"
-        corners = ", ".join(
-            _patch(self.radius, f"{north}{half}", f"{east}{half}") for north in "-+" for east in "-+"
-        )
-        return origins.selectExpr("*", *_position(), f"least({reach}, {limit}) AS _reach").selectExpr(
-            *keep, *_AXES, "_reach", f"explode(array_distinct(array({corners}))) AS _cell"
+        shifts = [f"{sign}_reach / {limit} / 2" for sign in "-+"]
+        corners = ", ".join(_patch(self.radius, north, east) for north in shifts for east in shifts)
+        # An origin is few bytes and much work, so Spark would give the search too few tasks.
+        return (
+            origins.repartition(task_count(origins.sparkSession))
+            .selectExpr("*", *_position(), f"least({reach}, {limit}) AS _reach")
+            .selectExpr("*", f"explode(array_distinct(array({corners}))) AS _cell")
+            .selectExpr(*keep, *_AXES, "_reach", "_cell")
         )
 
     def _meet(self, frontier: DataFrame, level: DataFrame) -> DataFrame:
-        """The origins beside the spots and cubes of their cells that are at least partly in reach."""
+        """The origins beside the spots and cubes of their cells that are partly in reach."""
         content = level.selectExpr(
             "_cell",
             "_inner",
@@ -173,7 +176,8 @@ class SpotTree:
             "sqrt(" + " + ".join(f"pow({axis} - {other}.{axis}, 2)" for axis in _AXES) + ")"
             for other in others
         )
-        return spots.select("*", *named(**others)).selectExpr(
+        neighbours = (f"{position} AS {name}" for name, position in others.items())
+        return spots.selectExpr("*", *neighbours).selectExpr(
             *SPOT, f"get(array_sort(array({gaps})), {count - 1}) + {_SLACK} AS _guess"
         )
 
@@ -196,12 +200,13 @@ def _patch(radius: float, north: str = "", east: str = "") -> str:
     return f"xxhash64(scope, {band}, pmod(floor(longitude / 360 * {patches} {east}), {patches}))"
 
 
-def _summarise(spots: DataFrame, summaries: dict[str, str]) -> DataFrame:
+def _summarise(spots: DataFrame, summaries: dict[str, Column]) -> DataFrame:
     """One row per inner cube, with a ball (``x``, ``y``, ``z``, ``_extent``) around its spots."""
     diagonal = " + ".join(f"pow(max({axis}) - min({axis}), 2)" for axis in _AXES)
-    centre = {axis: f"(min({axis}) + max({axis})) / 2" for axis in _AXES}
     return spots.groupBy("_cell", "_inner").agg(
-        *named(_extent=f"sqrt({diagonal}) / 2 + {_SLACK}", **centre, **summaries)
+        F.expr(f"sqrt({diagonal}) / 2 + {_SLACK}").alias("_extent"),
+        *(((F.min(axis) + F.max(axis)) / 2).alias(axis) for axis in _AXES),
+        *(summary.alias(name) for name, summary in summaries.items()),
     )
 
 

@@ -73,7 +73,7 @@ def quantile_inputs_sql(
 
     Spark's exact percentile keeps every distinct value of a group in memory. So for each large
     group a sketch first finds two values that surely enclose the quantile, and all values are
-    clamped to them. That leaves the quantile as it is, and under a thousandth of the values distinct.
+    clamped to them. That keeps the quantile, and leaves under a thousandth of the values distinct.
     """
     slack = 2 / SKETCH_ACCURACY + 2 / large_group
     ends = ", ".join(

@@ -1,6 +1,6 @@
 """Shortcuts for small data. Each checks the size first and says what happens beyond it."""
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from lodgelens.functions.sql import one_of
@@ -49,7 +49,15 @@ def count_input_files(rows: DataFrame) -> int:
     return len(rows._jdf.inputFiles())
 
 
+def task_count(spark: SparkSession) -> int:
+    """Enough tasks to keep the cluster busy, also while its executors are still being added."""
+    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(spark.sparkContext.defaultParallelism, shuffle_partitions)
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal out rows that are costly to process if they come in fewer files than there are cores."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if 0 < count_input_files(rows) < cores else rows
+    spark = rows.sparkSession
+    if 0 < count_input_files(rows) < spark.sparkContext.defaultParallelism:
+        return rows.repartition(task_count(spark))
+    return rows

@@ -1,22 +1,24 @@
 """Extracts, drill-downs and histories that build on the facts and marts."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
 
-from lodgelens.functions.sql import named
-from lodgelens.operators.joins import join_null_safe, with_group_totals
+from lodgelens.operators.joins import first_per_group, join_null_safe, with_group_totals
 from lodgelens.plans.facts import with_period
 from lodgelens.plans.marts import CITY_MEANS, SATURATION_RISK
 from lodgelens.schemas import NEIGHBOURHOOD_KEY, NEIGHBOURHOOD_MONTH_KEY
+from lodgelens.storage.scratch import checkpointed
 
-# A neighbourhood has at most one row per month here, so this window stays small.
-_OVER_TIME = "OVER (PARTITION BY city, neighbourhood_cleansed ORDER BY year, month)"
+_MONTH = ("year", "month")
+_DETAIL = (*NEIGHBOURHOOD_KEY, "room_type")
+_ROLLUP_KEY = (*_MONTH, "area_level", "all_room_types", *_DETAIL)
 
 
 def extract(saturation: DataFrame, concentration: DataFrame, room_types: DataFrame) -> DataFrame:
     """One wide row per neighbourhood from three marts. Here a null neighbourhood matches itself."""
-    leading = "min(struct(-listing_count, room_type IS NULL, room_type, avg_revenue))"
-    main_room_types = room_types.groupBy(*NEIGHBOURHOOD_KEY).agg(
-        *named(main_room_type=f"{leading}.room_type", main_room_revenue=f"{leading}.avg_revenue")
+    largest_first = [F.desc("listing_count"), F.asc_nulls_last("room_type")]
+    main_room_types = first_per_group(room_types, NEIGHBOURHOOD_KEY, largest_first).selectExpr(
+        *NEIGHBOURHOOD_KEY, "room_type AS main_room_type", "avg_revenue AS main_room_revenue"
     )
     hosts = concentration.select(
         *NEIGHBOURHOOD_KEY, "host_count", "largest_host_share", "concentration_risk"
@@ -33,14 +35,14 @@ def saturation_history(neighborhood_month: DataFrame) -> DataFrame:
     A fact row is carried forward until its neighbourhood's next one, so all months are assessed in
     one plan rather than by running the mart once for each. Pass a stored fact.
     """
-    period = "struct(year, month)"
-    calendars = neighborhood_month.groupBy("city").agg(*named(calendar=f"collect_set({period})"))
-    spans = neighborhood_month.selectExpr(
+    period = F.struct(*_MONTH)
+    calendars = neighborhood_month.groupBy("city").agg(F.collect_set(period).alias("calendar"))
+    spans = neighborhood_month.select(
         *NEIGHBOURHOOD_KEY,
         "listing_count",
         "review_count",
-        f"{period} AS since",
-        f"lead({period}) {_OVER_TIME} AS superseded",
+        period.alias("since"),
+        F.lead(period).over(_over_time()).alias("superseded"),
     )
     standing = spans.join(calendars, "city").selectExpr(
         *NEIGHBOURHOOD_KEY,
@@ -48,54 +50,84 @@ def saturation_history(neighborhood_month: DataFrame) -> DataFrame:
         "listing_count",
         "review_count",
     )
-    assessed = with_group_totals(standing, ["city", "year", "month"], **CITY_MEANS).selectExpr(
+    means = [F.expr(mean).alias(name) for name, mean in CITY_MEANS.items()]
+    return with_group_totals(standing, ["city", *_MONTH], *means).select(
         *NEIGHBOURHOOD_MONTH_KEY,
         "listing_count",
         "review_count",
-        f"{SATURATION_RISK} AS saturation_risk",
+        F.expr(SATURATION_RISK).alias("saturation_risk"),
+        F.lag(F.expr(SATURATION_RISK)).over(_over_time()).alias("previous_risk"),
     )
-    return assessed.selectExpr("*", f"lag(saturation_risk) {_OVER_TIME} AS previous_risk")
 
 
 def tier_migration(market_health: DataFrame) -> DataFrame:
     """How often neighbourhoods go from one income tier to another between consecutive periods."""
-    moves = (
+    same_origin = Window.partitionBy("city", "from_group")
+    return (
         market_health.where("neighbourhood_cleansed IS NOT NULL")
-        .selectExpr(
-            *NEIGHBOURHOOD_KEY,
-            f"lag(income_group) {_OVER_TIME} AS from_group",
-            "income_group AS to_group",
-        )
+        .withColumn("from_group", F.lag("income_group").over(_over_time()))
         .where("from_group IS NOT NULL")
-        .groupBy("city", "from_group", "to_group")
-        .agg(*named(moves="count(*)", neighbourhoods="count(DISTINCT neighbourhood_cleansed)"))
+        .groupBy("city", "from_group", F.col("income_group").alias("to_group"))
+        .agg(
+            F.count("*").alias("moves"),
+            F.count_distinct("neighbourhood_cleansed").alias("neighbourhoods"),
+        )
+        .withColumn("share", F.col("moves") / F.sum("moves").over(same_origin))
     )
-    return moves.selectExpr("*", "moves / sum(moves) OVER (PARTITION BY city, from_group) AS share")
 
 
 def market_rollup(silver: DataFrame) -> DataFrame:
     """Monthly totals by neighbourhood, city and market, each with and without room type.
 
-    Distinct counts do not add up across levels, so each level counts its own. Spark shuffles by
-    group and id for that, which spreads even the whole-market group over all tasks.
+    Sums add up across levels, so they are rolled up from the finest groups. Distinct counts do not:
+    each level counts its own, and Spark shuffles by group and id for that, which spreads even the
+    whole-market group over all tasks. Kept apart, these steps move far fewer and narrower rows than
+    one aggregate would.
     """
-    month, detail = ["year", "month"], [*NEIGHBOURHOOD_KEY, "room_type"]
+    rows = checkpointed(
+        with_period(silver).selectExpr(
+            *_MONTH,
+            *_DETAIL,
+            "listing_id",
+            "host_id",
+            "estimated_occupancy_l365d AS occupancy",
+            "estimated_revenue_l365d AS revenue",
+        )
+    )
+    averaged = ("occupancy", "revenue")
+    finest = rows.groupBy(*_MONTH, *_DETAIL).agg(
+        F.count("*").alias("records"),
+        *(F.sum(name).alias(f"{name}_sum") for name in averaged),
+        *(F.count(name).alias(f"{name}_count") for name in averaged),
+    )
+    means = [
+        F.try_divide(F.sum(f"{name}_sum"), F.sum(f"{name}_count")).alias(f"avg_{name}")
+        for name in averaged
+    ]
+    totals = _at_every_level(finest, F.sum("records").alias("row_count"), *means)
+    for thing in ("listing", "host"):
+        counts = _at_every_level(rows, F.count_distinct(f"{thing}_id").alias(f"{thing}_count"))
+        totals = join_null_safe(totals, counts, _ROLLUP_KEY)
+    return totals.select(
+        *_ROLLUP_KEY, "row_count", "listing_count", "host_count", "avg_occupancy", "avg_revenue"
+    )
+
+
+def _at_every_level(rows: DataFrame, *measures: Column) -> DataFrame:
     levels = [
-        [*month, *area, *rooms]
+        [*_MONTH, *area, *rooms]
         for area in (NEIGHBOURHOOD_KEY, ["city"], [])
         for rooms in (["room_type"], [])
     ]
-    markers = {
-        "area_level": """CASE WHEN grouping(city) = 1 THEN 'all'
-            WHEN grouping(neighbourhood_cleansed) = 1 THEN 'city' ELSE 'neighbourhood' END""",
-        "all_room_types": "grouping(room_type) = 1",
-    }
-    measures = {
-        "row_count": "count(*)",
-        "listing_count": "count(DISTINCT listing_id)",
-        "host_count": "count(DISTINCT host_id)",
-        "avg_occupancy": "avg(estimated_occupancy_l365d)",
-        "avg_revenue": "avg(estimated_revenue_l365d)",
-    }
-    groups = with_period(silver).groupingSets(levels, *month, *detail)
-    return groups.agg(*named(**markers, **measures)).select(*month, *markers, *detail, *measures)
+    area_level = """CASE WHEN grouping(city) = 1 THEN 'all'
+        WHEN grouping(neighbourhood_cleansed) = 1 THEN 'city' ELSE 'neighbourhood' END"""
+    return rows.groupingSets(levels, *_MONTH, *_DETAIL).agg(
+        F.expr(area_level).alias("area_level"),
+        (F.grouping("room_type") == 1).alias("all_room_types"),
+        *measures,
+    )
+
+
+def _over_time() -> WindowSpec:
+    """A neighbourhood has at most one row per month here, so this window stays small."""
+    return Window.partitionBy(*NEIGHBOURHOOD_KEY).orderBy(*_MONTH)

@@ -1,8 +1,8 @@
 """Approximate figures from sketches of fixed size, which tasks build apart and Spark merges."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from lodgelens.functions.sql import literal, named
 from lodgelens.operators.sizing import broadcast_if_small
 from lodgelens.plans.facts import with_period
 from lodgelens.plans.marts import INCOME_GROUPS
@@ -19,24 +19,24 @@ HOST_COUNTERS = 8000
 def snapshot_sketches(clean: DataFrame) -> DataFrame:
     """Per snapshot: its row count, and sketches of its listing and host ids of a few kB each."""
     return clean.groupBy(*SNAPSHOT_KEY).agg(
-        *named(
-            row_count="count(*)",
-            listings=f"hll_sketch_agg(listing_id, {REGISTER_BITS})",
-            hosts=f"hll_sketch_agg(host_id, {REGISTER_BITS})",
-        )
+        F.count("*").alias("row_count"),
+        F.hll_sketch_agg("listing_id", REGISTER_BITS).alias("listings"),
+        F.hll_sketch_agg("host_id", REGISTER_BITS).alias("hosts"),
     )
 
 
 def market_counts(sketches: DataFrame) -> DataFrame:
-    """Distinct listings and hosts per snapshot, city and market, from ``snapshot_sketches`` alone."""
+    """Distinct listings and hosts per snapshot, city and market, from the sketches alone."""
+    level = (
+        F.when(F.grouping("city") == 1, "all")
+        .when(F.grouping("snapshot_date") == 1, "city")
+        .otherwise("snapshot")
+    )
     counts = sketches.rollup(*SNAPSHOT_KEY).agg(
-        *named(
-            count_level="""CASE WHEN grouping(city) = 1 THEN 'all'
-                WHEN grouping(snapshot_date) = 1 THEN 'city' ELSE 'snapshot' END""",
-            row_count="sum(row_count)",
-            approx_listings="hll_sketch_estimate(hll_union_agg(listings))",
-            approx_hosts="hll_sketch_estimate(hll_union_agg(hosts))",
-        )
+        level.alias("count_level"),
+        F.sum("row_count").alias("row_count"),
+        F.hll_sketch_estimate(F.hll_union_agg("listings")).alias("approx_listings"),
+        F.hll_sketch_estimate(F.hll_union_agg("hosts")).alias("approx_hosts"),
     )
     return counts.selectExpr("count_level", "* EXCEPT (count_level)")
 
@@ -44,13 +44,15 @@ def market_counts(sketches: DataFrame) -> DataFrame:
 def revenue_quantiles(clean: DataFrame) -> DataFrame:
     """Quartiles and 95th percentile of revenue per city, month and room type."""
     percents = (25, 50, 75, 95)
-    fractions = ", ".join(f"{percent / 100}D" for percent in percents)
-    sketch = f"approx_percentile(estimated_revenue_l365d, array({fractions}), {RANK_ACCURACY})"
-    quantiles = {f"p{percent}": f"{sketch}[{i}]" for i, percent in enumerate(percents)}
+    fractions = [percent / 100 for percent in percents]
+    sketch = F.approx_percentile("estimated_revenue_l365d", fractions, RANK_ACCURACY)
+    quantiles = [sketch[i].alias(f"p{percent}") for i, percent in enumerate(percents)]
+    # Aggregates skip nulls by themselves; a filter before them would parse every revenue twice.
     return (
-        with_period(clean.where("estimated_revenue_l365d IS NOT NULL"))
+        with_period(clean)
         .groupBy("city", "year", "month", "room_type")
-        .agg(*named(value_count="count(*)", **quantiles))
+        .agg(F.count("estimated_revenue_l365d").alias("value_count"), *quantiles)
+        .where("value_count > 0")
     )
 
 
@@ -59,41 +61,39 @@ def with_listing_tiers(silver: DataFrame) -> DataFrame:
 
     Nothing is sorted or shuffled but the sketches. The rows are read twice: pass stored ones.
     """
-    rated = silver.where("median_income IS NOT NULL")
-    thirds = f"approx_percentile(median_income, array(1D / 3, 2D / 3), {RANK_ACCURACY})"
-    cuts = rated.groupBy("city").agg(*named(low_cut=f"{thirds}[0]", high_cut=f"{thirds}[1]"))
+    income = F.col("median_income")
+    rated = silver.where(income.isNotNull())
+    thirds = F.approx_percentile(income, [1 / 3, 2 / 3], RANK_ACCURACY)
+    cuts = rated.groupBy("city").agg(thirds[0].alias("low_cut"), thirds[1].alias("high_cut"))
     low, mid, high = INCOME_GROUPS
-    return rated.join(broadcast_if_small(cuts), "city").selectExpr(
-        "*",
-        f"""CASE WHEN median_income <= low_cut THEN '{low}'
-            WHEN median_income <= high_cut THEN '{mid}' ELSE '{high}' END AS income_group""",
+    tier = (
+        F.when(income <= F.col("low_cut"), low)
+        .when(income <= F.col("high_cut"), mid)
+        .otherwise(high)
     )
+    return rated.join(broadcast_if_small(cuts), "city").withColumn("income_group", tier)
 
 
 def tier_sizes(tiered: DataFrame) -> DataFrame:
     """Per city of ``with_listing_tiers``: the cut points, and the exact rows in each tier."""
-    sizes = {f"{tier.lower()}_rows": f"count_if(income_group = '{tier}')" for tier in INCOME_GROUPS}
+    group = F.col("income_group")
     return tiered.groupBy("city").agg(
-        *named(row_count="count(*)", low_cut="min(low_cut)", high_cut="min(high_cut)", **sizes)
+        F.count("*").alias("row_count"),
+        F.min("low_cut").alias("low_cut"),
+        F.min("high_cut").alias("high_cut"),
+        *(F.count_if(group == tier).alias(f"{tier.lower()}_rows") for tier in INCOME_GROUPS),
     )
 
 
 def dominant_hosts(clean: DataFrame, share: float = 0.01) -> DataFrame:
     """Every host with at least ``share`` of a city's records, and none with under half of that."""
-    cutoff = 0.75 * share
-    cities = (
+    # No more than 2 / share hosts can each hold half of that share.
+    frequent = F.expr(f"approx_top_k(host_id, {int(2 / share) + 1}, {HOST_COUNTERS})")
+    return (
         clean.where("host_id IS NOT NULL")
         .groupBy("city")
-        .agg(
-            *named(
-                city_rows="count(*)",
-                # No more than 2 / share hosts can each hold half of that share.
-                frequent=f"approx_top_k(host_id, {int(2 / share) + 1}, {HOST_COUNTERS})",
-            )
-        )
-    )
-    return (
-        cities.selectExpr("city", "city_rows", "inline(frequent) AS (host_id, approx_rows)")
-        .where(f"approx_rows >= {literal(cutoff)} * city_rows")
+        .agg(F.count("*").alias("city_rows"), frequent.alias("frequent"))
+        .select("city", "city_rows", F.inline("frequent").alias("host_id", "approx_rows"))
+        .where(F.col("approx_rows") >= 0.75 * share * F.col("city_rows"))
         .select("city", "host_id", "city_rows", "approx_rows")
     )

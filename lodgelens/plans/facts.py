@@ -1,8 +1,8 @@
 """The three gold facts, each a function of the silver rows."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from lodgelens.functions.sql import named
 from lodgelens.operators.joins import join_null_safe, union_by_name
 from lodgelens.schemas import FACTS, NEIGHBOURHOOD_KEY, NEIGHBOURHOOD_MONTH_KEY
 
@@ -28,13 +28,12 @@ FACT_INPUTS = {
     ),
 }
 
-# The measures of the neighbourhood fact that count every row, repeats included.
-ROW_MEASURES = {
-    "review_count": "sum(number_of_reviews)",
-    "avg_reviews_per_month": "avg(reviews_per_month)",
-    "avg_availability_365": "avg(availability_365)",
-    "avg_estimated_occupancy": "avg(estimated_occupancy_l365d)",
-    "median_income": "avg(median_income)",
+# The means in the neighbourhood fact, each with the silver column that it averages.
+_MEANS = {
+    "avg_reviews_per_month": "reviews_per_month",
+    "avg_availability_365": "availability_365",
+    "avg_estimated_occupancy": "estimated_occupancy_l365d",
+    "median_income": "median_income",
 }
 
 
@@ -43,13 +42,22 @@ def with_period(rows: DataFrame) -> DataFrame:
     return rows.selectExpr("*", "year(snapshot_date) AS year", "month(snapshot_date) AS month")
 
 
+def row_measures() -> list[Column]:
+    """The measures of the neighbourhood fact that count every row, repeats included.
+
+    Review totals so absurd that their sum overflows give a null rather than fail the job.
+    """
+    means = [F.avg(column).alias(name) for name, column in _MEANS.items()]
+    return [F.try_sum("number_of_reviews").alias("review_count"), *means]
+
+
 def neighborhood_month(silver: DataFrame) -> DataFrame:
     """Supply, demand and income per neighbourhood and month.
 
     ``median_income`` is the mean, over listings, of their tracts' medians.
     """
     groups = with_period(silver).groupBy(*NEIGHBOURHOOD_MONTH_KEY)
-    return groups.agg(*named(listing_count="count(DISTINCT listing_id)", **ROW_MEASURES))
+    return groups.agg(F.count_distinct("listing_id").alias("listing_count"), *row_measures())
 
 
 def listing_summary(silver: DataFrame) -> DataFrame:
@@ -65,19 +73,18 @@ def host_summary(silver: DataFrame) -> DataFrame:
     the market is no hot key. Four columns of ``silver`` are read three times: pass stored rows.
     """
     hosted = silver.where("host_id IS NOT NULL")
-    sizes = hosted.groupBy("host_id").agg(*named(host_size="count(DISTINCT listing_id)"))
-    presence = hosted.groupBy(*NEIGHBOURHOOD_KEY, "host_id").agg(*named(weight="count(*)"))
+    sizes = hosted.groupBy("host_id").agg(F.count_distinct("listing_id").alias("host_size"))
+    presence = hosted.groupBy(*NEIGHBOURHOOD_KEY, "host_id").agg(F.count("*").alias("weight"))
     listings = silver.select(*NEIGHBOURHOOD_KEY, "listing_id").distinct()
+    weighted_size = F.col("weight").cast("double") * F.col("host_size")
     return (
         union_by_name([join_null_safe(presence, sizes, ["host_id"]), listings])
         .groupBy(*NEIGHBOURHOOD_KEY)
         .agg(
-            *named(
-                host_count="count(host_id)",
-                total_listings="count(listing_id)",
-                avg_listings_per_host="sum(double(weight) * host_size) / sum(weight)",
-                largest_host_size="max(host_size)",
-            )
+            F.count("host_id").alias("host_count"),
+            F.count("listing_id").alias("total_listings"),
+            (F.sum(weighted_size) / F.sum("weight")).alias("avg_listings_per_host"),
+            F.max("host_size").alias("largest_host_size"),
         )
     )
 

@@ -1,17 +1,14 @@
 """Who holds the supply: host portfolios, local concentration and operators behind many accounts."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from lodgelens.functions.parsing import folded
-from lodgelens.functions.sql import named
+from lodgelens.functions.parsing import permit_number
 from lodgelens.operators.components import connected_components, with_component
 from lodgelens.operators.joins import join_null_safe, union_by_name, with_group_totals
 from lodgelens.schemas import NEIGHBOURHOOD_KEY
 from lodgelens.storage.scratch import checkpointed
 
-# A licence counts as a permit if it has a digit, unlike 'Exempt' or 'Pending'.
-PERMIT = f"if(license RLIKE '[0-9]', {folded('license')}, NULL)"
-
 
 def portfolios(clean: DataFrame) -> DataFrame:
     """The size and reach of every host across all cities and snapshots."""
@@ -19,13 +16,11 @@ def portfolios(clean: DataFrame) -> DataFrame:
         clean.where("host_id IS NOT NULL")
         .groupBy("host_id")
         .agg(
-            *named(
-                host_listing_count="count(DISTINCT listing_id)",
-                city_count="count(DISTINCT city)",
-                neighbourhood_count="count(DISTINCT city, neighbourhood_cleansed)",
-                first_seen="min(snapshot_date)",
-                last_seen="max(snapshot_date)",
-            )
+            F.count_distinct("listing_id").alias("host_listing_count"),
+            F.count_distinct("city").alias("city_count"),
+            F.count_distinct(*NEIGHBOURHOOD_KEY).alias("neighbourhood_count"),
+            F.min("snapshot_date").alias("first_seen"),
+            F.max("snapshot_date").alias("last_seen"),
         )
     )
 
@@ -33,20 +28,16 @@ def portfolios(clean: DataFrame) -> DataFrame:
 def local_concentration(observations: DataFrame) -> DataFrame:
     """Top host share and Herfindahl index per neighbourhood, from the listings hosts have there."""
     market = [*NEIGHBOURHOOD_KEY, "snapshot_date"]
-    holdings = (
-        observations.where("host_id IS NOT NULL")
-        .groupBy(*market, "host_id")
-        .agg(*named(held="count(*)"))
-    )
+    holdings = observations.where("host_id IS NOT NULL").groupBy(*market, "host_id").count()
+    held = F.col("count")
+    total = F.sum(held)
     return holdings.groupBy(*market).agg(
-        *named(
-            listing_count="sum(held)",
-            host_count="count(*)",
-            top_host_id="min(struct(-held, host_id)).host_id",
-            top_host_share="max(held) / sum(held)",
-            hhi="sum(pow(held, 2)) / pow(sum(held), 2)",
-            multi_host_share="sum(if(held > 1, held, 0)) / sum(held)",
-        )
+        total.alias("listing_count"),
+        F.count("*").alias("host_count"),
+        F.min_by("host_id", F.struct(-held, "host_id")).alias("top_host_id"),
+        (F.max(held) / total).alias("top_host_share"),
+        (F.sum(held**2) / total**2).alias("hhi"),
+        (F.sum(F.when(held > 1, held).otherwise(0)) / total).alias("multi_host_share"),
     )
 
 
@@ -58,7 +49,7 @@ def operator_groups(clean: DataFrame) -> DataFrame:
     """
     holdings = checkpointed(
         clean.where("host_id IS NOT NULL")
-        .selectExpr("host_id", "listing_id", "city", f"{PERMIT} AS permit")
+        .selectExpr("host_id", "listing_id", "city", f"{permit_number('license')} AS permit")
         .distinct()
     )
     assets = union_by_name(
@@ -67,7 +58,8 @@ def operator_groups(clean: DataFrame) -> DataFrame:
             holdings.where("permit IS NOT NULL").select("host_id", "permit", "city"),
         ]
     )
-    ties = with_group_totals(assets, ["listing_id", "permit", "city"], first_holder="min(host_id)")
+    first_holder = F.min("host_id").alias("first_holder")
+    ties = with_group_totals(assets, ["listing_id", "permit", "city"], first_holder)
     components = connected_components(ties.selectExpr("host_id AS a", "first_holder AS b"))
     members = checkpointed(
         with_component(holdings, "host_id", components).selectExpr(
@@ -75,9 +67,8 @@ def operator_groups(clean: DataFrame) -> DataFrame:
         )
     )
     operators = members.groupBy("operator_id").agg(
-        *named(
-            operator_hosts="count(DISTINCT host_id)", operator_listings="count(DISTINCT listing_id)"
-        )
+        F.count_distinct("host_id").alias("operator_hosts"),
+        F.count_distinct("listing_id").alias("operator_listings"),
     )
     hosts = members.select("host_id", "operator_id").distinct()
     return join_null_safe(hosts, operators, ["operator_id"])

@@ -1,17 +1,18 @@
 """Median household income per census tract."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from lodgelens.functions.parsing import parse_income
-from lodgelens.functions.sql import named
 from lodgelens.operators.joins import union_by_name
-from lodgelens.storage.scratch import checkpointed, written
+from lodgelens.plans.tracts import neighbours_of
+from lodgelens.storage.scratch import written
 
 # A census id names its summary level (140 is the tract) and ends in state, county and tract digits.
 TRACT_LEVEL = "1400000US"
 TRACT_DIGITS = 11
 
-_TRACT = ["shape_set", "tract_geoid"]
+_TRACT = ["shape_set", "geoid"]
 
 
 def clean_income(lines: DataFrame) -> DataFrame:
@@ -19,8 +20,8 @@ def clean_income(lines: DataFrame) -> DataFrame:
 
     Second header lines, other summary levels and damaged ids drop out. Repeated tracts stay.
     """
-    is_tract = rf"""startswith(geo_id, '{TRACT_LEVEL}')
-        AND geo_id RLIKE r'US[0-9]{{{TRACT_DIGITS}}}\z'"""
+    geo_id = F.col("geo_id")
+    is_tract = geo_id.startswith(TRACT_LEVEL) & geo_id.rlike(rf"US[0-9]{{{TRACT_DIGITS}}}\z")
     return lines.where(is_tract).selectExpr(
         "income_file",
         f"right(geo_id, {TRACT_DIGITS}) AS tract_geoid",
@@ -28,32 +29,29 @@ def clean_income(lines: DataFrame) -> DataFrame:
     )
 
 
-def fill_from_neighbours(shapes: DataFrame, income: DataFrame, adjacency: DataFrame) -> DataFrame:
+def fill_from_neighbours(shapes: DataFrame, income: DataFrame) -> DataFrame:
     """Give tracts without an income the mean of their neighbours', working inwards ring by ring.
 
     ``fill_round`` is 0 for a published income, else the number of borders between the tract and the
-    nearest published one. A tract filled at one step can only border valued tracts of the step
-    before, so each step joins just that frontier to the links that still lead to an open tract.
+    nearest published one. A ring borders only the rings just before and after it, so each step
+    looks at the last two rings and at the borders of the gaps, never at the whole map.
     """
-    published = income.groupBy("tract_geoid").agg(
-        *named(median_income="avg(DISTINCT median_income)")
+    published = income.groupBy(F.col("tract_geoid").alias("geoid")).agg(
+        F.expr("avg(DISTINCT median_income)").alias("median_income")
     )
-    tracts = shapes.selectExpr("shape_set", "geoid AS tract_geoid").distinct()
-    tracts = checkpointed(tracts.join(published, "tract_geoid", "left"))
-    known = tracts.where("median_income IS NOT NULL").selectExpr("*", "0 AS fill_round")
-    unknown = tracts.where("median_income IS NULL").select(*_TRACT)
-    links = adjacency.selectExpr(
-        "shape_set", "stack(2, geoid_a, geoid_b, geoid_b, geoid_a) AS (source, tract_geoid)"
-    )
-
-    frontier, rings = known, []
-    while not rings or not frontier.isEmpty():
-        links = checkpointed(links.join(frontier, _TRACT, "left_anti"))
-        frontier = written(
-            links.join(frontier.withColumnRenamed("tract_geoid", "source"), ["shape_set", "source"])
+    tracts = written(shapes.select(*_TRACT).distinct().join(published, "geoid", "left"))
+    gaps = tracts.where("median_income IS NULL").select(*_TRACT)
+    borders = written(neighbours_of(shapes, gaps))
+
+    rings = [tracts.where("median_income IS NOT NULL").withColumn("fill_round", F.lit(0))]
+    while not rings[-1].isEmpty():
+        sources = rings[-1].withColumnRenamed("geoid", "neighbour")
+        ring = (
+            borders.join(sources, ["shape_set", "neighbour"])
+            .join(union_by_name(rings[-2:]), _TRACT, "left_anti")
             .groupBy(*_TRACT)
-            .agg(*named(median_income="avg(median_income)", fill_round=str(len(rings) + 1)))
+            .agg(F.avg("median_income").alias("median_income"))
         )
-        rings.append(frontier)
-    filled = unknown.join(union_by_name(rings), _TRACT, "left")
-    return filled.unionByName(known)
+        rings.append(written(ring).withColumn("fill_round", F.lit(len(rings))))
+    filled = gaps.join(union_by_name(rings), _TRACT, "left")
+    return filled.unionByName(rings[0]).withColumnRenamed("geoid", "tract_geoid")

@@ -1,10 +1,11 @@
 """Checks on what has arrived, before it is loaded."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from lodgelens.functions.parsing import unquoted
-from lodgelens.functions.sql import literal, named
 from lodgelens.operators.joins import join_null_safe, union_by_name
+from lodgelens.operators.profiling import rows_per
 from lodgelens.operators.sizing import broadcast_if_small
 from lodgelens.plans.listings import typed
 from lodgelens.schemas import LISTING_FILE_COLUMNS, LISTING_NUMBER_TYPES, SNAPSHOT_KEY
@@ -15,36 +16,34 @@ _COMPARED = ("host_id", "latitude", "longitude", "room_type", "number_of_reviews
 
 def schema_drift(files: DataFrame) -> DataFrame:
     """Per snapshot and column name: how many headers have it, and at which positions."""
-    expected = f"array({', '.join(map(literal, LISTING_FILE_COLUMNS))})"
-    first_line = r"regexp_replace(substring_index(csv_text, '\n', 1), r'\r\z', '')"
+    first_line = F.regexp_replace(F.substring_index("csv_text", "\n", 1), r"\r\z", "")
     layouts = (
-        files.groupBy(*SNAPSHOT_KEY, *named(header=first_line))
-        .agg(*named(files="count(*)"))
+        rows_per(files.withColumn("header", first_line), [*SNAPSHOT_KEY, "header"], "files")
         .where("header != ''")
-        .selectExpr("*", f"transform(split(header, ','), part -> {unquoted('part')}) AS names")
+        .withColumn("names", F.expr(f"transform(split(header, ','), part -> {unquoted('part')})"))
     )
-    first_place = "nullif(array_position(names, column_name), 0)"
-    last_place = "size(names) + 1 - nullif(array_position(reverse(names), column_name), 0)"
+    expected, name = F.lit(list(LISTING_FILE_COLUMNS)), F.col("column_name")
+    present = F.array_contains("names", name)
+    first_place = F.when(present, F.array_position("names", name))
+    last_place = F.when(present, F.size("names") + 1 - F.array_position(F.reverse("names"), name))
     columns = (
-        layouts.selectExpr("*", f"explode(array_union({expected}, names)) AS column_name")
-        .groupBy(*SNAPSHOT_KEY, "column_name")
+        layouts.withColumn("column_name", F.explode(F.array_union(expected, "names")))
+        .groupBy(*SNAPSHOT_KEY, name)
         .agg(
-            *named(
-                files_checked="sum(files)",
-                files_with="sum(if(array_contains(names, column_name), files, 0))",
-                min_position=f"int(min({first_place}))",
-                max_position=f"int(max({last_place}))",
-            )
+            F.sum("files").alias("files_checked"),
+            F.sum(F.when(present, F.col("files")).otherwise(0)).alias("files_with"),
+            F.min(first_place).cast("int").alias("min_position"),
+            F.max(last_place).cast("int").alias("max_position"),
         )
     )
     # Every file is checked for the expected columns, so the largest count is that of all files.
-    all_files = "max(files_checked) OVER (PARTITION BY city, snapshot_date)"
-    return columns.selectExpr(
+    all_files = F.max("files_checked").over(Window.partitionBy(*SNAPSHOT_KEY))
+    return columns.select(
         *SNAPSHOT_KEY,
-        "column_name",
-        f"array_contains({expected}, column_name) AS expected",
+        name,
+        F.array_contains(expected, name).alias("expected"),
         "files_with",
-        f"{all_files} - files_with AS files_without",
+        (all_files - F.col("files_with")).alias("files_without"),
         "min_position",
         "max_position",
     )
@@ -54,44 +53,46 @@ def manifest_coverage(
     manifest: DataFrame, raw: DataFrame, deliveries: DataFrame, files: DataFrame
 ) -> DataFrame:
     """Every snapshot that is expected or present, and whether it is loaded, waiting or missing."""
-    counts = union_by_name(
-        [
-            manifest.selectExpr(*SNAPSHOT_KEY, "true AS listed"),
-            raw.groupBy(*SNAPSHOT_KEY).agg(*named(loaded_rows="count(*)")),
-            deliveries.groupBy(*SNAPSHOT_KEY).agg(*named(deliveries="count(DISTINCT delivery_id)")),
-            files.groupBy(*SNAPSHOT_KEY).agg(*named(files="count(*)")),
-        ]
+    counted = {
+        "listed": manifest,
+        "loaded_rows": raw,
+        "deliveries": deliveries.select(*SNAPSHOT_KEY, "delivery_id").distinct(),
+        "files": files,
+    }
+    marks = union_by_name(
+        rows.select(*SNAPSHOT_KEY, F.lit(True).alias(name)) for name, rows in counted.items()
     )
-    totals = {name: f"coalesce(sum({name}), 0)" for name in ("loaded_rows", "deliveries", "files")}
+    counts = marks.groupBy(*SNAPSHOT_KEY).agg(*(F.count(name).alias(name) for name in counted))
     status = """CASE
-        WHEN count(listed) = 0 THEN 'unlisted'
-        WHEN sum(loaded_rows) > 0 THEN 'loaded'
-        WHEN sum(deliveries) > 0 OR sum(files) > 0 THEN 'waiting'
+        WHEN listed = 0 THEN 'unlisted'
+        WHEN loaded_rows > 0 THEN 'loaded'
+        WHEN deliveries + files > 0 THEN 'waiting'
         ELSE 'missing' END"""
-    return counts.groupBy(*SNAPSHOT_KEY).agg(*named(**totals, status=status))
+    return counts.withColumn("status", F.expr(status)).drop("listed")
 
 
 def parse_failures(raw: DataFrame) -> DataFrame:
     """Per snapshot and numeric column: the absent values, the unreadable ones, and an example."""
-    faults = ", ".join(
-        f"if({typed(name)} IS NULL, {name}, NULL) AS {name}_fault" for name in LISTING_NUMBER_TYPES
-    )
-    present = [f"{name} IS NOT NULL AS {name}_present" for name in LISTING_NUMBER_TYPES]
-    # Nearly all records are alike in what they lack. Counting the patterns first is a fast hash
-    # aggregate, and leaves the sorting that a minimum over text needs to a handful of rows.
-    patterns = raw.selectExpr(*SNAPSHOT_KEY, *present, f"struct({faults}) AS faults")
-    patterns = patterns.groupBy(*patterns.columns).agg(*named(records="count(*)"))
-    summaries = ", ".join(
-        f"""struct(
-            '{name}' AS column_name,
-            sum(if({name}_present, 0, records)) AS null_rows,
-            sum(if(faults.{name}_fault IS NULL, 0, records)) AS malformed_rows,
-            sum(if({name}_present AND faults.{name}_fault IS NULL, records, 0)) AS valid_rows,
-            min(faults.{name}_fault) AS example)"""
+    verdicts = [
+        f"""struct({name} IS NOT NULL AS present, if({typed(name)} IS NULL, {name}, NULL) AS fault)
+            AS {name}"""
         for name in LISTING_NUMBER_TYPES
+    ]
+    # Nearly all records are alike in what they lack. Counting the patterns first is a fast hash
+    # aggregate, and leaves few rows to multiply by ten and to sort for a minimum over text.
+    patterns = raw.selectExpr(*SNAPSHOT_KEY, *verdicts)
+    patterns = rows_per(patterns, patterns.columns, "records")
+    return (
+        patterns.unpivot([*SNAPSHOT_KEY, "records"], None, "column_name", "verdict")
+        .select("*", "verdict.*")
+        .groupBy(*SNAPSHOT_KEY, "column_name")
+        .agg(
+            F.expr("sum(if(present, 0, records))").alias("null_rows"),
+            F.expr("sum(if(fault IS NULL, 0, records))").alias("malformed_rows"),
+            F.expr("sum(if(present AND fault IS NULL, records, 0))").alias("valid_rows"),
+            F.min("fault").alias("example"),
+        )
     )
-    snapshots = patterns.groupBy(*SNAPSHOT_KEY).agg(*named(columns=f"array({summaries})"))
-    return snapshots.selectExpr(*SNAPSHOT_KEY, "inline(columns)")
 
 
 def redelivery_diff(loaded: DataFrame, delivered: DataFrame) -> DataFrame:
@@ -101,30 +102,31 @@ def redelivery_diff(loaded: DataFrame, delivered: DataFrame) -> DataFrame:
     aggregated together, so repeated records cannot multiply.
     """
     editions = delivered.where("listing_id IS NOT NULL").withColumnRenamed("delivery_id", "edition")
-    earlier = "lag(edition) OVER (PARTITION BY city, snapshot_date ORDER BY edition)"
-    comparison = ["delivery_id", *SNAPSHOT_KEY, "replaces_delivery_id"]
+    in_order = Window.partitionBy(*SNAPSHOT_KEY).orderBy("delivery_id")
     roles = (
-        editions.select(*SNAPSHOT_KEY, "edition")
+        editions.selectExpr(*SNAPSHOT_KEY, "edition AS delivery_id")
         .distinct()
-        .selectExpr(*SNAPSHOT_KEY, "edition AS delivery_id", f"{earlier} AS replaces_delivery_id")
+        .withColumn("replaces_delivery_id", F.lag("delivery_id").over(in_order))
         .selectExpr(
             "*", "stack(2, delivery_id, true, replaces_delivery_id, false) AS (edition, is_new)"
         )
     )
+    comparison = ["delivery_id", *SNAPSHOT_KEY, "replaces_delivery_id"]
     records = union_by_name([loaded.where("listing_id IS NOT NULL"), editions])
     variants = (
         join_null_safe(records, broadcast_if_small(roles), [*SNAPSHOT_KEY, "edition"])
         .groupBy(*comparison, "listing_id", *_COMPARED)
-        .agg(*named(in_new="bool_or(is_new)", in_old="bool_or(NOT is_new)"))
+        .agg(F.bool_or("is_new").alias("in_new"), F.bool_or(~F.col("is_new")).alias("in_old"))
     )
+    in_new, in_old = F.col("in_new"), F.col("in_old")
     listings = variants.groupBy(*comparison, "listing_id").agg(
-        *named(in_new="bool_or(in_new)", in_old="bool_or(in_old)", same="every(in_new AND in_old)")
+        F.bool_or(in_new).alias("in_new"),
+        F.bool_or(in_old).alias("in_old"),
+        F.every(in_new & in_old).alias("same"),
     )
     return listings.groupBy(*comparison).agg(
-        *named(
-            added="count_if(NOT in_old)",
-            removed="count_if(NOT in_new)",
-            changed="count_if(in_new AND in_old AND NOT same)",
-            unchanged="count_if(same)",
-        )
+        F.count_if(~in_old).alias("added"),
+        F.count_if(~in_new).alias("removed"),
+        F.count_if(in_new & in_old & ~F.col("same")).alias("changed"),
+        F.count_if("same").alias("unchanged"),
     )

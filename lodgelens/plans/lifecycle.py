@@ -4,92 +4,94 @@ The inputs are observations (see ``listings.deduplicate``). A listing has at mos
 so the windows and arrays per listing here are bounded by the calendar, not by the data.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
 
-from lodgelens.functions.sql import named
+from lodgelens.operators.profiling import rows_per
 from lodgelens.schemas import NEIGHBOURHOOD_KEY, SNAPSHOT_KEY
 
-OWN_HISTORY = "OVER (PARTITION BY listing_id, city ORDER BY snapshot_date)"
+
+def own_history() -> WindowSpec:
+    """The observations of one listing in one city, oldest first."""
+    return Window.partitionBy("listing_id", "city").orderBy("snapshot_date")
+
+
+def with_previous_date(totals: DataFrame) -> DataFrame:
+    """Add the city's preceding snapshot date. Only for aggregates with few rows per snapshot."""
+    calendar = Window.partitionBy("city").orderBy(F.unix_date("snapshot_date"))
+    earlier_days = calendar.rangeBetween(Window.unboundedPreceding, -1)
+    return totals.withColumn("previous_date", F.max("snapshot_date").over(earlier_days))
 
 
 def churn(observations: DataFrame) -> DataFrame:
     """Split each snapshot's supply into kept, new and returned listings, and count the departed."""
-    arrivals = (
-        observations.selectExpr(*SNAPSHOT_KEY, f"lag(snapshot_date) {OWN_HISTORY} AS last_seen")
-        .groupBy(*SNAPSHOT_KEY, "last_seen")
-        .agg(*named(listings="count(*)"))
-    )
+    seen = observations.withColumn("last_seen", F.lag("snapshot_date").over(own_history()))
+    arrivals = rows_per(seen, [*SNAPSHOT_KEY, "last_seen"], "listings")
+
+    def listings_where(condition: str) -> Column:
+        return F.sum(F.when(F.expr(condition), F.col("listings")).otherwise(0))
+
     # From here on a city has at most one row per pair of snapshot dates.
-    previous_date = """max(snapshot_date) OVER (PARTITION BY city ORDER BY snapshot_date
-        RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
-    snapshots = (
-        arrivals.selectExpr("*", f"{previous_date} AS previous_date")
+    calendar = Window.partitionBy("city").orderBy("snapshot_date")
+    return (
+        with_previous_date(arrivals)
         .groupBy(*SNAPSHOT_KEY, "previous_date")
         .agg(
-            *named(
-                listing_count="sum(listings)",
-                kept="sum(if(last_seen = previous_date, listings, 0))",
-                new_listings="sum(if(last_seen IS NULL, listings, 0))",
-                returned="sum(if(last_seen < previous_date, listings, 0))",
-            )
+            F.sum("listings").alias("listing_count"),
+            listings_where("last_seen = previous_date").alias("kept"),
+            listings_where("last_seen IS NULL").alias("new_listings"),
+            listings_where("last_seen < previous_date").alias("returned"),
         )
+        .withColumn("departed", F.lag("listing_count", 1, 0).over(calendar) - F.col("kept"))
     )
-    previous_count = "lag(listing_count, 1, 0) OVER (PARTITION BY city ORDER BY snapshot_date)"
-    return snapshots.selectExpr("*", f"{previous_count} - kept AS departed")
 
 
 def cohort_retention(observations: DataFrame) -> DataFrame:
     """For listings first seen together, the share still on offer at each later snapshot."""
-    cohort = ["city", "cohort_date", "room_type"]
-    presence = (
-        observations.selectExpr(
-            *SNAPSHOT_KEY,
-            f"first_value(snapshot_date) {OWN_HISTORY} AS cohort_date",
-            f"first_value(room_type) {OWN_HISTORY} AS room_type",
-        )
-        .groupBy(*cohort, "snapshot_date")
-        .agg(*named(active="count(*)"))
+    cohort, history = ["city", "cohort_date", "room_type"], own_history()
+    members = observations.select(
+        *SNAPSHOT_KEY,
+        F.first("snapshot_date").over(history).alias("cohort_date"),
+        F.first("room_type").over(history).alias("room_type"),
     )
+    presence = rows_per(members, [*cohort, "snapshot_date"], "active")
+
     # From here on a city has at most one row per room type and pair of snapshot dates.
-    cohorts = (
-        presence.selectExpr("*", "collect_set(snapshot_date) OVER (PARTITION BY city) AS calendar")
+    calendar = F.collect_set("snapshot_date").over(Window.partitionBy("city"))
+    active_at = F.map_from_entries(F.collect_list(F.struct("snapshot_date", "active")))
+    return (
+        presence.withColumn("calendar", calendar)
         .groupBy(*cohort)
-        .agg(
-            *named(
-                calendar="any_value(calendar)",
-                active_at="map_from_entries(collect_list(struct(snapshot_date, active)))",
-            )
+        .agg(F.any_value("calendar").alias("calendar"), active_at.alias("active_at"))
+        .withColumn("snapshot_date", F.explode("calendar"))
+        .where("snapshot_date >= cohort_date")
+        .selectExpr(
+            *cohort,
+            "snapshot_date",
+            "active_at[cohort_date] AS cohort_size",
+            "coalesce(active_at[snapshot_date], 0) AS active",
+            "active / cohort_size AS retention",
         )
     )
-    return cohorts.selectExpr(
-        "*", "explode(filter(calendar, day -> day >= cohort_date)) AS snapshot_date"
-    ).selectExpr(
-        *cohort,
-        "snapshot_date",
-        "active_at[cohort_date] AS cohort_size",
-        "coalesce(active_at[snapshot_date], 0) AS active",
-        "active / cohort_size AS retention",
-    )
 
 
 def review_velocity(observations: DataFrame) -> DataFrame:
     """The reviews that a neighbourhood's listings gained since each was last observed."""
-    gains = observations.where("number_of_reviews IS NOT NULL").selectExpr(
+    history = own_history()
+    gains = observations.where("number_of_reviews IS NOT NULL").select(
         *NEIGHBOURHOOD_KEY,
         "snapshot_date",
-        f"number_of_reviews - lag(number_of_reviews) {OWN_HISTORY} AS gain",
-        f"datediff(snapshot_date, lag(snapshot_date) {OWN_HISTORY}) AS days",
+        F.try_subtract("number_of_reviews", F.lag("number_of_reviews").over(history)).alias("gain"),
+        F.datediff("snapshot_date", F.lag("snapshot_date").over(history)).alias("days"),
     )
     return (
         gains.where("days IS NOT NULL")
         .groupBy(*NEIGHBOURHOOD_KEY, "snapshot_date")
         .agg(
-            *named(
-                listing_count="count(*)",
-                new_reviews="sum(greatest(gain, 0))",
-                decreases="count_if(gain < 0)",
-                listing_days="sum(days)",
-            )
+            F.count("*").alias("listing_count"),
+            F.try_sum(F.greatest("gain", F.lit(0))).alias("new_reviews"),
+            F.count_if(F.col("gain") < 0).alias("decreases"),
+            F.sum("days").alias("listing_days"),
         )
-        .selectExpr("*", "30D * new_reviews / listing_days AS reviews_per_30_days")
+        .withColumn("reviews_per_30_days", 30.0 * F.col("new_reviews") / F.col("listing_days"))
     )

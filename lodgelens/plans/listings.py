@@ -1,14 +1,15 @@
 """From raw listing records to typed rows, rejected rows and one row per listing and snapshot."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from lodgelens.functions.parsing import folded, parse_number
-from lodgelens.functions.sql import identifier, named
+from lodgelens.functions.sql import identifier
 from lodgelens.operators.sizing import keep_matching
-from lodgelens.schemas import LISTING_NUMBER_TYPES, SNAPSHOT_KEY
+from lodgelens.schemas import LISTING_NUMBER_TYPES, NEIGHBOURHOOD_KEY, SNAPSHOT_KEY
 
 # When a listing was fetched more than once, these decide in turn which record stands.
-_PREFERENCE = (
+OBSERVED_COLUMNS = (
     "last_scraped",
     "host_id",
     "neighbourhood_cleansed",
@@ -29,9 +30,11 @@ def typed(column: str) -> str:
     return parse_number(column, LISTING_NUMBER_TYPES[column])
 
 
-HAS_USABLE_COORDINATES = (
-    f"coalesce(abs({typed('latitude')}) <= 90 AND abs({typed('longitude')}) <= 180, false)"
-)
+def _on_the_globe(latitude: str, longitude: str) -> str:
+    return f"coalesce(abs({latitude}) <= 90 AND abs({longitude}) <= 180, false)"
+
+
+HAS_USABLE_COORDINATES = _on_the_globe(typed("latitude"), typed("longitude"))
 
 
 def clean_listings(raw: DataFrame) -> DataFrame:
@@ -39,15 +42,20 @@ def clean_listings(raw: DataFrame) -> DataFrame:
 
     Repeated records stay, and columns that the schema does not know pass through.
     """
-
-    def cleaned(column: str) -> str:
-        if column not in LISTING_NUMBER_TYPES:
-            return identifier(column)
-        return f"{typed(column)} AS {'listing_id' if column == 'id' else column}"
-
-    key = folded("coalesce(neighbourhood_cleansed, neighbourhood)")
-    return raw.where(HAS_USABLE_COORDINATES).selectExpr(
-        *map(cleaned, raw.columns), f"{key} AS neighbourhood_key"
+    # Behind a generator the coordinates are parsed once, not for the filter and again for the row.
+    position = f"inline(array(struct({typed('latitude')} AS _y, {typed('longitude')} AS _x)))"
+    columns = {name: f"{typed(name)} AS {name}" for name in LISTING_NUMBER_TYPES} | {
+        "id": f"{typed('id')} AS listing_id",
+        "latitude": "_y AS latitude",
+        "longitude": "_x AS longitude",
+    }
+    return (
+        raw.selectExpr("*", position)
+        .where(_on_the_globe("_y", "_x"))
+        .selectExpr(
+            *(columns.get(name, identifier(name)) for name in raw.columns),
+            f"{folded('coalesce(neighbourhood_cleansed, neighbourhood)')} AS neighbourhood_key",
+        )
     )
 
 
@@ -57,24 +65,28 @@ def rejected_listings(raw: DataFrame) -> DataFrame:
         WHEN latitude IS NULL OR longitude IS NULL THEN 'missing'
         WHEN {typed("latitude")} IS NULL OR {typed("longitude")} IS NULL THEN 'malformed'
         ELSE 'out_of_range' END"""
-    return raw.where(f"NOT {HAS_USABLE_COORDINATES}").selectExpr("*", f"{reason} AS reason")
+    return raw.where(f"NOT {HAS_USABLE_COORDINATES}").withColumn("reason", F.expr(reason))
 
 
-def deduplicate(clean: DataFrame) -> DataFrame:
-    """One *observation* per city, snapshot and listing: the last fetched of its ``copies``.
+def deduplicate(clean: DataFrame, columns: tuple[str, ...] = OBSERVED_COLUMNS) -> DataFrame:
+    """One *observation* per city, snapshot and listing: of its ``copies``, the one that is greatest
+    in ``columns``, which is the last fetched.
 
     A maximum is combined map-side, so a record repeated a billion times costs no more to shuffle
     than any other.
     """
     # Spark sorts for this aggregate, and does so fastest when the first key tells most rows apart.
-    groups = clean.where("listing_id IS NOT NULL").groupBy("listing_id", *SNAPSHOT_KEY)
-    best = groups.agg(*named(best=f"max(struct({', '.join(_PREFERENCE)}))", copies="count(*)"))
-    return best.selectExpr(*SNAPSHOT_KEY, "listing_id", "best.*", "copies")
+    return (
+        clean.where("listing_id IS NOT NULL")
+        .groupBy("listing_id", *SNAPSHOT_KEY)
+        .agg(F.max(F.struct(*columns)).alias("best"), F.count("*").alias("copies"))
+        .select(*SNAPSHOT_KEY, "listing_id", "best.*", "copies")
+    )
 
 
 def latest_snapshots(rows: DataFrame) -> DataFrame:
     """Each ``city`` with its most recent ``snapshot_date``."""
-    return rows.groupBy("city").agg(*named(snapshot_date="max(snapshot_date)"))
+    return rows.groupBy("city").agg(F.max("snapshot_date").alias("snapshot_date"))
 
 
 def at_latest_snapshot(rows: DataFrame) -> DataFrame:
@@ -82,22 +94,25 @@ def at_latest_snapshot(rows: DataFrame) -> DataFrame:
     return keep_matching(rows, latest_snapshots(rows))
 
 
-def current_listings(clean: DataFrame) -> DataFrame:
+def current_listings(clean: DataFrame, columns: tuple[str, ...] = OBSERVED_COLUMNS) -> DataFrame:
     """The observations at each city's latest snapshot. Older rows drop out in the scan."""
-    return deduplicate(at_latest_snapshot(clean.where("listing_id IS NOT NULL")))
+    return deduplicate(at_latest_snapshot(clean.where("listing_id IS NOT NULL")), columns)
 
 
 def neighbourhood_spellings(clean: DataFrame) -> DataFrame:
-    """Each spelling of a neighbourhood with the most used of those that differ in case or padding."""
+    """Each spelling of a neighbourhood, with the most used one that differs in case or padding."""
     spellings = (
         clean.where("neighbourhood_cleansed IS NOT NULL")
-        .groupBy("city", "neighbourhood_cleansed")
-        .agg(*named(neighbourhood_key=folded("neighbourhood_cleansed"), row_count="count(*)"))
+        .groupBy(*NEIGHBOURHOOD_KEY)
+        .agg(
+            F.expr(folded("neighbourhood_cleansed")).alias("neighbourhood_key"),
+            F.count("*").alias("row_count"),
+        )
     )
-    variants = "OVER (PARTITION BY city, neighbourhood_key)"
-    return spellings.selectExpr(
+    variants = Window.partitionBy("city", "neighbourhood_key")
+    most_used_first = F.struct(-F.col("row_count"), "neighbourhood_cleansed")
+    return spellings.select(
         "*",
-        f"count(*) {variants} AS spellings",
-        f"""min_by(neighbourhood_cleansed, struct(-row_count, neighbourhood_cleansed)) {variants}
-            AS preferred_name""",
+        F.count("*").over(variants).alias("spellings"),
+        F.min_by("neighbourhood_cleansed", most_used_first).over(variants).alias("preferred_name"),
     )

@@ -1,14 +1,11 @@
-"""What surrounds each current listing: competitors, comparables and hotspots."""
+"""What surrounds each current listing: its competitors and its comparables."""
 
-import math
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from lodgelens.functions import sphere
-from lodgelens.functions.sql import named
-from lodgelens.operators.components import connected_components, with_component
-from lodgelens.operators.joins import first_per_group, join_null_safe, with_group_totals
-from lodgelens.operators.proximity import LEAF_SPOTS, SPOT, SpotTree, cube_of, gather_spots
+from lodgelens.operators.joins import first_per_group, join_null_safe
+from lodgelens.operators.proximity import LEAF_SPOTS, SPOT, SpotTree, gather_spots
 from lodgelens.storage.scratch import checkpointed
 
 
@@ -34,33 +31,36 @@ def competitors(current: DataFrame, radius: float = 500, leaf_spots: int = LEAF_
             "*", "stack(3, 'all', '', 'room', room_type, 'host', string(host_id)) AS (kind, trait)"
         )
         .where("trait IS NOT NULL")
-        .selectExpr("* EXCEPT (room_type, host_id, trait)", "xxhash64(city, kind, trait) AS scope")
+        .withColumn("scope", F.xxhash64("city", "kind", "trait"))
     )
     spots = gather_spots(
-        memberships, listings="count(*)", rated="count(occupancy)", nights="sum(occupancy)"
+        memberships,
+        F.count("*").alias("listings"),
+        F.count("occupancy").alias("rated"),
+        F.sum("occupancy").alias("nights"),
     )
     measures = ("listings", "rated", "nights")
-    tree = SpotTree.build(spots, radius, leaf_spots, **{name: f"sum({name})" for name in measures})
+    tree = SpotTree.build(spots, radius, leaf_spots, **{name: F.sum(name) for name in measures})
     around = (
         tree.within(spots, keep=SPOT)
         .groupBy(*SPOT)
-        .agg(*named(**{name: f"sum(found.{name})" for name in measures}))
+        .agg(*(F.sum(f"found.{name}").alias(name) for name in measures))
     )
 
-    def others(kind: str) -> str:
-        return f"sum(if(kind = '{kind}', listings - 1, 0))"
+    def others(kind: str) -> Column:
+        return F.sum(F.when(F.col("kind") == kind, F.col("listings") - 1).otherwise(0))
 
-    mean = "try_divide(nights - coalesce(occupancy, 0), rated - int(occupancy IS NOT NULL))"
+    mean_of_others = F.expr(
+        "try_divide(nights - coalesce(occupancy, 0), rated - int(occupancy IS NOT NULL))"
+    )
     return (
         join_null_safe(memberships, around, SPOT)
         .groupBy("city", "listing_id")
         .agg(
-            *named(
-                nearby=others("all"),
-                same_room_type=others("room"),
-                same_host=others("host"),
-                avg_nearby_occupancy=f"max(if(kind = 'all', {mean}, NULL))",
-            )
+            others("all").alias("nearby"),
+            others("room").alias("same_room_type"),
+            others("host").alias("same_host"),
+            F.max(F.when(F.col("kind") == "all", mean_of_others)).alias("avg_nearby_occupancy"),
         )
     )
 
@@ -84,27 +84,30 @@ def comparables(
             "estimated_revenue_l365d AS revenue",
         )
     )
+    has_revenue = F.col("revenue").isNotNull()
+    offer = F.when(has_revenue, F.struct("listing_id", "revenue", "latitude", "longitude"))
     spots = gather_spots(
-        first_per_group(listings, SPOT, "revenue IS NULL, listing_id", shortlist),
-        has_offers="bigint(count(revenue) > 0)",
-        offers="""collect_list(struct(listing_id, revenue, latitude, longitude))
-            FILTER (WHERE revenue IS NOT NULL)""",
+        first_per_group(listings, SPOT, [has_revenue.desc(), "listing_id"], shortlist),
+        F.max(has_revenue.cast("bigint")).alias("has_offers"),
+        F.collect_list(offer).alias("offers"),
+    )
+    tree = SpotTree.build(
+        spots, radius, leaf_spots, has_offers=F.sum("has_offers"), offers=F.lit(None)
     )
-    tree = SpotTree.build(spots, radius, leaf_spots, has_offers="sum(has_offers)", offers="NULL")
     # Distances are ranked in whole centimetres, so a little further away can still be a tie.
     hits = tree.nearest(count, eligible="has_offers", tolerance=0.02)
     metres = sphere.great_circle("latitude", "longitude", "offer.latitude", "offer.longitude")
-    offers = hits.selectExpr("*", "explode(found.offers) AS offer").selectExpr(
+    offers = hits.withColumn("offer", F.explode("found.offers")).selectExpr(
         *SPOT,
         f"floor(100 * {metres} + 0.5D) AS distance_cm",
         "offer.listing_id AS comparable_id",
         "offer.revenue AS comparable_revenue",
     )
-    ranking = "sort_array(collect_list(struct(distance_cm, comparable_id, comparable_revenue)))"
+    ranked = F.struct("distance_cm", "comparable_id", "comparable_revenue")
     nearest = (
-        first_per_group(offers, SPOT, "distance_cm, comparable_id", shortlist)
+        first_per_group(offers, SPOT, ["distance_cm", "comparable_id"], shortlist)
         .groupBy(*SPOT)
-        .agg(*named(nearest=ranking))
+        .agg(F.sort_array(F.collect_list(ranked)).alias("nearest"))
     )
     others = f"slice(filter(nearest, other -> other.comparable_id != listing_id), 1, {count})"
     return (
@@ -119,65 +122,3 @@ def comparables(
             "other.comparable_revenue",
         )
     )
-
-
-def hotspots(
-    current: DataFrame, radius: float = 150, min_listings: int = 8, leaf_spots: int = LEAF_SPOTS
-) -> DataFrame:
-    """Density clusters (DBSCAN): each listing's role, and the id and size of its hotspot."""
-    listings = checkpointed(
-        current.selectExpr("city AS scope", "latitude", "longitude", "listing_id")
-    )
-    spots = gather_spots(listings, listings="count(*)", first_id="min(listing_id)")
-    spots = _as_graph_nodes(spots, radius, min_listings, leaf_spots)
-
-    # The spots of a cube no wider than the radius are connected, so one node can stand for it.
-    core = SpotTree.build(spots.where("is_core"), radius, leaf_spots, node="min(node)")
-    contacts = checkpointed(
-        core.within(spots, keep=["scope", "node", "is_core"], summary_width=radius)
-        .selectExpr("scope", "node", "is_core", "found.node AS core_node")
-        .distinct()
-    )
-    contacts = contacts.selectExpr(
-        "*", "struct(node AS id, scope) AS a", "struct(core_node AS id, scope) AS b"
-    )
-    labels = (
-        with_component(contacts, "b", connected_components(contacts.where("is_core")))
-        .groupBy("node", "scope")
-        .agg(*named(hotspot_id="min(component.id)"))
-    )
-    members = checkpointed(join_null_safe(spots, labels, ["node", "scope"]))
-    members = with_group_totals(members, ["hotspot_id", "scope"], hotspot_size="sum(listings)")
-    return listings.join(members, list(SPOT), "left").selectExpr(
-        "scope AS city",
-        "listing_id",
-        "CASE WHEN is_core THEN 'core' WHEN NOT is_core THEN 'border' ELSE 'noise' END AS role",
-        "hotspot_id",
-        "hotspot_size",
-    )
-
-
-def _as_graph_nodes(
-    spots: DataFrame, radius: float, min_listings: int, leaf_spots: int
-) -> DataFrame:
-    """Add ``is_core``, and the ``node`` that the spot belongs to, named by its smallest listing id.
-
-    Core spots in a cube whose diagonal is under the radius are all close to each other. They form
-    one node, which bounds the links per node however dense a hotspot is.
-    """
-    crowd = SpotTree.build(spots, radius, leaf_spots, listings="sum(listings)")
-    rated = checkpointed(
-        crowd.within(spots, keep=spots.columns)
-        .groupBy(*spots.columns)
-        .agg(*named(is_core=f"sum(found.listings) >= {min_listings}"))
-    )
-    cubes = with_group_totals(
-        rated.selectExpr("*", f"{cube_of(0.999 * radius / math.sqrt(3))} AS cube"),
-        ["cube", "scope"],
-        first_core_id="min(first_id) FILTER (WHERE is_core)",
-    )
-    return checkpointed(
-        cubes.selectExpr(
-            *SPOT, "listings", "is_core", "if(is_core, first_core_id, first_id) AS node"
-        )
-    )

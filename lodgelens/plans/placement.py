@@ -1,12 +1,13 @@
 """How listings fall on the tract map."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from lodgelens.functions import planar
-from lodgelens.functions.sql import literal, named
 from lodgelens.operators.components import connected_components, with_component
 from lodgelens.operators.joins import join_null_safe, with_group_totals
 from lodgelens.operators.polygon_join import with_edges
+from lodgelens.operators.profiling import rows_per
 from lodgelens.operators.sizing import broadcast_if_small
 from lodgelens.plans.silver import Geography
 from lodgelens.plans.tracts import adjacency
@@ -19,54 +20,50 @@ SAME_DISTANCE = 1e-12
 
 DENSE_LISTINGS_PER_KM2 = 25
 
+_CITY_TRACT = ["city", "tract_geoid"]
+_LOCATION = ["city", "latitude", "longitude"]
+
 
 def tracts_in_city_box(clean: DataFrame, geography: Geography) -> DataFrame:
     """The tracts whose bounds reach the box around a city's listings, and if their shape does."""
-    city_box = {
-        "west": "min(longitude)",
-        "south": "min(latitude)",
-        "east": "max(longitude)",
-        "north": "max(latitude)",
-    }
-    boxes = clean.groupBy("city").agg(*named(**city_box))
+    boxes = clean.groupBy("city").agg(
+        F.min("longitude").alias("west"),
+        F.min("latitude").alias("south"),
+        F.max("longitude").alias("east"),
+        F.max("latitude").alias("north"),
+    )
     boxes = broadcast_if_small(boxes.join(geography.cities.select("city", "shape_set"), "city"))
-    own = planar.bounds("edges")
-    overlaps = f"""{own["min_x"]} <= east AND {own["max_x"]} >= west
-        AND {own["min_y"]} <= north AND {own["max_y"]} >= south"""
+    overlaps = "{min_x} <= east AND {max_x} >= west AND {min_y} <= north AND {max_y} >= south"
+    intersects = F.expr(planar.meets_box("edges", "west", "south", "east", "north"))
     return (
-        with_edges(geography.shapes.join(boxes, "shape_set"))
-        .where(overlaps)
-        .groupBy("city", *named(tract_geoid="geoid"))
-        .agg(*named(intersects=f"bool_or({planar.meets_box('edges', *city_box)})"))
+        with_edges(geography.parsed_tracts(boxes))
+        .where(overlaps.format_map(planar.bounds("edges")))
+        .groupBy(*_CITY_TRACT)
+        .agg(F.bool_or(intersects).alias("intersects"))
     )
 
 
 def edition_changes(clean: DataFrame, geography: Geography) -> DataFrame:
-    """How many listings go from each tract of the previous census edition to each of the current."""
+    """How many listings go from each tract of the prior census edition to each of the current."""
     editions = geography.cities.selectExpr(
         "city", "stack(2, prior_shape_set, false, shape_set, true) AS (shape_set, is_current)"
     )
-    tracts = geography.shapes.join(editions, "shape_set")
-    index = geography.index(tracts.select("city", "is_current", "geoid", "geometry_wkt"))
-
-    whereabouts = ["listing_id", "city", "latitude", "longitude"]
-    places = geography.covered(clean).groupBy(*whereabouts).agg(*named(records="count(*)"))
-    assigned = (
+    index = geography.index(geography.parsed_tracts(editions), "is_current", "tract_geoid")
+    places = rows_per(geography.covered(clean), ["listing_id", *_LOCATION], "records")
+    is_current, geoid = F.col("is_current"), F.col("tract_geoid")
+    return (
         index.containing(places, ["city"])
-        .groupBy(*whereabouts, "records")
+        .groupBy(*places.columns)
         .agg(
-            *named(
-                prior_geoid="min(if(is_current, NULL, geoid))",
-                tract_geoid="min(if(is_current, geoid, NULL))",
-            )
+            F.min(F.when(~is_current, geoid)).alias("prior_geoid"),
+            F.min(F.when(is_current, geoid)).alias("tract_geoid"),
         )
-    )
-    return assigned.groupBy("city", "prior_geoid", "tract_geoid").agg(
-        *named(
-            row_count="sum(records)",
-            listing_count="count(DISTINCT listing_id)",
-            changed="NOT prior_geoid <=> tract_geoid",
+        .groupBy("city", "prior_geoid", "tract_geoid")
+        .agg(
+            F.sum("records").alias("row_count"),
+            F.count_distinct("listing_id").alias("listing_count"),
         )
+        .withColumn("changed", ~geoid.eqNullSafe(F.col("prior_geoid")))
     )
 
 
@@ -74,21 +71,23 @@ def nearest_tracts(
     clean: DataFrame, geography: Geography, within: float = FALLBACK_REACH
 ) -> DataFrame:
     """For each location that no tract contains, the nearest one up to ``within`` degrees away."""
-    tracts = geography.city_tracts().select("city", "tract_geoid", "geometry_wkt")
-    index = geography.index(tracts).checkpointed()
-    location = ["city", "latitude", "longitude"]
-    locations = geography.covered(clean).groupBy(*location).agg(*named(row_count="count(*)"))
+    tracts = geography.parsed_tracts(geography.cities)
+    index = geography.index(tracts, "tract_geoid").checkpointed()
+    locations = rows_per(geography.covered(clean), _LOCATION)
     outside = index.containing(locations, ["city"]).where("tract_geoid IS NULL").drop("tract_geoid")
 
-    nearby = index.near(outside, ["city"], within + SAME_DISTANCE).selectExpr(
-        "*", f"min(distance) OVER (PARTITION BY {', '.join(location)}) AS least"
-    )
-    found = f"least <= {literal(within)}"
-    tied = f"distance <= least + {literal(SAME_DISTANCE)}"
-    return nearby.groupBy(*location, "row_count").agg(
-        *named(
-            tract_geoid=f"min(tract_geoid) FILTER (WHERE {found} AND {tied})",
-            distance_degrees=f"min(if(least < {literal(SAME_DISTANCE)}, 0, least)) FILTER (WHERE {found})",
+    least = F.col("least")
+    found = least <= within
+    tied = F.col("distance") <= least + SAME_DISTANCE
+    return (
+        index.near(outside, ["city"], within + SAME_DISTANCE)
+        .groupBy(*outside.columns, "tract_geoid")
+        .agg(F.min("distance").alias("distance"))
+        .withColumn("least", F.min("distance").over(Window.partitionBy(*_LOCATION)))
+        .groupBy(*outside.columns)
+        .agg(
+            F.min(F.when(found & tied, F.col("tract_geoid"))).alias("tract_geoid"),
+            F.min(F.when(least < SAME_DISTANCE, 0.0).when(found, least)).alias("distance_degrees"),
         )
     )
 
@@ -98,15 +97,14 @@ def crosswalk(silver: DataFrame) -> DataFrame:
     links = checkpointed(
         silver.dropna(subset=["listing_id", "neighbourhood_cleansed", "tract_geoid"])
         .groupBy(*NEIGHBOURHOOD_KEY, "tract_geoid")
-        .agg(*named(listing_count="count(DISTINCT listing_id)"))
+        .agg(F.count_distinct("listing_id").alias("listing_count"))
     )
+    largest_first = F.struct(-F.col("listing_count"), "tract_geoid")
     neighbourhoods = links.groupBy(*NEIGHBOURHOOD_KEY).agg(
-        *named(
-            in_neighbourhood="sum(listing_count)",
-            main_geoid="min(struct(-listing_count, tract_geoid)).tract_geoid",
-        )
+        F.sum("listing_count").alias("in_neighbourhood"),
+        F.min_by("tract_geoid", largest_first).alias("main_geoid"),
     )
-    weighed = with_group_totals(links, ["tract_geoid", "city"], in_tract="sum(listing_count)")
+    weighed = with_group_totals(links, _CITY_TRACT, F.sum("listing_count").alias("in_tract"))
     return join_null_safe(weighed, neighbourhoods, NEIGHBOURHOOD_KEY).selectExpr(
         *links.columns,
         "listing_count / in_neighbourhood AS share_of_neighbourhood",
@@ -117,23 +115,24 @@ def crosswalk(silver: DataFrame) -> DataFrame:
 
 def supply_density(latest_silver: DataFrame, geography: Geography) -> DataFrame:
     """Listings per square kilometre of land in each tract, from one snapshot per city."""
-    tract = ["city", "tract_geoid"]
-    listings = (
+    income = F.max("median_income").alias("median_income")
+    supply = (
         latest_silver.dropna(subset=["listing_id", "tract_geoid"])
-        .groupBy(*tract, "listing_id")
-        .agg(*named(entire=f"bool_or(room_type = '{ENTIRE_HOME}')", income="max(median_income)"))
-    )
-    supply = listings.groupBy(*tract).agg(
-        *named(listing_count="count(*)", entire_homes="count_if(entire)", income="max(income)")
+        .groupBy(*_CITY_TRACT, "listing_id")
+        .agg(F.bool_or(F.col("room_type") == ENTIRE_HOME).alias("entire"), income)
+        .groupBy(*_CITY_TRACT)
+        .agg(
+            F.count("*").alias("listing_count"), F.count_if("entire").alias("entire_homes"), income
+        )
     )
-    land = geography.city_tracts().groupBy(*tract).agg(*named(aland="max(aland)"))
-    return supply.join(land, tract, "left").selectExpr(
-        *tract,
+    land = geography.city_tracts().groupBy(*_CITY_TRACT).agg(F.max("aland").alias("aland"))
+    return supply.join(land, _CITY_TRACT, "left").selectExpr(
+        *_CITY_TRACT,
         "listing_count",
         "entire_homes",
         "aland",
         "if(aland > 0, listing_count * 1e6 / aland, NULL) AS listings_per_km2",
-        "income AS median_income",
+        "median_income",
     )
 
 
@@ -144,10 +143,9 @@ def dense_regions(
 
     Only the shapes of those tracts are parsed, with each city standing as a shape set of its own.
     """
-    tract = ["city", "tract_geoid"]
-    dense = density.where(f"listings_per_km2 >= {literal(threshold)}")
-    dense = checkpointed(dense.select(*tract, "listing_count"))
-    shapes = geography.city_tracts().join(dense, tract, "left_semi")
+    dense = density.where(F.col("listings_per_km2") >= threshold)
+    dense = checkpointed(dense.select(*_CITY_TRACT, "listing_count"))
+    shapes = geography.city_tracts().join(dense, _CITY_TRACT, "left_semi")
     borders = adjacency(
         shapes.selectExpr("city AS shape_set", "tract_geoid AS geoid", "geometry_wkt")
     )
@@ -158,7 +156,7 @@ def dense_regions(
     regions = with_group_totals(
         checkpointed(members.selectExpr(*dense.columns, "component.tract_geoid AS region_id")),
         ["region_id", "city"],
-        region_tracts="count(*)",
-        region_listings="sum(listing_count)",
+        F.count("*").alias("region_tracts"),
+        F.sum("listing_count").alias("region_listings"),
     )
     return regions.drop("listing_count")

@@ -3,8 +3,8 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from lodgelens.functions.sql import named
 from lodgelens.operators import profiling
 from lodgelens.operators.joins import union_by_name
 from lodgelens.plans.listings import HAS_USABLE_COORDINATES
@@ -71,15 +71,14 @@ def listing_rows_per_month(listing_summary: DataFrame) -> DataFrame:
 def listing_month_uniqueness(listing_summary: DataFrame) -> DataFrame:
     """All rows against distinct listing-months, without and with the year, in one shuffle."""
     pairs = listing_summary.groupBy("listing_id", "month").agg(
-        *named(copies="count(*)", years="size(collect_set(year))")
+        F.count("*").alias("copies"), F.size(F.collect_set("year")).alias("years")
     )
+    identified_years = F.when(F.col("listing_id").isNotNull(), F.col("years"))
     return pairs.agg(
-        *named(
-            total_rows="coalesce(sum(copies), 0)",
-            unique_rows="count(listing_id)",
-            unique_rows_with_year="coalesce(sum(years) FILTER (WHERE listing_id IS NOT NULL), 0)",
-        )
-    )
+        F.sum("copies").alias("total_rows"),
+        F.count("listing_id").alias("unique_rows"),
+        F.sum(identified_years).alias("unique_rows_with_year"),
+    ).fillna(0)
 
 
 def duplicate_keys(facts: Mapping[str, DataFrame]) -> DataFrame:
@@ -100,21 +99,17 @@ def rows_per_city(neighborhood_month: DataFrame, host_summary: DataFrame) -> Dat
 
 def value_ranges(neighborhood_month: DataFrame, host_summary: DataFrame) -> DataFrame:
     """One row with the extremes of occupancy and of the host measures."""
-    occupancy = profiling.value_ranges(neighborhood_month, {"occupancy": "avg_estimated_occupancy"})
-    hosts = profiling.value_ranges(
-        host_summary,
-        {
-            "host_count": "host_count",
-            "total_listings": "total_listings",
-            "listings_per_host": "avg_listings_per_host",
-        },
-    )
-    both = union_by_name([occupancy, hosts])
-    return both.selectExpr(*(f"max({name}) AS {name}" for name in both.columns))
+    checked = {
+        "occupancy": "avg_estimated_occupancy",
+        "host_count": "host_count",
+        "total_listings": "total_listings",
+        "listings_per_host": "avg_listings_per_host",
+    }
+    return profiling.value_ranges(union_by_name([neighborhood_month, host_summary]), checked)
 
 
 def listings_per_host_recheck(host_summary: DataFrame) -> DataFrame:
-    """The stored mean of market-wide host sizes beside the neighbourhood's own listings per host."""
+    """The stored mean of market-wide host sizes beside a neighbourhood's own listings per host."""
     return host_summary.selectExpr(
         *NEIGHBOURHOOD_KEY,
         "avg_listings_per_host",
@@ -123,16 +118,15 @@ def listings_per_host_recheck(host_summary: DataFrame) -> DataFrame:
 
 
 def layer_reconciliation(raw: DataFrame, silver: DataFrame, cities: DataFrame) -> DataFrame:
-    """Per snapshot: the raw records, those dropped, the copies that joins added, and silver's gaps."""
+    """Per snapshot: raw records, those dropped, the copies that joins added, and silver's gaps."""
     loaded = raw.groupBy(*SNAPSHOT_KEY).agg(
-        *named(raw_rows="count(*)", usable_rows=f"count_if({HAS_USABLE_COORDINATES})")
+        F.count("*").alias("raw_rows"),
+        F.count_if(F.expr(HAS_USABLE_COORDINATES)).alias("usable_rows"),
     )
     enriched = silver.groupBy(*SNAPSHOT_KEY).agg(
-        *named(
-            silver_rows="count(*)",
-            without_tract="count_if(tract_geoid IS NULL)",
-            without_income="count_if(tract_geoid IS NOT NULL AND median_income IS NULL)",
-        )
+        F.count("*").alias("silver_rows"),
+        F.count_if(F.isnull("tract_geoid")).alias("without_tract"),
+        F.count_if(F.isnotnull("tract_geoid") & F.isnull("median_income")).alias("without_income"),
     )
     kept_rows = "if(covered, usable_rows, 0)"
     return (

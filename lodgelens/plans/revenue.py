@@ -1,9 +1,9 @@
 """Revenue per listing: like-for-like growth, outliers and top earners."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from lodgelens.functions.sql import literal, named
-from lodgelens.operators.joins import join_null_safe
+from lodgelens.operators.joins import first_per_group, join_null_safe
 from lodgelens.operators.ranking import LARGE_GROUP, quantile_inputs_sql
 from lodgelens.operators.sizing import broadcast_if_small
 from lodgelens.plans.facts import with_period
@@ -15,26 +15,25 @@ _REVENUE = "estimated_revenue_l365d"
 
 def same_listing_growth(observations: DataFrame) -> DataFrame:
     """Year-over-year revenue growth of the listings that report one in both years."""
-    across_years = "OVER (PARTITION BY listing_id, city, month ORDER BY snapshot_date)"
-    pairs = (
+    across_years = Window.partitionBy("listing_id", "city", "month").orderBy("snapshot_date")
+    last_of_month = (
         with_period(observations)
-        .selectExpr("*", f"lead(year) {across_years} AS next_year")
+        .withColumn("next_year", F.lead("year").over(across_years))
         .where("NOT next_year <=> year")
-        .selectExpr(
-            *NEIGHBOURHOOD_MONTH_KEY,
-            f"{_REVENUE} AS later",
-            f"if(lag(year) {across_years} = year - 1, lag({_REVENUE}) {across_years}, NULL) AS prior",
-        )
-        .where("later IS NOT NULL AND prior IS NOT NULL")
     )
+    pairs = last_of_month.select(
+        *NEIGHBOURHOOD_MONTH_KEY,
+        F.col(_REVENUE).alias("later"),
+        F.lag(_REVENUE).over(across_years).alias("prior"),
+        F.lag("year").over(across_years).alias("prior_year"),
+    ).where("prior_year = year - 1 AND later IS NOT NULL AND prior IS NOT NULL")
+    revenue, prior_revenue = F.sum("later"), F.sum("prior")
     return pairs.groupBy(*NEIGHBOURHOOD_MONTH_KEY).agg(
-        *named(
-            listing_count="count(*)",
-            revenue="sum(later)",
-            prior_revenue="sum(prior)",
-            growth_rate="try_divide(sum(later) - sum(prior), sum(prior))",
-            listings_up="count_if(later > prior)",
-        )
+        F.count("*").alias("listing_count"),
+        revenue.alias("revenue"),
+        prior_revenue.alias("prior_revenue"),
+        F.try_divide(revenue - prior_revenue, prior_revenue).alias("growth_rate"),
+        F.count_if(F.col("later") > F.col("prior")).alias("listings_up"),
     )
 
 
@@ -47,20 +46,20 @@ def outliers(
     exact all the same.
     """
     peers = [*SNAPSHOT_KEY, "room_type"]
-    earners = checkpointed(
-        observations.where(f"{_REVENUE} > 0").select(
-            *SNAPSHOT_KEY, "listing_id", "room_type", _REVENUE
-        )
-    )
+    earners = observations.select(*SNAPSHOT_KEY, "listing_id", "room_type", _REVENUE)
+    earners = checkpointed(earners.where(F.col(_REVENUE) > 0))
     quartiles = {"q1": 0.25, "q3": 0.75}
     inputs = earners.sparkSession.sql(
         quantile_inputs_sql("{earners}", peers, _REVENUE, quartiles, large_group), earners=earners
     )
-    exact = {name: f"percentile({name}, {fraction})" for name, fraction in quartiles.items()}
-    fences = inputs.groupBy(*peers).agg(*named(peer_count="count(*)", **exact))
-    fences = fences.selectExpr("*", f"q3 + {literal(spreads)} * (q3 - q1) AS upper_fence")
+    exact = [F.percentile(name, fraction).alias(name) for name, fraction in quartiles.items()]
+    fences = (
+        inputs.groupBy(*peers)
+        .agg(F.count("*").alias("peer_count"), *exact)
+        .withColumn("upper_fence", F.col("q3") + spreads * (F.col("q3") - F.col("q1")))
+    )
     judged = join_null_safe(earners, broadcast_if_small(fences), peers)
-    return judged.where(f"{_REVENUE} > upper_fence")
+    return judged.where(F.col(_REVENUE) > F.col("upper_fence"))
 
 
 def top_earners(current: DataFrame, count: int = 5) -> DataFrame:
@@ -70,11 +69,9 @@ def top_earners(current: DataFrame, count: int = 5) -> DataFrame:
     map-side, so a huge neighbourhood never meets in one task.
     """
     shown = ["listing_id", "host_id", "room_type", _REVENUE]
-    earners = checkpointed(current.where(f"{_REVENUE} > 0").select(*NEIGHBOURHOOD_KEY, *shown))
-    rank = f"""row_number() OVER (
-        PARTITION BY city, neighbourhood_cleansed ORDER BY {_REVENUE} DESC, listing_id)"""
-    best = earners.selectExpr("*", f"{rank} AS revenue_rank").where(f"revenue_rank <= {count}")
-    totals = earners.groupBy(*NEIGHBOURHOOD_KEY).agg(*named(total=f"sum({_REVENUE})"))
+    earners = checkpointed(current.where(F.col(_REVENUE) > 0).select(*NEIGHBOURHOOD_KEY, *shown))
+    best = first_per_group(earners, NEIGHBOURHOOD_KEY, [F.desc(_REVENUE), "listing_id"], count)
+    totals = earners.groupBy(*NEIGHBOURHOOD_KEY).agg(F.sum(_REVENUE).alias("total"))
     return join_null_safe(best, totals, NEIGHBOURHOOD_KEY).selectExpr(
-        *NEIGHBOURHOOD_KEY, "revenue_rank", *shown, f"{_REVENUE} / total AS revenue_share"
+        *NEIGHBOURHOOD_KEY, "place AS revenue_rank", *shown, f"{_REVENUE} / total AS revenue_share"
     )

@@ -1,11 +1,13 @@
 """Enrichment: the census tract of every listing, and that tract's income."""
 
-from dataclasses import dataclass
+from __future__ import annotations
+
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
 from lodgelens.functions.sql import identifier
-from lodgelens.operators.polygon_join import PolygonIndex, grid_for
+from lodgelens.operators.polygon_join import PolygonIndex, grid_for, parse_shapes
 from lodgelens.plans.income import clean_income
 
 
@@ -16,6 +18,11 @@ class Geography:
     shapes: DataFrame
     income_lines: DataFrame
     cities: DataFrame
+    stored_index: PolygonIndex | None = None
+
+    def indexed(self) -> Geography:
+        """The same with ``income_index`` computed once, for a job that enriches several times."""
+        return replace(self, stored_index=self.income_index().checkpointed())
 
     def covered(self, rows: DataFrame) -> DataFrame:
         """The rows of the cities that have sources."""
@@ -25,9 +32,17 @@ class Geography:
         """Each city's sources beside every shape of its current shape set."""
         return self.shapes.withColumnRenamed("geoid", "tract_geoid").join(self.cities, "shape_set")
 
-    def index(self, tracts: DataFrame) -> PolygonIndex:
-        """Index some of the shapes for joins by ``city``."""
-        return PolygonIndex.build(tracts, grid_for(self.shapes))
+    def parsed_tracts(self, users: DataFrame) -> DataFrame:
+        """Each row of ``users`` beside the ``tract_geoid`` and ``pieces`` of its ``shape_set``.
+
+        A shape is parsed once however many cities share it, and not at all if none uses it.
+        """
+        shapes = self.shapes.selectExpr("shape_set", "geoid AS tract_geoid", "geometry_wkt")
+        return parse_shapes(shapes.join(users, "shape_set", "left_semi")).join(users, "shape_set")
+
+    def index(self, parsed: DataFrame, *columns: str) -> PolygonIndex:
+        """Index parsed tracts for joins by ``city`` that give a point these columns."""
+        return PolygonIndex.build(parsed.select("city", *columns, "pieces"), grid_for(self.shapes))
 
     def income_index(self) -> PolygonIndex:
         """Each city's tracts with ``tract_geoid`` and ``median_income``.
@@ -36,16 +51,19 @@ class Geography:
         and far wider, then pass through one join instead of two, and those outside every tract do
         not pile up under a null key.
         """
+        if self.stored_index:
+            return self.stored_index
         income = clean_income(self.income_lines)
-        tracts = self.city_tracts().join(income, ["income_file", "tract_geoid"], "left")
-        return self.index(tracts.select("city", "tract_geoid", "median_income", "geometry_wkt"))
+        tracts = self.parsed_tracts(self.cities)
+        rated = tracts.join(income, ["income_file", "tract_geoid"], "left")
+        return self.index(rated, "tract_geoid", "median_income")
 
 
-def enrich(clean: DataFrame, geography: Geography, index: PolygonIndex | None = None) -> DataFrame:
+def enrich(clean: DataFrame, geography: Geography) -> DataFrame:
     """Add ``tract_geoid`` and ``median_income`` to clean listings, which may be a stream.
 
     A listing on a border or outside every tract stays, with nulls. Overlapping shapes and repeated
-    income lines each give a row. Pass a checkpointed ``income_index`` to share it among calls.
+    income lines each give a row.
     """
-    located = (index or geography.income_index()).containing(geography.covered(clean), ["city"])
+    located = geography.income_index().containing(geography.covered(clean), ["city"])
     return located.selectExpr(*map(identifier, clean.columns), "tract_geoid", "median_income")

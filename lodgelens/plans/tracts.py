@@ -1,12 +1,15 @@
 """Census tracts by themselves: their geometry and their borders."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from lodgelens.functions import planar, wkt
-from lodgelens.functions.sql import named
-from lodgelens.operators.polygon_join import with_edges
+from lodgelens.operators.polygon_join import parse_shapes, with_edges
 from lodgelens.operators.sizing import spread
 
+# These describe a segment in the same way whichever direction a ring runs along it.
+_SEGMENT = ["west", "east", "south", "north", "rises_eastwards", "shape_set"]
+
 
 def describe_polygons(shapes: DataFrame) -> DataFrame:
     """Whether each shape's text is readable and, if so, its pieces, holes, bounds and area."""
@@ -16,7 +19,7 @@ def describe_polygons(shapes: DataFrame) -> DataFrame:
         f"{wkt.is_empty('geometry_wkt')} AS is_empty",
         f"explode_outer({wkt.parse_pieces('geometry_wkt')}) AS pieces",
     )
-    return parsed.selectExpr("*", f"{planar.edges('pieces')} AS edges").selectExpr(
+    return parsed.withColumn("edges", F.expr(planar.edges("pieces"))).selectExpr(
         "shape_set",
         "tract_geoid",
         "if(pieces IS NOT NULL, 'ok', if(is_empty, 'empty', 'unreadable')) AS status",
@@ -34,23 +37,43 @@ def adjacency(shapes: DataFrame) -> DataFrame:
     Neighbours repeat each other's vertices, so this is an equi-join on segments: no tract is
     compared with one that it does not border.
     """
-    segment = ["west", "east", "y1", "y2", "rises_eastwards", "shape_set"]
-    sides = (
-        with_edges(shapes.select("shape_set", "geoid", "geometry_wkt").distinct())
-        .selectExpr("shape_set", "geoid", "inline(edges)")
+    sides = _segments(shapes).distinct()
+    length = F.hypot(F.col("east") - F.col("west"), F.col("north") - F.col("south"))
+    return (
+        sides.withColumnRenamed("geoid", "geoid_a")
+        .join(sides.withColumnRenamed("geoid", "geoid_b"), _SEGMENT)
+        .where("geoid_a < geoid_b")
+        .groupBy("shape_set", "geoid_a", "geoid_b")
+        .agg(F.count("*").alias("shared_segments"), F.sum(length).alias("border_length"))
+    )
+
+
+def neighbours_of(shapes: DataFrame, tracts: DataFrame) -> DataFrame:
+    """Each ``neighbour`` of some ``tracts``, which are given by ``shape_set`` and ``geoid``."""
+    own_sides = _segments(shapes.join(tracts, ["shape_set", "geoid"], "left_semi")).distinct()
+    return (
+        _segments(shapes)
+        .withColumnRenamed("geoid", "neighbour")
+        .join(own_sides, _SEGMENT)
+        .where("neighbour != geoid")
+        .select("shape_set", "geoid", "neighbour")
+        .distinct()
+    )
+
+
+def _segments(shapes: DataFrame) -> DataFrame:
+    different = shapes.select("shape_set", "geoid", "geometry_wkt").distinct()
+    return (
+        with_edges(parse_shapes(different))
+        .select("shape_set", "geoid", F.inline("edges"))
         .where("x1 != x2 OR y1 != y2")
         .selectExpr(
-            "* EXCEPT (x1, x2, piece)",
+            "shape_set",
+            "geoid",
             "least(x1, x2) AS west",
             "greatest(x1, x2) AS east",
+            "y1 AS south",
+            "y2 AS north",
             "x1 < x2 AND y1 < y2 AS rises_eastwards",
         )
-        .distinct()
-    )
-    return (
-        sides.withColumnRenamed("geoid", "geoid_a")
-        .join(sides.withColumnRenamed("geoid", "geoid_b"), segment)
-        .where("geoid_a < geoid_b")
-        .groupBy("shape_set", "geoid_a", "geoid_b")
-        .agg(*named(shared_segments="count(*)", border_length="sum(hypot(east - west, y2 - y1))"))
     )

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lodgelens.plans import estimates
+from lodgelens.plans.facts import FACT_INPUTS
 from lodgelens.queries.inputs import Inputs
 from lodgelens.storage.parquet import store
 from lodgelens.storage.scratch import checkpointed, output_folder
@@ -24,8 +25,9 @@ def approx_revenue_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_income_tiers(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Write the listings, less their free text, with an income tier; report the tiers per city."""
-    silver = Inputs(spark, data_dir).silver().drop("listing_name", "description")
+    """Write the listings' analysis columns with an income tier, and report the tiers per city."""
+    columns = [*FACT_INPUTS["fact_listing_summary"], "host_id", "tract_geoid", "median_income"]
+    silver = Inputs(spark, data_dir).silver().select(*columns)
     tiered = estimates.with_listing_tiers(checkpointed(silver))
     return estimates.tier_sizes(store(tiered, output_folder(spark, output_dir) / "listing_tiers"))
 

@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from lodgelens.operators.sizing import spread
-from lodgelens.plans import income, neighbours, placement, tracts
+from lodgelens.plans import hotspots, income, neighbours, placement, tracts
 from lodgelens.plans.listings import at_latest_snapshot
 from lodgelens.plans.silver import enrich
 from lodgelens.queries.inputs import Inputs
@@ -26,7 +26,7 @@ def tract_shapefile_read(
     faults = decoded.where("fault IS NOT NULL").select("shapefile_id", "shape_set", "fault")
     report = folder / "damaged_shapefiles"
     if damaged := store(faults, report).count():
-        log.warning("%d shapefile pairs are not intact; they are listed in %s", damaged, report.path)
+        log.warning("%d shapefile pairs are not intact; see %s", damaged, report.path)
     stored = store(decoded.where("fault IS NULL").drop("fault"), folder / "decoded_tracts")
     leading = ["shapefile_id", "record_number"]
     hidden = [*leading, "namelsad", "awater", "geometry_wkt"]
@@ -84,8 +84,7 @@ def tract_income_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current tracts, with withheld incomes filled in from bordering tracts."""
     geography = Inputs(spark, data_dir).geography()
     shapes = geography.shapes.join(geography.cities, "shape_set", "left_semi")
-    incomes = income.clean_income(geography.income_lines)
-    return income.fill_from_neighbours(shapes, incomes, tracts.adjacency(shapes))
+    return income.fill_from_neighbours(shapes, income.clean_income(geography.income_lines))
 
 
 def competitors_nearby(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,4 +99,4 @@ def comparable_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def listing_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dense clusters of current listings, regardless of neighbourhood or tract borders."""
-    return neighbours.hotspots(Inputs(spark, data_dir).current())
+    return hotspots.find_hotspots(Inputs(spark, data_dir).current())

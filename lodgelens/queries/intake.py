@@ -41,7 +41,7 @@ def listing_rejects(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def listing_parse_failures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per snapshot and numeric column, the values that are absent or that typing turns into null."""
+    """Per snapshot and numeric column, the values that are absent or cannot be read."""
     return intake.parse_failures(Inputs(spark, data_dir).table("listings_raw"))
 
 

@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lodgelens.jobs import publish
+from lodgelens.jobs.concurrency import concurrently
 from lodgelens.jobs.full_refresh import FullRefresh
 from lodgelens.jobs.lake import Lake
 from lodgelens.operators.joins import union_by_name
+from lodgelens.plans.silver import Geography
 from lodgelens.queries.inputs import Inputs
 from lodgelens.schemas import FACTS, SILVER, SNAPSHOT_KEY
 from lodgelens.sources.landing import land_listing_files
@@ -19,7 +21,7 @@ def silver_listings_enriched(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Clean the loaded records, add tract and income, and write the partitioned silver table."""
-    return lake_with_silver(Inputs(spark, data_dir), output_dir).silver.read().selectExpr(*SILVER)
+    return _lake_with_silver(Inputs(spark, data_dir), output_dir).silver.read().selectExpr(*SILVER)
 
 
 def silver_from_files(
@@ -33,7 +35,7 @@ def silver_from_files(
 
 def gold_build(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the three facts from the stored silver table, and report their control totals."""
-    lake = lake_with_silver(Inputs(spark, data_dir), output_dir)
+    lake = _lake_with_silver(Inputs(spark, data_dir), output_dir)
     lake.build_gold()
     return lake.control_totals()
 
@@ -64,8 +66,8 @@ def warehouse_publish(
 ) -> DataFrame:
     """Load the three gold folders into catalog tables with upper-case names; report each load."""
     lake = Lake(output_folder(spark, output_dir))
-    for name, rows in Inputs(spark, data_dir).facts(*FACTS).items():
-        lake.fact(name).replace(rows)
+    facts = Inputs(spark, data_dir).facts(*FACTS)
+    concurrently(spark, lambda name: lake.fact(name).replace(facts[name]), facts)
     return publish.publish_gold(lake, Warehouse.open(lake.folder / "warehouse", database))
 
 
@@ -73,23 +75,29 @@ def fact_neighborhood_all(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Keep a neighbourhood table per city, and combine them into one tagged with city codes."""
-    inputs = Inputs(spark, data_dir)
-    return _across_cities(inputs, "fact_neighborhood_month", "FACT_NEIGHBORHOOD", output_dir)
+    return _across_cities(Inputs(spark, data_dir), "fact_neighborhood_month", output_dir)
 
 
 def fact_listing_all(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Keep a listing table per city, and combine them into one tagged with city codes."""
-    inputs = Inputs(spark, data_dir)
-    return _across_cities(inputs, "fact_listing_summary", "FACT_LISTING", output_dir)
+    return _across_cities(Inputs(spark, data_dir), "fact_listing_summary", output_dir)
 
 
 def full_refresh_run(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, database: str | None = None
 ) -> DataFrame:
-    """Run silver, gold, publishing and the marts for the listed snapshots; report what was built."""
-    refresh = full_refresh(Inputs(spark, data_dir), output_folder(spark, output_dir), database)
+    """Run silver, gold, publishing and the marts for the listed snapshots; count what was built."""
+    inputs, folder = Inputs(spark, data_dir), output_folder(spark, output_dir)
+
+    def read_sources() -> tuple[DataFrame, Geography]:
+        manifest = inputs.table("snapshot_manifest")
+        loaded = inputs.table("listings_raw").join(manifest, list(SNAPSHOT_KEY), "left_semi")
+        return union_by_name([loaded, _listed_file_records(inputs, folder)]), inputs.geography()
+
+    warehouse = Warehouse.open(folder / "warehouse", database)
+    refresh = FullRefresh(read_sources, Lake(folder), warehouse)
     refresh.run()
     return refresh.report()
 
@@ -100,30 +108,16 @@ def resume_after_stop(
     """Rehearse a recovery: stop a run after its first fact, restart it, and count rows per city."""
     inputs, folder = Inputs(spark, data_dir), output_folder(spark, output_dir)
     refresh = FullRefresh(
-        lambda: inputs.table("listings_raw"),
-        inputs.geography(),
+        lambda: (inputs.table("listings_raw"), inputs.geography()),
         Lake(folder),
         Warehouse.open(folder / "warehouse"),
     )
     refresh.run(stop_after="fact_neighborhood_month")
     refresh.run()
-    return refresh.rows_per_city()
-
-
-def full_refresh(inputs: Inputs, folder: Folder, database: str | None = None) -> FullRefresh:
-    """A run over the loaded records and the listing files, as far as the manifest lists them."""
-
-    def read_raw() -> DataFrame:
-        manifest = inputs.table("snapshot_manifest")
-        loaded = inputs.table("listings_raw").join(manifest, list(SNAPSHOT_KEY), "left_semi")
-        return union_by_name([loaded, _listed_file_records(inputs, folder)])
-
-    warehouse = Warehouse.open(folder / "warehouse", database)
-    return FullRefresh(read_raw, inputs.geography(), Lake(folder), warehouse)
+    return refresh.rows_per_city(inputs.table("city_sources"))
 
 
-def lake_with_silver(inputs: Inputs, output_dir: str | None) -> Lake:
-    """A lake whose silver table holds the loaded records."""
+def _lake_with_silver(inputs: Inputs, output_dir: str | None) -> Lake:
     lake = Lake(output_folder(inputs.spark, output_dir))
     lake.build_silver(inputs.table("listings_raw"), inputs.geography())
     return lake
@@ -141,8 +135,8 @@ def _write_fact(inputs: Inputs, name: str, output_dir: str | None) -> DataFrame:
     return fact.read()
 
 
-def _across_cities(inputs: Inputs, name: str, stem: str, output_dir: str | None) -> DataFrame:
+def _across_cities(inputs: Inputs, name: str, output_dir: str | None) -> DataFrame:
     warehouse = Warehouse.open(output_folder(inputs.spark, output_dir) / "warehouse")
     cities = inputs.table("city_sources")
-    publish.publish_by_city(warehouse, stem, inputs.fact(name), cities)
-    return publish.combine_cities(warehouse, stem, name, cities)
+    publish.publish_by_city(warehouse, name, inputs.fact(name), cities)
+    return publish.combine_cities(warehouse, name, cities)

@@ -1,8 +1,8 @@
-"""Hosts, churn, demand and revenue."""
+"""Hosts, churn, demand, revenue, prices and permits."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lodgelens.plans import hosts, lifecycle, revenue
+from lodgelens.plans import hosts, lifecycle, permits, prices, revenue
 from lodgelens.queries.inputs import Inputs
 
 
@@ -49,3 +49,13 @@ def revenue_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_earning_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five highest-earning current listings of every neighbourhood."""
     return revenue.top_earners(Inputs(spark, data_dir).current())
+
+
+def nightly_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the nightly prices of the same listings move over time, per city and room type."""
+    return prices.price_index(Inputs(spark, data_dir).clean())
+
+
+def permit_compliance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each neighbourhood's current short-stay listings with an own, a shared or no permit."""
+    return permits.compliance(Inputs(spark, data_dir).clean())

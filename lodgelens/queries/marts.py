@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lodgelens.jobs import publish
+from lodgelens.jobs.concurrency import concurrently
 from lodgelens.plans import dashboard
 from lodgelens.plans.marts import facts_of, mart
 from lodgelens.queries.inputs import Inputs
@@ -86,7 +87,7 @@ def market_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def _view(inputs: Inputs, name: str, output_dir: str | None) -> DataFrame:
     """Publish the facts that the mart reads, create or replace its view, and read that."""
     warehouse = Warehouse.open(output_folder(inputs.spark, output_dir) / "warehouse")
-    for fact, rows in inputs.facts(*facts_of(name)).items():
-        publish.publish_fact(warehouse, fact, rows)
+    facts = inputs.facts(*facts_of(name))
+    concurrently(inputs.spark, lambda fact: publish.publish_fact(warehouse, *fact), facts.items())
     publish.create_marts(warehouse, [name])
     return warehouse.read(name)

@@ -1,9 +1,9 @@
-"""Quality checks on the facts."""
+"""Quality checks on the facts and on the layers below them."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lodgelens.jobs.lake import preview
-from lodgelens.plans import quality
+from lodgelens.plans import drift, quality
 from lodgelens.queries.inputs import Inputs
 from lodgelens.schemas import FACTS
 from lodgelens.storage.scratch import checkpointed
@@ -64,3 +64,8 @@ def dq_layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     raw, cities = inputs.table("listings_raw"), inputs.table("city_sources")
     return quality.layer_reconciliation(raw, inputs.silver(), cities)
+
+
+def dq_value_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each measure's distribution moves between snapshots, to spot a changed source."""
+    return drift.value_drift(Inputs(spark, data_dir).clean())

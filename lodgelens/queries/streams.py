@@ -1,4 +1,7 @@
-"""The streaming jobs, fed with a stored table in several batches and restarted along the way."""
+"""The streaming jobs, fed with a stored table in several batches and restarted along the way.
+
+Each is a backfill from nothing, so its ``output_dir`` must not hold an earlier run of the same job.
+"""
 
 from collections.abc import Callable, Sequence
 
@@ -6,16 +9,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lodgelens.jobs.lake import Lake
 from lodgelens.plans.listings import clean_listings
-from lodgelens.plans.silver import enrich
 from lodgelens.queries.inputs import Inputs
-from lodgelens.schemas import INPUT_TABLES, NEIGHBOURHOOD_MONTH_KEY, SNAPSHOT_KEY
+from lodgelens.schemas import FACTS, NEIGHBOURHOOD_MONTH_KEY, SNAPSHOT_KEY
 from lodgelens.storage.folder import Folder
 from lodgelens.storage.keyed_table import KeyedTable
 from lodgelens.storage.scratch import output_folder
 from lodgelens.streaming import running_totals
-from lodgelens.streaming.enrichment import append_to_silver
+from lodgelens.streaming.enrichment import append_to_silver, maintain_neighborhood_month
 from lodgelens.streaming.file_ingest import FileIngest
-from lodgelens.streaming.replay import Replay
+from lodgelens.streaming.replay import replay
+
+# No aggregate reads these, and they are most of the bytes that a replay would copy.
+_TEXT_COLUMNS = ("listing_name", "description", "last_scraped", "price", "license")
 
 
 def stream_file_ingest(
@@ -24,8 +29,8 @@ def stream_file_ingest(
     """Load each arriving CSV file into the bronze table exactly once, and return the ledger."""
     inputs, folder = Inputs(spark, data_dir), output_folder(spark, output_dir) / "file_ingest"
     ingest = FileIngest(folder, inputs.table("snapshot_manifest"))
-    Replay.of_listing_files(inputs.table("listing_files"), folder / "replay").run(ingest.writer)
-    return ingest.ledger.read()
+    replay(inputs.table("listing_files"), lambda files: [ingest.writer(files)], folder / "replay")
+    return ingest.ledger.read().drop("batch_id")
 
 
 def stream_silver_enrich(
@@ -33,14 +38,12 @@ def stream_silver_enrich(
 ) -> DataFrame:
     """Clean and enrich delivered records as they stream in, appending them to a silver table."""
     inputs, folder = Inputs(spark, data_dir), output_folder(spark, output_dir) / "delivered"
-    geography, silver = inputs.geography(), Lake(folder).silver
-    index = geography.income_index().checkpointed()
-    schema = INPUT_TABLES["listing_deliveries"]
+    geography, silver = inputs.geography().indexed(), Lake(folder).silver
     silver.folder.create()
-    Replay.of_records(inputs.table("listing_deliveries"), folder / "replay").run(
-        lambda inbox: append_to_silver(
-            inbox.records(schema), geography, index, silver, folder / "checkpoint"
-        )
+    replay(
+        inputs.table("listing_deliveries"),
+        lambda raw: [append_to_silver(raw, geography, silver, folder / "checkpoint")],
+        folder / "replay",
     )
     return silver.read().select(
         "delivery_id",
@@ -61,14 +64,15 @@ def stream_neighborhood_month(
 ) -> DataFrame:
     """Keep the neighbourhood-month fact current while listing records stream in."""
     inputs = Inputs(spark, data_dir)
-    geography = inputs.geography()
-    index = geography.income_index().checkpointed()
-    return _keep_current(
-        inputs.table("listings_raw"),
-        lambda raw: running_totals.neighborhood_month(enrich(clean_listings(raw), geography, index)),
-        NEIGHBOURHOOD_MONTH_KEY,
-        output_folder(spark, output_dir) / "neighborhood_month",
+    folder = output_folder(spark, output_dir) / "neighborhood_month"
+    geography = inputs.geography().indexed()
+    fact = KeyedTable(folder / "table", FACTS["fact_neighborhood_month"], NEIGHBOURHOOD_MONTH_KEY)
+    replay(
+        inputs.table("listings_raw").drop(*_TEXT_COLUMNS),
+        lambda raw: maintain_neighborhood_month(raw, geography, fact, folder),
+        folder / "replay",
     )
+    return fact.read()
 
 
 def stream_listing_state(
@@ -99,12 +103,10 @@ def _keep_current(
     raw: DataFrame, totals: Callable[[DataFrame], DataFrame], key: Sequence[str], folder: Folder
 ) -> DataFrame:
     """Stream the records through an aggregate into a keyed table, and read that."""
-    # No aggregate reads the free text, which is most of the bytes that a replay would copy.
-    records = raw.drop("listing_name", "description")
-    table = KeyedTable(folder / "table", dict(totals(records).dtypes), key)
-    Replay.of_records(records, folder / "replay").run(
-        lambda inbox: running_totals.upsert_into(
-            totals(inbox.records(dict(records.dtypes))), table, folder / "checkpoint"
-        )
+    table = KeyedTable(folder / "table", dict(totals(raw).dtypes), key)
+    replay(
+        raw.drop(*_TEXT_COLUMNS),
+        lambda rows: [running_totals.upsert_into(totals(rows), table, folder / "checkpoint")],
+        folder / "replay",
     )
     return table.read()

@@ -1,7 +1,8 @@
 """Declared columns of the input tables and the stored layers, as ``{name: SQL type}``."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from lodgelens.functions.sql import identifier
@@ -20,6 +21,14 @@ def no_rows(spark: SparkSession, schema: Schema) -> DataFrame:
     return spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
 
 
+def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: Schema) -> DataFrame:
+    """A few rows of settings or of a report. Through Arrow, reading them starts no Python task."""
+    records = [dict(zip(schema, row)) for row in rows]
+    if not records:
+        return no_rows(spark, schema)
+    return spark.createDataFrame(pa.Table.from_pylist(records), ddl(schema))
+
+
 # The columns of a listing file in their usual order, with the types that cleaning gives them.
 LISTING_FILE_TYPES = {
     "id": "bigint",

@@ -4,13 +4,22 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# Results are the same without these; they decide how well hot keys and scratch space are handled.
+# Results are the same without these; they decide how well hot keys are handled.
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A point costs a spatial join much work for few bytes, so a hot cell is worth splitting early.
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
     "spark.sql.session.timeZone": "UTC",
+}
+
+# These cannot be changed in a running session.
+_STARTUP_SETTINGS = {
+    # A full run generates several hundred classes; Spark keeps only 100 and compiles them again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }
 
@@ -18,8 +27,16 @@ RECOMMENDED_SETTINGS = {
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Get or create a session. Under ``spark-submit``, leave ``master`` out."""
+    """Get or create a session. Under ``spark-submit``, leave ``master`` out.
+
+    ``settings`` come first, then what the cluster or ``spark-submit`` sets, and then the
+    recommended ones.
+    """
     builder = SparkSession.builder.appName("lodgelens")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**_STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    for key, value in RECOMMENDED_SETTINGS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark

@@ -7,11 +7,10 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from lodgelens.operators.joins import union_by_name
-from lodgelens.schemas import SNAPSHOT, ddl
+from lodgelens.schemas import SNAPSHOT, small_table
 from lodgelens.sources.income_csv import read_income_file
 from lodgelens.sources.listing_csv import read_listing_files
 from lodgelens.sources.shapefile import read_shapefile_pairs
@@ -47,6 +46,12 @@ def parse_cities(text: str) -> list[City]:
     return cities
 
 
+def city_sources(spark: SparkSession, cities: Sequence[City]) -> DataFrame:
+    """Which shapes and which income file serve each city."""
+    schema = dict.fromkeys(("city", "city_code", "shape_set", "income_file"), "string")
+    return small_table(spark, [[getattr(city, name) for name in schema] for city in cities], schema)
+
+
 @dataclass(frozen=True)
 class BronzeFolder:
     """The downloads for some cities, as DataFrames. Nothing is ever written here."""
@@ -54,19 +59,10 @@ class BronzeFolder:
     folder: Folder
     cities: Sequence[City]
 
-    def city_sources(self) -> DataFrame:
-        """Which shapes and which income file serve each city."""
-        fields = ("city", "city_code", "shape_set", "income_file")
-        columns = {field: [getattr(city, field) for city in self.cities] for field in fields}
-        return self.folder.spark.createDataFrame(pa.table(columns))
-
     def manifest(self) -> DataFrame:
         """The snapshots to load."""
-        columns = {
-            "city": [city.city for city in self.cities for _ in city.snapshots],
-            "snapshot_date": [day for city in self.cities for day in city.snapshots],
-        }
-        return self.folder.spark.createDataFrame(pa.table(columns), ddl(SNAPSHOT))
+        rows = [(city.city, day) for city in self.cities for day in city.snapshots]
+        return small_table(self.folder.spark, rows, SNAPSHOT)
 
     def listing_records(self) -> DataFrame:
         """The records of the listed snapshots, as text."""

@@ -5,6 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lodgelens.operators.sizing import spread
 from lodgelens.sources import task_files
 from lodgelens.storage.folder import Folder
 
@@ -20,4 +21,4 @@ def land_listing_files(files: DataFrame, folder: Folder, subfolder: str = "NULL"
         "file_id", "city", "snapshot_date", "csv_text", f"string({subfolder}) AS subfolder"
     )
     write = partial(task_files.write_files, folder_uri=folder.uri())
-    return rows.mapInArrow(write, "files bigint").agg(F.sum("files")).first()[0] or 0
+    return spread(rows).mapInArrow(write, "files bigint").agg(F.sum("files")).first()[0] or 0

@@ -7,14 +7,14 @@ or of layouts, and no file is ever held in memory whole.
 """
 
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lodgelens.functions.sql import identifier, literal, short_digest
-from lodgelens.operators.sizing import broadcast_if_small, collect_names, keep_matching
+from lodgelens.operators.sizing import broadcast_if_small, collect_names, keep_matching, task_count
 from lodgelens.schemas import LISTING_FILE_COLUMNS, SILVER, SNAPSHOT, Schema, ddl, no_rows
 from lodgelens.sources import task_files
 from lodgelens.storage.folder import Folder
@@ -26,7 +26,7 @@ FILE_PATTERN = "*.{csv,csv.gz}"
 MAX_COLUMNS = 1000
 
 # The columns of Spark's binaryFile source. A file is opened only if its content is selected.
-FILE_STATUS = {
+_FILE_STATUS = {
     "path": "string",
     "modificationTime": "timestamp",
     "length": "bigint",
@@ -41,54 +41,27 @@ _RESERVED = {*BRONZE, *SILVER, "delivery_id", "batch_id"}
 def read_listing_files(folder: Folder, manifest: DataFrame | None = None) -> DataFrame:
     """All records as text: the ``BRONZE`` columns, then any others that the headers name.
 
-    With a ``manifest``, only the snapshots that it lists are read.
+    With a ``manifest``, only the snapshots that it lists are read. ``file_id`` is the number in a
+    name like ``listings_42.csv.gz``, or null if there is none.
     """
     if not folder.has_match(SNAPSHOT_FOLDERS):
         return no_rows(folder.spark, BRONZE)
-    snapshots = [(folder / SNAPSHOT_FOLDERS).path]
-    if manifest is None:
-        return _read(folder, snapshots, lambda rows: rows)
-    listed = broadcast_if_small(manifest.select(*SNAPSHOT))
-    return _read(folder, snapshots, lambda rows: keep_matching(rows, listed))
+    listed = None if manifest is None else broadcast_if_small(manifest.select(*SNAPSHOT))
 
-
-def read_listing_batch(folder: Folder, parents: Sequence[str], uris: Sequence[str]) -> DataFrame:
-    """Like ``read_listing_files``, for some files in the snapshot folders ``parents``.
-
-    The ``uris`` are spelled as in Spark's ``_metadata.file_path``.
-    """
-    wanted = f"_uri IN ({', '.join(map(literal, uris))})"
-    return _read(folder, parents, lambda rows: rows.where(wanted))
-
-
-def file_id_of(path: str) -> str:
-    """The number in a name like ``listings_42.csv.gz``, or null if there is none."""
-    return rf"try_cast(regexp_extract({path}, r'_(-?[0-9]+)\.csv(?:\.gz)?$', 1) AS bigint)"
-
-
-def _read(
-    folder: Folder, snapshots: Sequence[str], choose: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
     def scan(source: str, columns: Schema, **options) -> DataFrame:
         reader = folder.spark.read.format(source).schema(ddl({**columns, **SNAPSHOT}))
         reader = reader.options(basePath=folder.path, pathGlobFilter=FILE_PATTERN, **options)
-        rows = reader.load(list(snapshots))
-        return choose(rows.selectExpr("*", "_metadata.file_path AS _uri"))
-
-    headers = checkpointed(
-        scan("binaryFile", FILE_STATUS)
-        .select("_uri", "path")
-        .mapInArrow(
-            partial(task_files.read_headers, folder_uri=folder.uri()),
-            "_uri string, path string, names array<string>, after_crlf boolean",
-        )
-    )
+        rows = reader.load((folder / SNAPSHOT_FOLDERS).path)
+        rows = rows.selectExpr("*", "_metadata.file_path AS _uri")
+        return rows if listed is None else keep_matching(rows, listed)
+
+    headers = _read_headers(scan("binaryFile", _FILE_STATUS), folder)
     columns, width = _output_columns(headers)
     fields = [f"_field{i}" for i in range(width)]
     records = _without_blank_lines(scan("csv", dict.fromkeys(fields, "string"), **_CSV_OPTIONS))
     values = (
-        f"if(_places[{i}] = _last, _last_field, get(_fields, _places[{i}])) AS {identifier(column)}"
-        for i, column in enumerate(columns.values())
+        f"if(_places[{i}] = _last, _last_field, get(_fields, _places[{i}])) AS {identifier(name)}"
+        for i, name in enumerate(columns.values())
     )
     return (
         records.join(broadcast_if_small(_layouts(headers, list(columns))), "_uri")
@@ -97,6 +70,15 @@ def _read(
     )
 
 
+def _read_headers(files: DataFrame, folder: Folder) -> DataFrame:
+    """Per file, the ``names`` in its header. Only that line is read, whatever the file's size."""
+    paths = files.select("_uri", "path").coalesce(task_count(folder.spark))
+    read = partial(task_files.read_headers, folder_uri=folder.uri())
+    return checkpointed(
+        paths.mapInArrow(read, "_uri string, path string, names array<string>, after_crlf boolean")
+    )
+
+
 def _layouts(headers: DataFrame, names: Sequence[str]) -> DataFrame:
     """Per file, the ``_places`` of the names among its fields; -1 where it lacks one.
 
@@ -104,9 +86,10 @@ def _layouts(headers: DataFrame, names: Sequence[str]) -> DataFrame:
     record. For such files, ``_header_start`` holds the first name, to know that record by.
     """
     wanted = f"array({', '.join(map(literal, names))})"
+    number_in_name = r"regexp_extract(_uri, r'_(-?[0-9]+)\.csv(?:\.gz)?$', 1)"
     return headers.selectExpr(
         "_uri",
-        f"{file_id_of('_uri')} AS file_id",
+        f"try_cast({number_in_name} AS bigint) AS file_id",
         f"transform({wanted}, name -> int(array_position(names, name)) - 1) AS _places",
         "if(after_crlf, get(names, 0), NULL) AS _header_start",
     )

@@ -55,12 +55,20 @@ def read_headers(batches: Batches, folder_uri: str) -> Batches:
         for path in batch["path"].to_pylist():
             with file_system.open_input_stream(root + path.removeprefix(folder_uri)) as stream:
                 blank_lines, header = _first_filled_line(stream)
-            names.append(next(csv.reader([header.replace("\r", "")])))
+            names.append(_column_names(header))
             after_crlf.append("\r\n" in blank_lines)
         batch = batch.append_column("names", pa.array(names, pa.list_(pa.string())))
         yield batch.append_column("after_crlf", pa.array(after_crlf, pa.bool_()))
 
 
+def _column_names(header: str) -> list[str]:
+    """The fields of a header line; none if it is not CSV, so that other files are still read."""
+    try:
+        return next(csv.reader([header.replace("\r", "")]))
+    except csv.Error:
+        return []
+
+
 def _first_filled_line(stream: pa.NativeFile) -> tuple[set[str], str]:
     text = io.TextIOWrapper(stream, encoding="utf-8-sig", errors="replace", newline="\n")
     blank_lines = set()

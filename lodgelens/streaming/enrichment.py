@@ -1,27 +1,53 @@
-"""Clean and enrich listing records as they arrive."""
+"""Keep silver and gold current while listing records arrive.
+
+The tract lookup is a stream-static join and keeps no state. Pass a ``Geography`` that is
+``indexed()``, or every batch parses the shapes again.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from lodgelens.operators.polygon_join import PolygonIndex
+from lodgelens.plans.facts import FACT_INPUTS
 from lodgelens.plans.listings import clean_listings
 from lodgelens.plans.silver import Geography, enrich
+from lodgelens.schemas import SILVER
 from lodgelens.storage.folder import Folder
+from lodgelens.storage.keyed_table import KeyedTable
 from lodgelens.storage.parquet import ParquetTable
+from lodgelens.streaming import running_totals
+from lodgelens.streaming.inbox import Inbox
 
 
 def append_to_silver(
-    raw: DataFrame,
-    geography: Geography,
-    index: PolygonIndex,
-    table: ParquetTable,
-    checkpoint: Folder,
+    raw: DataFrame, geography: Geography, table: ParquetTable, checkpoint: Folder
 ) -> DataStreamWriter:
     """Append every usable record to a silver table exactly once.
 
-    The tract lookup is a stream-static join, so the job keeps no state. Spark's file sink lists the
-    files of each finished batch, and readers see only those; the table must have no other writer.
+    Spark's file sink lists the files of each finished batch, and readers see only those; the table
+    must have no other writer.
     """
-    silver = enrich(clean_listings(raw), geography, index)
-    writer = silver.writeStream.format("parquet").partitionBy(*table.partition_by)
+    return _append(enrich(clean_listings(raw), geography), table, checkpoint)
+
+
+def maintain_neighborhood_month(
+    raw: DataFrame, geography: Geography, fact: KeyedTable, work: Folder
+) -> list[DataStreamWriter]:
+    """Two streams: one enriches the records, the other folds its output into the fact.
+
+    Spark splits a hot join key only in a stream without state, which is why they are not one.
+    """
+    schema = {name: SILVER[name] for name in FACT_INPUTS["fact_neighborhood_month"]}
+    enriched = ParquetTable(work / "enriched", schema)
+    enriched.folder.create()
+    silver = enrich(clean_listings(raw), geography).select(*schema)
+    totals = running_totals.neighborhood_month(Inbox(enriched.folder, schema).read_stream())
+    return [
+        _append(silver, enriched, work / "enrich_checkpoint"),
+        running_totals.upsert_into(totals, fact, work / "totals_checkpoint"),
+    ]
+
+
+def _append(rows: DataFrame, table: ParquetTable, checkpoint: Folder) -> DataStreamWriter:
+    table.folder.create()
+    writer = rows.writeStream.format("parquet").partitionBy(*table.partition_by)
     return writer.options(path=table.folder.path, checkpointLocation=checkpoint.path)

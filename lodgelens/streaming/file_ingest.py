@@ -1,30 +1,29 @@
 """Load listing CSV files into the bronze table as they arrive, and keep a ledger of the loads."""
 
-import posixpath
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from lodgelens.functions.sql import named
-from lodgelens.operators.joins import join_null_safe
-from lodgelens.operators.sizing import broadcast_if_small
 from lodgelens.schemas import SNAPSHOT, SNAPSHOT_KEY
-from lodgelens.sources.listing_csv import BRONZE, file_id_of, read_listing_batch
+from lodgelens.sources.landing import land_listing_files
+from lodgelens.sources.listing_csv import BRONZE, read_listing_files
 from lodgelens.storage.folder import Folder
-from lodgelens.storage.keyed_table import KeyedTable
 from lodgelens.storage.parquet import ParquetTable
-from lodgelens.streaming.inbox import Inbox
 
 _FILE = {"file_id": "bigint", **SNAPSHOT}
+_BATCH = {"batch_id": "bigint"}
 
 
 @dataclass(frozen=True)
 class FileIngest:
-    """The job, and the three tables that it keeps under ``folder``.
+    """The job, and what it keeps under ``folder``.
 
-    Each batch writes to ``batch_id`` folders of its own. A batch that is repeated after a stop
-    replaces them, so every file is loaded exactly once. Files are named ``*_<file_id>.csv[.gz]``.
+    ``landing`` holds the files as they came, and ``set_aside`` those whose snapshot the manifest
+    does not list; ``read_listing_files`` can load them later. Each batch writes to ``batch_id``
+    folders of its own, and one that is repeated after a stop replaces them, so every file is loaded
+    exactly once.
     """
 
     folder: Folder
@@ -33,52 +32,41 @@ class FileIngest:
     @property
     def bronze(self) -> ParquetTable:
         """The records of the loaded files, as text."""
-        schema = {**BRONZE, "batch_id": "bigint"}
-        return ParquetTable(self.folder / "bronze", schema, [*SNAPSHOT_KEY, "batch_id"])
+        return ParquetTable(self.folder / "bronze", BRONZE | _BATCH, [*SNAPSHOT_KEY, *_BATCH])
 
     @property
-    def set_aside(self) -> ParquetTable:
-        """The files that were not loaded because the manifest does not list their snapshot."""
-        schema = {**_FILE, "path": "string", "batch_id": "bigint"}
-        return ParquetTable(self.folder / "set_aside", schema, ["batch_id"])
-
-    @property
-    def ledger(self) -> KeyedTable:
+    def ledger(self) -> ParquetTable:
         """One row per file: whether it was loaded, empty or unlisted, and what it held."""
-        schema = {**_FILE, "status": "string", "records": "bigint", "listing_ids": "bigint"}
-        return KeyedTable(self.folder / "ledger", schema, list(_FILE))
+        entry = {**_FILE, "status": "string", "records": "bigint", "listing_ids": "bigint"}
+        return ParquetTable(self.folder / "ledger", entry | _BATCH, list(_BATCH))
 
-    def writer(self, inbox: Inbox) -> DataStreamWriter:
-        """The stream, ready to start."""
-        for table in (self.bronze, self.set_aside):
-            table.folder.create()
+    def writer(self, files: DataFrame) -> DataStreamWriter:
+        """The job for a stream of ``file_id``, ``city``, ``snapshot_date`` and ``csv_text``."""
+        self.bronze.folder.create()
+        self.ledger.folder.create()
         checkpoint = self.folder / "checkpoint"
-        writer = inbox.listing_files().writeStream.option("checkpointLocation", checkpoint.path)
-        return writer.foreachBatch(lambda files, batch_id: self.load(inbox, files, batch_id))
+        return files.writeStream.foreachBatch(self.load).options(checkpointLocation=checkpoint.path)
 
-    def load(self, inbox: Inbox, arrivals: DataFrame, batch_id: int) -> None:
+    def load(self, arrivals: DataFrame, batch_id: int) -> None:
         """Load one batch of files. The ledger comes last and counts the rows as stored."""
-        listed = self.manifest.selectExpr(*SNAPSHOT_KEY, "true AS listed").distinct()
-        files = arrivals.join(listed, list(SNAPSHOT_KEY), "left").fillna({"listed": False})
-        files = broadcast_if_small(files.selectExpr("*", f"{file_id_of('uri')} AS file_id"))
-        this_batch = f"{batch_id}L AS batch_id"
-
-        arrived = files.take(inbox.files_per_batch)
-        if wanted := [file for file in arrived if file.listed]:
-            parents = sorted({posixpath.dirname(file.path) for file in wanted})
-            records = read_listing_batch(inbox.folder, parents, [file.uri for file in wanted])
-            self.bronze.replace_partitions(records.selectExpr("*", this_batch))
-        if len(wanted) < len(arrived):
-            unlisted = files.where("NOT listed").selectExpr(*_FILE, "path", this_batch)
-            self.set_aside.replace_partitions(unlisted)
+        this_batch = F.lit(batch_id).cast("bigint")
+        listed = self.manifest.select(*SNAPSHOT_KEY, F.lit(True).alias("listed"))
+        files = arrivals.join(listed, list(SNAPSHOT_KEY), "left")
+        landing = f"landing/batch_{batch_id}"
+        land_listing_files(files, self.folder, subfolder=f"if(listed, '{landing}', 'set_aside')")
+        records = read_listing_files(self.folder / landing)
+        self.bronze.replace_partitions(records.withColumn("batch_id", this_batch))
 
         loaded = (
             self.bronze.read()
-            .where(f"batch_id = {batch_id}")
-            .groupBy(*_FILE)
-            .agg(*named(records="count(*)", listing_ids="count(DISTINCT id)"))
+            .where(F.col("batch_id") == this_batch)
+            .groupBy("file_id")
+            .agg(F.count("*").alias("records"), F.count_distinct("id").alias("listing_ids"))
+        )
+        status = F.expr("if(listed, if(records > 0, 'loaded', 'empty'), 'unlisted')")
+        entries = (
+            files.join(loaded, "file_id", "left")
+            .fillna(0, ["records", "listing_ids"])
+            .withColumns({"status": status, "batch_id": this_batch})
         )
-        status = "if(listed, if(records > 0, 'loaded', 'empty'), 'unlisted')"
-        entries = join_null_safe(files, loaded, list(_FILE), "left")
-        entries = entries.fillna(0, ["records", "listing_ids"])
-        self.ledger.upsert(entries.selectExpr("*", f"{status} AS status"), batch_id)
+        self.ledger.replace_partitions(entries.select(*self.ledger.schema))

@@ -3,31 +3,22 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamReader
 
-from lodgelens.schemas import SNAPSHOT, Schema, ddl
-from lodgelens.sources.listing_csv import FILE_PATTERN, FILE_STATUS
+from lodgelens.schemas import Schema, ddl
 from lodgelens.storage.folder import Folder
 
 
 @dataclass(frozen=True)
 class Inbox:
-    """A folder that receives files. ``files_per_batch`` bounds the work of one micro-batch."""
+    """A folder that receives Parquet files. ``files_per_batch`` bounds the work of one batch."""
 
     folder: Folder
+    schema: Schema
     files_per_batch: int = 1000
 
-    def records(self, schema: Schema) -> DataFrame:
-        """The rows of the Parquet files that arrive, at any depth."""
-        return self._reader(schema).option("recursiveFileLookup", True).parquet(self.folder.path)
-
-    def listing_files(self) -> DataFrame:
-        """``path``, ``uri``, ``city`` and ``snapshot_date`` of the CSV files that arrive."""
-        reader = self._reader(FILE_STATUS | SNAPSHOT).format("binaryFile")
-        files = reader.load(self.folder.path, pathGlobFilter=FILE_PATTERN)
-        return files.selectExpr("path", "_metadata.file_path AS uri", *SNAPSHOT)
-
-    def _reader(self, schema: Schema) -> DataStreamReader:
-        reader = self.folder.spark.readStream.schema(ddl(schema))
+    def read_stream(self) -> DataFrame:
+        """The rows of the files that arrive, at any depth."""
+        reader = self.folder.spark.readStream.schema(ddl(self.schema))
         # By default Spark ignores a file that is a week older than the newest.
-        return reader.options(maxFilesPerTrigger=self.files_per_batch, maxFileAge="36500d")
+        reader = reader.options(maxFilesPerTrigger=self.files_per_batch, maxFileAge="36500d")
+        return reader.option("recursiveFileLookup", True).parquet(self.folder.path)

@@ -1,60 +1,42 @@
-"""Feed a stored table through a streaming job, to backfill the job's state and output."""
-
-from __future__ import annotations
+"""Feed a stored table through streaming jobs, to backfill their state and output."""
 
 import math
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from lodgelens.operators.sizing import count_input_files
-from lodgelens.sources.landing import land_listing_files
+from lodgelens.operators.sizing import count_input_files, task_count
 from lodgelens.storage.folder import Folder
 from lodgelens.streaming.inbox import Inbox
 from lodgelens.streaming.runner import drain
 
 
-@dataclass(frozen=True)
-class Replay:
-    """A table, staged as files that are then handed to an inbox wave by wave.
+def replay(
+    rows: DataFrame,
+    jobs: Callable[[DataFrame], Sequence[DataStreamWriter]],
+    folder: Folder,
+    waves: int = 3,
+) -> None:
+    """Stage the rows in a new ``folder`` and stream them, wave by wave, through the ``jobs``.
 
     Every row goes unchanged into one wave, chosen by its hash. That keeps the batches even in size
-    however skewed the table is, and the jobs give the same result in any order of arrival.
+    however the table's files are cut, and the jobs give the same result in any order of arrival.
+    They are stopped after the first wave and started again for the rest, so a job that cannot
+    recover from its checkpoint fails now rather than at its first outage.
     """
-
-    waves: Folder
-    inbox: Inbox
-
-    @classmethod
-    def of_records(cls, rows: DataFrame, folder: Folder, waves: int = 3) -> Replay:
-        """Stage the rows as Parquet files in a new ``folder``."""
-        staged = folder / "waves"
-        dealt = rows.selectExpr("*", f"pmod(xxhash64(*), {waves}) AS wave")
-        dealt.write.partitionBy("wave").parquet(staged.path)
-        files = count_input_files(folder.spark.read.schema(rows.schema).parquet(staged.path))
-        return cls._with_inbox(folder, files, waves)
-
-    @classmethod
-    def of_listing_files(cls, files: DataFrame, folder: Folder, waves: int = 3) -> Replay:
-        """Stage rows of ``listing_files`` as gzip CSV files in a new ``folder``."""
-        wave = f"concat('wave=', pmod(xxhash64(file_id), {waves}))"
-        return cls._with_inbox(folder, land_listing_files(files, folder / "waves", wave), waves)
-
-    @classmethod
-    def _with_inbox(cls, folder: Folder, files: int, waves: int) -> Replay:
-        per_batch = min(max(math.ceil(files / waves), 1), Inbox.files_per_batch)
-        return cls(folder / "waves", Inbox(folder / "inbox", per_batch))
-
-    def run(self, job: Callable[[Inbox], DataStreamWriter]) -> None:
-        """Run the job on the first wave, stop it, deliver the rest, and start it again.
-
-        A job that cannot recover from its checkpoint thus fails early, not at its first outage.
-        """
-        self.inbox.folder.create()
-        waves = [name for name in self.waves.names() if name.startswith("wave=")]
-        for arrivals in filter(None, (waves[:1], waves[1:])):
-            for wave in arrivals:
-                (self.waves / wave).move_to(self.inbox.folder / wave)
-            drain(self.waves.spark, job(self.inbox))
+    spark, staged = folder.spark, folder / "waves"
+    dealt = rows.selectExpr("*", f"pmod(xxhash64(*), {waves}) AS wave")
+    dealt.write.partitionBy("wave").parquet(staged.path)
+    files = count_input_files(spark.read.schema(rows.schema).parquet(staged.path))
+    largest_batch = max(Inbox.files_per_batch, task_count(spark))
+    per_batch = min(max(math.ceil(files / waves), 1), largest_batch)
+    inbox = Inbox(folder / "inbox", dict(rows.dtypes), per_batch)
+    inbox.folder.create()
+
+    names = [name for name in staged.names() if name.startswith("wave=")]
+    for arrivals in filter(None, (names[:1], names[1:])):
+        for name in arrivals:
+            (staged / name).move_to(inbox.folder / name)
+        for job in jobs(inbox.read_stream()):
+            drain(spark, job)

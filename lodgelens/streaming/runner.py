@@ -1,5 +1,7 @@
 """Starting the streaming jobs with settings that suit large state."""
 
+import threading
+
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -15,20 +17,23 @@ STATE_SETTINGS = {
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
 }
 
+_starting = threading.Lock()
+
 
 def start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
     """Start a stream with those ``STATE_SETTINGS`` that the session does not set itself.
 
     A stream copies its settings when it starts, so the session is left as it was.
     """
-    missing = [key for key in STATE_SETTINGS if spark.conf.get(key, None) is None]
-    for key in missing:
-        spark.conf.set(key, STATE_SETTINGS[key])
-    try:
-        return writer.start()
-    finally:
+    with _starting:
+        missing = [key for key in STATE_SETTINGS if spark.conf.get(key, None) is None]
         for key in missing:
-            spark.conf.unset(key)
+            spark.conf.set(key, STATE_SETTINGS[key])
+        try:
+            return writer.start()
+        finally:
+            for key in missing:
+                spark.conf.unset(key)
 
 
 def drain(spark: SparkSession, writer: DataStreamWriter) -> None:

@@ -6,11 +6,11 @@ There are no watermarks, since no record is too late. The functions work on a ba
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from lodgelens.functions.sql import named
 from lodgelens.operators.joins import union_by_name
-from lodgelens.plans.facts import ROW_MEASURES, with_period
+from lodgelens.plans.facts import row_measures, with_period
 from lodgelens.plans.listings import HAS_USABLE_COORDINATES, typed
 from lodgelens.schemas import NEIGHBOURHOOD_MONTH_KEY
 from lodgelens.storage.folder import Folder
@@ -24,51 +24,50 @@ def neighborhood_month(silver: DataFrame) -> DataFrame:
     """The neighbourhood-month fact, keyed by ``NEIGHBOURHOOD_MONTH_KEY``."""
     rows = _with_first_sightings(with_period(silver), NEIGHBOURHOOD_MONTH_KEY, "listing_id")
     groups = rows.groupBy(*NEIGHBOURHOOD_MONTH_KEY)
-    return groups.agg(*named(listing_count="count(sighted)", **ROW_MEASURES))
+    return groups.agg(F.count("sighted").alias("listing_count"), *row_measures())
 
 
 def listing_state(clean: DataFrame) -> DataFrame:
     """Per ``LISTING_KEY``: when it was seen, under how many hosts, and the reviews it gained."""
     # Of the records of the first and of the last day, the one with the most reviews counts.
-    first_reviews = "max(struct(-unix_date(snapshot_date), number_of_reviews)).number_of_reviews"
-    last_reviews = "max(struct(snapshot_date, number_of_reviews)).number_of_reviews"
+    day = F.unix_date("snapshot_date")
+    first_reviews = F.max(F.struct(-day, "number_of_reviews"))["number_of_reviews"]
+    last_reviews = F.max(F.struct(day, "number_of_reviews"))["number_of_reviews"]
     rows = _with_first_sightings(clean.where("listing_id IS NOT NULL"), LISTING_KEY, "host_id")
     return rows.groupBy(*LISTING_KEY).agg(
-        *named(
-            first_seen="min(snapshot_date)",
-            last_seen="max(snapshot_date)",
-            snapshots="bigint(size(collect_set(snapshot_date)))",
-            hosts="count(sighted)",
-            first_reviews=first_reviews,
-            last_reviews=last_reviews,
-            review_gain=f"{last_reviews} - {first_reviews}",
-        )
+        F.min("snapshot_date").alias("first_seen"),
+        F.max("snapshot_date").alias("last_seen"),
+        F.size(F.collect_set("snapshot_date")).cast("bigint").alias("snapshots"),
+        F.count("sighted").alias("hosts"),
+        first_reviews.alias("first_reviews"),
+        last_reviews.alias("last_reviews"),
+        F.try_subtract(last_reviews, first_reviews).alias("review_gain"),
     )
 
 
-def delivery_quality(deliveries: DataFrame, minutes: int = 15) -> DataFrame:
-    """Per ``WINDOW_KEY``: the volume of raw records, their faults, and the repeats among them."""
-    # Plain arithmetic on the zoneless timestamp, so the session's time zone plays no part.
-    elapsed = f"(hour(sent_at) * 60 + minute(sent_at)) div {minutes} * {minutes}"
-    records = deliveries.selectExpr(
+def delivery_quality(deliveries: DataFrame, window: str = "15 minutes") -> DataFrame:
+    """Per ``WINDOW_KEY``: the volume of raw records, their faults, and the repeats among them.
+
+    ``sent_at`` has no time zone, so that of the session plays no part in its window.
+    """
+    records = deliveries.withColumn("window", F.window("sent_at", window)).selectExpr(
         "delivery_id",
         "city",
-        f"cast(date(sent_at) AS timestamp_ntz) + make_dt_interval(0, 0, {elapsed}) AS window_start",
+        "window.start AS window_start",
         f"{typed('id')} AS listing_id",
         f"{HAS_USABLE_COORDINATES} AS located",
         f"{typed('estimated_revenue_l365d')} AS revenue",
     )
+    row_count = F.count("located")
     return (
         _with_first_sightings(records, WINDOW_KEY, "listing_id")
         .groupBy(*WINDOW_KEY)
         .agg(
-            *named(
-                row_count="count(located)",
-                bad_coordinates="count_if(NOT located)",
-                missing_ids="count(located) - count(listing_id)",
-                missing_revenue="count(located) - count(revenue)",
-                repeated_ids="count(listing_id) - count(sighted)",
-            )
+            row_count.alias("row_count"),
+            F.count_if(~F.col("located")).alias("bad_coordinates"),
+            (row_count - F.count("listing_id")).alias("missing_ids"),
+            (row_count - F.count("revenue")).alias("missing_revenue"),
+            (F.count("listing_id") - F.count("sighted")).alias("repeated_ids"),
         )
     )
 
@@ -85,5 +84,5 @@ def _with_first_sightings(rows: DataFrame, keys: Sequence[str], column: str) ->
     Streams have no distinct count, and a set per group would put a hot group's ids into a single
     state entry. This way each id is a small entry of its own, and ``count(sighted)`` is exact.
     """
-    values = rows.where(f"{column} IS NOT NULL").selectExpr(*keys, f"{column} AS sighted")
+    values = rows.where(F.isnotnull(column)).select(*keys, F.col(column).alias("sighted"))
     return union_by_name([rows, values.dropDuplicates()])

@@ -2,41 +2,57 @@
 
 import math
 from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row
 
 from lodgelens.queries.definitions import definition
 from lodgelens.schemas import INPUT_TABLES
+from lodgelens.storage.folder import Folder
 
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
 
-def defined_result(name: str, data_dir: str) -> duckdb.DuckDBPyRelation:
-    """The result of a SQL definition over the tables in the folder."""
+@dataclass(frozen=True)
+class Result:
+    dtypes: list[tuple[str, str]]
+    rows: list[Row]
+
+
+def defined_result(name: str, data_dir: Path, **replaced: pa.Table) -> Result:
+    """What a SQL definition gives over the tables in the folder, some of them ``replaced``."""
     connection = duckdb.connect()
     for table in INPUT_TABLES:
-        path = Path(data_dir) / f"{table}.parquet"
-        pattern = path / "*.parquet" if path.is_dir() else path
-        connection.execute(f"CREATE VIEW {table} AS FROM read_parquet('{pattern}')")
-    return connection.sql(definition(name))
+        if table in replaced:
+            connection.register(table, replaced[table])
+        else:
+            connection.execute(f"CREATE VIEW {table} AS FROM '{data_dir}/{table}.parquet'")
+    result = connection.sql(definition(name))
+    types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in result.types]
+    as_row = Row(*result.columns)
+    return Result(list(zip(result.columns, types)), [as_row(*row) for row in result.fetchall()])
 
 
-def assert_matches_definition(result: DataFrame, name: str, data_dir: str) -> None:
-    expected = defined_result(name, data_dir)
-    types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
-    assert result.dtypes == list(zip(expected.columns, types))
-    assert_same_rows(result, expected.fetchall())
+def assert_same_result(actual: Result, expected: Result) -> None:
+    assert actual.dtypes == expected.dtypes
+    assert_same_rows(actual.rows, expected.rows)
 
 
 def assert_same_rows(
     actual: DataFrame | Iterable[Sequence], expected: DataFrame | Iterable[Sequence]
 ) -> None:
     actual, expected = _in_order(actual), _in_order(expected)
-    assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
     for got, wanted in zip(actual, expected):
         assert len(got) == len(wanted) and all(map(_close, got, wanted)), f"{got} != {wanted}"
+    assert len(actual) == len(expected)
+
+
+def files_in(folder: Folder) -> dict[str, int]:
+    """The Parquet files below the folder with their times of writing, to see what a job touched."""
+    return {str(path): path.stat().st_mtime_ns for path in Path(folder.path).rglob("*.parquet")}
 
 
 def _in_order(rows: DataFrame | Iterable[Sequence]) -> list[tuple]:
