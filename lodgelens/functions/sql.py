@@ -16,7 +16,7 @@ def literal(value: str | int | float | date | None) -> str:
         return "NULL"
     if isinstance(value, str):
         # Spark would take ${...} for a setting and substitute it, even between quotes.
-        escaped = value.replace("\\", r"\\").replace("'", r"\'").replace("$", r"$")
+        escaped = value.replace("\\", r"\\").replace("'", r"\'").replace("${", r"$\{")
         return f"'{escaped}'"
     if isinstance(value, date):
         return f"DATE '{value.isoformat()}'"

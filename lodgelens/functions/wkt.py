@@ -39,8 +39,16 @@ def parse_pieces(wkt: str) -> str:
         parsed -> forall(flatten(parsed), ring -> {sound}))"""
 
 
-def first_vertex(wkt: str) -> tuple[str, str]:
-    """x and y of the first point in the text: a cheap hint of where a shape lies."""
-    pattern = rf"\(\s*+({_NUMBER})\s++({_NUMBER})"
-    x, y = (f"try_cast(regexp_extract({wkt}, r'{pattern}', {i}) AS double)" for i in (1, 2))
-    return x, y
+def rough_outline(wkt: str) -> tuple[str, str, str]:
+    """x, y and width of a shape at a glance, without parsing it.
+
+    That is its first point, and how far from there the point in the middle of the text lies.
+    """
+
+    def next_point(text: str) -> list[str]:
+        pattern = rf"[(,]\s*+({_NUMBER})\s++({_NUMBER})"
+        return [f"try_cast(regexp_extract({text}, r'{pattern}', {i}) AS double)" for i in (1, 2)]
+
+    x, y = next_point(wkt)
+    far_x, far_y = next_point(f"substr({wkt}, int(octet_length({wkt}) / 2))")
+    return x, y, f"hypot({far_x} - {x}, {far_y} - {y})"

@@ -22,16 +22,16 @@ from lodgelens.storage.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 # A stage starts when the one before has succeeded. The steps of a stage run side by side.
-STAGES = (("silver",), tuple(FACTS), ("publish",))
-STEPS = tuple(step for stage in STAGES for step in stage)
+STAGES = {"silver": ("silver",), "gold": tuple(FACTS), "publish": ("publish",)}
+STEPS = tuple(step for steps in STAGES.values() for step in steps)
 
 
 @dataclass(frozen=True)
 class FullRefresh:
-    """One run over all layers. Each step reads only what the stages before it have stored.
+    """One run over all layers. Each stage reads only what the one before it has stored.
 
-    A step that succeeds leaves a marker in ``_runs/<run_id>``. Running again with the same
-    ``run_id`` skips the marked steps and does the others from scratch, replacing whatever they had
+    A stage that succeeds leaves a marker in ``_runs/<run_id>``. Running again with the same
+    ``run_id`` skips the marked stages and does the others from scratch, replacing whatever they had
     half written. ``read_sources`` gives the raw records and their geography; it is called only if
     silver has to be built.
     """
@@ -47,12 +47,17 @@ class FullRefresh:
         return self.lake.folder / "_runs" / self.run_id
 
     def run(self, stop_after: str | None = None) -> list[str]:
-        """Do the unfinished ``STEPS``, up to ``stop_after``. Returns the ones done now."""
+        """Do the unfinished stages, up to the step ``stop_after``. Returns the steps done now."""
         due = STEPS if stop_after is None else STEPS[: STEPS.index(stop_after) + 1]
         done = []
-        for stage in STAGES:
-            pending = [step for step in stage if step in due and not self._is_finished(step)]
+        for stage, steps in STAGES.items():
+            if self._is_finished(stage):
+                log.info("run %s: %s is already finished", self.run_id, stage)
+                continue
+            pending = tuple(step for step in steps if step in due)
             concurrently(self.lake.folder.spark, self._run_step, pending)
+            if pending == steps:
+                self.record.mark(stage)
             done += pending
         return done
 
@@ -86,11 +91,11 @@ class FullRefresh:
         counts = marks.groupBy("city").agg(*(F.count(name).alias(name) for name in sources))
         return cities.select("city").join(counts, "city", "left").fillna(0)
 
-    def _is_finished(self, step: str) -> bool:
-        if not (self.record / step).exists():
+    def _is_finished(self, stage: str) -> bool:
+        if not (self.record / stage).exists():
             return False
         # A session without a metastore forgets its tables when it ends, whatever the record says.
-        return step != "publish" or all(self.warehouse.has(name) for name in (*FACTS, *MARTS))
+        return stage != "publish" or all(self.warehouse.has(name) for name in (*FACTS, *MARTS))
 
     def _run_step(self, step: str) -> None:
         log.info("run %s: starting %s", self.run_id, step)
@@ -100,7 +105,6 @@ class FullRefresh:
             log.warning("run %s: %s failed; trying once more", self.run_id, step, exc_info=True)
             time.sleep(self.retry_delay_seconds)
             self._build(step)
-        self.record.mark(step)
 
     def _build(self, step: str) -> None:
         if step == "silver":

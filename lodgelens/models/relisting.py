@@ -12,23 +12,29 @@ from pyspark.sql import functions as F
 from lodgelens.functions import sphere
 from lodgelens.functions.parsing import folded, permit_number, words
 from lodgelens.operators.components import connected_components, with_component
-from lodgelens.operators.joins import first_per_group, join_null_safe, with_group_totals
+from lodgelens.operators.joins import first_per_group, join_null_safe
 from lodgelens.operators.proximity import SpotTree, gather_spots
+from lodgelens.operators.sizing import broadcast_if_small
+from lodgelens.schemas import SNAPSHOT_KEY
 from lodgelens.storage.scratch import checkpointed, written
 
 # Published coordinates are blurred, so a home can appear this many metres from its old position.
 MAX_SHIFT = 200
-MIN_SCORE = 0.55
+MIN_SCORE = 0.45
 
-# What each kind of evidence adds to the score. No single one is enough, nor are host and layout.
+# What each kind of evidence adds to the score. The same wording needs one more sign to be enough.
+# Host, permit and layout together are not, since the flats of one building share all three.
 WEIGHTS = {
-    "title_similarity": 0.3,
-    "description_similarity": 0.3,
-    "same_host": 0.15,
-    "same_permit": 0.15,
+    "title_similarity": 0.35,
+    "description_similarity": 0.35,
+    "same_host": 0.1,
+    "same_permit": 0.1,
     "same_layout": 0.1,
 }
 
+_TRAITS = ("host_id", "latitude", "longitude", "room_type", "accommodates")
+_WORDING = ("license", "listing_name", "description")
+
 _CLUES = (
     ("title",),
     ("description",),
@@ -67,24 +73,28 @@ def under_home_ids(observations: DataFrame, matches: DataFrame) -> DataFrame:
 def _arrivals_and_departures(clean: DataFrame) -> DataFrame:
     """The first record of each listing that came late, and the last of each that left early."""
     listed = clean.where("listing_id IS NOT NULL")
-    lives = listed.groupBy("listing_id", "city").agg(
-        F.min("snapshot_date").alias("first_seen"), F.max("snapshot_date").alias("last_seen")
+    spans = listed.groupBy("city").agg(
+        F.min("snapshot_date").alias("opening"), F.max("snapshot_date").alias("closing")
     )
-    span = F.min("first_seen").alias("opening"), F.max("last_seen").alias("closing")
-    turns = (
-        with_group_totals(lives, ["city"], *span)
-        .selectExpr("*", "stack(2, true, first_seen, false, last_seen) AS (arrives, snapshot_date)")
-        .where("snapshot_date != if(arrives, opening, closing)")
+    record = F.struct("snapshot_date", "last_scraped", *_TRAITS, *_WORDING)
+    lives = listed.groupBy("listing_id", "city").agg(
+        F.min(record).alias("earliest"), F.max(record).alias("latest")
     )
-    record = f"""struct(last_scraped, host_id, latitude, longitude, room_type, accommodates,
-        {permit_number("license")} AS permit, {folded("listing_name")} AS title,
-        {folded("description")} AS description)"""
-    observation = ["listing_id", "city", "snapshot_date"]
     return written(
-        listed.join(turns, observation)
-        .groupBy(*observation, "first_seen", "arrives")
-        .agg(F.max(F.expr(record)).alias("record"))
-        .selectExpr("* EXCEPT (record)", "record.*")
+        lives.join(broadcast_if_small(spans), "city")
+        .selectExpr("*", "stack(2, true, earliest, false, latest) AS (arrives, record)")
+        .select("*", "record.*")
+        .where("snapshot_date != if(arrives, opening, closing)")
+        .selectExpr(
+            "listing_id",
+            *SNAPSHOT_KEY,
+            "earliest.snapshot_date AS first_seen",
+            "arrives",
+            *_TRAITS,
+            f"{permit_number('license')} AS permit",
+            f"{folded('listing_name')} AS title",
+            f"{folded('description')} AS description",
+        )
     )
 
 

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from lodgelens.functions.sql import literal
 
 TILES_PER_DEGREE = 4
-ITEMS_PER_CELL = 2
+# A cell is about this many typical items wide, but a lone speck does not shatter its whole tile.
+CELL_WIDTHS = 1.5
+MAX_CELLS_PER_ITEM = 8
 
 # More than the number of tiles around the globe.
 _SPAN = 400 * TILES_PER_DEGREE
@@ -29,18 +31,22 @@ class Grid:
     tiles: DataFrame
 
     @classmethod
-    def fit(cls, items: DataFrame, x: str, y: str) -> Grid:
-        """A grid with a few items per cell, given one position for each item."""
-        positions = items.selectExpr(f"inline(array(struct({x} AS x, {y} AS y)))")
-        counts = (
-            positions.where("abs(x) <= 180 AND abs(y) <= 90")
+    def fit(cls, items: DataFrame, x: str, y: str, width: str) -> Grid:
+        """A grid whose cells are a little wider than the typical item of their tile.
+
+        An item thus covers a few cells, however many others or copies of itself lie around it.
+        """
+        outlines = items.selectExpr(f"inline(array(struct({x} AS x, {y} AS y, {width} AS width)))")
+        by_width = f"-avg(log2(width * {CELL_WIDTHS * TILES_PER_DEGREE}))"
+        by_count = f"log2(count(*) * {MAX_CELLS_PER_ITEM}) / 2"
+        tiles = (
+            outlines.where("abs(x) <= 180 AND abs(y) <= 90 AND width > 0 AND width < 360")
             .groupBy(F.expr(_tile_id(_tile("x"), _tile("y"))).alias("_tile"))
-            .count()
+            .agg(F.expr(f"int(round(least({by_width}, {by_count})))").alias("halvings"))
+            .where("halvings > 0")
         )
         # A power of two, so that cell borders fall exactly on tile borders.
-        splits = f"shiftleft(1L, cast(round(log2(count / {ITEMS_PER_CELL}) / 2) AS int))"
-        crowded = counts.where(f"count > {2 * ITEMS_PER_CELL}")
-        return cls(crowded.selectExpr("_tile", f"{splits} AS _splits"))
+        return cls(tiles.selectExpr("_tile", "shiftleft(1L, halvings) AS _splits"))
 
     def place(self, points: DataFrame, x: str, y: str) -> DataFrame:
         """Add ``_cell``: the one cell that each point lies in."""

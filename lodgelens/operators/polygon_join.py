@@ -32,7 +32,7 @@ def with_edges(parsed: DataFrame) -> DataFrame:
 
 def grid_for(shapes: DataFrame) -> Grid:
     """A grid that suits the shapes in ``geometry_wkt``, found without parsing them."""
-    return Grid.fit(shapes, *wkt.first_vertex("geometry_wkt"))
+    return Grid.fit(shapes, *wkt.rough_outline("geometry_wkt"))
 
 
 @dataclass(frozen=True)

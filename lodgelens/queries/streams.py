@@ -39,7 +39,6 @@ def stream_silver_enrich(
     """Clean and enrich delivered records as they stream in, appending them to a silver table."""
     inputs, folder = Inputs(spark, data_dir), output_folder(spark, output_dir) / "delivered"
     geography, silver = inputs.geography().indexed(), Lake(folder).silver
-    silver.folder.create()
     replay(
         inputs.table("listing_deliveries"),
         lambda raw: [append_to_silver(raw, geography, silver, folder / "checkpoint")],

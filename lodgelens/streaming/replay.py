@@ -35,7 +35,7 @@ def replay(
     inbox.folder.create()
 
     names = [name for name in staged.names() if name.startswith("wave=")]
-    for arrivals in filter(None, (names[:1], names[1:])):
+    for arrivals in (names[:1], names[1:]):
         for name in arrivals:
             (staged / name).move_to(inbox.folder / name)
         for job in jobs(inbox.read_stream()):

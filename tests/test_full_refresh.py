@@ -35,13 +35,18 @@ def test_a_run_that_fails_in_gold_publishes_nothing_and_resumes_there(spark, ref
     assert not any(refresh.warehouse.has(name) for name in FACTS)
 
     silver_files = files_in(refresh.lake.silver.folder)
-    assert refresh.run() == ["fact_listing_summary", "publish"]
+    assert refresh.run() == [*FACTS, "publish"]
     assert refresh.run() == []
     assert files_in(refresh.lake.silver.folder) == silver_files
     counts = refresh.rows_per_city(two_tracts(spark).cities)
     assert_same_rows(counts, [("ashby", 3, 1, 1, 3), ("birkmoor", 0, 0, 0, 0)])
 
 
+def test_a_stop_within_gold_leaves_that_stage_unfinished(refresh):
+    assert refresh.run(stop_after="fact_neighborhood_month") == list(STEPS[:2])
+    assert refresh.record.names() == ["silver"]
+
+
 def test_a_step_that_fails_once_is_tried_again(refresh):
     outages = [OSError("storage is away")]
 
