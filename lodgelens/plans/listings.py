@@ -68,12 +68,16 @@ def rejected_listings(raw: DataFrame) -> DataFrame:
     return raw.where(f"NOT {HAS_USABLE_COORDINATES}").withColumn("reason", F.expr(reason))
 
 
+def observed_up_to(column: str) -> tuple[str, ...]:
+    """The first ``OBSERVED_COLUMNS``. Those after them cannot change which of their values win."""
+    return OBSERVED_COLUMNS[: OBSERVED_COLUMNS.index(column) + 1]
+
+
 def deduplicate(clean: DataFrame, columns: tuple[str, ...] = OBSERVED_COLUMNS) -> DataFrame:
-    """One *observation* per city, snapshot and listing: of its ``copies``, the one that is greatest
-    in ``columns``, which is the last fetched.
+    """One *observation* per city, snapshot and listing: the last fetched of its ``copies``.
 
-    A maximum is combined map-side, so a record repeated a billion times costs no more to shuffle
-    than any other.
+    That is the record with the greatest ``columns``. A maximum is combined map-side, so a record
+    repeated a billion times costs no more to shuffle than any other.
     """
     # Spark sorts for this aggregate, and does so fastest when the first key tells most rows apart.
     return (

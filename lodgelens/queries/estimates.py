@@ -12,20 +12,31 @@ from lodgelens.storage.scratch import checkpointed, output_folder
 def approx_market_counts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store a sketch per snapshot, and estimate distinct listings and hosts at every level."""
+    """Store a sketch per snapshot, and estimate distinct listings and hosts at every level.
+
+    One row per snapshot, per city and for the market. The stored sketches can be combined again
+    without the records.
+    """
     sketches = estimates.snapshot_sketches(Inputs(spark, data_dir).clean())
     return estimates.market_counts(store(sketches, output_folder(spark, output_dir) / "sketches"))
 
 
 def approx_revenue_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The revenue distribution per city, month and room type."""
+    """The revenue distribution per city, month and room type.
+
+    Each quantile is one of the group's own values, off by at most 0.05 percent in rank.
+    """
     return estimates.revenue_quantiles(Inputs(spark, data_dir).clean())
 
 
 def approx_income_tiers(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Write the listings' analysis columns with an income tier, and report the tiers per city."""
+    """Write the listings' analysis columns with an income tier, and report the tiers per city.
+
+    Two approximate cut points per city replace the ranking of its rows, so equal incomes always
+    share a tier.
+    """
     columns = [*FACT_INPUTS["fact_listing_summary"], "host_id", "tract_geoid", "median_income"]
     silver = Inputs(spark, data_dir).silver().select(*columns)
     tiered = estimates.with_listing_tiers(checkpointed(silver))
@@ -33,5 +44,8 @@ def approx_income_tiers(
 
 
 def approx_dominant_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hosts behind at least one percent of a city's listing records."""
+    """The hosts behind at least one percent of a city's listing records.
+
+    One row per city and such host, from a sketch of fixed size instead of a count for every host.
+    """
     return estimates.dominant_hosts(Inputs(spark, data_dir).clean())

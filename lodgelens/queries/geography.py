@@ -19,7 +19,11 @@ log = logging.getLogger(__name__)
 def tract_shapefile_read(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Decode binary shapefiles into a table of tracts, and list the damaged pairs in another."""
+    """Decode binary shapefiles into a table of tracts, and list the damaged pairs in another.
+
+    One row per shape. A pair of files is taken whole or not at all, and a damaged one does not stop
+    the job.
+    """
     folder = output_folder(spark, output_dir)
     pairs = spread(Inputs(spark, data_dir).table("tract_shapefiles"))
     decoded = checkpointed(decode_shapefiles(pairs))
@@ -34,40 +38,64 @@ def tract_shapefile_read(
 
 
 def tract_polygons(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validate each tract's geometry text, and give its pieces, holes, bounds and area."""
+    """Validate each tract's geometry text, and give its pieces, holes, bounds and area.
+
+    One row per shape, with a ``status`` of 'ok', 'empty' or 'unreadable'. Areas are in square
+    degrees.
+    """
     return tracts.describe_polygons(Inputs(spark, data_dir).table("tract_shapes"))
 
 
 def tract_adjacency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pairs of tracts that border each other."""
+    """The pairs of tracts that border each other.
+
+    One row per pair with a segment in common; a shared corner is not enough.
+    """
     return tracts.adjacency(Inputs(spark, data_dir).table("tract_shapes"))
 
 
 def tract_bbox_prefilter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tracts of a state that reach the bounding box of a city's listings."""
+    """The tracts of a state that reach the bounding box of a city's listings.
+
+    One row per city and tract whose bounds reach the box; ``intersects`` tells if the shape itself
+    does.
+    """
     inputs = Inputs(spark, data_dir)
     return placement.tracts_in_city_box(inputs.clean(), inputs.geography())
 
 
 def tract_edition_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The listings that a boundary update moves from one tract to another."""
+    """The listings that a boundary update moves from one tract to another.
+
+    One row per city and pair of prior and current tract, to tell a redrawn border from a change in
+    the market.
+    """
     inputs = Inputs(spark, data_dir)
     return placement.edition_changes(inputs.clean(), inputs.geography())
 
 
 def nearest_tract_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The nearest tract for the locations that none contains, such as on borders or offshore."""
+    """The nearest tract for the locations that none contains, such as on borders or offshore.
+
+    One row per such location; the tract is null if none is within 0.005 degrees.
+    """
     inputs = Inputs(spark, data_dir)
     return placement.nearest_tracts(inputs.clean(), inputs.geography())
 
 
 def neighborhood_tract_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Listing-weighted links between neighbourhoods and tracts."""
+    """Listing-weighted links between neighbourhoods and tracts.
+
+    One row per pair, with the shares that carry a figure from either geography to the other.
+    """
     return placement.crosswalk(Inputs(spark, data_dir).silver())
 
 
 def tract_supply_density(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Listings per square kilometre in every tract, at each city's latest snapshot."""
+    """Listings per square kilometre in every tract, at each city's latest snapshot.
+
+    One row per city and tract with listings, beside the tract's land area and income.
+    """
     inputs = Inputs(spark, data_dir)
     geography = inputs.geography()
     latest_silver = enrich(at_latest_snapshot(inputs.clean()), geography)
@@ -75,28 +103,47 @@ def tract_supply_density(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dense_tract_regions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Contiguous regions of tracts with dense rental supply."""
+    """Contiguous regions of tracts with dense rental supply.
+
+    One row per tract with at least 25 listings per km², naming its region, for rules that apply by
+    zone.
+    """
     density = tract_supply_density(spark, data_dir)
     return placement.dense_regions(density, Inputs(spark, data_dir).geography())
 
 
 def tract_income_fill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current tracts, with withheld incomes filled in from bordering tracts."""
+    """The current tracts, with withheld incomes filled in from bordering tracts.
+
+    One row per tract. ``fill_round`` tells how far the value had to travel, and so how much to
+    trust it.
+    """
     geography = Inputs(spark, data_dir).geography()
     shapes = geography.shapes.join(geography.cities, "shape_set", "left_semi")
     return income.fill_from_neighbours(shapes, income.clean_income(geography.income_lines))
 
 
 def competitors_nearby(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every current listing, the other listings within 500 metres."""
+    """For every current listing, the other listings within 500 metres.
+
+    A measure of saturation that does not depend on where neighbourhood borders run.
+    """
     return neighbours.competitors(Inputs(spark, data_dir).current())
 
 
 def comparable_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every current listing, its five nearest comparable listings and their revenue."""
+    """For every current listing, its five nearest comparable listings and their revenue.
+
+    Up to five rows per listing: those of its room type within a kilometre that report a revenue, as
+    a benchmark.
+    """
     return neighbours.comparables(Inputs(spark, data_dir).current())
 
 
 def listing_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Dense clusters of current listings, regardless of neighbourhood or tract borders."""
+    """Dense clusters of current listings, regardless of neighbourhood or tract borders.
+
+    One row per current listing. A hotspot grows from listings that have at least eight within 150
+    metres.
+    """
     return hotspots.find_hotspots(Inputs(spark, data_dir).current())

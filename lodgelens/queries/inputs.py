@@ -27,8 +27,8 @@ class Inputs:
     def clean(self) -> DataFrame:
         return listings.clean_listings(self.table("listings_raw"))
 
-    def observations(self) -> DataFrame:
-        return listings.deduplicate(self.clean())
+    def observations(self, up_to: str = listings.OBSERVED_COLUMNS[-1]) -> DataFrame:
+        return listings.deduplicate(self.clean(), listings.observed_up_to(up_to))
 
     def current(self) -> DataFrame:
         return listings.current_listings(self.clean())

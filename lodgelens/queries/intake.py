@@ -11,57 +11,95 @@ from lodgelens.storage.scratch import output_folder
 
 
 def bronze_csv_read(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Lay the listing files out as gzip CSV and read them, each by its own header, as text."""
+    """Lay the listing files out as gzip CSV and read them, each by its own header, as text.
+
+    One row per record, tagged with its file and snapshot. A column that a file lacks is null, and
+    nothing is typed or dropped yet.
+    """
     landing = output_folder(spark, output_dir) / "landing"
     land_listing_files(Inputs(spark, data_dir).table("listing_files"), landing)
     return read_listing_files(landing).selectExpr(*BRONZE)
 
 
 def bronze_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The missing, moved and unknown columns in the headers of each snapshot's files."""
+    """The missing, moved and unknown columns in the headers of each snapshot's files.
+
+    One row per snapshot and column name. Run it before a load, since a renamed column would
+    otherwise just come out null.
+    """
     return intake.schema_drift(Inputs(spark, data_dir).table("listing_files"))
 
 
 def manifest_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The expected snapshots against those that are loaded, delivered or waiting as files."""
+    """The expected snapshots against those that are loaded, delivered or waiting as files.
+
+    One row per snapshot that any table knows, so that a missing or unexpected one shows before a
+    run starts.
+    """
     tables = ("snapshot_manifest", "listings_raw", "listing_deliveries", "listing_files")
     return intake.manifest_coverage(*map(Inputs(spark, data_dir).table, tables))
 
 
 def listings_clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed listing records that have usable coordinates."""
+    """The typed listing records that have usable coordinates.
+
+    One row per such record, repeats included. Text that is no plain number becomes null;
+    implausible numbers stay.
+    """
     return Inputs(spark, data_dir).clean()
 
 
 def listing_rejects(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Quarantine the records that cleaning drops, whole, and list each with its reason."""
+    """Quarantine the records that cleaning drops, whole, and list each with its reason.
+
+    One row per dropped record; with ``listings_clean`` they add up to the raw table.
+    """
     rejected = listings.rejected_listings(Inputs(spark, data_dir).table("listings_raw"))
     quarantined = store(rejected, output_folder(spark, output_dir) / "quarantine")
     return quarantined.select("id", "city", "snapshot_date", "latitude", "longitude", "reason")
 
 
 def listing_parse_failures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per snapshot and numeric column, the values that are absent or cannot be read."""
+    """Per snapshot and numeric column, the values that are absent or cannot be read.
+
+    Cleaning turns both into nulls without a word; this tells them apart and gives an example of the
+    unreadable ones.
+    """
     return intake.parse_failures(Inputs(spark, data_dir).table("listings_raw"))
 
 
 def listing_snapshots_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per city, snapshot and listing, however often it was fetched."""
+    """One row per city, snapshot and listing, however often it was fetched.
+
+    The last fetch stands, whole, and ``copies`` counts the records behind it. Reports that follow
+    single listings start from these rows.
+    """
     return Inputs(spark, data_dir).observations()
 
 
 def neighbourhood_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The spellings that split a neighbourhood in the facts, each with the preferred one."""
+    """The spellings that split a neighbourhood in the facts, each with the preferred one.
+
+    One row per city and spelling. The facts group by exact text, so variants in case or padding
+    count as separate neighbourhoods there.
+    """
     return listings.neighbourhood_spellings(Inputs(spark, data_dir).clean())
 
 
 def tract_income_clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The census income lines as a tract id and a numeric median income."""
+    """The census income lines as a tract id and a numeric median income.
+
+    One row per line about a tract. A top-coded income keeps its number, and a withheld one is null.
+    """
     return income.clean_income(Inputs(spark, data_dir).table("tract_income_raw"))
 
 
 def redelivery_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each delivery changes against the edition of the snapshot that it replaces."""
+    """What each delivery changes against the edition of the snapshot that it replaces.
+
+    One row per delivery and snapshot, counting the listings that it adds, removes, changes and
+    leaves alone.
+    """
     inputs = Inputs(spark, data_dir)
     delivered = listings.clean_listings(inputs.table("listing_deliveries"))
     return intake.redelivery_diff(inputs.clean(), delivered)

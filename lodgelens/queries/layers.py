@@ -20,21 +20,33 @@ from lodgelens.storage.warehouse import Warehouse
 def silver_listings_enriched(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Clean the loaded records, add tract and income, and write the partitioned silver table."""
+    """Clean the loaded records, add tract and income, and write the partitioned silver table.
+
+    One row per usable record and containing tract. Only the snapshots in the input are replaced, so
+    the job can be repeated.
+    """
     return _lake_with_silver(Inputs(spark, data_dir), output_dir).silver.read().selectExpr(*SILVER)
 
 
 def silver_from_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Build the silver table from the CSV files of the snapshots in the manifest."""
+    """Build the silver table from the CSV files of the snapshots in the manifest.
+
+    The rows are those that ``silver_listings_enriched`` would give for the files' records. Columns
+    unknown to the schema are stored too.
+    """
     inputs, lake = Inputs(spark, data_dir), Lake(output_folder(spark, output_dir))
     lake.build_silver(_listed_file_records(inputs, lake.folder), inputs.geography())
     return lake.silver.read().selectExpr(*SILVER)
 
 
 def gold_build(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the three facts from the stored silver table, and report their control totals."""
+    """Write the three facts from the stored silver table, and report their control totals.
+
+    One row per fact and city, counted from the written folders, so that the facts can be held
+    against each other.
+    """
     lake = _lake_with_silver(Inputs(spark, data_dir), output_dir)
     lake.build_gold()
     return lake.control_totals()
@@ -43,28 +55,42 @@ def gold_build(spark: SparkSession, data_dir: str, output_dir: str | None = None
 def fact_neighborhood_month(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Write supply, demand and income per neighbourhood and month."""
+    """Write supply, demand and income per neighbourhood and month.
+
+    Listings count once per month, while sums and means run over all rows. Partitioned by city and
+    year.
+    """
     return _write_fact(Inputs(spark, data_dir), "fact_neighborhood_month", output_dir)
 
 
 def fact_host_summary(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Write host counts and host sizes per neighbourhood."""
+    """Write host counts and host sizes per neighbourhood.
+
+    One row per city and neighbourhood over all snapshots. A host's size is its listings in the
+    whole market.
+    """
     return _write_fact(Inputs(spark, data_dir), "fact_host_summary", output_dir)
 
 
 def fact_listing_summary(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Write the analysis columns of every listing observation."""
+    """Write the analysis columns of every listing observation.
+
+    One row per silver row, without the free text. Partitioned by city and year.
+    """
     return _write_fact(Inputs(spark, data_dir), "fact_listing_summary", output_dir)
 
 
 def warehouse_publish(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, database: str | None = None
 ) -> DataFrame:
-    """Load the three gold folders into catalog tables with upper-case names; report each load."""
+    """Load the three gold folders into catalog tables with upper-case names; report each load.
+
+    One row per table. The job fails if a table does not end up with as many rows as its folder.
+    """
     lake = Lake(output_folder(spark, output_dir))
     facts = Inputs(spark, data_dir).facts(*FACTS)
     concurrently(spark, lambda name: lake.fact(name).replace(facts[name]), facts)
@@ -74,21 +100,31 @@ def warehouse_publish(
 def fact_neighborhood_all(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Keep a neighbourhood table per city, and combine them into one tagged with city codes."""
+    """Keep a neighbourhood table per city, and combine them into one tagged with city codes.
+
+    Returns ``FACT_NEIGHBORHOOD_ALL``. The per-city tables let a team be given just its own city.
+    """
     return _across_cities(Inputs(spark, data_dir), "fact_neighborhood_month", output_dir)
 
 
 def fact_listing_all(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Keep a listing table per city, and combine them into one tagged with city codes."""
+    """Keep a listing table per city, and combine them into one tagged with city codes.
+
+    Returns ``FACT_LISTING_ALL``, which has as many rows as the listing fact.
+    """
     return _across_cities(Inputs(spark, data_dir), "fact_listing_summary", output_dir)
 
 
 def full_refresh_run(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, database: str | None = None
 ) -> DataFrame:
-    """Run silver, gold, publishing and the marts for the listed snapshots; count what was built."""
+    """Run silver, gold, publishing and the marts for the listed snapshots; count what was built.
+
+    One row per folder, table and view. Both the loaded records and the listing files are read. A
+    step that fails is tried once more.
+    """
     inputs, folder = Inputs(spark, data_dir), output_folder(spark, output_dir)
 
     def read_sources() -> tuple[DataFrame, Geography]:
@@ -105,7 +141,11 @@ def full_refresh_run(
 def resume_after_stop(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Rehearse a recovery: stop a run after its first fact, restart it, and count rows per city."""
+    """Rehearse a recovery: stop a run after its first fact, restart it, and count rows per city.
+
+    The restart leaves the finished silver table alone and builds gold anew, so the counts equal
+    those of an unbroken run.
+    """
     inputs, folder = Inputs(spark, data_dir), output_folder(spark, output_dir)
     refresh = FullRefresh(
         lambda: (inputs.table("listings_raw"), inputs.geography()),

@@ -7,55 +7,95 @@ from lodgelens.queries.inputs import Inputs
 
 
 def host_portfolios(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The size and reach of every host."""
+    """The size and reach of every host.
+
+    One row per host: its listings, cities and neighbourhoods, and when it was first and last seen.
+    """
     return hosts.portfolios(Inputs(spark, data_dir).clean())
 
 
 def host_local_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Market concentration per neighbourhood and snapshot, by the listings hosts have there."""
-    return hosts.local_concentration(Inputs(spark, data_dir).observations())
+    """Market concentration per neighbourhood and snapshot, by the listings hosts have there.
+
+    Gives the top host's share, the Herfindahl index, and the share of hosts with several listings.
+    """
+    observations = Inputs(spark, data_dir).observations(up_to="neighbourhood_cleansed")
+    return hosts.local_concentration(observations)
 
 
 def host_operator_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The operators behind host accounts that share listings or permits."""
+    """The operators behind host accounts that share listings or permits.
+
+    One row per host. Splitting a portfolio over accounts hides it from counts per host, but not
+    from this.
+    """
     return hosts.operator_groups(Inputs(spark, data_dir).clean())
 
 
 def listing_churn(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Supply growth between snapshots as new, kept, returned and departed listings."""
+    """Supply growth between snapshots as new, kept, returned and departed listings.
+
+    One row per snapshot. A level total can hide a large turnover.
+    """
     return lifecycle.churn(Inputs(spark, data_dir).observations())
 
 
 def listing_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long each cohort of newly seen listings stays on offer."""
-    return lifecycle.cohort_retention(Inputs(spark, data_dir).observations())
+    """How long each cohort of newly seen listings stays on offer.
+
+    One row per city, first snapshot, room type and later snapshot; a listing counts again after a
+    pause.
+    """
+    return lifecycle.cohort_retention(Inputs(spark, data_dir).observations(up_to="room_type"))
 
 
 def review_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The reviews gained between snapshots, per neighbourhood."""
-    return lifecycle.review_velocity(Inputs(spark, data_dir).observations())
+    """The reviews gained between snapshots, per neighbourhood.
+
+    Review totals mostly reflect a listing's age, whereas their growth reflects present demand.
+    """
+    observations = Inputs(spark, data_dir).observations(up_to="number_of_reviews")
+    return lifecycle.review_velocity(observations)
 
 
 def same_listing_revenue_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Year-over-year revenue growth of the listings present in both years."""
+    """Year-over-year revenue growth of the listings present in both years.
+
+    One row per neighbourhood and month. Unlike a change in the average, it is not moved by listings
+    that come and go.
+    """
     return revenue.same_listing_growth(Inputs(spark, data_dir).observations())
 
 
 def revenue_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The implausibly high revenues that distort the marts' averages."""
+    """The implausibly high revenues that distort the marts' averages.
+
+    One row per observation more than three interquartile ranges above the upper quartile of its
+    city, snapshot and room type.
+    """
     return revenue.outliers(Inputs(spark, data_dir).observations())
 
 
 def top_earning_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five highest-earning current listings of every neighbourhood."""
+    """The five highest-earning current listings of every neighbourhood.
+
+    Each comes with its share of all that the neighbourhood earns.
+    """
     return revenue.top_earners(Inputs(spark, data_dir).current())
 
 
 def nightly_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How the nightly prices of the same listings move over time, per city and room type."""
+    """How the nightly prices of the same listings move over time, per city and room type.
+
+    One row per snapshot, with the change since the previous one and an index that starts at 100.
+    """
     return prices.price_index(Inputs(spark, data_dir).clean())
 
 
 def permit_compliance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each neighbourhood's current short-stay listings with an own, a shared or no permit."""
+    """Each neighbourhood's current short-stay listings with an own, a shared or no permit.
+
+    One row per neighbourhood, with the revenue earned without a permit, to show where enforcement
+    matters most.
+    """
     return permits.compliance(Inputs(spark, data_dir).clean())

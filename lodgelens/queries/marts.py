@@ -16,49 +16,74 @@ from lodgelens.storage.warehouse import Warehouse
 def vw_market_health(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Neighbourhood-month measures with a low, mid or high income tier within the city."""
+    """Neighbourhood-month measures with a low, mid or high income tier within the city.
+
+    The tiers cut all of a city's rows into three runs of equal length; rows without an income come
+    last.
+    """
     return _view(Inputs(spark, data_dir), "vw_market_health", output_dir)
 
 
 def vw_price_supply_trends(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Supply, revenue and listing growth by neighbourhood, room type and month."""
+    """Supply, revenue and listing growth by neighbourhood, room type and month.
+
+    The median is exact. Growth compares with the previous month that has a row, however long ago.
+    """
     return _view(Inputs(spark, data_dir), "vw_price_supply_trends", output_dir)
 
 
 def vw_roomtype_by_income(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Room type performance per neighbourhood, with its latest income and tier."""
+    """Room type performance per neighbourhood, with its latest income and tier.
+
+    One row per city, neighbourhood and room type over all months, to show what kind of home works
+    where.
+    """
     return _view(Inputs(spark, data_dir), "vw_roomtype_by_income", output_dir)
 
 
 def vw_income_tier_comparison(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Listings, reviews and occupancy across income tiers, per city and month."""
+    """Listings, reviews and occupancy across income tiers, per city and month.
+
+    The tiers are those of ``vw_market_health``, so a city's three add up to its monthly totals.
+    """
     return _view(Inputs(spark, data_dir), "vw_income_tier_comparison", output_dir)
 
 
 def vw_host_concentration(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """The largest host's share and a concentration risk flag per neighbourhood."""
+    """The largest host's share and a concentration risk flag per neighbourhood.
+
+    Host sizes span the market, so a share can exceed 1; ``host_local_concentration`` has the purely
+    local view.
+    """
     return _view(Inputs(spark, data_dir), "vw_host_concentration", output_dir)
 
 
 def vw_saturation_risk(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """The neighbourhoods whose latest supply is above, and demand below, their city's average."""
+    """The neighbourhoods whose latest supply is above, and demand below, their city's average.
+
+    One row per neighbourhood at its own latest month: 'High Risk' for both signs, 'Medium Risk' for
+    high supply alone.
+    """
     return _view(Inputs(spark, data_dir), "vw_saturation_risk", output_dir)
 
 
 def dashboard_extract(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Write one wide row per neighbourhood: saturation, concentration and the main room type."""
+    """Write one wide row per neighbourhood: saturation, concentration and the main room type.
+
+    It replaces the previous extract, and spares the dashboard from joining three marts.
+    """
     facts = Inputs(spark, data_dir).facts(*FACTS)
     for name in ("fact_neighborhood_month", "fact_host_summary"):
         facts[name] = checkpointed(facts[name])
@@ -68,19 +93,31 @@ def dashboard_extract(
 
 
 def saturation_risk_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The saturation flag as it would have stood after every month."""
+    """The saturation flag as it would have stood after every month.
+
+    One row per neighbourhood and month, beside the flag before, to show when an area became
+    oversupplied.
+    """
     fact = checkpointed(Inputs(spark, data_dir).fact("fact_neighborhood_month"))
     return dashboard.saturation_history(fact)
 
 
 def income_tier_migration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often neighbourhoods move between income tiers from one period to the next."""
+    """How often neighbourhoods move between income tiers from one period to the next.
+
+    One row per city and pair of tiers. Many moves mean that the tiers are too unstable to compare
+    over time.
+    """
     fact = checkpointed(Inputs(spark, data_dir).fact("fact_neighborhood_month"))
     return dashboard.tier_migration(mart("vw_market_health", {"fact_neighborhood_month": fact}))
 
 
 def market_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly drill-down totals by neighbourhood, city and market, with and without room type."""
+    """Monthly drill-down totals by neighbourhood, city and market, with and without room type.
+
+    ``area_level`` and ``all_room_types`` tell a total from a group whose name really is null.
+    Distinct counts are exact at every level.
+    """
     return dashboard.market_rollup(Inputs(spark, data_dir).silver())
 
 

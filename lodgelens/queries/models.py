@@ -17,7 +17,11 @@ log = logging.getLogger(__name__)
 
 
 def revenue_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Learn yearly revenue from listing traits, and estimate it for all current listings."""
+    """Learn yearly revenue from listing traits, and estimate it for all current listings.
+
+    One row per listing, also where no revenue is reported. The model is saved, with its error on
+    held-out listings beside a baseline.
+    """
     folder = output_folder(spark, output_dir) / "revenue_model"
     listings = checkpointed(revenue.with_split(Inputs(spark, data_dir).current()))
     trained = revenue.train(listings, folder / "model")
@@ -27,7 +31,11 @@ def revenue_model(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 
 def delisting_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Learn which listings will be gone by the next snapshot, and score every observation."""
+    """Learn which listings will be gone by the next snapshot, and score every observation.
+
+    Features look only backwards in time. The model is saved, with its ranking quality on each
+    city's last complete step.
+    """
     folder = output_folder(spark, output_dir) / "delisting_model"
     listings = delisting.with_outcomes(Inputs(spark, data_dir).observations())
     trained = delisting.train(listings, folder / "model")
@@ -39,34 +47,54 @@ def delisting_model(spark: SparkSession, data_dir: str, output_dir: str | None =
 def neighborhood_segments(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Cluster the neighbourhoods of all cities into five market segments."""
+    """Cluster the neighbourhoods of all cities into five market segments.
+
+    One row per neighbourhood, grouped by its latest supply, demand, availability and income.
+    Centres and scaling are saved.
+    """
     latest = latest_months(Inputs(spark, data_dir).fact("fact_neighborhood_month"))
     return segments.segment_neighbourhoods(latest, output_folder(spark, output_dir) / "segments")
 
 
 def income_market_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How tract income correlates with occupancy, revenue and reviews, per city and snapshot."""
+    """How tract income correlates with occupancy, revenue and reviews, per city and snapshot.
+
+    A correlation is null where it is not defined.
+    """
     return income_effects.income_correlations(Inputs(spark, data_dir).silver())
 
 
 def occupancy_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per city, how occupancy depends on income, capacity and room type, the others held equal."""
+    """Per city, how occupancy depends on income, capacity and room type, the others held equal.
+
+    One row per city with the least-squares coefficients, which are null if they are not unique.
+    """
     return income_effects.occupancy_regression(Inputs(spark, data_dir).silver())
 
 
 def supply_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each neighbourhood's listing count and occupancy at the next snapshot, with an 80% range."""
+    """Each neighbourhood's listing count and occupancy at the next snapshot, with an 80% range.
+
+    One row per neighbourhood that is on offer at its city's latest month.
+    """
     fact = checkpointed(Inputs(spark, data_dir).fact("fact_neighborhood_month"))
     return forecast.forecast_supply(fact)
 
 
 def relisted_listing_match(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The homes that came back under a new listing id, with the evidence for each."""
+    """The homes that came back under a new listing id, with the evidence for each.
+
+    One row per new id that continues a departed one nearby, judged by wording, host, permit and
+    layout.
+    """
     return relisting.match_relistings(Inputs(spark, data_dir).clean())
 
 
 def home_churn(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Churn counted by home rather than by listing id, so that a relisting is not new supply."""
+    """Churn counted by home rather than by listing id, so that a relisting is not new supply.
+
+    The columns are those of ``listing_churn``, after ids are merged by ``relisted_listing_match``.
+    """
     inputs = Inputs(spark, data_dir)
     matches = relisting.match_relistings(inputs.clean())
     return lifecycle.churn(relisting.under_home_ids(inputs.observations(), matches))

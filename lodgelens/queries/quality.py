@@ -10,49 +10,76 @@ from lodgelens.storage.scratch import checkpointed
 
 
 def dq_listing_null_percent(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The percentage of nulls in ten columns of each city's listing fact."""
+    """The percentage of nulls in ten columns of each city's listing fact.
+
+    One row per city, rounded to two decimals. Values that could not be read count as null.
+    """
     return quality.listing_null_percent(Inputs(spark, data_dir).fact("fact_listing_summary"))
 
 
 def dq_listing_rows_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Listing fact rows per month, to spot missing or doubled loads."""
+    """Listing fact rows per month, to spot missing or doubled loads.
+
+    One row per year and month over all cities, in time order.
+    """
     return quality.listing_rows_per_month(Inputs(spark, data_dir).fact("fact_listing_summary"))
 
 
 def dq_listing_month_uniqueness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All rows of the listing fact against its distinct listing-months."""
+    """All rows of the listing fact against its distinct listing-months.
+
+    A single row. The gap between the counts is what repeated records and double snapshots add.
+    """
     return quality.listing_month_uniqueness(Inputs(spark, data_dir).fact("fact_listing_summary"))
 
 
 def dq_neighborhood_null_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fraction of nulls in nine columns of the neighbourhood-month fact."""
+    """The fraction of nulls in nine columns of the neighbourhood-month fact.
+
+    A single row; the fractions run from 0 to 1 and are null for an empty fact.
+    """
     return quality.neighborhood_null_share(Inputs(spark, data_dir).fact("fact_neighborhood_month"))
 
 
 def dq_host_null_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fraction of nulls in the six columns of the host fact."""
+    """The fraction of nulls in the six columns of the host fact.
+
+    A single row; the fractions run from 0 to 1 and are null for an empty fact.
+    """
     return quality.host_null_share(Inputs(spark, data_dir).fact("fact_host_summary"))
 
 
 def dq_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every key that occurs more than once in any of the three facts."""
+    """Every key that occurs more than once in any of the three facts.
+
+    Repeats in the listing fact mirror the input. Any in the other two mean a faulty load.
+    """
     return quality.duplicate_keys(Inputs(spark, data_dir).facts(*FACTS))
 
 
 def dq_rows_per_city(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Neighbourhood-months and neighbourhoods per city, to spot a missing or thin city."""
+    """Neighbourhood-months and neighbourhoods per city, to spot a missing or thin city.
+
+    One row per city that has facts.
+    """
     facts = Inputs(spark, data_dir).facts("fact_neighborhood_month", "fact_host_summary")
     return quality.rows_per_city(*facts.values())
 
 
 def dq_value_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The extremes of occupancy, host count, listing total and listings per host."""
+    """The extremes of occupancy, host count, listing total and listings per host.
+
+    A single row, in which an impossible value stands out.
+    """
     facts = Inputs(spark, data_dir).facts("fact_neighborhood_month", "fact_host_summary")
     return quality.value_ranges(*facts.values())
 
 
 def dq_listings_per_host_recheck(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored listings per host beside a recomputed figure. Twenty rows also go to the log."""
+    """The stored listings per host beside a recomputed figure. Twenty rows also go to the log.
+
+    One row per neighbourhood. The figures differ where hosts have listings elsewhere too.
+    """
     host_summary = Inputs(spark, data_dir).fact("fact_host_summary")
     compared = checkpointed(quality.listings_per_host_recheck(host_summary))
     preview("listings per host", compared, 20)
@@ -60,12 +87,19 @@ def dq_listings_per_host_recheck(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def dq_layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Account for every record between raw and silver, per snapshot."""
+    """Account for every record between raw and silver, per snapshot.
+
+    Silver rows equal raw rows less the dropped plus those that joins multiplied. Rows without a
+    tract or an income are counted too.
+    """
     inputs = Inputs(spark, data_dir)
     raw, cities = inputs.table("listings_raw"), inputs.table("city_sources")
     return quality.layer_reconciliation(raw, inputs.silver(), cities)
 
 
 def dq_value_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each measure's distribution moves between snapshots, to spot a changed source."""
+    """How far each measure's distribution moves between snapshots, to spot a changed source.
+
+    One row per snapshot and column, from each city's second snapshot on.
+    """
     return drift.value_drift(Inputs(spark, data_dir).clean())

@@ -26,7 +26,11 @@ _TEXT_COLUMNS = ("listing_name", "description", "last_scraped", "price", "licens
 def stream_file_ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Load each arriving CSV file into the bronze table exactly once, and return the ledger."""
+    """Load each arriving CSV file into the bronze table exactly once, and return the ledger.
+
+    One row per file: 'loaded', 'empty', or 'unlisted' and set aside because the manifest lacks its
+    snapshot.
+    """
     inputs, folder = Inputs(spark, data_dir), output_folder(spark, output_dir) / "file_ingest"
     ingest = FileIngest(folder, inputs.table("snapshot_manifest"))
     replay(inputs.table("listing_files"), lambda files: [ingest.writer(files)], folder / "replay")
@@ -36,7 +40,10 @@ def stream_file_ingest(
 def stream_silver_enrich(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Clean and enrich delivered records as they stream in, appending them to a silver table."""
+    """Clean and enrich delivered records as they stream in, appending them to a silver table.
+
+    Every delivery stays, superseded ones too, and each record is written exactly once.
+    """
     inputs, folder = Inputs(spark, data_dir), output_folder(spark, output_dir) / "delivered"
     geography, silver = inputs.geography().indexed(), Lake(folder).silver
     replay(
@@ -61,7 +68,10 @@ def stream_silver_enrich(
 def stream_neighborhood_month(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Keep the neighbourhood-month fact current while listing records stream in."""
+    """Keep the neighbourhood-month fact current while listing records stream in.
+
+    The final table equals ``fact_neighborhood_month``, however late a record comes.
+    """
     inputs = Inputs(spark, data_dir)
     folder = output_folder(spark, output_dir) / "neighborhood_month"
     geography = inputs.geography().indexed()
@@ -77,7 +87,10 @@ def stream_neighborhood_month(
 def stream_listing_state(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Track when each listing was seen and the reviews it gained, over out-of-order records."""
+    """Track when each listing was seen and the reviews it gained, over out-of-order records.
+
+    One row per city and listing.
+    """
     return _keep_current(
         Inputs(spark, data_dir).table("listings_raw"),
         lambda raw: running_totals.listing_state(clean_listings(raw)),
@@ -89,7 +102,10 @@ def stream_listing_state(
 def stream_delivery_monitor(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Watch the volume and the faults of incoming deliveries in 15-minute windows."""
+    """Watch the volume and the faults of incoming deliveries in 15-minute windows.
+
+    One row per delivery, city and window. A late record still counts in its own window.
+    """
     return _keep_current(
         Inputs(spark, data_dir).table("listing_deliveries"),
         running_totals.delivery_quality,
