@@ -45,13 +45,13 @@ def strictly_contains(edge_array: str, x: str, y: str) -> str:
 
     A ray runs east from the point. Each crossing toggles the tag of the edge's piece, so the tags
     cancel out unless some piece was crossed an odd number of times. Touching an edge turns the
-    running value into null, which it stays.
+    running value into null, which it stays. Most edges are settled by their box alone.
     """
     return f"""coalesce(aggregate({edge_array}, 0L, (entered, e) -> CASE
-        WHEN {y} < e.y1 OR {y} > e.y2 THEN entered
+        WHEN {y} < e.y1 OR {y} > e.y2 OR {x} > greatest(e.x1, e.x2) THEN entered
+        WHEN {x} < least(e.x1, e.x2) THEN if({y} < e.y2, entered ^ e.piece, entered)
+        WHEN {_side(x, y)} = 0 THEN NULL
         WHEN {y} < e.y2 AND {_side(x, y)} > 0 THEN entered ^ e.piece
-        WHEN {x} >= least(e.x1, e.x2) AND {x} <= greatest(e.x1, e.x2) AND {_side(x, y)} = 0
-            THEN NULL
         ELSE entered END) != 0, false)"""
 
 

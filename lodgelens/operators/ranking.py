@@ -27,6 +27,7 @@ def ntile_sql(
     That window would sort each group in a single task. Here, keys picked by their hash cut the sort
     order into at most ``2 ** range_bits`` ranges of similar size, even where the leading values
     tie. Rows are numbered within their range and then shifted by the size of the ranges before it.
+    That is a left join on a unique key, so Catalyst skips it all for a query that ignores the tile.
     """
     ordering = [f"{column} IS NULL, {column}" for column in order_by]
     strides = ", ".join(str(2**bit) for bit in reversed(range(range_bits)))
@@ -42,24 +43,25 @@ def ntile_sql(
             SELECT _key FROM keyed ORDER BY xxhash64(_key), _key LIMIT {2**range_bits - 1}
         ), ranged AS (
             SELECT * EXCEPT (_splitters),
-                   aggregate(array({strides}), 0, (passed, stride) ->
+                   struct({group} AS owner, aggregate(array({strides}), 0, (passed, stride) ->
                        if(get(_splitters, passed + stride - 1) <= _key, passed + stride, passed)
-                   ) AS _range
+                   ) AS number) AS _range
             FROM (SELECT *, (SELECT sort_array(collect_list(_key)) FROM splitters) AS _splitters
                   FROM keyed)
         ), offsets AS (
-            SELECT {group} AS _group, _range AS _offset_range,
-                   sum(count(*)) OVER (PARTITION BY {group} ORDER BY _range) - count(*) AS _before,
-                   sum(count(*)) OVER (PARTITION BY {group}) AS _size
-            FROM ranged
-            GROUP BY {group}, _range
+            SELECT _range,
+                   sum(_rows) OVER (PARTITION BY _owner ORDER BY _range) - _rows AS _before,
+                   sum(_rows) OVER (PARTITION BY _owner) AS _size
+            FROM (SELECT _range, _range.owner AS _owner, count(*) AS _rows
+                  FROM ranged
+                  GROUP BY _range)
         ), numbered AS (
-            SELECT *, row_number() OVER (PARTITION BY _range, {group} ORDER BY _key) AS _place
+            SELECT *, row_number() OVER (PARTITION BY _range ORDER BY _key) AS _place
             FROM ranged
         )
-        SELECT numbered.* EXCEPT (_key, _range, _place),
+        SELECT * EXCEPT (_key, _range, _place, _before, _size),
                {" + ".join(["1", *passed_cuts])} AS {output}
-        FROM numbered JOIN offsets ON {group} <=> _group AND _range = _offset_range"""
+        FROM numbered LEFT JOIN offsets USING (_range)"""
 
 
 def quantile_inputs_sql(
@@ -88,12 +90,15 @@ def quantile_inputs_sql(
         for i, name in enumerate(fractions)
     )
     keys = ", ".join(group_by)
+    # Counting is far cheaper than sketching, and mostly shows that no sketch is needed.
+    sizes = f"SELECT count(*) AS _size FROM {source} GROUP BY {keys}"
     return f"""
         SELECT observed.*, {clamped}
         FROM {source} AS observed
         LEFT JOIN (
             SELECT {keys}, approx_percentile({value}, array({ends}), {SKETCH_ACCURACY}) AS _ends
             FROM {source}
+            WHERE (SELECT max(_size) FROM ({sizes})) >= {large_group}
             GROUP BY {keys}
             HAVING count({value}) >= {large_group}
         ) AS large ON {" AND ".join(f"observed.{key} <=> large.{key}" for key in group_by)}"""

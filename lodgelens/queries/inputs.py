@@ -1,5 +1,6 @@
 """The input tables of a folder, and the steps that most queries start from."""
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from lodgelens.plans import listings
 from lodgelens.plans.facts import BUILDERS, FACT_INPUTS
 from lodgelens.plans.silver import Geography, enrich
-from lodgelens.sources.tables import read_table
+from lodgelens.sources.tables import input_table
+from lodgelens.storage.folder import Folder
+from lodgelens.storage.parquet import ParquetTable
 from lodgelens.storage.scratch import checkpointed
 
 
@@ -18,8 +21,11 @@ class Inputs:
     spark: SparkSession
     data_dir: str
 
+    def stored(self, name: str, without: Collection[str] = ()) -> ParquetTable:
+        return input_table(Folder(self.spark, str(self.data_dir)), name, without)
+
     def table(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.data_dir, name)
+        return self.stored(name).read()
 
     def geography(self) -> Geography:
         return Geography(*map(self.table, ("tract_shapes", "tract_income_raw", "city_sources")))

@@ -13,13 +13,14 @@ from lodgelens.queries.inputs import Inputs
 from lodgelens.schemas import FACTS, NEIGHBOURHOOD_MONTH_KEY, SNAPSHOT_KEY
 from lodgelens.storage.folder import Folder
 from lodgelens.storage.keyed_table import KeyedTable
+from lodgelens.storage.parquet import ParquetTable
 from lodgelens.storage.scratch import output_folder
 from lodgelens.streaming import running_totals
 from lodgelens.streaming.enrichment import append_to_silver, maintain_neighborhood_month
 from lodgelens.streaming.file_ingest import FileIngest
 from lodgelens.streaming.replay import replay
 
-# No aggregate reads these, and they are most of the bytes that a replay would copy.
+# No aggregate reads these, and they are most of the bytes where a replay has to copy.
 _TEXT_COLUMNS = ("listing_name", "description", "last_scraped", "price", "license")
 
 
@@ -33,7 +34,7 @@ def stream_file_ingest(
     """
     inputs, folder = Inputs(spark, data_dir), output_folder(spark, output_dir) / "file_ingest"
     ingest = FileIngest(folder, inputs.table("snapshot_manifest"))
-    replay(inputs.table("listing_files"), lambda files: [ingest.writer(files)], folder / "replay")
+    replay(inputs.stored("listing_files"), lambda files: [ingest.writer(files)], folder / "replay")
     return ingest.ledger.read().drop("batch_id")
 
 
@@ -47,7 +48,7 @@ def stream_silver_enrich(
     inputs, folder = Inputs(spark, data_dir), output_folder(spark, output_dir) / "delivered"
     geography, silver = inputs.geography().indexed(), Lake(folder).silver
     replay(
-        inputs.table("listing_deliveries"),
+        inputs.stored("listing_deliveries"),
         lambda raw: [append_to_silver(raw, geography, silver, folder / "checkpoint")],
         folder / "replay",
     )
@@ -77,7 +78,7 @@ def stream_neighborhood_month(
     geography = inputs.geography().indexed()
     fact = KeyedTable(folder / "table", FACTS["fact_neighborhood_month"], NEIGHBOURHOOD_MONTH_KEY)
     replay(
-        inputs.table("listings_raw").drop(*_TEXT_COLUMNS),
+        inputs.stored("listings_raw", without=_TEXT_COLUMNS),
         lambda raw: maintain_neighborhood_month(raw, geography, fact, folder),
         folder / "replay",
     )
@@ -92,7 +93,7 @@ def stream_listing_state(
     One row per city and listing.
     """
     return _keep_current(
-        Inputs(spark, data_dir).table("listings_raw"),
+        Inputs(spark, data_dir).stored("listings_raw", without=_TEXT_COLUMNS),
         lambda raw: running_totals.listing_state(clean_listings(raw)),
         running_totals.LISTING_KEY,
         output_folder(spark, output_dir) / "listing_state",
@@ -107,7 +108,7 @@ def stream_delivery_monitor(
     One row per delivery, city and window. A late record still counts in its own window.
     """
     return _keep_current(
-        Inputs(spark, data_dir).table("listing_deliveries"),
+        Inputs(spark, data_dir).stored("listing_deliveries", without=_TEXT_COLUMNS),
         running_totals.delivery_quality,
         running_totals.WINDOW_KEY,
         output_folder(spark, output_dir) / "delivery_quality",
@@ -115,12 +116,12 @@ def stream_delivery_monitor(
 
 
 def _keep_current(
-    raw: DataFrame, totals: Callable[[DataFrame], DataFrame], key: Sequence[str], folder: Folder
+    raw: ParquetTable, totals: Callable[[DataFrame], DataFrame], key: Sequence[str], folder: Folder
 ) -> DataFrame:
     """Stream the records through an aggregate into a keyed table, and read that."""
-    table = KeyedTable(folder / "table", dict(totals(raw).dtypes), key)
+    table = KeyedTable(folder / "table", dict(totals(raw.read()).dtypes), key)
     replay(
-        raw.drop(*_TEXT_COLUMNS),
+        raw,
         lambda rows: [running_totals.upsert_into(totals(rows), table, folder / "checkpoint")],
         folder / "replay",
     )

@@ -12,6 +12,8 @@ RECOMMENDED_SETTINGS = {
     # A point costs a spatial join much work for few bytes, so a hot cell is worth splitting early.
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
+    # Where the tract side of that join proves small per task, the listings need not be sorted.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.sql.session.timeZone": "UTC",
 }
 

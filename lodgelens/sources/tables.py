@@ -1,10 +1,13 @@
 """The input tables: one Parquet file or folder each, named ``<table>.parquet``."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Collection
 
-from lodgelens.schemas import INPUT_TABLES, ddl
+from lodgelens.schemas import INPUT_TABLES
+from lodgelens.storage.folder import Folder
+from lodgelens.storage.parquet import ParquetTable
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read an input table by its declared schema, which spares Spark a job to infer one."""
-    return spark.read.schema(ddl(INPUT_TABLES[name])).parquet(f"{data_dir}/{name}.parquet")
+def input_table(data: Folder, name: str, without: Collection[str] = ()) -> ParquetTable:
+    """An input table with its declared schema, which spares Spark a job to infer one."""
+    schema = {column: kind for column, kind in INPUT_TABLES[name].items() if column not in without}
+    return ParquetTable(data / f"{name}.parquet", schema)

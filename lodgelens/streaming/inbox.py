@@ -14,11 +14,11 @@ class Inbox:
 
     folder: Folder
     schema: Schema
-    files_per_batch: int = 1000
+    files_per_batch: int = 10_000
 
-    def read_stream(self) -> DataFrame:
-        """The rows of the files that arrive, at any depth."""
+    def read_stream(self, file_names: str = "*") -> DataFrame:
+        """The rows of the files that arrive and whose name matches the glob pattern."""
         reader = self.folder.spark.readStream.schema(ddl(self.schema))
         # By default Spark ignores a file that is a week older than the newest.
         reader = reader.options(maxFilesPerTrigger=self.files_per_batch, maxFileAge="36500d")
-        return reader.option("recursiveFileLookup", True).parquet(self.folder.path)
+        return reader.parquet(self.folder.path, pathGlobFilter=file_names)

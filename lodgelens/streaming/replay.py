@@ -1,42 +1,63 @@
 """Feed a stored table through streaming jobs, to backfill their state and output."""
 
 import math
-from collections.abc import Callable, Sequence
+import re
+from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from lodgelens.operators.sizing import count_input_files, task_count
+from lodgelens.operators.sizing import count_input_files
 from lodgelens.storage.folder import Folder
+from lodgelens.storage.parquet import ParquetTable
 from lodgelens.streaming.inbox import Inbox
 from lodgelens.streaming.runner import drain
 
 
 def replay(
-    rows: DataFrame,
+    table: ParquetTable,
     jobs: Callable[[DataFrame], Sequence[DataStreamWriter]],
-    folder: Folder,
-    waves: int = 3,
+    work: Folder,
+    batches: int = 3,
 ) -> None:
-    """Stage the rows in a new ``folder`` and stream them, wave by wave, through the ``jobs``.
+    """Stream all rows of the table through the ``jobs``, in ``batches`` or more.
 
-    Every row goes unchanged into one wave, chosen by its hash. That keeps the batches even in size
-    however the table's files are cut, and the jobs give the same result in any order of arrival.
-    They are stopped after the first wave and started again for the rest, so a job that cannot
-    recover from its checkpoint fails now rather than at its first outage.
+    The jobs are stopped after the first batch and started again for the rest, so one that cannot
+    recover from its checkpoint fails now rather than at its first outage. A table of many files is
+    read where it lies. One of too few is first cut up in the new folder ``work``.
     """
-    spark, staged = folder.spark, folder / "waves"
-    dealt = rows.selectExpr("*", f"pmod(xxhash64(*), {waves}) AS wave")
-    dealt.write.partitionBy("wave").parquet(staged.path)
-    files = count_input_files(spark.read.schema(rows.schema).parquet(staged.path))
-    largest_batch = max(Inbox.files_per_batch, task_count(spark))
-    per_batch = min(max(math.ceil(files / waves), 1), largest_batch)
-    inbox = Inbox(folder / "inbox", dict(rows.dtypes), per_batch)
-    inbox.folder.create()
+    files = count_input_files(table.read())
+    if files >= 2 * batches:
+        streams = _in_place(table, _batch_size(files, batches))
+    else:
+        streams = _in_waves(table, work, batches)
+    for stream in streams:
+        for job in jobs(stream):
+            drain(work.spark, job)
+
+
+def _in_place(table: ParquetTable, files_per_batch: int) -> Iterator[DataFrame]:
+    """A stream of one file, and then one of all; the checkpoint knows which it has seen."""
+    inbox = Inbox(table.folder, table.schema, files_per_batch)
+    if first := table.read().select("_metadata.file_name").first():
+        yield inbox.read_stream(re.sub(r"[^\w.-]", "?", first.file_name))
+    yield inbox.read_stream()
+
 
-    names = [name for name in staged.names() if name.startswith("wave=")]
+def _in_waves(table: ParquetTable, work: Folder, waves: int) -> Iterator[DataFrame]:
+    """A stream of the first wave, and then one of all. A row's hash decides its wave."""
+    staged = ParquetTable(work / "waves", {**table.schema, "wave": "int"})
+    dealt = table.read().selectExpr("*", f"pmod(hash(*), {waves}) AS wave")
+    dealt.write.partitionBy("wave").parquet(staged.folder.path)
+    files_per_batch = _batch_size(count_input_files(staged.read()), waves)
+    inbox = Inbox(work / "inbox", staged.schema, files_per_batch)
+    inbox.folder.create()
+    names = [name for name in staged.folder.names() if name.startswith("wave=")]
     for arrivals in (names[:1], names[1:]):
         for name in arrivals:
-            (staged / name).move_to(inbox.folder / name)
-        for job in jobs(inbox.read_stream()):
-            drain(spark, job)
+            (staged.folder / name).move_to(inbox.folder / name)
+        yield inbox.read_stream().drop("wave")
+
+
+def _batch_size(files: int, batches: int) -> int:
+    return min(max(math.ceil(files / batches), 1), Inbox.files_per_batch)

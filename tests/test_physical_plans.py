@@ -8,7 +8,8 @@ from lodgelens.operators.joins import first_per_group
 from lodgelens.plans.facts import neighborhood_month
 from lodgelens.plans.marts import MARTS, mart
 from lodgelens.queries.inputs import Inputs
-from lodgelens.schemas import FACTS, ddl
+from lodgelens.schemas import FACTS
+from lodgelens.storage.parquet import ParquetTable
 
 
 @pytest.fixture
@@ -16,6 +17,11 @@ def inputs(spark, sample_tables) -> Inputs:
     return Inputs(spark, str(sample_tables / "sf0.001"))
 
 
+@pytest.fixture
+def facts(folder):
+    return {name: ParquetTable(folder, schema).read() for name, schema in FACTS.items()}
+
+
 @pytest.fixture
 def plan_of(configure, capsys):
     """The physical plan as it is when no table is small enough to broadcast."""
@@ -49,11 +55,11 @@ def test_the_first_rows_of_a_group_are_picked_before_the_shuffle(inputs, plan_of
 
 
 @pytest.mark.parametrize("name", MARTS)
-def test_no_mart_ranks_a_whole_city_in_one_task(spark, tmp_path, plan_of, name):
-    facts = {
-        fact: spark.read.schema(ddl(schema)).parquet(str(tmp_path))
-        for fact, schema in FACTS.items()
-    }
+def test_no_mart_ranks_a_whole_city_in_one_task(facts, plan_of, name):
     plan = plan_of(mart(name, facts))
     assert not re.search(r"NestedLoop|Cartesian|\bntile\(", plan)
     assert not re.search(r"row_number\(\) windowspecdefinition\(city", plan)
+
+
+def test_a_query_that_ignores_the_tiers_does_not_pay_for_them(facts, plan_of):
+    assert "Exchange" not in plan_of(mart("vw_market_health", facts).select("listing_count"))

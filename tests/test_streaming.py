@@ -8,6 +8,7 @@ from lodgelens.plans.listings import clean_listings
 from lodgelens.schemas import INPUT_TABLES
 from lodgelens.sources.listing_csv import read_listing_files
 from lodgelens.storage.keyed_table import KeyedTable
+from lodgelens.storage.parquet import ParquetTable
 from lodgelens.streaming import running_totals
 from lodgelens.streaming.file_ingest import FileIngest
 from lodgelens.streaming.inbox import Inbox
@@ -68,8 +69,10 @@ def test_each_file_is_loaded_once_and_unlisted_ones_are_kept_aside(spark, folder
     assert [row.file_id for row in read_listing_files(folder / "set_aside").collect()] == [0, 0, 0]
 
 
-def test_a_replay_hands_over_every_row_once_in_several_batches(spark, folder):
-    batches = {}
+@pytest.mark.parametrize("files", [1, 7])
+def test_a_replay_hands_over_every_row_once_in_several_batches(spark, folder, files):
+    table, batches = ParquetTable(folder / "table", {"id": "bigint"}), {}
+    table.replace(spark.range(0, 100, numPartitions=files))
 
     def keep(rows, batch_id):
         batches[batch_id] = [row.id for row in rows.collect()]
@@ -78,6 +81,6 @@ def test_a_replay_hands_over_every_row_once_in_several_batches(spark, folder):
         writer = stream.writeStream.foreachBatch(keep)
         return [writer.option("checkpointLocation", (folder / "checkpoint").path)]
 
-    replay(spark.range(100), jobs, folder)
-    assert len(batches) == 3
+    replay(table, jobs, folder / "work")
+    assert (len(batches), (folder / "work").exists()) == {1: (3, True), 7: (3, False)}[files]
     assert sorted(sum(batches.values(), [])) == list(range(100))
