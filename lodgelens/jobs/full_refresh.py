@@ -88,8 +88,8 @@ class FullRefresh:
         marks = union_by_name(
             rows.select("city", F.lit(True).alias(name)) for name, rows in sources.items()
         )
-        counts = marks.groupBy("city").agg(*(F.count(name).alias(name) for name in sources))
-        return cities.select("city").join(counts, "city", "left").fillna(0)
+        every_city = union_by_name([marks, cities.select("city")]).groupBy("city")
+        return every_city.agg(*(F.count(name).alias(name) for name in sources))
 
     def _is_finished(self, stage: str) -> bool:
         if not (self.record / stage).exists():

@@ -24,15 +24,20 @@ def flag(condition: str) -> str:
     return f"if({condition}, 1D, 0D)"
 
 
+def city_flags() -> list[str]:
+    """One flag per hash bucket of the city, so that a saved model can score a city it never saw."""
+    return [flag(f"pmod(hash(city), {CITY_BUCKETS}) = {bucket}") for bucket in range(CITY_BUCKETS)]
+
+
 def deviation(column: str) -> Column:
     """The population standard deviation: exactly 0 for a constant, whatever the rounding."""
     return F.when(F.min(column) < F.max(column), F.stddev_pop(column)).otherwise(0.0)
 
 
-def with_features(listings: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+def with_features(listings: DataFrame, extra: Sequence[str]) -> DataFrame:
     """Add ``features``: an observation's traits and the ``extra`` terms. Neither price nor revenue.
 
-    Cities are hashed, so nothing is fitted here and a saved model can score a city it never saw.
+    Nothing is fitted here, so training and scoring always see the same features.
     """
     traits = [
         *map(damped, _AMOUNTS),
@@ -43,7 +48,4 @@ def with_features(listings: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
         *(flag(f"room_type = {literal(room_type)}") for room_type in ROOM_TYPES),
         *extra,
     ]
-    bucket = f"pmod(hash(city), {CITY_BUCKETS}) + 1"
-    city = f"array_insert(array_repeat(0D, {CITY_BUCKETS - 1}), {bucket}, 1D)"
-    values = F.expr(f"concat(array({', '.join(traits)}), {city})")
-    return listings.withColumn("features", array_to_vector(values))
+    return listings.withColumn("features", array_to_vector(F.expr(f"array({', '.join(traits)})")))

@@ -9,18 +9,18 @@ from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lodgelens.models.features import damped, flag, with_features
+from lodgelens.models.features import city_flags, damped, flag, with_features
 from lodgelens.storage.folder import Folder
 
 # The listings whose id is a multiple of this are held out of training to measure the error.
 TEST_EVERY = 7
 MAX_LOG_REVENUE = 30
 
-# Where occupancy is missing, the pace of reviews has to stand in for it.
-_STAND_INS = tuple(
+# Rates differ by city. Where occupancy is missing, the pace of reviews has to stand in for it.
+_EXTRA_TERMS = city_flags() + [
     f"{flag('estimated_occupancy_l365d IS NULL')} * {term}"
     for term in (damped("reviews_per_month"), flag("reviews_per_month > 0"))
-)
+]
 
 
 def with_split(current: DataFrame) -> DataFrame:
@@ -40,7 +40,7 @@ def train(listings: DataFrame, model_folder: Folder) -> bool:
     if examples.isEmpty():
         return False
     label = F.expr(damped("actual_revenue")).alias("label")
-    examples = with_features(examples, _STAND_INS).select("features", label)
+    examples = with_features(examples, _EXTRA_TERMS).select("features", label)
     learner = LinearRegression(solver="normal", regParam=1e-3)
     learner.fit(examples).write().overwrite().save(model_folder.path)
     return True
@@ -52,7 +52,7 @@ def score(listings: DataFrame, model_folder: Folder | None) -> DataFrame:
         return listings.withColumn("predicted_revenue", F.lit(0.0))
     model = LinearRegressionModel.load(model_folder.path)
     revenue = f"round(expm1(least(greatest(prediction, 0), {MAX_LOG_REVENUE})), 2)"
-    scored = model.transform(with_features(listings, _STAND_INS))
+    scored = model.transform(with_features(listings, _EXTRA_TERMS))
     return scored.selectExpr(*listings.columns, f"{revenue} AS predicted_revenue")
 
 

@@ -87,22 +87,32 @@ class SpotTree:
             levels.append(union_by_name([leaves, _summarise(inside, summaries)]))
             placed = inside.selectExpr("* EXCEPT (_cell, _inner)", "_inner AS _cell")
 
+    @property
+    def is_crowded(self) -> bool:
+        """Whether any cell had to be split."""
+        return len(self.levels) > 1
+
     def within(
-        self, origins: DataFrame, keep: Sequence[str], summary_width: float | None = None
+        self,
+        origins: DataFrame,
+        keep: Sequence[str],
+        summary_width: float | None = None,
+        only_if: str = "true",
     ) -> DataFrame:
         """What lies within the radius of each origin: its columns ``keep`` and a struct ``found``.
 
         ``found`` holds the measures of one spot or of a whole cube. Together, an origin's rows
         cover every spot in range exactly once, its own included. Cubes wider than ``summary_width``
-        metres are never taken whole.
+        metres are never taken whole. A spot or cube is passed over unless ``only_if``, a condition
+        on ``keep`` and ``found``, holds for it.
         """
         whole = f"{_DISTANCE} + _extent <= _reach"
         if summary_width is not None:
             whole += f" AND 2 * _extent <= {literal(sphere.chord(summary_width))}"
         frontier, results = self._set_out(origins, keep), []
         for level in self.levels:
-            reached = self._meet(frontier, level)
-            results.append(reached.where(whole).selectExpr(*keep, self._found()))
+            reached = self._meet(frontier, level).where(only_if)
+            results.append(reached.where(whole).select(*keep, "found"))
             frontier = _descend(reached.where(f"NOT ({whole})"), keep)
         return union_by_name(results)
 
@@ -115,12 +125,12 @@ class SpotTree:
         origins = self._with_first_guess(count, eligible)
         frontier = self._set_out(origins, SPOT, reach=f"_guess + {literal(tolerance)}")
         # A cube with enough spots shows that nothing beyond its far side is needed.
-        far_side = f"if(_found_{eligible} > {count}, {_DISTANCE} + _extent, NULL)"
+        far_side = f"if(found.{eligible} > {count}, {_DISTANCE} + _extent, NULL)"
         bound = f"min({far_side}) OVER (PARTITION BY {', '.join(SPOT)}) + {literal(tolerance)}"
         results = []
         for level in self.levels:
             reached = self._meet(frontier, level.where(f"{eligible} > 0"))
-            results.append(reached.where("_inner IS NULL").selectExpr(*SPOT, self._found()))
+            results.append(reached.where("_inner IS NULL").select(*SPOT, "found"))
             cubes = reached.where("_inner IS NOT NULL").selectExpr(
                 "* EXCEPT (_reach)", f"least(_reach, {bound}) AS _reach"
             )
@@ -147,14 +157,10 @@ class SpotTree:
             "_inner",
             "_extent",
             *(f"{axis} AS _{axis}" for axis in _AXES),
-            *(f"{name} AS _found_{name}" for name in self.measures),
+            f"struct({', '.join(self.measures)}) AS found",
         )
         return frontier.join(content, "_cell").where(f"{_DISTANCE} - _extent <= _reach")
 
-    def _found(self) -> str:
-        fields = ", ".join(f"_found_{name} AS {name}" for name in self.measures)
-        return f"struct({fields}) AS found"
-
     def _with_first_guess(self, count: int, eligible: str) -> DataFrame:
         """Every spot with a distance, ``_guess``, within which ``count`` eligible others lie.
 

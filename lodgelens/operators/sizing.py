@@ -50,9 +50,11 @@ def count_input_files(rows: DataFrame) -> int:
 
 
 def task_count(spark: SparkSession) -> int:
-    """Enough tasks to keep the cluster busy, also while its executors are still being added."""
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(spark.sparkContext.defaultParallelism, shuffle_partitions)
+    """Enough tasks to keep all cores busy, also those that a cluster has yet to add."""
+    context = spark.sparkContext
+    if context.master.startswith("local"):
+        return context.defaultParallelism
+    return max(context.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def spread(rows: DataFrame) -> DataFrame:

@@ -11,11 +11,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lodgelens.operators.components import connected_components, with_component
-from lodgelens.operators.joins import join_null_safe, with_group_totals
+from lodgelens.operators.joins import first_per_group, join_null_safe, with_group_totals
 from lodgelens.operators.proximity import LEAF_SPOTS, SPOT, SpotTree, cube_of, gather_spots
 from lodgelens.storage.scratch import checkpointed
 
+SCOUTS_PER_NODE = 8
+
 _CUBE = ("cube", "scope")
+_NODE = ("node", "scope")
 
 
 def find_hotspots(
@@ -35,10 +38,13 @@ def find_hotspots(
         F.min("listing_id").alias("first_id"),
         F.expr(cube_of(0.999 * radius / math.sqrt(3))).alias("cube"),
     )
-    spots = _with_node(_with_core_flag(spots, radius, min_listings, leaf_spots))
+    everyone = SpotTree.build(spots, radius, leaf_spots, listings=F.sum("listings"))
+    spots = _with_node(_with_core_flag(spots, everyone, min_listings))
+    if everyone.is_crowded:
+        spots = _merge_nodes_early(spots, radius, leaf_spots)
     labels = _label_nodes(spots, radius, leaf_spots)
     members = with_group_totals(
-        checkpointed(join_null_safe(spots, labels, ["node", "scope"])),
+        checkpointed(join_null_safe(spots, labels, _NODE)),
         ["hotspot_id", "scope"],
         F.sum("listings").alias("hotspot_size"),
     )
@@ -51,13 +57,10 @@ def find_hotspots(
     )
 
 
-def _with_core_flag(
-    spots: DataFrame, radius: float, min_listings: int, leaf_spots: int
-) -> DataFrame:
+def _with_core_flag(spots: DataFrame, everyone: SpotTree, min_listings: int) -> DataFrame:
     """Add ``is_core``. Only the spots whose own cube has too few listings look around."""
     full_cube = (F.sum("listings") >= min_listings).alias("is_core")
     by_cube = with_group_totals(spots, _CUBE, full_cube)
-    everyone = SpotTree.build(spots, radius, leaf_spots, listings=F.sum("listings"))
     by_search = (
         everyone.within(by_cube.where("NOT is_core"), keep=spots.columns)
         .groupBy(*spots.columns)
@@ -76,13 +79,35 @@ def _with_node(spots: DataFrame) -> DataFrame:
     )
 
 
+def _merge_nodes_early(spots: DataFrame, radius: float, leaf_spots: int) -> DataFrame:
+    """Merge the nodes that a few spots of each already show to be connected.
+
+    This only saves work: the full search that follows finds every remaining link, but passes over
+    a spot's own node, which in a crowd is then nearly all that is in range.
+    """
+    core = spots.where("is_core")
+    scouts = first_per_group(core, _NODE, [F.xxhash64(*SPOT), *SPOT], SCOUTS_PER_NODE)
+    labels = _label_nodes(checkpointed(scouts), radius, leaf_spots)
+    merged = join_null_safe(core, labels, _NODE).withColumn("node", F.col("hotspot_id"))
+    return checkpointed(merged.drop("hotspot_id").unionByName(spots.where("NOT is_core")))
+
+
 def _label_nodes(spots: DataFrame, radius: float, leaf_spots: int) -> DataFrame:
     """The ``hotspot_id`` of every node that is core or close to a core spot."""
+    core = spots.where("is_core").withColumn("last_node", F.col("node"))
+    tree = SpotTree.build(
+        core, radius, leaf_spots, node=F.min("node"), last_node=F.max("last_node")
+    )
     # Core spots no further apart than the radius are connected, so one node can stand for them.
-    core = SpotTree.build(spots.where("is_core"), radius, leaf_spots, node=F.min("node"))
+    others = tree.within(
+        spots,
+        keep=[*_NODE, "is_core"],
+        summary_width=radius,
+        only_if="found.node != node OR found.last_node != node",
+    )
     contacts = checkpointed(
-        core.within(spots, keep=["scope", "node", "is_core"], summary_width=radius)
-        .selectExpr("scope", "node", "is_core", "found.node AS core_node")
+        others.select(*_NODE, "is_core", F.col("found.node").alias("core_node"))
+        .union(core.select(*_NODE, "is_core", "last_node"))
         .distinct()
     )
     contacts = contacts.selectExpr(
@@ -90,6 +115,6 @@ def _label_nodes(spots: DataFrame, radius: float, leaf_spots: int) -> DataFrame:
     )
     return (
         with_component(contacts, "b", connected_components(contacts.where("is_core")))
-        .groupBy("node", "scope")
+        .groupBy(*_NODE)
         .agg(F.min("component.id").alias("hotspot_id"))
     )

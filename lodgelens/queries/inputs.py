@@ -27,8 +27,14 @@ class Inputs:
     def table(self, name: str) -> DataFrame:
         return self.stored(name).read()
 
+    def cities(self) -> DataFrame:
+        return self.stored("city_sources").read_lookup()
+
+    def manifest(self) -> DataFrame:
+        return self.stored("snapshot_manifest").read_lookup()
+
     def geography(self) -> Geography:
-        return Geography(*map(self.table, ("tract_shapes", "tract_income_raw", "city_sources")))
+        return Geography(self.table("tract_shapes"), self.table("tract_income_raw"), self.cities())
 
     def clean(self) -> DataFrame:
         return listings.clean_listings(self.table("listings_raw"))

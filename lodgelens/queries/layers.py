@@ -128,7 +128,7 @@ def full_refresh_run(
     inputs, folder = Inputs(spark, data_dir), output_folder(spark, output_dir)
 
     def read_sources() -> tuple[DataFrame, Geography]:
-        manifest = inputs.table("snapshot_manifest")
+        manifest = inputs.manifest()
         loaded = inputs.table("listings_raw").join(manifest, list(SNAPSHOT_KEY), "left_semi")
         return union_by_name([loaded, _listed_file_records(inputs, folder)]), inputs.geography()
 

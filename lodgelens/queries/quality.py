@@ -93,7 +93,7 @@ def dq_layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     tract or an income are counted too.
     """
     inputs = Inputs(spark, data_dir)
-    raw, cities = inputs.table("listings_raw"), inputs.table("city_sources")
+    raw, cities = inputs.table("listings_raw"), inputs.cities()
     return quality.layer_reconciliation(raw, inputs.silver(), cities)
 
 

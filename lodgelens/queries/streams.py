@@ -33,7 +33,7 @@ def stream_file_ingest(
     snapshot.
     """
     inputs, folder = Inputs(spark, data_dir), output_folder(spark, output_dir) / "file_ingest"
-    ingest = FileIngest(folder, inputs.table("snapshot_manifest"))
+    ingest = FileIngest(folder, inputs.manifest())
     replay(inputs.stored("listing_files"), lambda files: [ingest.writer(files)], folder / "replay")
     return ingest.ledger.read().drop("batch_id")
 

@@ -31,8 +31,7 @@ def build_session(
 ) -> SparkSession:
     """Get or create a session. Under ``spark-submit``, leave ``master`` out.
 
-    ``settings`` come first, then what the cluster or ``spark-submit`` sets, and then the
-    recommended ones.
+    A recommended setting applies only where neither ``settings`` nor the cluster gives a value.
     """
     builder = SparkSession.builder.appName("lodgelens")
     if master:

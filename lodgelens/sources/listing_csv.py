@@ -25,6 +25,9 @@ SNAPSHOT_FOLDERS = "city=*/snapshot_date=*"
 FILE_PATTERN = "*.{csv,csv.gz}"
 MAX_COLUMNS = 1000
 
+# Enough for about a million files. Beyond it, the records are shuffled to meet their layouts.
+BROADCAST_LAYOUT_BYTES = 256 * 2**20
+
 # The columns of Spark's binaryFile source. A file is opened only if its content is selected.
 _FILE_STATUS = {
     "path": "string",
@@ -64,7 +67,7 @@ def read_listing_files(folder: Folder, manifest: DataFrame | None = None) -> Dat
         for i, name in enumerate(columns.values())
     )
     return (
-        records.join(broadcast_if_small(_layouts(headers, list(columns))), "_uri")
+        records.join(_layouts(headers, list(columns)), "_uri")
         .where("NOT coalesce(_header_start = _fields[0], false)")
         .selectExpr("file_id", *SNAPSHOT, *values)
     )
@@ -87,12 +90,14 @@ def _layouts(headers: DataFrame, names: Sequence[str]) -> DataFrame:
     """
     wanted = f"array({', '.join(map(literal, names))})"
     number_in_name = r"regexp_extract(_uri, r'_(-?[0-9]+)\.csv(?:\.gz)?$', 1)"
-    return headers.selectExpr(
+    layouts = headers.selectExpr(
         "_uri",
         f"try_cast({number_in_name} AS bigint) AS file_id",
         f"transform({wanted}, name -> int(array_position(names, name)) - 1) AS _places",
         "if(after_crlf, get(names, 0), NULL) AS _header_start",
     )
+    size = headers.agg(F.sum(F.octet_length("_uri") + 4 * len(names) + 64)).first()[0] or 0
+    return F.broadcast(layouts) if size <= BROADCAST_LAYOUT_BYTES else layouts
 
 
 def _output_columns(headers: DataFrame) -> tuple[dict[str, str], int]:

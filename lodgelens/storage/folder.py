@@ -36,6 +36,11 @@ class Folder:
         file_system, path = (self / pattern)._resolve()
         return bool(file_system.globStatus(path))
 
+    def size(self) -> int:
+        """The bytes in all files below the path."""
+        file_system, path = self._resolve()
+        return file_system.getContentSummary(path).getLength()
+
     def create(self) -> None:
         file_system, path = self._resolve()
         file_system.mkdirs(path)

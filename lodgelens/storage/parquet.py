@@ -4,10 +4,13 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from lodgelens.schemas import Schema, ddl
 from lodgelens.storage.folder import Folder
 
+LOOKUP_BYTES = 2**20
+
 
 @dataclass(frozen=True)
 class ParquetTable:
@@ -22,6 +25,13 @@ class ParquetTable:
         reader = self.folder.spark.read.schema(ddl(self.schema))
         return reader.parquet(self.folder.path).selectExpr(*self.schema)
 
+    def read_lookup(self) -> DataFrame:
+        """Like ``read``, but marked for broadcast if the files are within ``LOOKUP_BYTES``.
+
+        Joining on a key as coarse as the city must not shuffle, even with automatic broadcasts off.
+        """
+        return F.broadcast(self.read()) if self.folder.size() <= LOOKUP_BYTES else self.read()
+
     def replace(self, rows: DataFrame) -> None:
         """Replace the whole table, including partitions for which there are no new rows."""
         self._write(rows, "static")

@@ -5,6 +5,8 @@ import threading
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from lodgelens.operators.sizing import task_count
+
 STATE_SETTINGS = {
     # No record is too late, so state only grows. RocksDB keeps it on disk, not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
@@ -25,10 +27,12 @@ def start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
 
     A stream copies its settings when it starts, so the session is left as it was.
     """
+    # Every partition is a state store of its own, and Spark never merges those of a stream.
+    settings = {**STATE_SETTINGS, "spark.sql.shuffle.partitions": str(task_count(spark))}
     with _starting:
-        missing = [key for key in STATE_SETTINGS if spark.conf.get(key, None) is None]
+        missing = [key for key in settings if spark.conf.get(key, None) is None]
         for key in missing:
-            spark.conf.set(key, STATE_SETTINGS[key])
+            spark.conf.set(key, settings[key])
         try:
             return writer.start()
         finally:

@@ -63,3 +63,7 @@ def test_no_mart_ranks_a_whole_city_in_one_task(facts, plan_of, name):
 
 def test_a_query_that_ignores_the_tiers_does_not_pay_for_them(facts, plan_of):
     assert "Exchange" not in plan_of(mart("vw_market_health", facts).select("listing_count"))
+
+
+def test_listings_are_never_shuffled_by_city_alone(inputs, plan_of):
+    assert not re.search(r"hashpartitioning\((city|shape_set)#\d+, \d", plan_of(inputs.silver()))

@@ -117,3 +117,11 @@ def test_hotspots(spark, listings, metres, leaf_spots):
     assert {row[2] for row in expected} == {"core", "border", "noise"}
     found = find_hotspots(small_table(spark, listings, COLUMNS), leaf_spots=leaf_spots)
     assert_same_rows(found, expected)
+
+
+@pytest.mark.parametrize(("gap", "hotspots"), [(149.99, 1), (150.01, 2)])
+def test_a_single_close_pair_joins_two_crowds(spark, gap, hotspots):
+    offsets = [-i / 20 for i in range(300)] + [gap + i / 20 for i in range(300)]
+    rows = [("a", i, np.degrees(north / 6_371_000), 9.0) for i, north in enumerate(offsets)]
+    found = find_hotspots(small_table(spark, rows, dict(list(COLUMNS.items())[:4])), leaf_spots=299)
+    assert len({row.hotspot_id for row in found.collect()}) == hotspots
