@@ -42,13 +42,14 @@ def parse_pieces(wkt: str) -> str:
 def rough_outline(wkt: str) -> tuple[str, str, str]:
     """x, y and width of a shape at a glance, without parsing it.
 
-    That is its first point, and how far from there the point in the middle of the text lies.
+    That is its first point, and how far from there the point in the middle of the text lies. It
+    serves only to size a grid; no result depends on it.
     """
 
-    def next_point(text: str) -> list[str]:
-        pattern = rf"[(,]\s*+({_NUMBER})\s++({_NUMBER})"
+    def point_after(position: str) -> list[str]:
+        text, pattern = f"substr({wkt}, {position}, 120)", rf"[(,]\s*+({_NUMBER})\s++({_NUMBER})"
         return [f"try_cast(regexp_extract({text}, r'{pattern}', {i}) AS double)" for i in (1, 2)]
 
-    x, y = next_point(wkt)
-    far_x, far_y = next_point(f"substr({wkt}, int(octet_length({wkt}) / 2))")
+    x, y = point_after("1")
+    far_x, far_y = point_after(f"int(octet_length({wkt}) / 2)")
     return x, y, f"hypot({far_x} - {x}, {far_y} - {y})"

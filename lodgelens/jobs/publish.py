@@ -73,8 +73,11 @@ def publish_by_city(warehouse: Warehouse, name: str, fact: DataFrame, cities: Da
     schema = dict(fact.drop("city").dtypes)
     files = warehouse.folder / f"{stem.lower()}_by_city"
     ParquetTable(files, schema, ["target"]).replace(tagged.where("target IS NOT NULL"))
-    for table in tables.values():
-        warehouse.register_table(table, schema, files / f"target={table}")
+    concurrently(
+        fact.sparkSession,
+        lambda table: warehouse.register_table(table, schema, files / f"target={table}"),
+        tables.values(),
+    )
 
 
 def combine_cities(warehouse: Warehouse, name: str, cities: DataFrame) -> DataFrame:

@@ -85,8 +85,8 @@ def dashboard_extract(
     It replaces the previous extract, and spares the dashboard from joining three marts.
     """
     facts = Inputs(spark, data_dir).facts(*FACTS)
-    for name in ("fact_neighborhood_month", "fact_host_summary"):
-        facts[name] = checkpointed(facts[name])
+    reread = ("fact_neighborhood_month", "fact_host_summary")
+    facts.update(zip(reread, concurrently(spark, checkpointed, map(facts.get, reread))))
     sources = ("vw_saturation_risk", "vw_host_concentration", "vw_roomtype_by_income")
     extract = dashboard.extract(*(mart(name, facts) for name in sources))
     return store(extract, output_folder(spark, output_dir) / "dashboard_extract")

@@ -40,13 +40,14 @@ class ParquetTable:
         """Replace or add the partitions that the rows fall in, and leave the others untouched."""
         self._write(rows, "dynamic")
 
+    def arranged(self, rows: DataFrame) -> DataFrame:
+        """The rows laid out so that small partitions get few files and a large one many tasks."""
+        return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
+
     def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
-        if self.partition_by:
-            # Gathers small partitions into few files and spreads a large one over many tasks.
-            rows = rows.hint("rebalance", *self.partition_by)
         self.folder.create()
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
-        writer.partitionBy(*self.partition_by).parquet(self.folder.path)
+        writer = self.arranged(rows).write.option("partitionOverwriteMode", overwrite_mode)
+        writer.partitionBy(*self.partition_by).parquet(self.folder.path, mode="overwrite")
 
 
 def store(rows: DataFrame, folder: Folder, partition_by: Sequence[str] = ()) -> DataFrame:

@@ -49,5 +49,5 @@ def maintain_neighborhood_month(
 
 def _append(rows: DataFrame, table: ParquetTable, checkpoint: Folder) -> DataStreamWriter:
     table.folder.create()
-    writer = rows.writeStream.format("parquet").partitionBy(*table.partition_by)
+    writer = table.arranged(rows).writeStream.format("parquet").partitionBy(*table.partition_by)
     return writer.options(path=table.folder.path, checkpointLocation=checkpoint.path)

@@ -25,6 +25,7 @@ class Result:
 def defined_result(name: str, data_dir: Path, **replaced: pa.Table) -> Result:
     """What a SQL definition gives over the tables in the folder, some of them ``replaced``."""
     connection = duckdb.connect()
+    connection.execute("SET enable_progress_bar = false")
     for table in INPUT_TABLES:
         if table in replaced:
             connection.register(table, replaced[table])

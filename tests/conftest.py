@@ -25,7 +25,8 @@ def spark(tmp_path_factory):
         "spark.sql.session.timeZone": "Asia/Kathmandu",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("local[8]", settings)
+    # Eight cores, and two attempts per task.
+    session = build_session("local[8,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
