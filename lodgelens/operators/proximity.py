@@ -55,6 +55,10 @@ class SpotTree:
     and summaries of the cubes inside one that has many. A search is one equi-join per level. No
     join key has more than ``leaf_spots`` rows, and a cube that lies wholly within reach is taken by
     its summary instead of spot by spot.
+
+    A row of a level is a ball in space: its centre ``x``, ``y``, ``z`` and its radius ``_extent``,
+    which is 0 for a spot. It lies in ``_cell``, and a cube's content is under the key ``_inner`` in
+    the next level. Distances are straight lines, which rank as those along the surface do.
     """
 
     levels: Sequence[DataFrame]

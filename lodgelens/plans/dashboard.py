@@ -7,11 +7,8 @@ from lodgelens.operators.joins import first_per_group, join_null_safe, with_grou
 from lodgelens.plans.facts import with_period
 from lodgelens.plans.marts import CITY_MEANS, SATURATION_RISK
 from lodgelens.schemas import NEIGHBOURHOOD_KEY, NEIGHBOURHOOD_MONTH_KEY
-from lodgelens.storage.scratch import checkpointed
 
 _MONTH = ("year", "month")
-_DETAIL = (*NEIGHBOURHOOD_KEY, "room_type")
-_ROLLUP_KEY = (*_MONTH, "area_level", "all_room_types", *_DETAIL)
 
 
 def extract(saturation: DataFrame, concentration: DataFrame, room_types: DataFrame) -> DataFrame:
@@ -79,52 +76,33 @@ def tier_migration(market_health: DataFrame) -> DataFrame:
 def market_rollup(silver: DataFrame) -> DataFrame:
     """Monthly totals by neighbourhood, city and market, each with and without room type.
 
-    Sums add up across levels, so they are rolled up from the finest groups. Distinct counts do not:
-    each level counts its own, and Spark shuffles by group and id for that, which spreads even the
-    whole-market group over all tasks. Kept apart, these steps move far fewer and narrower rows than
-    one aggregate would.
+    Distinct counts do not add up across levels, so each level counts its own. Spark shuffles by
+    group and id for that, which spreads even the whole-market group over all tasks.
     """
-    rows = checkpointed(
-        with_period(silver).selectExpr(
-            *_MONTH,
-            *_DETAIL,
-            "listing_id",
-            "host_id",
-            "estimated_occupancy_l365d AS occupancy",
-            "estimated_revenue_l365d AS revenue",
-        )
-    )
-    averaged = ("occupancy", "revenue")
-    finest = rows.groupBy(*_MONTH, *_DETAIL).agg(
-        F.count("*").alias("records"),
-        *(F.sum(name).alias(f"{name}_sum") for name in averaged),
-        *(F.count(name).alias(f"{name}_count") for name in averaged),
-    )
-    means = [
-        F.try_divide(F.sum(f"{name}_sum"), F.sum(f"{name}_count")).alias(f"avg_{name}")
-        for name in averaged
-    ]
-    totals = _at_every_level(finest, F.sum("records").alias("row_count"), *means)
-    for thing in ("listing", "host"):
-        counts = _at_every_level(rows, F.count_distinct(f"{thing}_id").alias(f"{thing}_count"))
-        totals = join_null_safe(totals, counts, _ROLLUP_KEY)
-    return totals.select(
-        *_ROLLUP_KEY, "row_count", "listing_count", "host_count", "avg_occupancy", "avg_revenue"
-    )
-
-
-def _at_every_level(rows: DataFrame, *measures: Column) -> DataFrame:
+    detail = [*NEIGHBOURHOOD_KEY, "room_type"]
     levels = [
         [*_MONTH, *area, *rooms]
         for area in (NEIGHBOURHOOD_KEY, ["city"], [])
         for rooms in (["room_type"], [])
     ]
-    area_level = """CASE WHEN grouping(city) = 1 THEN 'all'
-        WHEN grouping(neighbourhood_cleansed) = 1 THEN 'city' ELSE 'neighbourhood' END"""
-    return rows.groupingSets(levels, *_MONTH, *_DETAIL).agg(
-        F.expr(area_level).alias("area_level"),
-        (F.grouping("room_type") == 1).alias("all_room_types"),
-        *measures,
+    area_level = (
+        F.when(F.grouping("city") == 1, "all")
+        .when(F.grouping("neighbourhood_cleansed") == 1, "city")
+        .otherwise("neighbourhood")
+    )
+    markers = {"area_level": area_level, "all_room_types": F.grouping("room_type") == 1}
+    measures = {
+        "row_count": F.count("*"),
+        "listing_count": F.count_distinct("listing_id"),
+        "host_count": F.count_distinct("host_id"),
+        "avg_occupancy": F.avg("estimated_occupancy_l365d"),
+        "avg_revenue": F.avg("estimated_revenue_l365d"),
+    }
+    return (
+        with_period(silver)
+        .groupingSets(levels, *_MONTH, *detail)
+        .agg(*(value.alias(name) for name, value in (markers | measures).items()))
+        .select(*_MONTH, *markers, *detail, *measures)
     )
 
 

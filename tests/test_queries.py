@@ -45,5 +45,10 @@ def test_result(request, outcomes, data_sets, name, data_set):
         assert_same_result(result, defined_result(name, data_sets[data_set]))
 
 
+def test_every_query_is_documented():
+    overview = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert [name for name in QUERIES if f"| `{name}` |" not in overview] == []
+
+
 def test_no_query_has_both_a_definition_and_an_expectation():
     assert not defined_names() & set(EXPECTATIONS)
