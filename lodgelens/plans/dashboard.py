@@ -1,6 +1,6 @@
 """Extracts, drill-downs and histories that build on the facts and marts."""
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lodgelens.operators.joins import first_per_group, join_null_safe, with_group_totals
