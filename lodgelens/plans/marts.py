@@ -72,7 +72,7 @@ def _price_supply_trends() -> str:
                    avg(estimated_revenue_l365d) AS avg_revenue,
                    avg(estimated_occupancy_l365d) AS avg_occupancy,
                    avg(availability_365) AS avg_availability,
-                   sum(number_of_reviews) AS total_reviews
+                   try_sum(number_of_reviews) AS total_reviews
             FROM ({listings})
             GROUP BY ALL
         ), paired AS (
@@ -105,7 +105,7 @@ def _income_tier_comparison() -> str:
         SELECT city, income_group, year, month,
                avg(median_income) AS avg_median_income,
                sum(listing_count) AS total_listings,
-               sum(review_count) AS total_reviews,
+               try_sum(review_count) AS total_reviews,
                avg(avg_estimated_occupancy) AS avg_occupancy
         FROM {_TIERED_MONTHS}
         GROUP BY ALL"""

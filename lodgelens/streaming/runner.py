@@ -23,7 +23,7 @@ _starting = threading.Lock()
 
 
 def start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
-    """Start a stream with those ``STATE_SETTINGS`` that the session does not set itself.
+    """Start a stream with ``STATE_SETTINGS`` and a partition count, unless the session has them.
 
     A stream copies its settings when it starts, so the session is left as it was.
     """
