@@ -1,6 +1,6 @@
 """Bring silver and gold up to date with new, late and corrected snapshots.
 
-Every function here can be repeated, after a stop or by mistake, without changing the outcome.
+Every function here can be repeated without changing the outcome.
 """
 
 from dataclasses import replace
@@ -76,9 +76,10 @@ def refresh_listing_summary(lake: Lake, snapshots: DataFrame) -> None:
 def refresh_host_summary(lake: Lake) -> DataFrame:
     """Merge the present state of silver into the host fact: insert, update and delete groups.
 
-    A host's size spans the market, so a delivery can change any neighbourhood, and every group is
-    compared. If none differs, the stored files stay as they are. Returns the fact as read back,
-    with each group's listing total and largest host from before the merge.
+    A host's size spans the market, and the largest hosts are in nearly every neighbourhood and
+    delivery. Tracing which groups a delivery reaches would thus cost more than comparing them all.
+    If none differs, the stored files stay as they are. Returns the fact as read back, with each
+    group's listing total and largest host from before the merge.
     """
     fact = lake.fact("fact_host_summary")
     stored, fresh = fact.read(), facts.host_summary(lake.silver.read())
