@@ -10,16 +10,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lodgelens.operators.joins import with_group_totals
-from lodgelens.storage.scratch import checkpointed, written
+from lodgelens.storage.scratch import Scratch, written
 
 # Tasks receive this module's code with their work, so executors need not have the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # A graph of at most this many edges takes one task a few seconds and about a hundred megabytes.
 TASK_EDGES = 500_000
+TASK_EDGES_SETTING = "spark.lodgelens.taskEdges"
 
 
-def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame, task_edges: int | None = None) -> DataFrame:
     """For edges ``(a, b)``, each linked ``node`` with the smallest node of its ``component``.
 
     Nodes are numbers, strings or flat structs of them. The graph shrinks by randomised contraction
@@ -28,21 +29,24 @@ def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> Data
     logarithmically many, and a hub is just a map-side minimum. Once a count shows that no more than
     ``task_edges`` edges are left, one task finishes them.
     """
-    edges = checkpointed(_distinct_links(edges))
-    merges = []
-    while edges.count() > task_edges:
-        merged = written(_pick_representatives(edges, seed=len(merges)))
-        edges = written(_distinct_links(_relabel(_relabel(edges, "a", merged), "b", merged)))
-        merges.append(merged)
-
+    task_edges = task_edges or int(edges.sparkSession.conf.get(TASK_EDGES_SETTING, str(TASK_EDGES)))
     node_type = edges.schema["a"].dataType.simpleString()
-    labels = edges.coalesce(1).mapInArrow(_label, f"node {node_type}, component {node_type}")
-    if not merges:
-        return labels
-    for merged in reversed(merges):
-        labels = written(_relabel(merged, "component", labels))
-    labels = with_group_totals(labels, ["component"], F.min("node").alias("smallest"))
-    return labels.selectExpr("node", "smallest AS component")
+    with Scratch(edges.sparkSession) as scratch:
+        edges = scratch.write(_distinct_links(edges))
+        merges = []
+        while edges.count() > task_edges:
+            merged = scratch.write(_pick_representatives(edges, seed=len(merges)))
+            contracted = _relabel(_relabel(edges, "a", merged), "b", merged)
+            edges = scratch.write(_distinct_links(contracted))
+            merges.append(merged)
+
+        labels = edges.coalesce(1).mapInArrow(_label, f"node {node_type}, component {node_type}")
+        for merged in reversed(merges):
+            labels = scratch.write(_relabel(merged, "component", labels))
+        if merges:
+            labels = with_group_totals(labels, ["component"], F.min("node").alias("smallest"))
+            labels = labels.selectExpr("node", "smallest AS component")
+        return written(labels)
 
 
 def with_component(rows: DataFrame, node: str, components: DataFrame) -> DataFrame:
@@ -50,6 +54,19 @@ def with_component(rows: DataFrame, node: str, components: DataFrame) -> DataFra
     return _relabel(rows.selectExpr("*", f"{node} AS component"), "component", components)
 
 
+def smallest_linked(a: np.ndarray, b: np.ndarray, nodes: int) -> np.ndarray:
+    """Components within a task, for nodes numbered from 0 and edges given by their two ends.
+
+    Union-find on arrays: hook each root under a smaller one, flatten, and repeat.
+    """
+    root = np.arange(nodes)
+    while (root[a] != root[b]).any():
+        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+        while (root[root] != root).any():
+            root = root[root]
+    return root
+
+
 def _distinct_links(edges: DataFrame) -> DataFrame:
     return edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
@@ -71,7 +88,6 @@ def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
 
 
 def _label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Union-find on arrays: hook each root under a smaller one, flatten, and repeat."""
     batches = list(batches)
     if not batches:
         return
@@ -80,10 +96,5 @@ def _label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     fields = pa.table({"node": ends}).flatten().to_pandas()
     ranks = fields.groupby(list(fields), sort=True).ngroup().to_numpy()
     nodes = ends.take(np.unique(ranks, return_index=True)[1])
-    a, b = ranks.reshape(2, -1)
-    root = np.arange(len(nodes))
-    while (root[a] != root[b]).any():
-        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-        while (root[root] != root).any():
-            root = root[root]
+    root = smallest_linked(*ranks.reshape(2, -1), len(nodes))
     yield pa.record_batch({"node": nodes, "component": nodes.take(root)})

@@ -17,49 +17,50 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
 
-    def _resolve(self):
+    def resolve(self):
+        """Hadoop's file system and path objects."""
         context = self.spark.sparkContext
         path = context._jvm.org.apache.hadoop.fs.Path(self.path)
         return path.getFileSystem(context._jsc.hadoopConfiguration()), path
 
     def uri(self) -> str:
         """The absolute path with its scheme."""
-        file_system, path = self._resolve()
+        file_system, path = self.resolve()
         return file_system.makeQualified(path).toString()
 
     def exists(self) -> bool:
-        file_system, path = self._resolve()
+        file_system, path = self.resolve()
         return file_system.exists(path)
 
     def has_match(self, pattern: str) -> bool:
         """Whether any entry below the folder matches the glob pattern."""
-        file_system, path = (self / pattern)._resolve()
+        file_system, path = (self / pattern).resolve()
         return bool(file_system.globStatus(path))
 
     def size(self) -> int:
         """The bytes in all files below the path."""
-        file_system, path = self._resolve()
+        file_system, path = self.resolve()
         return file_system.getContentSummary(path).getLength()
 
     def create(self) -> None:
-        file_system, path = self._resolve()
+        file_system, path = self.resolve()
         file_system.mkdirs(path)
 
     def names(self) -> list[str]:
         """The sorted names of the entries; none if the folder does not exist."""
-        file_system, path = self._resolve()
+        file_system, path = self.resolve()
         if not file_system.exists(path):
             return []
         return sorted(entry.getPath().getName() for entry in file_system.listStatus(path))
 
     def mark(self, name: str) -> None:
         """Leave an empty file of that name. It either exists or not, however the job ends."""
-        file_system, path = (self / name)._resolve()
+        file_system, path = (self / name).resolve()
         file_system.create(path).close()
 
     def move_to(self, target: Folder) -> None:
         """Give the folder a name that is not yet taken."""
-        file_system, path = self._resolve()
-        _, target_path = target._resolve()
+        file_system, path = self.resolve()
+        _, target_path = target.resolve()
         if file_system.exists(target_path) or not file_system.rename(path, target_path):
             raise OSError(f"could not move {self.path} to {target.path}")

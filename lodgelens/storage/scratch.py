@@ -1,5 +1,7 @@
 """Intermediate results, kept on shared storage so that they outlive any executor."""
 
+from __future__ import annotations
+
 import logging
 import tempfile
 import uuid
@@ -40,12 +42,34 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 
 def written(rows: DataFrame) -> DataFrame:
-    """Like ``checkpointed``, but through Parquet, so that Spark learns the true size.
+    """Like ``checkpointed``, but through Parquet. The files go when the application ends."""
+    return Scratch(rows.sparkSession).write(rows)
+
 
-    Loops need this: a checkpoint inherits the size estimate of its plan, and the estimates of
-    repeated joins multiply until planning stalls.
+class Scratch:
+    """A new folder in the shared one for intermediate tables.
+
+    Loops need tables: a checkpoint inherits the size estimate of its plan, and the estimates of
+    repeated joins multiply until planning stalls. The folder is removed at the end of a ``with``
+    block, or else when the application ends.
     """
-    spark = rows.sparkSession
-    path = (shared_folder(spark) / "lodgelens-scratch" / uuid.uuid4().hex).path
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+
+    def __init__(self, spark: SparkSession):
+        self.folder = shared_folder(spark) / f"lodgelens-scratch-{uuid.uuid4().hex}"
+        self.folder.create()
+        file_system, path = self.folder.resolve()
+        file_system.deleteOnExit(path)
+
+    def write(self, rows: DataFrame, **options) -> DataFrame:
+        """Store the rows, with further options of the Parquet writer, and read them back."""
+        path = (self.folder / uuid.uuid4().hex).path
+        rows.write.options(compression="zstd", **options).parquet(path)
+        return self.folder.spark.read.schema(rows.schema).parquet(path)
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *error) -> None:
+        file_system, path = self.folder.resolve()
+        file_system.cancelDeleteOnExit(path)
+        file_system.delete(path, True)
