@@ -1,6 +1,6 @@
 """Byte-pair encoding and decoding with a given vocabulary. Nothing is shuffled.
 
-A task cuts its texts into pieces at spaces, keeps each distinct piece once, merges them all
+A task cuts its texts into pieces between words, keeps each distinct piece once, merges them all
 together through a ``PairIndex``, and puts the documents back together from the pieces' ids.
 """
 
@@ -9,12 +9,12 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lodgelens.llm.arrays import flat_bytes, rebatched_texts, strings
-from lodgelens.llm.bpe_vocabulary import Vocabulary
+from lodgelens.llm.bpe_vocabulary import Vocabulary, safe_cuts
 from lodgelens.llm.frames import VALID_TEXT, bound_arrow_batches
 from lodgelens.llm.pair_index import PairIndex
 
@@ -30,11 +30,11 @@ def encode(docs: DataFrame, tokenizer_file: str | Path) -> DataFrame:
     The ids are those of the ``tokenizers`` library; an added token that stands in a text gets its
     own id. A null or empty text has none. Only the submitting machine needs the file.
     """
-    definition = _shared_definition(docs, tokenizer_file)
+    vocabulary = _shared_vocabulary(docs, tokenizer_file)
 
     @F.arrow_udf("array<int>")
     def token_ids(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = Encoder(Vocabulary(definition.value))
+        encoder = Encoder(cloudpickle.loads(vocabulary.value))
         for batch in rebatched_texts(texts, _BATCH_BYTES):
             yield from encoder.encode(batch)
 
@@ -49,11 +49,11 @@ def decode(encoded: DataFrame, tokenizer_file: str | Path) -> DataFrame:
     A file without a decoder joins the tokens by spaces, as the ``tokenizers`` library does. Null
     and unknown ids are skipped, a null list is empty, and broken UTF-8 becomes U+FFFD.
     """
-    definition = _shared_definition(encoded, tokenizer_file)
+    vocabulary = _shared_vocabulary(encoded, tokenizer_file)
 
     @F.arrow_udf("string")
     def token_text(ids: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        yield from map(Vocabulary(definition.value).decode, ids)
+        yield from map(cloudpickle.loads(vocabulary.value).decode, ids)
 
     ids = F.col("ids").try_cast("array<int>")
     return bound_arrow_batches(encoded).withColumn("decoded", token_text(ids))
@@ -70,7 +70,9 @@ class Encoder:
     def encode(self, texts: pa.Array) -> Iterator[pa.ListArray]:
         """The ids of the texts, a few rows at a time."""
         data, text_bounds = flat_bytes(texts)
-        cuts = _safe_cuts(data, text_bounds)
+        is_cut = np.append(safe_cuts(data), True)
+        is_cut[text_bounds] = True
+        cuts = np.flatnonzero(is_cut)
         known = min(len(self._pieces), _KNOWN_PIECES)
         pieces = pa.concat_arrays([self._pieces[:known], strings(data, cuts)]).dictionary_encode()
         self._pieces = pieces.dictionary
@@ -89,16 +91,7 @@ class Encoder:
         return pa.ListArray.from_arrays(bounds[piece_bounds], ids)
 
 
-def _safe_cuts(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
-    """The ends of texts, and each space beside a visible ASCII character: no word spans these."""
-    is_visible = np.pad((data > 0x20) & (data < 0x7F), 1)
-    is_cut = np.append((data == 0x20) & (is_visible[:-2] | is_visible[2:]), True)
-    is_cut[text_bounds] = True
-    return np.flatnonzero(is_cut)
-
-
-def _shared_definition(rows: DataFrame, tokenizer_file: str | Path) -> Broadcast:
-    """The file's text, checked before any task starts. Its size does not depend on the data."""
-    definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    Vocabulary(definition)
-    return rows.sparkSession.sparkContext.broadcast(definition)
+def _shared_vocabulary(rows: DataFrame, tokenizer_file: str | Path) -> Broadcast:
+    """The pickled vocabulary, code included. Its size does not depend on the data."""
+    vocabulary = Vocabulary(Path(tokenizer_file).read_text(encoding="utf-8"))
+    return rows.sparkSession.sparkContext.broadcast(cloudpickle.dumps(vocabulary))

@@ -14,15 +14,35 @@ from lodgelens.llm.pair_index import MergeTable
 # Byte-level vocabularies write these bytes as the same code point, and the others from U+0100 on.
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _BYTE_OF = dict(enumerate(sorted(set(range(256)) - set(_PRINTABLE)), start=0x100))
-_ALPHABET_END = max(_BYTE_OF) + 1
+
+# The patterns that find words: that of the byte-level step, which keeps spaces, or this one.
+_WORDS_WITHOUT_SPACES = {
+    "type": "Split",
+    "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+    "behavior": "Removed",
+    "invert": True,
+}
+_SQUEEZE_SPACES = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
+
+
+def safe_cuts(data: np.ndarray) -> np.ndarray:
+    """For each byte of UTF-8, whether a word is sure to end before it under both patterns.
+
+    That holds at a space beside a visible ASCII character, and at a stop or comma after a letter.
+    """
+    is_visible = np.pad((data > ord(" ")) & (data <= ord("~")), 1)
+    follows_letter = np.pad((data >= ord("a")) & (data <= ord("z")), 1)[:-2]
+    at_space = (data == ord(" ")) & (is_visible[:-2] | is_visible[2:])
+    return at_space | follows_letter & ((data == ord(".")) | (data == ord(",")))
 
 
 class Vocabulary:
     """Turns text into the symbols that merging starts from, and ids back into text.
 
-    The file's own normaliser and pre-tokeniser find the words, so that their rules, down to the
-    Unicode version, are those that the vocabulary was made with. Raises ``ValueError`` for a file
-    with features under which the results could differ from the library's.
+    Anything but a plain Latin word goes through the file's own normaliser and pre-tokeniser, so
+    that their rules, down to the Unicode version, are those that the vocabulary was made with.
+    Raises ``ValueError`` for a file under which the ids could differ from the library's.
     """
 
     def __init__(self, definition: str):
@@ -36,20 +56,22 @@ class Vocabulary:
         self.table = MergeTable(merges)
 
         word_end = model.get("end_of_word_suffix") or ""
-        self._symbols = np.full((2, _ALPHABET_END), -1, np.int32)
+        self._symbols = np.empty((2, 256), np.int32)
         for code in [*_PRINTABLE, *_BYTE_OF]:
-            self._symbols[:, code] = ids[chr(code)], ids[chr(code) + word_end]
+            self._symbols[:, _BYTE_OF.get(code, code)] = ids[chr(code)], ids[chr(code) + word_end]
 
         self._added = {token["content"]: token["id"] for token in spec["added_tokens"]}
         longest_first = map(re.escape, sorted(self._added, key=len, reverse=True))
         self._split_added = re.compile(f"({'|'.join(longest_first) or '(?!)'})").split
         rules = {**spec, "added_tokens": [], "model": {**model, "vocab": {}, "merges": []}}
         rules = Tokenizer.from_str(json.dumps(rules))
-        self._normalize = rules.normalizer.normalize_str if rules.normalizer else str
-        self._pre_tokenize = rules.pre_tokenizer.pre_tokenize_str
+        self._normalizer, self._pre_tokenizer = rules.normalizer, rules.pre_tokenizer
+        self._is_uncased = self._words("A") == [b"a"]
+        self._dropped = " " if self._words(" a") == [b"a"] else ""
 
         self._is_spaced = spec["decoder"] is None
-        spelled = {number: self._bytes_of(token) for token, number in ids.items()}
+        spell = str.encode if self._is_spaced else _bytes_of
+        spelled = {number: spell(token) for token, number in ids.items()}
         spelled |= {number: token.encode() for token, number in self._added.items()}
         self._tokens = pa.array([spelled.get(n) for n in range(max(spelled) + 2)], pa.binary())
 
@@ -58,20 +80,24 @@ class Vocabulary:
 
         An added token, such as an end-of-text mark, is a word of one symbol.
         """
-        words: list[str] = []
+        words: list[bytes] = []
         added: dict[int, int] = {}
         piece_bounds = [0]
         for piece in pieces:
-            for part in self._split_added(piece):
-                if part in self._added:
-                    added[len(words)] = self._added[part]
-                    words.append(" ")
-                else:
-                    words += [word for word, _ in self._pre_tokenize(self._normalize(part))]
+            if _PLAIN_WORD.fullmatch(piece):
+                word = piece.lower() if self._is_uncased else piece
+                words.append(word.lstrip(self._dropped).encode())
+            else:
+                for part in self._split_added(piece):
+                    if part in self._added:
+                        added[len(words)] = self._added[part]
+                        words.append(b" ")
+                    else:
+                        words += self._words(part)
             piece_bounds.append(len(words))
 
         bounds = bounds_of(np.fromiter(map(len, words), np.int64, len(words)))
-        codes = np.frombuffer("".join(words).encode("utf-16-le"), "<u2")
+        codes = np.frombuffer(b"".join(words), np.uint8)
         symbols = self._symbols[0, codes]
         symbols[bounds[1:] - 1] = self._symbols[1, codes[bounds[1:] - 1]]
         symbols[bounds[list(added)]] = list(added.values())
@@ -89,8 +115,14 @@ class Vocabulary:
         texts = pc.binary_join(lists, b" " if self._is_spaced else b"").to_pylist()
         return pa.array([text.decode(errors="replace") for text in texts], pa.string())
 
-    def _bytes_of(self, token: str) -> bytes:
-        return token.encode() if self._is_spaced else token.translate(_BYTE_OF).encode("latin-1")
+    def _words(self, text: str) -> list[bytes]:
+        if self._normalizer is not None:
+            text = self._normalizer.normalize_str(text)
+        return [_bytes_of(word) for word, _ in self._pre_tokenizer.pre_tokenize_str(text)]
+
+
+def _bytes_of(token: str) -> bytes:
+    return token.translate(_BYTE_OF).encode("latin-1")
 
 
 def _steps(component: dict | None, key: str) -> list[dict]:
@@ -99,24 +131,22 @@ def _steps(component: dict | None, key: str) -> list[dict]:
 
 def _check_supported(spec: dict) -> None:
     model = spec["model"]
-    splitters = _steps(spec["pre_tokenizer"], "pretokenizers")
-    squeeze_spaces = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
+    *splitters, to_bytes = _steps(spec["pre_tokenizer"], "pretokenizers") or [{}]
     model_options = ("dropout", "continuing_subword_prefix", "ignore_merges")
     token_options = ("single_word", "lstrip", "rstrip", "normalized")
     needs = {
         "plain BPE": model.get("type") == "BPE" and not any(map(model.get, model_options)),
-        "byte-level words without a prefix space": splitters
-        and splitters[-1]["type"] == "ByteLevel"
-        and not splitters[-1]["add_prefix_space"],
-        "words that end at spaces": splitters
-        and (splitters[-1].get("use_regex", True) or len(splitters) > 1)
-        and all(step.get("behavior") == "Removed" for step in splitters[:-1]),
-        "normalising by the word": all(
-            step["type"] in ("NFC", "Lowercase") or (step == squeeze_spaces and len(splitters) > 1)
+        "byte-level words without a prefix space": to_bytes.get("type") == "ByteLevel"
+        and not to_bytes["add_prefix_space"],
+        "a known word pattern": splitters
+        == ([] if to_bytes.get("use_regex", True) else [_WORDS_WITHOUT_SPACES]),
+        "normalising within words": all(
+            step["type"] in ("NFC", "Lowercase") or (step == _SQUEEZE_SPACES and splitters)
             for step in _steps(spec["normalizer"], "normalizers")
         ),
-        "added tokens that match literally": not any(
-            " " in token["content"] or any(map(token.get, token_options))
+        "added tokens that match literally, as one word": not any(
+            safe_cuts(np.frombuffer(token["content"].encode(), np.uint8)).any()
+            or any(map(token.get, token_options))
             for token in spec["added_tokens"]
         ),
         "no decoder or a byte-level one": not spec["decoder"]

@@ -22,7 +22,7 @@ from tests.llm.corpus import (
 
 WORD_ENDS, BYTES = "word_bpe_49k.json", "byte_bpe_50k.json"
 FRAGMENTS = [
-    *" \t\n\r\x1c\x85\xa0 ́Σİ'1.aA😀",
+    *" \t\n\r\x1c\x85\xa0 ́Σİ'1.,aAÉß😀",
     *["  ", "'s", "'LL", "the", "aaaa", "<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "</w>"],
 ]
 
