@@ -5,9 +5,10 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lodgelens.llm import bpe, line_dedup, mixing, near_dedup
+from lodgelens.llm import bpe, licenses, line_dedup, mixing, near_dedup, suffix_dedup
 from lodgelens.llm.frames import read_table
 from lodgelens.llm.language import LanguageModel
+from lodgelens.llm.search import SearchIndex
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 
@@ -24,6 +25,20 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document has one of the basic licence phrases, and all licences that it names."""
+    return licenses.scan_licenses(read_table(spark, data_dir, "documents")).selectExpr(
+        "doc_id",
+        "n_words",
+        "bigint(size(phrases)) AS n_base",
+        "bigint(array_min(phrases.word)) AS first_word",
+        "bigint(array_max(phrases.word)) AS last_word",
+        "array_join(sort_array(array_distinct(phrases.label)), ',') AS base_labels",
+        "array_join(labels, ',') AS labels",
+        "score",
+    )
+
+
 def without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the lines that many sources share."""
     return line_dedup.remove_boilerplate(read_table(spark, data_dir, "documents"))
@@ -34,6 +49,23 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_dedup.near_duplicate_classes(read_table(spark, data_dir, "documents"))
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats earlier text, with a checksum of what is left."""
+    return suffix_dedup.remove_repeats(read_table(spark, data_dir, "documents")).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "aggregate(removed, 0L, (total, span) -> total + span.end - span.start) AS n_removed",
+        "bigint(size(removed)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best matches, among all documents, for the text of every twentieth."""
+    docs = read_table(spark, data_dir, "documents")
+    return SearchIndex.build(docs).search(docs.where("doc_id % 20 = 0"))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """One shuffled epoch in which each source's share follows the square root of its size."""
     return mixing.mix_sources(read_table(spark, data_dir, "documents"))
