@@ -41,7 +41,7 @@ def scan_licenses(
 ) -> DataFrame:
     """The licence findings of each row, repeated rows included, with its ``doc_id``.
 
-    ``n_words`` counts its words. ``phrases`` lists every ``word`` (from 0) at which a phrase starts,
+    ``n_words`` counts its words. ``phrases`` lists every ``word`` (from 0) where a phrase starts,
     with its ``label``. ``notices`` lists the ``first_word``, ``last_word``, ``label`` and
     ``containment`` of the other templates, wherever a block of ``block_words`` holds the share
     ``threshold`` of their tokens. ``labels`` has those of both, sorted, and ``score`` is the best
@@ -84,7 +84,8 @@ def _token_places(docs: DataFrame, tokens: Sequence[Token]) -> DataFrame:
     spark = docs.sparkSession
     numbered = [(number, *token) for number, token in enumerate(tokens)]
     known = _lookup(spark, numbered, "token int, head string, tail string")
-    heads = _lookup(spark, sorted({(head, True) for head, _ in tokens}), "head string, opens boolean")
+    heads = sorted({(head, True) for head, _ in tokens})
+    heads = _lookup(spark, heads, "head string, opens boolean")
 
     words = f"regexp_extract_all({TEXT}, {literal(_WORD)}, 0) AS words"
     places = docs.selectExpr("doc_id", f"{ROW_KEY} AS row_key", words)
@@ -114,7 +115,9 @@ def _prefix_index(
         share = 1 if template.is_phrase else threshold
         needed = next(count for count in range(len(wanted) + 1) if count / len(wanted) >= share)
         for position, rank in enumerate(wanted[: len(wanted) - needed + 1]):
-            rows.append((rank, position, template.label, template.is_phrase, wording, wanted, needed))
+            rows.append(
+                (rank, position, template.label, template.is_phrase, wording, wanted, needed)
+            )
     schema = """rank int, wanted_position int, label string, is_phrase boolean,
         wording array<int>, wanted array<int>, needed int"""
     return _lookup(spark, rows, schema)

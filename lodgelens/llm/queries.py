@@ -71,8 +71,10 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixing.mix_sources(read_table(spark, data_dir, "documents"))
 
 
-def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Each document's token count, with checksums of its ids and of the text that they decode to."""
+def token_digests(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Each document's token count, with checksums of its ids and of their decoded text."""
     tokenizer = tokenizer_file(tokenizer_dir)
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return bpe.decode(bpe.encode(docs, tokenizer), tokenizer).selectExpr(

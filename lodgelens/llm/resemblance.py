@@ -40,7 +40,8 @@ class Resemblance:
             bags = shingle_bags(batch["text"], self.shingle_words)
             times = signatures(bags, batch.num_rows, self.bands * self.band_slots)
             # Single precision hides that processors may differ in the last bit of a logarithm.
-            slots = times.astype(np.float32).view(np.uint32).reshape(-1, self.band_slots, self.bands)
+            slots = times.astype(np.float32).view(np.uint32)
+            slots = slots.reshape(-1, self.band_slots, self.bands)
             buckets = scramble(np.arange(1, self.bands + 1, dtype=np.uint64))
             for slot in range(self.band_slots):
                 buckets = scramble(buckets + slots[:, slot])

@@ -64,7 +64,7 @@ class SearchIndex:
         return cls(shards, *(total or 0 for total in totals), shard_bytes)
 
     def search(self, queries: DataFrame, k: int = TOP_K, bm25: Bm25 = Bm25()) -> DataFrame:
-        """For each row of ``doc_id`` and ``text``: ``query_id``, ``rank``, ``doc_id`` and ``score``.
+        """For queries of ``doc_id`` and ``text``: ``query_id``, ``rank``, ``doc_id``, ``score``.
 
         A query is all the words of its text, and finds only documents that have one of them: fewer
         than ``k`` or none if need be. If it is in the index, it can find itself. Equal scores rank
@@ -96,10 +96,11 @@ class SearchIndex:
         size = texts.agg(F.sum(F.octet_length("text") + ROW_BYTES)).first()[0] or 1
         # Filling blocks to four fifths on average keeps chance from splitting off small ones.
         texts = texts.repartition(math.ceil(1.25 * size / self.shard_bytes))
-        blocks = _inverted(texts, self.shard_bytes).withColumn("block", F.monotonically_increasing_id())
+        blocks = _inverted(texts, self.shard_bytes)
+        blocks = blocks.withColumn("block", F.monotonically_increasing_id())
         blocks = scratch.write(blocks, maxRecordsPerFile=1)
 
-        lists = self.shards.selectExpr("inline(arrays_zip(index.terms, index.holders)) AS (term, n)")
+        lists = self.shards.selectExpr("inline(arrays_zip(index.terms, index.holders)) (term, n)")
         holders = lists.groupBy("term").agg(F.sum("n").alias("n"))
         asked = blocks.selectExpr("block", "posexplode(index.terms) AS (number, term)")
         asked = asked.join(holders, "term", "left").fillna({"n": 0})
@@ -120,7 +121,8 @@ class SearchIndex:
                 floors = np.zeros(len(query_ids))
                 floors[query.to_numpy()] = score
                 idf = task["idf"].values.to_numpy()
-                hits = ShardSearch(task["shard"], task["index"], idf, mean_length, bm25).top(k, floors)
+                shard = ShardSearch(task["shard"], task["index"], idf, mean_length, bm25)
+                hits = shard.top(k, floors)
                 block = pa.repeat(task["block"], len(hits.query))
                 columns = [block, hits.query, query_ids.take(hits.query), hits.doc_id, hits.score]
                 yield pa.record_batch(columns, ["block", "query", "query_id", "doc_id", "score"])
@@ -130,7 +132,7 @@ class SearchIndex:
 
 
 def _texts(docs: DataFrame) -> DataFrame:
-    texts = bound_arrow_batches(docs).selectExpr("bigint(doc_id) AS doc_id", f"{VALID_TEXT} AS text")
+    texts = bound_arrow_batches(docs).selectExpr("bigint(doc_id) doc_id", f"{VALID_TEXT} AS text")
     return texts.where("doc_id IS NOT NULL")
 
 

@@ -84,7 +84,7 @@ def remove_repeats(
 
 
 def _repeated_keys(texts: DataFrame, sample: SuffixSample, crowd: int) -> tuple[DataFrame, int]:
-    """Each text's ``keys`` that occur again, those ``crowded`` apart; and how many suffixes result."""
+    """Each text's ``keys`` that occur again, the ``crowded`` apart, and the suffixes to expect."""
 
     def sampled_keys(batches: Batches) -> Batches:
         for batch in rebatched(batches, _BATCH_BYTES // 4):
@@ -170,5 +170,5 @@ def _maximal_runs(spans: DataFrame) -> DataFrame:
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     spans = spans.withColumn("opens", F.coalesce(F.col("start") > reached, F.lit(True)))
     runs = spans.withColumn("run", F.count_if("opens").over(in_order)).groupBy(*_TEXT_KEY, "run")
-    runs = runs.agg(F.struct(F.min("start").alias("start"), F.max("end").alias("end")).alias("span"))
+    runs = runs.agg(F.expr("struct(min(start) AS start, max(end) AS end) AS span"))
     return runs.groupBy(*_TEXT_KEY).agg(F.sort_array(F.collect_list("span")).alias("removed"))

@@ -12,7 +12,7 @@ from typing import NamedTuple
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-from lodgelens.llm.arrays import changes, joined, scramble, subset
+from lodgelens.llm.arrays import joined, scramble, subset
 from lodgelens.llm.suffix_runs import sort_strings
 
 _WORD_BYTES = 8
@@ -40,7 +40,7 @@ class Spans(NamedTuple):
 
 
 class SuffixSample:
-    """Chooses suffixes for windows of ``length`` bytes, and reads repeats off their sorted order."""
+    """Chooses suffixes for windows of ``length`` bytes, and reads repeats off their order."""
 
     def __init__(self, length: int):
         if not 24 <= length <= 10_000:
@@ -141,7 +141,7 @@ class SuffixSample:
         )
 
     def _lowest_keys(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The hash of the key at every position, and for every window the position of its lowest."""
+        """The hash of the key at every position, and for every window where its lowest is."""
         keys = np.ndarray(len(data) - _WORD_BYTES + 1, "<u8", data, strides=1) * _MULTIPLIER
         covered = _WORD_BYTES
         while covered < self.key_bytes:

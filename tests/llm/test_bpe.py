@@ -23,7 +23,8 @@ from tests.llm.corpus import (
 WORD_ENDS, BYTES = "word_bpe_49k.json", "byte_bpe_50k.json"
 FRAGMENTS = [
     *" \t\n\r\x1c\x85\xa0 ́Σİ'1.,aAÉß😀",
-    *["  ", "'s", "'LL", "the", "aaaa", "<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "</w>"],
+    *["  ", "'s", "'LL", "the", "aaaa", "</w>"],
+    *["<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>"],
 ]
 
 
@@ -38,7 +39,9 @@ def ours_and_theirs(request):
 
 
 @settings(max_examples=150, deadline=None)
-@given(st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=4)).map("".join), min_size=1))
+@given(
+    st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=4)).map("".join), min_size=1)
+)
 def test_any_text_gets_the_library_ids(ours_and_theirs, texts):
     vocabulary, library = ours_and_theirs
     encoder = bpe.Encoder(vocabulary)

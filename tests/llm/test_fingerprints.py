@@ -21,8 +21,9 @@ def test_a_sketch_is_every_shingle_hash_below_the_threshold(spark):
     texts = [f"{prose(n, 5 + n * n)}. Über, ÜBER! {prose(n, 9)}" for n in range(20)]
     words = list(map(words_of, texts))
     shingles = [(n, *own[i : i + 5]) for n, own in enumerate(words) for i in range(len(own) - 4)]
+    shingle_hash = F.shiftrightunsigned(F.xxhash64(*"abcde"), 1)
     hashed = spark.createDataFrame(shingles, ["doc_id", *"abcde"]).groupBy("doc_id")
-    hashed = dict(hashed.agg(F.collect_set(F.shiftrightunsigned(F.xxhash64(*"abcde"), 1))).collect())
+    hashed = dict(hashed.agg(F.collect_set(shingle_hash)).collect())
     for row in fingerprint_documents(documents(spark, enumerate(texts))).collect():
         assert row.sketch == low_of(hashed[row.doc_id], fingerprints.SCALE)
 
@@ -32,27 +33,33 @@ def test_estimates_between_a_passage_and_a_book(spark):
     book = f"{prose(1, 75_000)} {passage} {prose(2, 73_500)}"
     texts = spark.createDataFrame([(passage, f"{passage} {prose(3, 1500)}", book)])
     part, half, whole = map(sketch, texts.columns)
-    row = texts.select(containment(part, whole), containment(half, whole), jaccard(part, whole)).first()
+    estimates = containment(part, whole), containment(half, whole), jaccard(part, whole)
+    row = texts.select(*estimates).first()
     assert tuple(row) == (1, pytest.approx(0.5, abs=0.08), pytest.approx(0.01, abs=0.003))
 
 
 def test_merging_and_thinning_equal_sketching_anew(spark):
-    texts = spark.createDataFrame([(prose(n, n), prose(n + 99, 3 * n)) for n in range(40)], ["a", "b"])
+    rows = [(prose(n, n), prose(n + 99, 3 * n)) for n in range(40)]
+    texts = spark.createDataFrame(rows, ["a", "b"])
     merged = [merge(sketch("a"), sketch("b"), scale) for scale in (8, 32)]
-    for ours, theirs, as_dense, thinner in texts.select(sketch("a", 1), sketch("b", 1), *merged).collect():
+    found = texts.select(sketch("a", 1), sketch("b", 1), *merged).collect()
+    for ours, theirs, as_dense, thinner in found:
         assert (as_dense, thinner) == (low_of(ours + theirs, 8), low_of(ours + theirs, 32))
 
 
 def test_containment_in_a_whole_corpus(spark):
-    corpus = fingerprint_documents(documents(spark, [(n, prose(n, 800), None, "s") for n in range(30)]))
-    probes = [(0, prose(3, 400)), (1, f"{prose(4, 800)} {prose(77, 800)}"), (2, prose(78, 300)), (3, "a")]
+    rows = [(n, prose(n, 800), None, "s") for n in range(30)]
+    corpus = fingerprint_documents(documents(spark, rows))
+    probes = enumerate([prose(3, 400), f"{prose(4, 800)} {prose(77, 800)}", prose(78, 300), "a"])
     probes = fingerprint_documents(documents(spark, probes))
     found = fingerprints.containment_in(probes, fingerprints.merge_by(corpus, ["source"]))
-    assert [row.containment for row in sorted(found.collect())] == [1, pytest.approx(0.5, abs=0.1), 0, None]
+    shares = [row.containment for row in sorted(found.collect())]
+    assert shares == [1, pytest.approx(0.5, abs=0.1), 0, None]
 
 
 def test_odd_rows_and_columns(spark):
-    docs = with_awkward_columns(documents(spark, [(None, text) for text in ODD_TEXTS] * 2), "sketch")
+    docs = documents(spark, [(None, text) for text in ODD_TEXTS] * 2)
+    docs = with_awkward_columns(docs, "sketch")
     sketched = fingerprint_documents(docs).withColumn("own", containment("sketch", "sketch"))
     found = sketched.withColumn("sketch", fingerprints.as_text("sketch")).collect()
     prints = {(row.text or "", row.sketch) for row in found}

@@ -65,7 +65,8 @@ def test_the_whole_text_decides(spark, model):
 
 
 def test_equal_costs_go_to_the_first_language_with_no_confidence(spark):
-    row = LanguageModel({"b": b"text", "a": b"text"}).identify(documents(spark, [(0, "text")])).first()
+    twins = LanguageModel({"b": b"text", "a": b"text"})
+    row = twins.identify(documents(spark, [(0, "text")])).first()
     assert (row.lang_pred, row.score) == ("a", 0)
 
 

@@ -20,7 +20,9 @@ def phrase_places(text: str | None, templates=PHRASES) -> list[tuple[int, str]]:
     words = words_of(text)
     phrases = [(own.label, words_of(own.text)) for own in templates if own.is_phrase]
     places = range(len(words))
-    return sorted((n, label) for label, own in phrases for n in places if words[n : n + len(own)] == own)
+    return sorted(
+        (n, label) for label, own in phrases for n in places if words[n : n + len(own)] == own
+    )
 
 
 def notices_by_brute_force(text: str, templates, threshold: float, block_words: int) -> list[tuple]:
@@ -77,7 +79,7 @@ def test_report_of_the_sample(spark, sample_tables):
 
 def test_odd_rows_and_columns(spark):
     texts = [*ODD_TEXTS, "CC_BY cc by CC\nBY", "écc by, cc byé, general publİc license"]
-    rows = [*enumerate(texts), (None, "cc by"), (None, "cc by"), (0, "All rights reserved. " * 30_000)]
+    rows = [*enumerate(texts), *[(None, "cc by")] * 2, (0, "All rights reserved. " * 30_000)]
     found = scan_licenses(with_awkward_columns(documents(spark, rows), "head", "word")).collect()
     expected = [(doc_id, len(words_of(text)), phrase_places(text)) for doc_id, text in rows]
     actual = [(row.doc_id, row.n_words, list(map(tuple, row.phrases))) for row in found]

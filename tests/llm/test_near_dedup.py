@@ -37,7 +37,12 @@ def brute_force_classes(texts: list[str]) -> dict[int, int]:
 
 @pytest.mark.parametrize(
     "ours, theirs",
-    [([1, 1, 1, 0], [1, 1, 0, 1]), ([3], [5]), ([7, 2, 100], [6, 40, 77]), ([10**6, 1], [600_001, 9])],
+    [
+        ([1, 1, 1, 0], [1, 1, 0, 1]),
+        ([3], [5]),
+        ([7, 2, 100], [6, 40, 77]),
+        ([10**6, 1], [600_001, 9]),
+    ],
 )
 def test_signatures_agree_as_often_as_the_weighted_jaccard(ours, theirs):
     trials, slots = 150, 64
@@ -82,7 +87,8 @@ def test_odd_rows_and_columns(spark):
         *[(20, long_text), (21, edited(long_text, 0, 900)), (22, long_text[:100_000])],
         *[(30, "Twice!"), (30, "Twice!"), (31, "twice"), (31, "same id, other text")],
         *[(None, "TWICE"), (None, "no id at all")],
-        *[(40, exactly_enough), (41, f"{exactly_enough} two more"), (42, f"a b c {exactly_enough}")],
+        (40, exactly_enough),
+        *[(41, f"{exactly_enough} two more"), (42, f"a b c {exactly_enough}")],
     ]
     docs = with_awkward_columns(documents(spark, rows), "class_id")
     expected = [(n, n if n > 1 else 0) for n in range(len(ODD_TEXTS))]

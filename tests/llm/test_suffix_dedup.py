@@ -77,7 +77,8 @@ def test_odd_rows_and_columns(spark):
     def by_id_and_size(row: tuple) -> str:
         return repr(row[:2])
 
-    assert sorted(found, key=by_id_and_size) == sorted(expected + expected[:1] * 3, key=by_id_and_size)
+    expected += expected[:1] * 3
+    assert sorted(found, key=by_id_and_size) == sorted(expected, key=by_id_and_size)
 
 
 def test_no_rows(spark):

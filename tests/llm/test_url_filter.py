@@ -20,7 +20,7 @@ def labelled(spark, seed: int, count: int):
 
 @pytest.fixture(scope="module")
 def url_filter(spark):
-    odd = spark.createDataFrame([(None, True), ("http://a.example", None)], "url string, blocked boolean")
+    odd = spark.createDataFrame([(None, True), ("http://a.example", None)], ["url", "blocked"])
     return UrlFilter.fit(labelled(spark, 1, 900).union(odd), max_labels=600)
 
 
@@ -64,7 +64,8 @@ def test_odd_rows_and_columns(spark, url_filter):
         "file:///" + "é" * 100_000: ("", "/" + "é" * 100_000),
     }
     pages = spark.createDataFrame([(url,) for url in expected] * 2, "url string")
-    found = url_filter.judge(with_awkward_columns(pages, "host", "features", "probability")).collect()
+    pages = with_awkward_columns(pages, "host", "features", "probability")
+    found = url_filter.judge(pages).collect()
     assert len(found) == 2 * len(set(found))
     assert {row.url: (row.host, row.path) for row in found} == expected
     assert all(row.verdict in ("allow", "block") and 0 <= row.block_score <= 1 for row in found)
