@@ -41,3 +41,8 @@ def build_session(
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
+
+
+def is_local(master: str) -> bool:
+    """Whether all tasks run in this one process, which those of ``local-cluster`` do not."""
+    return master.partition("[")[0] == "local"

@@ -32,6 +32,10 @@ class Folder:
         file_system, path = self.resolve()
         return file_system.exists(path)
 
+    def is_file(self) -> bool:
+        file_system, path = self.resolve()
+        return file_system.isFile(path)
+
     def has_match(self, pattern: str) -> bool:
         """Whether any entry below the folder matches the glob pattern."""
         file_system, path = (self / pattern).resolve()

@@ -8,17 +8,20 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lodgelens.session import is_local
 from lodgelens.storage.folder import Folder
 
 log = logging.getLogger(__name__)
 
+OUTPUT_SETTING = "spark.lodgelens.outputDir"
+
 
 def shared_folder(spark: SparkSession) -> Folder:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
     context = spark.sparkContext
     path = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not path:
-        if not context.master.startswith("local"):
+        if not is_local(context.master):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         path = tempfile.mkdtemp(prefix="lodgelens-")
     if context.getCheckpointDir() is None:
@@ -27,10 +30,14 @@ def shared_folder(spark: SparkSession) -> Folder:
 
 
 def output_folder(spark: SparkSession, path: str | None = None) -> Folder:
-    """The folder at ``path``, or else a new one inside the shared folder."""
+    """The folder at ``path``, or else a new one in ``spark.lodgelens.outputDir``.
+
+    Where neither is given, nobody has asked to keep the output, and it is scratch like any other.
+    """
     if path:
         return Folder(spark, path)
-    folder = shared_folder(spark) / f"lodgelens-{uuid.uuid4().hex}"
+    parent = spark.conf.get(OUTPUT_SETTING, None)
+    folder = Folder(spark, parent) / uuid.uuid4().hex if parent else Scratch(spark).folder
     log.info("writing to %s", folder.path)
     return folder
 

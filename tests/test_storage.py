@@ -6,7 +6,7 @@ from lodgelens.schemas import small_table
 from lodgelens.storage.folder import Folder
 from lodgelens.storage.keyed_table import KeyedTable
 from lodgelens.storage.parquet import ParquetTable
-from lodgelens.storage.scratch import output_folder, shared_folder
+from lodgelens.storage.scratch import OUTPUT_SETTING, Scratch, output_folder, shared_folder
 from lodgelens.storage.warehouse import DATABASE_SETTING, Warehouse
 from tests.comparison import assert_same_rows
 
@@ -53,6 +53,20 @@ def test_scratch_space_lies_in_the_folder_that_the_session_names(spark):
     assert output_folder(spark).path.startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_scratch_tables_go_with_their_block_even_if_it_fails(spark):
+    other = Scratch(spark).write(spark.range(2))
+    with pytest.raises(InterruptedError), Scratch(spark) as scratch:
+        assert scratch.write(spark.range(3)).count() == 3
+        raise InterruptedError
+    assert not scratch.folder.exists()
+    assert other.count() == 2
+
+
+def test_outputs_are_kept_apart_from_scratch_where_the_session_says(spark, folder, configure):
+    configure({OUTPUT_SETTING: folder.path})
+    assert output_folder(spark).path.startswith(folder.path)
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
