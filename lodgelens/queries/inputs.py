@@ -1,6 +1,5 @@
 """The input tables of a folder, and the steps that most queries start from."""
 
-from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,8 +20,8 @@ class Inputs:
     spark: SparkSession
     data_dir: str
 
-    def stored(self, name: str, without: Collection[str] = ()) -> ParquetTable:
-        return input_table(Folder(self.spark, str(self.data_dir)), name, without)
+    def stored(self, name: str) -> ParquetTable:
+        return input_table(Folder(self.spark, str(self.data_dir)), name)
 
     def table(self, name: str) -> DataFrame:
         return self.stored(name).read()

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lodgelens.plans import income, intake, listings
 from lodgelens.queries.inputs import Inputs
-from lodgelens.sources.landing import land_listing_files
+from lodgelens.sources.income_csv import read_income_files
+from lodgelens.sources.landing import land_income_files, land_listing_files, new_landing
 from lodgelens.sources.listing_csv import BRONZE, read_listing_files
 from lodgelens.storage.parquet import store
 from lodgelens.storage.scratch import output_folder
@@ -16,7 +17,7 @@ def bronze_csv_read(spark: SparkSession, data_dir: str, output_dir: str | None =
     One row per record, tagged with its file and snapshot. A column that a file lacks is null, and
     nothing is typed or dropped yet.
     """
-    landing = output_folder(spark, output_dir) / "landing"
+    landing = new_landing(output_folder(spark, output_dir))
     land_listing_files(Inputs(spark, data_dir).table("listing_files"), landing)
     return read_listing_files(landing).selectExpr(*BRONZE)
 
@@ -94,6 +95,17 @@ def tract_income_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return income.clean_income(Inputs(spark, data_dir).table("tract_income_raw"))
 
 
+def income_csv_read(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Lay the census income lines out as CSV files, and read tract ids and incomes from those.
+
+    The rows are those of ``tract_income_clean``. Each file's columns are found by its own header,
+    and label lines give no row wherever they stand.
+    """
+    landing = new_landing(output_folder(spark, output_dir))
+    land_income_files(Inputs(spark, data_dir).table("tract_income_raw"), landing)
+    return income.clean_income(read_income_files(landing))
+
+
 def redelivery_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each delivery changes against the edition of the snapshot that it replaces.
 

@@ -1,6 +1,7 @@
 """The streaming jobs, fed with a stored table in several batches and restarted along the way.
 
-Each is a backfill from nothing, so its ``output_dir`` must not hold an earlier run of the same job.
+Called again with the same ``output_dir``, each goes on where it stopped, and takes in the files
+that the table has gained since.
 """
 
 from collections.abc import Callable, Sequence
@@ -20,9 +21,6 @@ from lodgelens.streaming.enrichment import append_to_silver, maintain_neighborho
 from lodgelens.streaming.file_ingest import FileIngest
 from lodgelens.streaming.replay import replay
 
-# No aggregate reads these, and they are most of the bytes where a replay has to copy.
-_TEXT_COLUMNS = ("listing_name", "description", "last_scraped", "price", "license")
-
 
 def stream_file_ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
@@ -78,7 +76,7 @@ def stream_neighborhood_month(
     geography = inputs.geography().indexed()
     fact = KeyedTable(folder / "table", FACTS["fact_neighborhood_month"], NEIGHBOURHOOD_MONTH_KEY)
     replay(
-        inputs.stored("listings_raw", without=_TEXT_COLUMNS),
+        inputs.stored("listings_raw"),
         lambda raw: maintain_neighborhood_month(raw, geography, fact, folder),
         folder / "replay",
     )
@@ -93,7 +91,7 @@ def stream_listing_state(
     One row per city and listing.
     """
     return _keep_current(
-        Inputs(spark, data_dir).stored("listings_raw", without=_TEXT_COLUMNS),
+        Inputs(spark, data_dir).stored("listings_raw"),
         lambda raw: running_totals.listing_state(clean_listings(raw)),
         running_totals.LISTING_KEY,
         output_folder(spark, output_dir) / "listing_state",
@@ -108,7 +106,7 @@ def stream_delivery_monitor(
     One row per delivery, city and window. A late record still counts in its own window.
     """
     return _keep_current(
-        Inputs(spark, data_dir).stored("listing_deliveries", without=_TEXT_COLUMNS),
+        Inputs(spark, data_dir).stored("listing_deliveries"),
         running_totals.delivery_quality,
         running_totals.WINDOW_KEY,
         output_folder(spark, output_dir) / "delivery_quality",

@@ -63,6 +63,9 @@ SNAPSHOT_KEY = tuple(SNAPSHOT)
 NEIGHBOURHOOD_KEY = ("city", "neighbourhood_cleansed")
 NEIGHBOURHOOD_MONTH_KEY = (*NEIGHBOURHOOD_KEY, "year", "month")
 
+# The values of a CSV record under header names that no schema declares.
+EXTRA_COLUMNS = {"extra_columns": "map<string,string>"}
+
 RAW_LISTINGS = {**dict.fromkeys(LISTING_FILE_COLUMNS, "string"), **SNAPSHOT}
 
 INPUT_TABLES = {

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lodgelens.operators.joins import union_by_name
 from lodgelens.schemas import SNAPSHOT, small_table
-from lodgelens.sources.income_csv import read_income_file
+from lodgelens.sources.income_csv import read_named_income_files
 from lodgelens.sources.listing_csv import read_listing_files
 from lodgelens.sources.shapefile import read_shapefile_pairs
 from lodgelens.storage.folder import Folder
@@ -77,7 +77,5 @@ class BronzeFolder:
 
     def income_lines(self) -> DataFrame:
         """The lines of every income file, each once."""
-        return union_by_name(
-            read_income_file(self.folder.spark, (self.folder / name).path, name)
-            for name in sorted({city.income_file for city in self.cities})
-        )
+        names = sorted({city.income_file for city in self.cities})
+        return read_named_income_files(self.folder, names)

@@ -1,13 +1,33 @@
 """Census median household income downloads (table B19013) as CSV files."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from lodgelens.functions.sql import literal
+from lodgelens.schemas import small_table
+from lodgelens.sources.csv_files import find_csv_files, read_csv_files
+from lodgelens.storage.folder import Folder
 
+# The names in a file's header, with the columns of ``tract_income_raw`` that they stand for.
+INCOME_COLUMNS = {
+    "GEO_ID": "geo_id",
+    "NAME": "geo_name",
+    "B19013_001E": "b19013_001e",
+    "B19013_001M": "b19013_001m",
+}
 
-def read_income_file(spark: SparkSession, path: str, income_file: str) -> DataFrame:
-    """The lines below the first header, tagged ``income_file``, ready for ``clean_income``."""
-    lines = spark.read.options(header=True, escape='"').csv(path)
-    return lines.selectExpr(
-        "GEO_ID AS geo_id", f"{literal(income_file)} AS income_file", "B19013_001E AS b19013_001e"
-    )
+
+def read_income_files(folder: Folder) -> DataFrame:
+    """The lines of all files under ``income_file=<name>/``, ready for ``clean_income``."""
+    # Spark gives the empty name the folder of null, which a name never is.
+    return _lines(find_csv_files(folder, {"income_file": "string"}).fillna(""), folder)
+
+
+def read_named_income_files(folder: Folder, names: list[str]) -> DataFrame:
+    """The same for files that are named by their path within the folder."""
+    paths = [((folder / name).uri(), name) for name in names]
+    files = small_table(folder.spark, paths, {"path": "string", "income_file": "string"})
+    return _lines(files, folder)
+
+
+def _lines(files: DataFrame, folder: Folder) -> DataFrame:
+    lines = read_csv_files(files, folder, list(INCOME_COLUMNS))
+    return lines.withColumnsRenamed(INCOME_COLUMNS).drop("extra_columns")

@@ -1,5 +1,6 @@
-"""Lay out listing files that came as table rows, so that they can be read like any others."""
+"""Lay out files that came as table rows, so that they can be read like any others."""
 
+import uuid
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -7,9 +8,15 @@ from pyspark.sql import functions as F
 
 from lodgelens.operators.sizing import spread
 from lodgelens.sources import task_files
+from lodgelens.sources.income_csv import INCOME_COLUMNS
 from lodgelens.storage.folder import Folder
 
 
+def new_landing(output: Folder) -> Folder:
+    """A folder for the files of one run, which thus never meets those of an earlier one."""
+    return output / "landing" / uuid.uuid4().hex
+
+
 def land_listing_files(files: DataFrame, folder: Folder, subfolder: str = "NULL") -> int:
     """Write each ``csv_text`` to ``city=<city>/snapshot_date=<date>/listings_<file_id>.csv.gz``.
 
@@ -22,3 +29,16 @@ def land_listing_files(files: DataFrame, folder: Folder, subfolder: str = "NULL"
     )
     write = partial(task_files.write_files, folder_uri=folder.uri())
     return spread(rows).mapInArrow(write, "files bigint").agg(F.sum("files")).first()[0] or 0
+
+
+def land_income_files(lines: DataFrame, folder: Folder) -> None:
+    """Write the lines of each ``income_file`` as one CSV file in ``income_file=<name>/``."""
+    columns = (F.col(column).alias(name) for name, column in INCOME_COLUMNS.items())
+    writer = lines.select("income_file", *columns).repartition("income_file").write
+    writer.partitionBy("income_file").csv(
+        folder.path,
+        header=True,
+        escape='"',
+        ignoreLeadingWhiteSpace=False,
+        ignoreTrailingWhiteSpace=False,
+    )

@@ -1,135 +1,24 @@
-"""Listing CSV files under ``city=<city>/snapshot_date=<date>/``, each with a header of its own.
-
-Spark applies one header to all files of a scan, which silently misplaces values when they differ.
-So the first line of every file is read apart, the records are read by position in a single scan,
-and each is then arranged by its own file's header. The plan does not grow with the number of files
-or of layouts, and no file is ever held in memory whole.
-"""
-
-import re
-from collections.abc import Sequence
-from functools import partial
+"""Listing CSV files under ``city=<city>/snapshot_date=<date>/``."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from lodgelens.functions.sql import identifier, literal, short_digest
-from lodgelens.operators.sizing import broadcast_if_small, collect_names, keep_matching, task_count
-from lodgelens.schemas import LISTING_FILE_COLUMNS, SILVER, SNAPSHOT, Schema, ddl, no_rows
-from lodgelens.sources import task_files
+from lodgelens.operators.sizing import keep_matching
+from lodgelens.schemas import LISTING_FILE_COLUMNS, SNAPSHOT
+from lodgelens.sources.csv_files import find_csv_files, read_csv_files
 from lodgelens.storage.folder import Folder
-from lodgelens.storage.scratch import checkpointed
 
 BRONZE = {"file_id": "bigint", **SNAPSHOT, **dict.fromkeys(LISTING_FILE_COLUMNS, "string")}
-SNAPSHOT_FOLDERS = "city=*/snapshot_date=*"
-FILE_PATTERN = "*.{csv,csv.gz}"
-MAX_COLUMNS = 1000
-
-# Enough for about a million files. Beyond it, the records are shuffled to meet their layouts.
-BROADCAST_LAYOUT_BYTES = 256 * 2**20
-
-# The columns of Spark's binaryFile source. A file is opened only if its content is selected.
-_FILE_STATUS = {
-    "path": "string",
-    "modificationTime": "timestamp",
-    "length": "bigint",
-    "content": "binary",
-}
-
-# Left to detect line ends, the parser fails on files that mix them and rewrites those in quotes.
-_CSV_OPTIONS = {"header": True, "multiLine": True, "quote": '"', "escape": '"', "lineSep": "\n"}
-_RESERVED = {*BRONZE, *SILVER, "delivery_id", "batch_id"}
 
 
 def read_listing_files(folder: Folder, manifest: DataFrame | None = None) -> DataFrame:
-    """All records as text: the ``BRONZE`` columns, then any others that the headers name.
+    """All records as text: the ``BRONZE`` columns, and any others in the map ``extra_columns``.
 
-    With a ``manifest``, only the snapshots that it lists are read. ``file_id`` is the number in a
-    name like ``listings_42.csv.gz``, or null if there is none.
+    With a ``manifest``, only the files of the snapshots that it lists are opened. ``file_id`` is
+    the number in a name like ``listings_42.csv.gz``, or null if there is none.
     """
-    if not folder.has_match(SNAPSHOT_FOLDERS):
-        return no_rows(folder.spark, BRONZE)
-    listed = None if manifest is None else broadcast_if_small(manifest.select(*SNAPSHOT))
-
-    def scan(source: str, columns: Schema, **options) -> DataFrame:
-        reader = folder.spark.read.format(source).schema(ddl({**columns, **SNAPSHOT}))
-        reader = reader.options(basePath=folder.path, pathGlobFilter=FILE_PATTERN, **options)
-        rows = reader.load((folder / SNAPSHOT_FOLDERS).path)
-        rows = rows.selectExpr("*", "_metadata.file_path AS _uri")
-        return rows if listed is None else keep_matching(rows, listed)
-
-    headers = _read_headers(scan("binaryFile", _FILE_STATUS), folder)
-    columns, width = _output_columns(headers)
-    fields = [f"_field{i}" for i in range(width)]
-    records = _without_blank_lines(scan("csv", dict.fromkeys(fields, "string"), **_CSV_OPTIONS))
-    values = (
-        f"if(_places[{i}] = _last, _last_field, get(_fields, _places[{i}])) AS {identifier(name)}"
-        for i, name in enumerate(columns.values())
-    )
-    return (
-        records.join(_layouts(headers, list(columns)), "_uri")
-        .where("NOT coalesce(_header_start = _fields[0], false)")
-        .selectExpr("file_id", *SNAPSHOT, *values)
-    )
-
-
-def _read_headers(files: DataFrame, folder: Folder) -> DataFrame:
-    """Per file, the ``names`` in its header. Only that line is read, whatever the file's size."""
-    paths = files.select("_uri", "path").coalesce(task_count(folder.spark))
-    read = partial(task_files.read_headers, folder_uri=folder.uri())
-    return checkpointed(
-        paths.mapInArrow(read, "_uri string, path string, names array<string>, after_crlf boolean")
-    )
-
-
-def _layouts(headers: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Per file, the ``_places`` of the names among its fields; -1 where it lacks one.
-
-    The CSV scan mistakes a leading blank CRLF line for the header and yields the real one as a
-    record. For such files, ``_header_start`` holds the first name, to know that record by.
-    """
-    wanted = f"array({', '.join(map(literal, names))})"
-    number_in_name = r"regexp_extract(_uri, r'_(-?[0-9]+)\.csv(?:\.gz)?$', 1)"
-    layouts = headers.selectExpr(
-        "_uri",
-        f"try_cast({number_in_name} AS bigint) AS file_id",
-        f"transform({wanted}, name -> int(array_position(names, name)) - 1) AS _places",
-        "if(after_crlf, get(names, 0), NULL) AS _header_start",
-    )
-    size = headers.agg(F.sum(F.octet_length("_uri") + 4 * len(names) + 64)).first()[0] or 0
-    return F.broadcast(layouts) if size <= BROADCAST_LAYOUT_BYTES else layouts
-
-
-def _output_columns(headers: DataFrame) -> tuple[dict[str, str], int]:
-    """The column for each header name, and the number of fields in the widest header."""
-    occurrences = headers.selectExpr("posexplode(names) AS (place, name)")
-    seen = occurrences.groupBy("name").agg(F.max("place").alias("place"))
-    seen = collect_names(seen, "different column names in the listing files", MAX_COLUMNS)
-    unknown = sorted({row.name for row in seen} - {"", *LISTING_FILE_COLUMNS})
-    columns = {name: name for name in LISTING_FILE_COLUMNS}
-    columns.update((name, _safe_column(name)) for name in unknown)
-    return columns, max((row.place for row in seen), default=0) + 1
-
-
-def _safe_column(name: str) -> str:
-    """The name itself, unless it is awkward in SQL or could clash with another column."""
-    if re.fullmatch(r"[a-z][a-z0-9_]*", name) and name not in _RESERVED:
-        return name
-    return f"extra_{re.sub(r'[^a-z0-9]+', '_', name.lower())}_{short_digest(name)}"
-
-
-def _without_blank_lines(rows: DataFrame) -> DataFrame:
-    """The ``_fields`` of each record, and its ``_last_field`` without the CR of a CRLF line end."""
-    fields = [column for column in rows.columns if column.startswith("_field")]
-    last_filled = " ".join(
-        f"WHEN {field} IS NOT NULL THEN {i}" for i, field in reversed(list(enumerate(fields)))
-    )
-    last = "_fields[_last]"
-    return rows.selectExpr(
-        "_uri",
-        *SNAPSHOT,
-        f"array({', '.join(fields)}) AS _fields",
-        f"CASE {last_filled} END AS _last",
-        rf"""if(endswith({last}, '\r'), nullif(left({last}, length({last}) - 1), ''), {last})
-            AS _last_field""",
-    ).where(r"NOT (_fields[0] <=> '\r' AND _last = 0)")
+    files = find_csv_files(folder, SNAPSHOT)
+    if manifest is not None:
+        files = keep_matching(files, manifest.select(*SNAPSHOT))
+    number = r"regexp_extract(path, r'_(-?[0-9]+)\.csv(?:\.gz)?$', 1)"
+    files = files.selectExpr("path", f"try_cast({number} AS bigint) AS file_id", *SNAPSHOT)
+    return read_csv_files(files, folder, LISTING_FILE_COLUMNS)

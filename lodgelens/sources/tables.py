@@ -1,13 +1,10 @@
 """The input tables: one Parquet file or folder each, named ``<table>.parquet``."""
 
-from collections.abc import Collection
-
 from lodgelens.schemas import INPUT_TABLES
 from lodgelens.storage.folder import Folder
 from lodgelens.storage.parquet import ParquetTable
 
 
-def input_table(data: Folder, name: str, without: Collection[str] = ()) -> ParquetTable:
+def input_table(data: Folder, name: str) -> ParquetTable:
     """An input table with its declared schema, which spares Spark a job to infer one."""
-    schema = {column: kind for column, kind in INPUT_TABLES[name].items() if column not in without}
-    return ParquetTable(data / f"{name}.parquet", schema)
+    return ParquetTable(data / f"{name}.parquet", INPUT_TABLES[name])

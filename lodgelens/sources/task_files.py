@@ -1,6 +1,5 @@
-"""The two things that tasks do to listing files directly, because Spark's sources cannot.
+"""What tasks do to CSV files directly, because Spark's sources cannot.
 
-Spark's writers cannot choose a file's name, and its readers cannot stop after a file's first line.
 These functions run inside ``mapInArrow`` and reach the files through Arrow's file systems.
 """
 
@@ -10,7 +9,7 @@ import io
 import re
 import sys
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -25,6 +24,12 @@ Batches = Iterator[pa.RecordBatch]
 # The characters that Spark percent-encodes in the name of a partition folder.
 _ESCAPED = re.compile(r"""[\x00-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
 
+_BATCH_CHARS = 4 * 2**20
+# What a record counts for in a batch beside its text.
+_RECORD_CHARS = 512
+# Python's parser would end a record at a CR without an LF. Decoded text never has this stand-in.
+_LONE_CR, _STAND_IN = re.compile("\r(?!\n)"), "\ud800"
+
 
 def write_files(batches: Batches, folder_uri: str) -> Batches:
     """Write each row's ``csv_text`` as a gzip file in its snapshot's folder; count the ``files``.
@@ -47,34 +52,52 @@ def write_files(batches: Batches, folder_uri: str) -> Batches:
         yield pa.record_batch({"files": [batch.num_rows]})
 
 
-def read_headers(batches: Batches, folder_uri: str) -> Batches:
-    """For each ``path``, add the ``names`` in its header, and whether a blank CRLF precedes it."""
+def read_records(batches: Batches, folder_uri: str, columns: Sequence[str]) -> Batches:
+    """Replace each ``path`` by its records: the ``columns``, and a map of its ``extra_columns``."""
     file_system, root = _open(folder_uri)
-    for batch in batches:
-        names, after_crlf = [], []
-        for path in batch["path"].to_pylist():
+    for files in batches:
+        rows, chars = [], 0
+        for number, path in enumerate(files["path"].to_pylist()):
             with file_system.open_input_stream(root + path.removeprefix(folder_uri)) as stream:
-                blank_lines, header = _first_filled_line(stream)
-            names.append(_column_names(header))
-            after_crlf.append("\r\n" in blank_lines)
-        batch = batch.append_column("names", pa.array(names, pa.list_(pa.string())))
-        yield batch.append_column("after_crlf", pa.array(after_crlf, pa.bool_()))
-
-
-def _column_names(header: str) -> list[str]:
-    """The fields of a header line; none if it is not CSV, so that other files are still read."""
-    try:
-        return next(csv.reader([header.replace("\r", "")]))
-    except csv.Error:
-        return []
-
-
-def _first_filled_line(stream: pa.NativeFile) -> tuple[set[str], str]:
-    text = io.TextIOWrapper(stream, encoding="utf-8-sig", errors="replace", newline="\n")
-    blank_lines = set()
-    while (line := text.readline()) in ("\n", "\r\n"):
-        blank_lines.add(line)
-    return blank_lines, line
+                for record in _records(stream):
+                    chars += _RECORD_CHARS + sum(map(len, record.values()))
+                    known = [record.pop(name, None) for name in columns]
+                    rows.append((number, *known, list(record.items()) or None))
+                    if chars >= _BATCH_CHARS:
+                        yield _as_batch(files, rows, columns)
+                        rows, chars = [], 0
+        if rows:
+            yield _as_batch(files, rows, columns)
+
+
+def _records(stream: pa.NativeFile) -> Iterator[dict[str, str]]:
+    """The filled fields of each record, under the names in the first."""
+    has_stand_in = False
+
+    def lines() -> Iterator[str]:
+        nonlocal has_stand_in
+        for line in io.TextIOWrapper(stream, "utf-8-sig", errors="replace", newline="\n"):
+            line, replaced = _LONE_CR.subn(_STAND_IN, line)
+            has_stand_in |= replaced > 0
+            yield line
+
+    csv.field_size_limit(sys.maxsize)
+    header = None
+    for fields in filter(None, csv.reader(lines())):
+        if has_stand_in:
+            fields, has_stand_in = [field.replace(_STAND_IN, "\r") for field in fields], False
+        if header is None:
+            header = fields
+        else:
+            yield {name: field for name, field in zip(header, fields) if field}
+
+
+def _as_batch(files: pa.RecordBatch, rows: list[tuple], columns: Sequence[str]) -> pa.RecordBatch:
+    numbers, *known, extra = zip(*rows)
+    batch = files.drop_columns("path").take(pa.array(numbers))
+    for name, values in zip(columns, known):
+        batch = batch.append_column(name, pa.array(values, pa.string()))
+    return batch.append_column("extra_columns", pa.array(extra, pa.map_(pa.string(), pa.string())))
 
 
 def _open(folder_uri: str) -> tuple[FileSystem, str]:

@@ -1,8 +1,11 @@
-"""Reading listing files. Their content, the broken files included, is made up for the tests."""
+"""Reading CSV files. Their content, the broken files included, is made up for the tests."""
 
 import random
+from pathlib import Path
 
+from lodgelens.plans.income import clean_income
 from lodgelens.schemas import LISTING_FILE_COLUMNS
+from lodgelens.sources.income_csv import read_income_files
 from lodgelens.sources.landing import land_listing_files
 from lodgelens.sources.listing_csv import BRONZE, read_listing_files
 from tests.builders import JUNE, MARCH, csv_text, input_table
@@ -42,6 +45,11 @@ def test_records_are_read_as_pythons_csv_module_reads_them(folder):
         "id,price",
         "\r\n\nid,price\r\n1,2\n3,4\r\n\r\n,\r\n",
         csv_text([["description", "id"], ["long, " * 100_000, "1"]]),
+        'id,listing_name,price\n1,"abc\r",\n',
+        "\r\nlisting_name,id\r\nlisting_name,7\r\nx,8\r\n",
+        'id,"a\nb",price\n1,2,3\n',
+        "id,price\n1,2" + ",surplus" * 21_000 + "\n3,4\n",
+        csv_text([[*range(3000), "id"], [*range(3000), "5"]]),
     ]
     files = as_files([*special, *(random_file(chance) for _ in range(150))])
     land(folder, files)
@@ -59,8 +67,28 @@ def test_a_broken_file_does_not_affect_the_others(folder):
 def test_unknown_columns_are_kept_and_cannot_replace_known_ones(folder):
     land(folder, as_files(["id,instant_bookable,city,ID\n1,t,elsewhere,2\n"]))
     (row,) = read_listing_files(folder).collect()
-    assert (row.id, row.city, row.instant_bookable) == ("1", "ashby", "t")
-    assert sorted(row[len(BRONZE) :]) == ["2", "elsewhere", "t"]
+    assert (row.id, row.city) == ("1", "ashby")
+    assert row.extra_columns == {"instant_bookable": "t", "city": "elsewhere", "ID": "2"}
+
+
+def test_a_lone_carriage_return_is_text(folder):
+    land(folder, as_files(["id,price\r\n1\r2,\r\r\n3,4\r"]))
+    records = read_listing_files(folder).select("id", "price")
+    assert_same_rows(records, [("1\r2", "\r"), ("3", "4\r")])
+
+
+def test_income_files_are_each_read_by_their_own_header(folder):
+    tract = "1400000US01001000100"
+    files = {
+        "007": [["GEO_ID", "B19013_001E"], ["Geography", "Estimate"], [tract, "-"]],
+        "b": [["B19013_001E", "more", "GEO_ID"], ["250,000+", 'a "b",\nc', tract]],
+        "empty": [],
+    }
+    for name, lines in files.items():
+        (folder / f"income_file={name}").create()
+        Path(folder.path, f"income_file={name}", "data.csv").write_text(csv_text(lines))
+    incomes = clean_income(read_income_files(folder))
+    assert_same_rows(incomes, [("007", tract[9:], None), ("b", tract[9:], 250_000.0)])
 
 
 def test_only_listed_snapshots_are_read(spark, folder):
