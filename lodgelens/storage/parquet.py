@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lodgelens.schemas import Schema, ddl
+from lodgelens.schemas import Schema, ddl, no_rows
 from lodgelens.storage.folder import Folder
 
 LOOKUP_BYTES = 2**20
@@ -25,6 +25,14 @@ class ParquetTable:
         reader = self.folder.spark.read.schema(ddl(self.schema))
         return reader.parquet(self.folder.path).selectExpr(*self.schema)
 
+    def read_partitions(self, partitions: Sequence[str]) -> DataFrame:
+        """The rows in these partition folders, where they exist. No other folder is listed."""
+        paths = [(self.folder / name).path for name in partitions if (self.folder / name).exists()]
+        if not paths:
+            return no_rows(self.folder.spark, self.schema)
+        reader = self.folder.spark.read.schema(ddl(self.schema))
+        return reader.option("basePath", self.folder.path).parquet(*paths).selectExpr(*self.schema)
+
     def read_lookup(self) -> DataFrame:
         """Like ``read``, but marked for broadcast if the files are within ``LOOKUP_BYTES``.
 
@@ -50,6 +58,37 @@ class ParquetTable:
         writer.partitionBy(*self.partition_by).parquet(self.folder.path, mode="overwrite")
 
 
+class RevisedTable(ParquetTable):
+    """A small table that a merge revises while it stays readable.
+
+    Earlier revisions are kept beside it, in ``<folder>_revisions``.
+    """
+
+    @property
+    def _revisions(self) -> Folder:
+        return Folder(self.folder.spark, f"{self.folder.path}_revisions")
+
+    def read(self) -> DataFrame:
+        """The current rows; after a stop between the two moves of ``revise``, the earlier ones."""
+        if not self.folder.exists() and (self._revisions / "retired").names():
+            return self.read_previous()
+        return super().read()
+
+    def read_previous(self) -> DataFrame:
+        """The rows that the last ``revise`` replaced."""
+        retired = self._revisions / "retired"
+        return ParquetTable(retired / retired.names()[-1], self.schema).read()
+
+    def revise(self, rows: DataFrame) -> None:
+        """Write the rows, which may be derived from the table, and only then put them in place."""
+        staged, retired = self._revisions / "staged", self._revisions / "retired"
+        ParquetTable(staged, self.schema, self.partition_by).replace(rows)
+        retired.create()
+        if self.folder.exists():
+            self.folder.move_to(retired / f"{len(retired.names()):08}")
+        staged.move_to(self.folder)
+
+
 def store(rows: DataFrame, folder: Folder, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace the folder's content with the rows, and return them as read back."""
     table = ParquetTable(folder, dict(rows.dtypes), partition_by)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from lodgelens.schemas import SNAPSHOT, SNAPSHOT_KEY
+from lodgelens.schemas import EXTRA_COLUMNS, SNAPSHOT, SNAPSHOT_KEY
 from lodgelens.sources.landing import land_listing_files
 from lodgelens.sources.listing_csv import BRONZE, read_listing_files
 from lodgelens.storage.folder import Folder
@@ -32,7 +32,8 @@ class FileIngest:
     @property
     def bronze(self) -> ParquetTable:
         """The records of the loaded files, as text."""
-        return ParquetTable(self.folder / "bronze", BRONZE | _BATCH, [*SNAPSHOT_KEY, *_BATCH])
+        schema = BRONZE | EXTRA_COLUMNS | _BATCH
+        return ParquetTable(self.folder / "bronze", schema, [*SNAPSHOT_KEY, *_BATCH])
 
     @property
     def ledger(self) -> ParquetTable:
@@ -48,7 +49,7 @@ class FileIngest:
         return files.writeStream.foreachBatch(self.load).options(checkpointLocation=checkpoint.path)
 
     def load(self, arrivals: DataFrame, batch_id: int) -> None:
-        """Load one batch of files. The ledger comes last and counts the rows as stored."""
+        """Load one batch of files. The ledger comes last and counts the batch's rows as stored."""
         this_batch = F.lit(batch_id).cast("bigint")
         listed = self.manifest.select(*SNAPSHOT_KEY, F.lit(True).alias("listed"))
         files = arrivals.join(listed, list(SNAPSHOT_KEY), "left")
@@ -57,9 +58,13 @@ class FileIngest:
         records = read_listing_files(self.folder / landing)
         self.bronze.replace_partitions(records.withColumn("batch_id", this_batch))
 
+        partitions = [
+            f"{city}/{snapshot}/batch_id={batch_id}"
+            for city in (self.folder / landing).names()
+            for snapshot in (self.folder / landing / city).names()
+        ]
         loaded = (
-            self.bronze.read()
-            .where(F.col("batch_id") == this_batch)
+            self.bronze.read_partitions(partitions)
             .groupBy("file_id")
             .agg(F.count("*").alias("records"), F.count_distinct("id").alias("listing_ids"))
         )

@@ -21,4 +21,8 @@ class Inbox:
         reader = self.folder.spark.readStream.schema(ddl(self.schema))
         # By default Spark ignores a file that is a week older than the newest.
         reader = reader.options(maxFilesPerTrigger=self.files_per_batch, maxFileAge="36500d")
-        return reader.parquet(self.folder.path, pathGlobFilter=file_names)
+        path = self.folder.path
+        if self.folder.is_file():
+            # Spark streams a lone file only if its path is a pattern.
+            path = f"{path[:-1]}[{path[-1]}]"
+        return reader.parquet(path, pathGlobFilter=file_names)

@@ -1,63 +1,60 @@
 """Feed a stored table through streaming jobs, to backfill their state and output."""
 
-import math
 import re
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from lodgelens.operators.sizing import count_input_files
+from lodgelens.operators.joins import union_by_name
 from lodgelens.storage.folder import Folder
 from lodgelens.storage.parquet import ParquetTable
 from lodgelens.streaming.inbox import Inbox
 from lodgelens.streaming.runner import drain
 
+# A pattern that no file matches, since Spark hides names that start with an underscore.
+_NO_FILE = "_"
+
 
 def replay(
     table: ParquetTable,
     jobs: Callable[[DataFrame], Sequence[DataStreamWriter]],
     work: Folder,
-    batches: int = 3,
+    trials: int = 2,
 ) -> None:
-    """Stream all rows of the table through the ``jobs``, in ``batches`` or more.
+    """Stream every row of the table through the ``jobs`` once, reading it where it lies.
 
-    The jobs are stopped after the first batch and started again for the rest, so one that cannot
-    recover from its checkpoint fails now rather than at its first outage. A table of many files is
-    read where it lies. One of too few is first cut up in the new folder ``work``.
+    The jobs first get ``trials`` small batches, each a share of one file, and are stopped after
+    each, so one that cannot recover from its checkpoint fails before the bulk of the work rather
+    than at its first outage. ``work`` records the progress: after a stop, call again with the same
+    folder. A later call takes in only the files that have been added since.
     """
-    files = count_input_files(table.read())
-    if files >= 2 * batches:
-        streams = _in_place(table, _batch_size(files, batches))
-    else:
-        streams = _in_waves(table, work, batches)
-    for stream in streams:
-        for job in jobs(stream):
+    trial_file = _trial_file(table, work)
+    for wave in range(trials + 1):
+        if wave < trials and (work / f"wave-{wave}").exists():
+            continue
+        for job in jobs(_stream(table, trial_file, trials, wave)):
             drain(work.spark, job)
-
-
-def _in_place(table: ParquetTable, files_per_batch: int) -> Iterator[DataFrame]:
-    """A stream of one file, and then one of all; the checkpoint knows which it has seen."""
-    inbox = Inbox(table.folder, table.schema, files_per_batch)
-    if first := table.read().select("_metadata.file_name").first():
-        yield inbox.read_stream(re.sub(r"[^\w.-]", "?", first.file_name))
-    yield inbox.read_stream()
-
-
-def _in_waves(table: ParquetTable, work: Folder, waves: int) -> Iterator[DataFrame]:
-    """A stream of the first wave, and then one of all. A row's hash decides its wave."""
-    staged = ParquetTable(work / "waves", {**table.schema, "wave": "int"})
-    dealt = table.read().selectExpr("*", f"pmod(hash(*), {waves}) AS wave")
-    dealt.write.partitionBy("wave").parquet(staged.folder.path)
-    files_per_batch = _batch_size(count_input_files(staged.read()), waves)
-    inbox = Inbox(work / "inbox", staged.schema, files_per_batch)
-    inbox.folder.create()
-    names = [name for name in staged.folder.names() if name.startswith("wave=")]
-    for arrivals in (names[:1], names[1:]):
-        for name in arrivals:
-            (staged.folder / name).move_to(inbox.folder / name)
-        yield inbox.read_stream().drop("wave")
-
-
-def _batch_size(files: int, batches: int) -> int:
-    return min(max(math.ceil(files / batches), 1), Inbox.files_per_batch)
+        work.mark(f"wave-{wave}")
+
+
+def _trial_file(table: ParquetTable, work: Folder) -> str:
+    """The name of one file with rows, which stays the same for all calls."""
+    record = work / "trial_file"
+    if not record.names():
+        first = table.read().select("_metadata.file_name").first()
+        record.mark(f"{first.file_name if first else _NO_FILE}.chosen")
+    return record.names()[0].removesuffix(".chosen")
+
+
+def _stream(table: ParquetTable, trial_file: str, trials: int, last_wave: int) -> DataFrame:
+    """One source per wave, as a checkpoint needs the same at each start; later ones see no file."""
+    inbox = Inbox(table.folder, table.schema)
+    in_trial_file = F.col("_metadata.file_name") == trial_file
+    own_wave = F.when(in_trial_file, F.pmod(F.hash(*table.schema), trials + 1)).otherwise(trials)
+    patterns = [*[re.sub(r"[^\w.-]", "?", trial_file)] * trials, "*"]
+    return union_by_name(
+        inbox.read_stream(pattern if wave <= last_wave else _NO_FILE).where(own_wave == wave)
+        for wave, pattern in enumerate(patterns)
+    )

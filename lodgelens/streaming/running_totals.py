@@ -3,8 +3,11 @@
 There are no watermarks, since no record is too late. The functions work on a batch DataFrame too.
 """
 
-from collections.abc import Sequence
+import sys
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -16,6 +19,9 @@ from lodgelens.schemas import NEIGHBOURHOOD_MONTH_KEY
 from lodgelens.storage.folder import Folder
 from lodgelens.storage.keyed_table import KeyedTable
 
+# Tasks receive this module's code with their work, so executors need not have the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 LISTING_KEY = ("city", "listing_id")
 WINDOW_KEY = ("delivery_id", "city", "window_start")
 
@@ -85,4 +91,12 @@ def _with_first_sightings(rows: DataFrame, keys: Sequence[str], column: str) ->
     state entry. This way each id is a small entry of its own, and ``count(sighted)`` is exact.
     """
     values = rows.where(F.isnotnull(column)).select(*keys, F.col(column).alias("sighted"))
-    return union_by_name([rows, values.dropDuplicates()])
+    # A stream's dropDuplicates shuffles every copy, so each task drops those that it sees itself.
+    combined = values.mapInArrow(_distinct_within_batches, values.schema)
+    return union_by_name([rows, combined.dropDuplicates()])
+
+
+def _distinct_within_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+        yield from groups.aggregate([]).to_batches()

@@ -13,9 +13,9 @@ from lodgelens.streaming import running_totals
 from lodgelens.streaming.file_ingest import FileIngest
 from lodgelens.streaming.inbox import Inbox
 from lodgelens.streaming.replay import replay
-from lodgelens.streaming.runner import STATE_SETTINGS, drain
+from lodgelens.streaming.runner import STATE_SETTINGS, drain, start
 from tests.builders import JUNE, MARCH, SEPTEMBER, arrow_table, input_table, record
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, files_in
 
 
 def filled_inbox(folder, table: str, batches) -> Inbox:
@@ -82,5 +82,21 @@ def test_a_replay_hands_over_every_row_once_in_several_batches(spark, folder, fi
         return [writer.option("checkpointLocation", (folder / "checkpoint").path)]
 
     replay(table, jobs, folder / "work")
-    assert (len(batches), (folder / "work").exists()) == {1: (3, True), 7: (3, False)}[files]
+    assert len(batches) == 3 and all(batches.values())
     assert sorted(sum(batches.values(), [])) == list(range(100))
+    assert files_in(folder / "work") == {}
+
+    spark.range(100, 110).write.parquet(table.folder.path, mode="append")
+    replay(table, jobs, folder / "work")
+    assert sorted(sum(batches.values(), [])) == list(range(110))
+
+
+def test_copies_of_a_listing_are_combined_before_the_shuffle(spark, folder):
+    stream = filled_inbox(folder, "listings_raw", [[record(1)] * 5000]).read_stream()
+    writer = running_totals.listing_state(clean_listings(stream)).writeStream.format("noop")
+    writer = writer.outputMode("update").option("checkpointLocation", (folder / "state").path)
+    query = start(spark, writer.trigger(availableNow=True))
+    query.awaitTermination()
+    steps = query.recentProgress[0].stateOperators
+    (sightings,) = (step for step in steps if step.operatorName == "dedupe")
+    assert (sightings.numRowsUpdated, sightings.customMetrics["numDroppedDuplicateRows"]) == (1, 0)
