@@ -7,16 +7,13 @@ from pyspark.sql import DataFrame, Row
 
 from lodgelens.functions.sql import literal, short_digest
 from lodgelens.jobs.concurrency import concurrently
-from lodgelens.jobs.lake import Lake
+from lodgelens.jobs.lake import FACT_PARTITIONS, Lake
 from lodgelens.operators.joins import union_by_name
-from lodgelens.operators.sizing import collect_names
 from lodgelens.plans.marts import MARTS, mart_sql
 from lodgelens.schemas import FACTS, no_rows, small_table
 from lodgelens.storage.parquet import ParquetTable
 from lodgelens.storage.warehouse import Warehouse
 
-MAX_CITY_TABLES = 2000
-
 # The facts that are also kept city by city, and what the names of those tables start with.
 CITY_TABLE_STEMS = {
     "fact_neighborhood_month": "FACT_NEIGHBORHOOD",
@@ -36,23 +33,29 @@ class LoadMismatch(RuntimeError):
 
 
 def publish_fact(warehouse: Warehouse, name: str, rows: DataFrame) -> None:
-    """Create or replace a fact's table, with its name and its columns in upper case."""
-    warehouse.replace_table(name.upper(), rows.toDF(*(column.upper() for column in rows.columns)))
+    """Create or replace a fact's table: partitioned like its folder, with names in upper case."""
+    _stage_fact(warehouse, name, rows)
+    warehouse.promote(name.upper())
 
 
 def publish_gold(lake: Lake, warehouse: Warehouse) -> DataFrame:
-    """Publish the three facts and report each load. Raises ``LoadMismatch`` if rows went astray."""
+    """Publish the three facts and report each load.
+
+    The tables are switched only when all three are written and counted. If a write fails, or rows
+    went astray (``LoadMismatch``), readers keep the earlier tables.
+    """
 
     def load(name: str) -> tuple[str, int, str, bool]:
         source = lake.fact(name).read()
-        publish_fact(warehouse, name, source)
-        table = warehouse.read(name)
+        table = _stage_fact(warehouse, name, source)
         loaded = table.count()
         return name.upper(), loaded, ",".join(sorted(table.columns)), loaded == source.count()
 
     loads = concurrently(lake.folder.spark, load, FACTS)
     if failed := [name for name, *_, success in loads if not success]:
         raise LoadMismatch(", ".join(failed))
+    for name in FACTS:
+        warehouse.promote(name.upper())
     return small_table(lake.folder.spark, loads, _LOAD_REPORT)
 
 
@@ -90,12 +93,19 @@ def combine_cities(warehouse: Warehouse, name: str, cities: DataFrame) -> DataFr
         warehouse.read(_city_table(stem, row)).selectExpr(f"{literal(row.city_code)} AS city", "*")
         for row in _cities(cities)
     ]
-    warehouse.replace_table(f"{stem}_ALL", union_by_name([layout, *parts]))
-    return warehouse.read(f"{stem}_ALL")
+    warehouse.replace_table(f"{stem}_ALL", union_by_name([layout, *parts]), FACT_PARTITIONS[name])
+    return warehouse.read(f"{stem}_ALL").select(*FACTS[name])
+
+
+def _stage_fact(warehouse: Warehouse, name: str, rows: DataFrame) -> DataFrame:
+    partition_by = [column.upper() for column in FACT_PARTITIONS[name]]
+    rows = rows.toDF(*(column.upper() for column in rows.columns))
+    return warehouse.stage_table(name.upper(), rows, partition_by)
 
 
 def _cities(cities: DataFrame) -> list[Row]:
-    return collect_names(cities.select("city", "city_code"), "cities", MAX_CITY_TABLES)
+    """The configured cities, which are settings rather than data: each becomes a table."""
+    return cities.select("city", "city_code").collect()
 
 
 def _city_table(stem: str, city: Row) -> str:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -9,9 +11,12 @@ from pyspark.sql import DataFrame
 from lodgelens.functions.sql import identifier, literal, short_digest
 from lodgelens.schemas import Schema, ddl
 from lodgelens.storage.folder import Folder
+from lodgelens.storage.parquet import ParquetTable
 
 DATABASE_SETTING = "spark.lodgelens.database"
 
+_STAGED = "__staged"
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -47,10 +52,28 @@ class Warehouse:
     def read(self, name: str) -> DataFrame:
         return self.folder.spark.table(self.qualified(name))
 
-    def replace_table(self, name: str, rows: DataFrame) -> None:
-        """Create the table, or replace its columns and content."""
-        writer = rows.write.format("parquet").mode("overwrite")
-        writer.option("path", (self.folder / name.lower()).path).saveAsTable(self.qualified(name))
+    def replace_table(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
+        """Create the table, or replace its columns and content. A failed write changes nothing."""
+        self.stage_table(name, rows, partition_by)
+        self.promote(name)
+
+    def stage_table(self, name: str, rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+        """Write the table's next content without showing it yet, and read that back.
+
+        A table takes turns between two folders, so the one in use is never written to.
+        """
+        first, second = (self.folder / name.lower() / side for side in "ab")
+        spare = second if self.has(name) and self._location(name).endswith("/a") else first
+        writer = ParquetTable(spare, dict(rows.dtypes), partition_by).arranged(rows).write
+        writer = writer.options(path=spare.path, partitionOverwriteMode="static")
+        writer.saveAsTable(self.qualified(name + _STAGED), "parquet", "overwrite", [*partition_by])
+        return self.read(name + _STAGED)
+
+    def promote(self, name: str) -> None:
+        """Let the staged content be the table. This changes only the catalog, and no file."""
+        spark, table = self.folder.spark, self.qualified(name)
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
+        spark.sql(f"ALTER TABLE {self.qualified(name + _STAGED)} RENAME TO {table}")
 
     def register_table(self, name: str, schema: Schema, files: Folder) -> None:
         """Point the table at Parquet files that are already written; there may be none."""
@@ -67,4 +90,8 @@ class Warehouse:
         """Create or replace the view. In this session it also answers to its bare name."""
         spark = self.folder.spark
         spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} AS {query}")
-        self.read(name).createOrReplaceTempView(name)
+        spark.sql(f"CREATE OR REPLACE TEMP VIEW {identifier(name)} AS TABLE {self.qualified(name)}")
+
+    def _location(self, name: str) -> str:
+        described = self.folder.spark.sql(f"DESCRIBE EXTENDED {self.qualified(name)} AS JSON")
+        return json.loads(described.first()[0])["location"].rstrip("/")
