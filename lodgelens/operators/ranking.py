@@ -9,7 +9,8 @@ from collections.abc import Mapping, Sequence
 
 from lodgelens.functions.sql import literal
 
-RANGE_BITS = 10
+# Spark trims a group before the shuffle only to fewer than a thousand rows.
+RANGE_BITS = 9
 LARGE_GROUP = 100_000
 SKETCH_ACCURACY = 10_000
 
@@ -21,47 +22,59 @@ def ntile_sql(
     tiles: int,
     output: str,
     range_bits: int = RANGE_BITS,
+    landmarks: str | None = None,
 ) -> str:
-    """The source plus ``ntile(tiles) OVER (PARTITION BY group ORDER BY ... NULLS LAST)``.
+    """``group``, the other columns, and ``ntile(tiles)`` within the group, with nulls last.
 
-    That window would sort each group in a single task. Here, keys picked by their hash cut the sort
+    That window would sort each group in a single task. Here, keys picked by hash cut a group's
     order into at most ``2 ** range_bits`` ranges of similar size, even where the leading values
-    tie. Rows are numbered within their range and then shifted by the size of the ranges before it.
-    That is a left join on a unique key, so Catalyst skips it all for a query that ignores the tile.
+    tie. Rows are numbered within their range, after a head row that brings the size of the ranges
+    before it. The keys may be picked from ``landmarks``, a cheaper source with similar ones.
+
+    ``group`` stays a plain key of every step, so a filter on it reaches every scan; and Catalyst
+    skips all steps for a query that ignores the tile.
     """
-    ordering = [f"{column} IS NULL, {column}" for column in order_by]
+    key = f"struct({', '.join(f'{column} IS NULL, {column}' for column in order_by)}) AS _key"
     strides = ", ".join(str(2**bit) for bit in reversed(range(range_bits)))
     # The first `size % tiles` tiles hold one row more than the others.
     passed_cuts = [
-        f"int(_before + _place > {tile} * (_size div {tiles}) + least({tile}, _size % {tiles}))"
+        f"int(_place > {tile} * (_size div {tiles}) + least({tile}, _size % {tiles}))"
         for tile in range(1, tiles)
     ]
     return f"""
-        WITH keyed AS (
-            SELECT *, struct({group}, {", ".join(ordering)}) AS _key FROM {source}
+        WITH drawn AS (
+            SELECT *, row_number() OVER (PARTITION BY {group} ORDER BY xxhash64(_key), _key) AS _lot
+            FROM (SELECT {group}, {key} FROM {landmarks or source})
         ), splitters AS (
-            SELECT _key FROM keyed ORDER BY xxhash64(_key), _key LIMIT {2**range_bits - 1}
+            SELECT {group}, sort_array(collect_list(_key)) AS _splitters
+            FROM drawn
+            WHERE _lot < {2**range_bits}
+            GROUP BY {group}
         ), ranged AS (
-            SELECT * EXCEPT (_splitters),
-                   struct({group} AS owner, aggregate(array({strides}), 0, (passed, stride) ->
+            SELECT {group}, _row, _key,
+                   aggregate(array({strides}), 0, (passed, stride) ->
                        if(get(_splitters, passed + stride - 1) <= _key, passed + stride, passed)
-                   ) AS number) AS _range
-            FROM (SELECT *, (SELECT sort_array(collect_list(_key)) FROM splitters) AS _splitters
-                  FROM keyed)
-        ), offsets AS (
-            SELECT _range,
-                   sum(_rows) OVER (PARTITION BY _owner ORDER BY _range) - _rows AS _before,
-                   sum(_rows) OVER (PARTITION BY _owner) AS _size
-            FROM (SELECT _range, _range.owner AS _owner, count(*) AS _rows
-                  FROM ranged
-                  GROUP BY _range)
+                   ) AS _range
+            FROM (SELECT {group}, struct(* EXCEPT ({group})) AS _row, {key} FROM {source})
+            LEFT JOIN splitters USING ({group})
+        ), headed AS (
+            SELECT {group}, _range, _row, _key, NULL AS _head FROM ranged
+            UNION ALL
+            SELECT {group}, _range, NULL, NULL, struct(
+                       sum(_rows) OVER (PARTITION BY {group} ORDER BY _range) - _rows AS before,
+                       sum(_rows) OVER (PARTITION BY {group}) AS size)
+            FROM (SELECT {group}, _range, count(*) AS _rows FROM ranged GROUP BY ALL)
         ), numbered AS (
-            SELECT *, row_number() OVER (PARTITION BY _range ORDER BY _key) AS _place
-            FROM ranged
+            SELECT {group}, _row, _head,
+                   first(_head.before) OVER own_range + row_number() OVER own_range - 1 AS _place,
+                   first(_head.size) OVER own_range AS _size
+            FROM headed
+            WINDOW own_range AS (
+                PARTITION BY _range, {group} ORDER BY _key ROWS UNBOUNDED PRECEDING)
         )
-        SELECT * EXCEPT (_key, _range, _place, _before, _size),
-               {" + ".join(["1", *passed_cuts])} AS {output}
-        FROM numbered LEFT JOIN offsets USING (_range)"""
+        SELECT {group}, _row.*, {" + ".join(["1", *passed_cuts])} AS {output}
+        FROM numbered
+        WHERE _head IS NULL"""
 
 
 def quantile_inputs_sql(
@@ -70,12 +83,14 @@ def quantile_inputs_sql(
     value: str,
     fractions: Mapping[str, float],
     large_group: int = LARGE_GROUP,
+    filtered_by: str | None = None,
 ) -> str:
     """The source plus, per ``name: fraction``, a column to feed ``percentile(name, fraction)``.
 
     Spark's exact percentile keeps every distinct value of a group in memory. So for each large
     group a sketch first finds two values that surely enclose the quantile, and all values are
     clamped to them. That keeps the quantile, and leaves under a thousandth of the values distinct.
+    A filter on ``filtered_by``, a key that is never null, reaches every scan.
     """
     slack = 2 / SKETCH_ACCURACY + 2 / large_group
     ends = ", ".join(
@@ -90,15 +105,20 @@ def quantile_inputs_sql(
         for i, name in enumerate(fractions)
     )
     keys = ", ".join(group_by)
-    # Counting is far cheaper than sketching, and mostly shows that no sketch is needed.
-    sizes = f"SELECT count(*) AS _size FROM {source} GROUP BY {keys}"
+    same_group = " AND ".join(
+        f"observed.{key} {'=' if key == filtered_by else '<=>'} large.{key}" for key in group_by
+    )
+    # Catalyst passes a filter through one join only, so the outer one names both inner sides.
+    twin = f"large.{filtered_by}" if filtered_by else "true"
+    same_twin = f"observed.{filtered_by} = _twin" if filtered_by else "true"
     return f"""
+        WITH large_groups AS (
+            SELECT {keys} FROM {source} GROUP BY {keys} HAVING count({value}) >= {large_group}
+        ), sketches AS (
+            SELECT {keys}, _twin, approx_percentile({value}, array({ends}), {SKETCH_ACCURACY}) _ends
+            FROM (SELECT observed.*, {twin} AS _twin
+                  FROM {source} AS observed JOIN large_groups AS large ON {same_group})
+            GROUP BY {keys}, _twin
+        )
         SELECT observed.*, {clamped}
-        FROM {source} AS observed
-        LEFT JOIN (
-            SELECT {keys}, approx_percentile({value}, array({ends}), {SKETCH_ACCURACY}) AS _ends
-            FROM {source}
-            WHERE (SELECT max(_size) FROM ({sizes})) >= {large_group}
-            GROUP BY {keys}
-            HAVING count({value}) >= {large_group}
-        ) AS large ON {" AND ".join(f"observed.{key} <=> large.{key}" for key in group_by)}"""
+        FROM {source} AS observed LEFT JOIN sketches AS large ON {same_group} AND {same_twin}"""

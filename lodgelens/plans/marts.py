@@ -25,10 +25,10 @@ SATURATION_RISK = """if(listing_count > mean_listings,
     if(review_count < mean_reviews, 'High Risk', 'Medium Risk'), 'Low Risk')"""
 
 
-def _with_income_tiers(source: str, *tie_breakers: str) -> str:
+def _with_income_tiers(source: str, *tie_breakers: str, landmarks: str | None = None) -> str:
     """Add ``income_tile`` and ``income_group``: each city's rows in three runs of equal length."""
     order = ["median_income", "neighbourhood_cleansed", *tie_breakers]
-    tiled = ntile_sql(source, "city", order, len(INCOME_GROUPS), "income_tile")
+    tiled = ntile_sql(source, "city", order, len(INCOME_GROUPS), "income_tile", landmarks=landmarks)
     labels = ", ".join(f"'{label}'" for label in INCOME_GROUPS)
     return f"(SELECT *, elt(income_tile, {labels}) AS income_group FROM ({tiled}))"
 
@@ -62,7 +62,11 @@ def _market_health() -> str:
 def _price_supply_trends() -> str:
     grain = [*NEIGHBOURHOOD_MONTH_KEY, "room_type"]
     listings = quantile_inputs_sql(
-        "{fact_listing_summary}", grain, "estimated_revenue_l365d", {"middling_revenue": 0.5}
+        "{fact_listing_summary}",
+        grain,
+        "estimated_revenue_l365d",
+        {"middling_revenue": 0.5},
+        filtered_by="city",
     )
     return f"""
         WITH periods AS (
@@ -88,6 +92,8 @@ def _price_supply_trends() -> str:
 
 
 def _roomtype_by_income() -> str:
+    # The tiers use this twice. The HAVING always holds, but keeps Spark from pruning the two uses
+    # differently, so they share one scan and one shuffle of the listings.
     room_types = """(
         SELECT city, neighbourhood_cleansed, room_type,
                count(listing_id) AS listing_count,
@@ -95,8 +101,10 @@ def _roomtype_by_income() -> str:
                avg(estimated_revenue_l365d) AS avg_revenue,
                avg(reviews_per_month) AS avg_reviews
         FROM {fact_listing_summary}
-        GROUP BY ALL)"""
-    tiered = _with_income_tiers(_with_latest_income(room_types), "room_type")
+        GROUP BY city, neighbourhood_cleansed, room_type
+        HAVING greatest(listing_count, avg_occupancy, avg_revenue, avg_reviews) >= 0)"""
+    incomes = f"(SELECT *, '' AS room_type FROM {_LATEST_MONTHS})"
+    tiered = _with_income_tiers(_with_latest_income(room_types), "room_type", landmarks=incomes)
     return f"SELECT * EXCEPT (income_tile) FROM {tiered}"
 
 

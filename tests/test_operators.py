@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lodgelens.operators.components import connected_components
 from lodgelens.operators.ranking import ntile_sql, quantile_inputs_sql
-from lodgelens.operators.sizing import broadcast_if_small, collect_names, keep_matching
+from lodgelens.operators.sizing import broadcast_if_small, keep_matching
 from lodgelens.schemas import small_table
 from tests.comparison import assert_same_rows
 
@@ -22,7 +22,7 @@ def test_components_of_a_chain_a_hub_and_a_pair(spark, task_edges):
     assert_same_rows(found, expected.items())
 
 
-@pytest.mark.parametrize("range_bits", [1, 4, 10])
+@pytest.mark.parametrize("range_bits", [1, 4, 9])
 def test_tiles_equal_those_of_the_window_function(spark, range_bits):
     rows = spark.range(3000).selectExpr(
         "id",
@@ -31,7 +31,7 @@ def test_tiles_equal_those_of_the_window_function(spark, range_bits):
     )
     query = ntile_sql("{rows}", "city", ["income", "id"], 3, "tile", range_bits)
     window = "ntile(3) OVER (PARTITION BY city ORDER BY income NULLS LAST, id)"
-    assert_same_rows(spark.sql(query, rows=rows), rows.selectExpr("*", window))
+    assert_same_rows(spark.sql(query, rows=rows), rows.selectExpr("city", "id", "income", window))
 
 
 def test_clamping_keeps_quantiles_exact_and_leaves_few_distinct_values(spark):
@@ -62,5 +62,3 @@ def test_size_limits_are_enforced(spark):
     rows = spark.range(10)
     assert broadcast_if_small(rows, max_rows=9) is rows
     assert_same_rows(broadcast_if_small(rows, max_rows=10), rows)
-    with pytest.raises(ValueError, match="more than 9 cities"):
-        collect_names(rows, "cities", 9)

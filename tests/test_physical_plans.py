@@ -4,12 +4,15 @@ import re
 
 import pytest
 
+from lodgelens.jobs import publish
 from lodgelens.operators.joins import first_per_group
 from lodgelens.plans.facts import neighborhood_month
 from lodgelens.plans.marts import MARTS, mart
 from lodgelens.queries.inputs import Inputs
 from lodgelens.schemas import FACTS
+from lodgelens.storage.folder import Folder
 from lodgelens.storage.parquet import ParquetTable
+from lodgelens.storage.warehouse import Warehouse
 
 
 @pytest.fixture
@@ -22,6 +25,15 @@ def facts(folder):
     return {name: ParquetTable(folder, schema).read() for name, schema in FACTS.items()}
 
 
+@pytest.fixture(scope="module")
+def published(spark, sample_tables, tmp_path_factory) -> Warehouse:
+    warehouse = Warehouse.open(Folder(spark, str(tmp_path_factory.mktemp("published"))))
+    for name, rows in Inputs(spark, str(sample_tables / "sf0.001")).facts(*FACTS).items():
+        publish.publish_fact(warehouse, name, rows)
+    publish.create_marts(warehouse)
+    return warehouse
+
+
 @pytest.fixture
 def plan_of(configure, capsys):
     """The physical plan as it is when no table is small enough to broadcast."""
@@ -58,7 +70,24 @@ def test_the_first_rows_of_a_group_are_picked_before_the_shuffle(inputs, plan_of
 def test_no_mart_ranks_a_whole_city_in_one_task(facts, plan_of, name):
     plan = plan_of(mart(name, facts))
     assert not re.search(r"NestedLoop|Cartesian|\bntile\(", plan)
-    assert not re.search(r"row_number\(\) windowspecdefinition\(city", plan)
+    by_city = re.findall(r"row_number\(\) windowspecdefinition\(city", plan)
+    assert len(by_city) == len(re.findall(r"WindowGroupLimit \[city.* Partial", plan))
+
+
+@pytest.mark.parametrize("name", MARTS)
+def test_a_city_filter_reaches_every_scan(published, plan_of, name):
+    scans = re.findall("FileScan .*", plan_of(published.read(name).where("city = 'ashby'")))
+    assert scans
+    for scan in scans:
+        kind = "DataFilters" if "fact_host_summary" in scan else "PartitionFilters"
+        assert re.search(rf"{kind}: [^]]*CITY#\d+ = ashby", scan)
+
+
+def test_the_room_type_mart_reads_the_listings_once(published, plan_of):
+    rows = published.read("vw_roomtype_by_income")
+    rows.collect()
+    executed = plan_of(rows).partition("== Initial Plan ==")[0]
+    assert len(re.findall(r"FileScan \S+ \S*fact_listing_summary", executed)) == 1
 
 
 def test_a_query_that_ignores_the_tiers_does_not_pay_for_them(facts, plan_of):
