@@ -5,15 +5,19 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodgelens.functions import planar, wkt
-from lodgelens.functions.sql import literal
+from lodgelens.functions.sql import identifier, literal
 from lodgelens.operators.grid import Grid
-from lodgelens.operators.sizing import spread
+from lodgelens.operators.sizing import reads_little, spread
 from lodgelens.storage.scratch import checkpointed
 
+# A cell with more points than this is hot. The hottest so many are split; Spark may split the rest.
+CELL_POINTS = 20_000
+HOT_CELLS = 100_000
+
 # What a slab's columns are called during a join, so that they cannot clash with a point's.
 _SLAB = {name: f"_{name}" for name in ("min_x", "min_y", "max_x", "max_y", "edges")}
 
@@ -43,11 +47,13 @@ class PolygonIndex:
     is inside. A point lies in one cell and in at most one slab per polygon, so a single left
     equi-join gives each match exactly once and keeps the points without one: there are no row ids
     and nothing to regroup, and the points may be a stream. Spark broadcasts the slabs if they turn
-    out small; otherwise both sides shuffle by cell, and it splits the cells that are hot.
+    out small; otherwise both sides shuffle by cell. Hot cells are split beforehand, or, in a
+    stream, by adaptive execution. ``cells`` holds the slabs by cell, once those are stored.
     """
 
     slabs: DataFrame
     grid: Grid
+    cells: DataFrame | None = None
 
     @classmethod
     def build(cls, parsed: DataFrame, grid: Grid) -> PolygonIndex:
@@ -56,7 +62,8 @@ class PolygonIndex:
 
     def checkpointed(self) -> PolygonIndex:
         """The same index, computed once for many joins."""
-        return PolygonIndex(checkpointed(self.slabs), Grid(checkpointed(self.grid.tiles)))
+        grid = Grid(checkpointed(self.grid.tiles))
+        return PolygonIndex(self.slabs, grid, checkpointed(grid.cover(self.slabs)))
 
     def containing(self, points: DataFrame, on: Sequence[str]) -> DataFrame:
         """Left-join ``longitude``, ``latitude`` to the shapes that strictly contain them.
@@ -88,15 +95,37 @@ class PolygonIndex:
         margin: float = 0.0,
         measures: Sequence[str] = (),
     ) -> DataFrame:
+        placed = self.grid.place(points, "longitude", "latitude")
+        cells = self.grid.cover(self.slabs, margin) if margin or not self.cells else self.cells
+        if not (points.isStreaming or reads_little(points)):
+            placed, cells = split_hot_cells(placed, cells)
         twins = {key: f"_shape_{key}" for key in ("_cell", *on)}
-        cells = self.grid.cover(self.slabs, margin).withColumnsRenamed(twins | _SLAB)
+        cells = cells.withColumnsRenamed(twins | _SLAB)
         same_cell = " AND ".join(f"{key} = {twin}" for key, twin in twins.items())
-        placed = self.grid.place(points, "longitude", "latitude")
         joined = placed.join(cells, F.expr(f"{same_cell} AND {condition}"), "left")
         helpers = ", ".join(["_cell", *twins.values(), *_SLAB.values()])
         return joined.selectExpr(f"* EXCEPT ({helpers})", *measures)
 
 
+def split_hot_cells(placed: DataFrame, cells: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Give a hot ``_cell`` several names: each of its points takes one, and its slabs take all.
+
+    Counting the points costs one more pass over their coordinates, combined map-side. A point meets
+    the same slabs under any name, and takes the same name when a task is repeated.
+    """
+    counts = placed.groupBy("_cell").count().where(F.col("count") > CELL_POINTS)
+    hot = counts.orderBy(F.desc("count"), "_cell").limit(HOT_CELLS)
+    hot = checkpointed(hot.selectExpr("_cell", f"ceil(count / {CELL_POINTS}) AS _names"))
+
+    def renamed(rows: DataFrame, number: Column) -> DataFrame:
+        numbered = rows.join(F.broadcast(hot), "_cell", "left").withColumn("_number", number)
+        name = F.struct("_cell", F.coalesce("_number", F.lit(0)).alias("_number"))
+        return numbered.withColumn("_cell", name).select(*map(identifier, rows.columns))
+
+    own = F.pmod(F.xxhash64("longitude", "latitude", F.spark_partition_id()), F.col("_names"))
+    return renamed(placed, own), renamed(cells, F.expr("explode_outer(sequence(0L, _names - 1))"))
+
+
 def _cut_into_slabs(shapes: DataFrame) -> DataFrame:
     """About sqrt(n) slabs of about sqrt(n) edges balance the cost of cutting and of probing."""
     box = planar.bounds("edges")

@@ -1,13 +1,15 @@
 """Shortcuts for small data. Each checks the size first and says what happens beyond it."""
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgelens.functions.sql import one_of
+from lodgelens.session import is_local
 
 BROADCAST_ROWS = 20_000
 BROADCAST_BYTES = 8 * 2**20
 FILTER_KEYS = 200
+LITTLE_BYTES = 8 * 2**20
 
 
 def broadcast_if_small(summary: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
@@ -36,23 +38,22 @@ def keep_matching(rows: DataFrame, keys: DataFrame, max_keys: int = FILTER_KEYS)
     return rows.where(one_of(keys.columns, few))
 
 
-def collect_names(names: DataFrame, what: str, max_rows: int) -> list[Row]:
-    """Fetch rows that become columns or tables of their own. Fails if there are too many."""
-    rows = names.take(max_rows + 1)
-    if len(rows) > max_rows:
-        raise ValueError(f"more than {max_rows} {what}")
-    return rows
-
-
 def count_input_files(rows: DataFrame) -> int:
     """``len(rows.inputFiles())`` without fetching every name from the JVM."""
     return len(rows._jdf.inputFiles())
 
 
+def reads_little(rows: DataFrame) -> bool:
+    """Whether the rows come from files that hold at most ``LITTLE_BYTES`` together."""
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    sizes = (int(str(sources.apply(n).stats().sizeInBytes())) for n in range(sources.size()))
+    return sum(sizes) <= LITTLE_BYTES and count_input_files(rows) > 0
+
+
 def task_count(spark: SparkSession) -> int:
     """Enough tasks to keep all cores busy, also those that a cluster has yet to add."""
     context = spark.sparkContext
-    if context.master.startswith("local"):
+    if is_local(context.master):
         return context.defaultParallelism
     return max(context.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 

@@ -103,3 +103,24 @@ def test_a_cell_with_a_third_of_all_points_is_split_among_tasks(spark, configure
     assert placed.collect() == [(30_000,)]
     placed.explain()
     assert "skew=true" in capsys.readouterr().out
+
+
+def test_a_hot_cell_is_spread_without_help_from_the_session(spark, configure):
+    configure(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.enabled": "false",
+            "spark.sql.shuffle.partitions": "32",
+        }
+    )
+    points = spark.range(0, 450_000, numPartitions=8).selectExpr(
+        "'a' AS layer",
+        "0.1D + rand(1) * if(id % 3 = 0, 0.001, 7) AS longitude",
+        "0.1D + rand(2) * if(id % 3 = 0, 0.001, 7) AS latitude",
+    )
+    index = index_of(spark, [[[square(x, y, 1)]] for x, y in product(range(8), repeat=2)])
+    placed = index.containing(points, ["layer"]).withColumn("task", F.spark_partition_id())
+    is_right = F.expr("shape = 8 * floor(longitude) + floor(latitude)")
+    tasks = placed.groupBy("task").agg(F.count("*"), F.count_if(is_right)).collect()
+    assert sum(rows for _, rows, _ in tasks) == sum(right for *_, right in tasks) == 450_000
+    assert max(rows for _, rows, _ in tasks) < 450_000 / 6
