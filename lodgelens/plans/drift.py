@@ -3,38 +3,44 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lodgelens.functions.parsing import parse_number, parse_price
 from lodgelens.operators.profiling import rows_per
 from lodgelens.plans.lifecycle import with_previous_date
-from lodgelens.schemas import ROOM_TYPES, SNAPSHOT_KEY
+from lodgelens.plans.listings import typed
+from lodgelens.schemas import LISTING_NUMBER_TYPES, ROOM_TYPES, SNAPSHOT_KEY
 
-WATCHED_AMOUNTS = (
-    "accommodates",
-    "availability_365",
-    "number_of_reviews",
-    "reviews_per_month",
-    "estimated_occupancy_l365d",
-    "estimated_revenue_l365d",
-)
+# The watched amounts, each with the SQL that reads it from a raw record.
+WATCHED_AMOUNTS = {
+    **{name: typed(name) for name in LISTING_NUMBER_TYPES if name not in ("id", "host_id")},
+    "price": parse_price("price"),
+    "minimum_nights": parse_number("minimum_nights", "int"),
+}
 
 # A column has drifted if more than this share of its values would have to change their bucket.
 TOLERATED_SHIFT = 0.25
 
 
-def value_drift(clean: DataFrame, tolerated_shift: float = TOLERATED_SHIFT) -> DataFrame:
+def value_drift(raw: DataFrame, tolerated_shift: float = TOLERATED_SHIFT) -> DataFrame:
     """Per snapshot and column, how far its distribution is from that of the city's previous one.
 
     This catches what header checks cannot: a column that comes empty, or in another unit. Values
     are counted in buckets that double in width, with one more for null, and ``shift`` is the total
-    variation distance between the two histograms, from 0 to 1.
+    variation distance between the two histograms, from 0 to 1. It reads raw records, since cleaning
+    would drop a whole snapshot whose coordinates came empty.
     """
-    buckets = clean.select(
-        *SNAPSHOT_KEY,
-        F.array_position(F.lit(list(ROOM_TYPES)), F.col("room_type")).alias("room_type"),
-        *(_magnitude(name).alias(name) for name in WATCHED_AMOUNTS),
-    ).unpivot(list(SNAPSHOT_KEY), None, "column_name", "bucket")
+    amounts = (f"{sql} AS {name}" for name, sql in WATCHED_AMOUNTS.items())
+    buckets = (
+        raw.selectExpr(*SNAPSHOT_KEY, "room_type", *amounts)
+        .select(
+            *SNAPSHOT_KEY,
+            F.array_position(F.lit(list(ROOM_TYPES)), F.col("room_type")).alias("room_type"),
+            *(_magnitude(name).alias(name) for name in WATCHED_AMOUNTS),
+        )
+        .unpivot(list(SNAPSHOT_KEY), None, "column_name", "bucket")
+    )
     counts = rows_per(buckets, buckets.columns)
 
-    # From here on a snapshot has at most about a thousand buckets per column.
+    # From here on a snapshot has at most about two thousand buckets per column.
     histogram = Window.partitionBy(*SNAPSHOT_KEY, "column_name")
     same_bucket = Window.partitionBy("city", "column_name", "bucket").orderBy("snapshot_date")
     in_both = F.lag("snapshot_date").over(same_bucket) == F.col("previous_date")
@@ -55,6 +61,6 @@ def value_drift(clean: DataFrame, tolerated_shift: float = TOLERATED_SHIFT) -> D
 
 
 def _magnitude(column: str) -> Column:
-    """0 for amounts under 1, one more for each doubling, and -1 for zero or less."""
-    amount = F.col(column)
-    return F.when(amount <= 0, -1).when(amount < 1, 0).otherwise(F.floor(F.log2(amount)) + 1)
+    """0 for zero, 1 for amounts under 1 and one more for each doubling; negative ones alike."""
+    doublings = F.floor(F.log2(F.greatest(F.abs(F.col(column).cast("double")), F.lit(0.5))))
+    return F.signum(column).cast("bigint") * (doublings + 2)

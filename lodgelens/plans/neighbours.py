@@ -8,6 +8,9 @@ from lodgelens.operators.joins import first_per_group, join_null_safe
 from lodgelens.operators.proximity import LEAF_SPOTS, SPOT, SpotTree, gather_spots
 from lodgelens.storage.scratch import checkpointed
 
+# Orders of magnitude are this many doublings wide, so that doubles have about a hundred of them.
+_MAGNITUDE_BITS = 20
+
 
 def competitors(current: DataFrame, radius: float = 500, leaf_spots: int = LEAF_SPOTS) -> DataFrame:
     """Count the other listings within ``radius`` metres: all, of the same room type, of the host.
@@ -33,13 +36,21 @@ def competitors(current: DataFrame, radius: float = 500, leaf_spots: int = LEAF_
         .where("trait IS NOT NULL")
         .withColumn("scope", F.xxhash64("city", "kind", "trait"))
     )
-    spots = gather_spots(
-        memberships,
-        F.count("*").alias("listings"),
-        F.count("occupancy").alias("rated"),
-        F.sum("occupancy").alias("nights"),
-    )
-    measures = ("listings", "rated", "nights")
+    # A listing's own nights are taken off the total around it. In one total, an absurd value would
+    # swallow the others first, so there is a total for each order of magnitude that occurs.
+    magnitude = F.floor(F.log2(F.abs("occupancy")) / _MAGNITUDE_BITS)
+    magnitudes = listings.agg(F.collect_set(magnitude)).first()[0]
+    own = {"listings": F.lit(1), "rated": F.isnotnull("occupancy").cast("int")}
+    nights_of_others = F.lit(0.0)
+    for number, occurring in enumerate(magnitudes):
+        rated, nights = f"rated_{number}", f"nights_{number}"
+        own[rated] = magnitude.eqNullSafe(occurring).cast("int")
+        own[nights] = F.when(magnitude == occurring, F.col("occupancy")).otherwise(0.0)
+        is_alone = F.col(rated) == own[rated]
+        nights_of_others += F.when(is_alone, 0.0).otherwise(F.col(nights) - own[nights])
+
+    measures = list(own)
+    spots = gather_spots(memberships, *(F.sum(own[name]).alias(name) for name in measures))
     tree = SpotTree.build(spots, radius, leaf_spots, **{name: F.sum(name) for name in measures})
     around = (
         tree.within(spots, keep=SPOT)
@@ -50,9 +61,7 @@ def competitors(current: DataFrame, radius: float = 500, leaf_spots: int = LEAF_
     def others(kind: str) -> Column:
         return F.sum(F.when(F.col("kind") == kind, F.col("listings") - 1).otherwise(0))
 
-    mean_of_others = F.expr(
-        "try_divide(nights - coalesce(occupancy, 0), rated - int(occupancy IS NOT NULL))"
-    )
+    mean_of_others = F.try_divide(nights_of_others, F.col("rated") - own["rated"])
     return (
         join_null_safe(memberships, around, SPOT)
         .groupBy("city", "listing_id")

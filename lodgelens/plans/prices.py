@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodgelens.functions.parsing import parse_price
-from lodgelens.plans.lifecycle import own_history, with_previous_date
+from lodgelens.plans.lifecycle import with_previous_date
 from lodgelens.plans.listings import deduplicate
 from lodgelens.schemas import SNAPSHOT_KEY
 
@@ -13,13 +13,14 @@ def price_index(clean: DataFrame) -> DataFrame:
     """A chained Jevons index per city and room type, which is 100 at its first snapshot.
 
     An average price also moves when cheap listings leave or dear ones arrive. ``price_change``
-    instead follows the ``matched_listings`` that had a price at the city's previous priced snapshot
-    too; without any, it is null and the index stays level. ``typical_price`` is the geometric mean
-    of all prices, for comparison.
+    instead follows the ``matched_listings`` that had a price, and the same room type, at the city's
+    previous priced snapshot too; without any, it is null and the index stays level.
+    ``typical_price`` is the geometric mean of all prices, for comparison.
     """
     priced = clean.withColumn("nightly", F.expr(parse_price("price")))
     observations = deduplicate(priced, ("last_scraped", "nightly", "room_type"))
-    history, level = own_history(), F.log("nightly")
+    history = Window.partitionBy("listing_id", "city", "room_type").orderBy("snapshot_date")
+    level = F.log("nightly")
     cohorts = (
         observations.where("nightly > 0")
         .withColumns(

@@ -102,4 +102,4 @@ def dq_value_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per snapshot and column, from each city's second snapshot on.
     """
-    return drift.value_drift(Inputs(spark, data_dir).clean())
+    return drift.value_drift(Inputs(spark, data_dir).table("listings_raw"))

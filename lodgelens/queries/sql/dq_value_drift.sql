@@ -1,21 +1,32 @@
--- uses: listings_clean
-WITH amounts AS (
+-- uses: typed_listings
+WITH loaded AS (
+    SELECT * REPLACE (
+        if(regexp_full_match(price, '\s*\$?\s*(\d{1,3}(,\d{3}){1,4}|\d{1,15})(\.\d+)?\s*'),
+           try_cast(translate(price, '$,', '') AS DOUBLE), NULL) AS price,
+        if(regexp_full_match(minimum_nights, '\s*[+-]?\d+\s*'),
+           try_cast(minimum_nights AS INTEGER), NULL) AS minimum_nights)
+    FROM typed_listings
+    WHERE delivery_id IS NULL
+), amounts AS (
     SELECT city, snapshot_date,
            unnest(['accommodates', 'availability_365', 'number_of_reviews', 'reviews_per_month',
-                   'estimated_occupancy_l365d', 'estimated_revenue_l365d']) AS column_name,
+                   'estimated_occupancy_l365d', 'estimated_revenue_l365d', 'price',
+                   'minimum_nights', 'latitude', 'longitude']) AS column_name,
            unnest([accommodates, availability_365, number_of_reviews, reviews_per_month,
-                   estimated_occupancy_l365d, estimated_revenue_l365d]) AS amount
-    FROM listings_clean
+                   estimated_occupancy_l365d, estimated_revenue_l365d, price,
+                   minimum_nights, latitude, longitude]) AS amount
+    FROM loaded
 ), bucketed AS (
     SELECT city, snapshot_date, column_name,
-           CASE WHEN amount IS NULL THEN 'null' WHEN amount <= 0 THEN 'none'
-                WHEN amount < 1 THEN 'small' ELSE floor(log2(amount))::TEXT END AS bucket
+           CASE WHEN amount IS NULL THEN 'null'
+                WHEN abs(amount) < 1 THEN sign(amount) || ' small'
+                ELSE sign(amount) || ' ' || floor(log2(abs(amount))) END AS bucket
     FROM amounts
     UNION ALL
     SELECT city, snapshot_date, 'room_type',
            if(room_type NOT IN ('Entire home/apt', 'Private room', 'Shared room', 'Hotel room'),
               'other', coalesce(room_type, 'null'))
-    FROM listings_clean
+    FROM loaded
 ), shares AS (
     SELECT city, snapshot_date AS day, column_name, bucket, count(*) AS records,
            records / sum(records) OVER (PARTITION BY city, snapshot_date, column_name) AS share
@@ -23,7 +34,7 @@ WITH amounts AS (
     GROUP BY city, snapshot_date, column_name, bucket
 ), calendar AS (
     SELECT *, lag(snapshot_date) OVER (PARTITION BY city ORDER BY snapshot_date) AS previous_date
-    FROM (SELECT DISTINCT city, snapshot_date FROM listings_clean)
+    FROM (SELECT DISTINCT city, snapshot_date FROM loaded)
     QUALIFY previous_date IS NOT NULL
 ), gaps AS (
     SELECT city, snapshot_date, previous_date, column_name, bucket,

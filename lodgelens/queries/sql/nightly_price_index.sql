@@ -18,7 +18,7 @@ WITH fetched AS (
     FROM priced AS later
     LEFT JOIN priced AS earlier
       ON earlier.city = later.city AND earlier.listing_id = later.listing_id
-     AND earlier.place = later.place - 1
+     AND earlier.place = later.place - 1 AND earlier.room_type IS NOT DISTINCT FROM later.room_type
     GROUP BY ALL
 )
 SELECT *, 100 * product(1 + coalesce(price_change, 0)) OVER (

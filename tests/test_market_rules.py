@@ -6,9 +6,10 @@ from lodgelens.plans.drift import value_drift
 from lodgelens.plans.facts import BUILDERS
 from lodgelens.plans.listings import clean_listings
 from lodgelens.plans.marts import mart
+from lodgelens.plans.neighbours import competitors
 from lodgelens.plans.permits import STATUSES, compliance
 from lodgelens.plans.prices import price_index
-from lodgelens.schemas import FACTS, SILVER, no_rows, small_table
+from lodgelens.schemas import ENTIRE_HOME, FACTS, SILVER, no_rows, small_table
 from tests.builders import JUNE, MARCH, arrow_table, input_table, record
 from tests.comparison import assert_same_rows
 
@@ -78,10 +79,33 @@ def test_a_permit_is_shared_only_between_different_hosts(spark):
     assert result.unlicensed_share == pytest.approx(1 / 6)
 
 
-def test_a_column_that_changes_its_unit_or_comes_empty_has_drifted(spark):
-    rows = [
-        record(1, estimated_revenue_l365d=500, availability_365=30),
-        record(1, estimated_revenue_l365d=50_000, snapshot_date=JUNE),
-    ]
-    drifted = value_drift(cleaned(spark, rows)).where("drifted").select("column_name", "null_share")
-    assert dict(drifted.collect()) == {"estimated_revenue_l365d": 0, "availability_365": 1}
+def test_the_price_index_does_not_follow_a_room_that_becomes_a_home(spark):
+    home = {"room_type": ENTIRE_HOME}
+    rows = [record(1, price="$50.00"), record(1, **home, price="$200.00", snapshot_date=JUNE)]
+    rows += [record(2, **home, price="$90.00", snapshot_date=day) for day in (MARCH, JUNE)]
+    june = price_index(cleaned(spark, rows)).where("month(snapshot_date) = 6")
+    figures = june.select("priced_listings", "matched_listings", "price_index")
+    assert_same_rows(figures, [(2, 1, 100.0)])
+
+
+def test_an_absurd_occupancy_does_not_swallow_that_of_the_neighbours(spark):
+    nights = {1: "6.01234E+17", 2: 30, 3: 20}
+    rows = [record(n, estimated_occupancy_l365d=own) for n, own in nights.items()]
+    means = competitors(cleaned(spark, rows)).select("listing_id", "avg_nearby_occupancy")
+    assert_same_rows(means, [(1, 25.0), (2, 3.00617e17), (3, 3.00617e17)])
+
+
+@pytest.mark.parametrize(
+    "changes",
+    [
+        {"estimated_revenue_l365d": 50_000, "availability_365": None},
+        {"price": None, "minimum_nights": 30},
+        {"latitude": None, "longitude": -0.5},
+    ],
+)
+def test_a_column_that_changes_its_unit_or_comes_empty_has_drifted(spark, changes):
+    usual = dict(estimated_revenue_l365d=500, availability_365=30, price="$80.00", minimum_nights=2)
+    rows = [record(1, **usual), record(1, **usual | changes, snapshot_date=JUNE)]
+    drifted = value_drift(input_table(spark, "listings_raw", rows)).where("drifted")
+    expected = [(name, float(value is None), 1.0) for name, value in changes.items()]
+    assert_same_rows(drifted.select("column_name", "null_share", "shift"), expected)
