@@ -9,8 +9,6 @@ from pyspark.sql import functions as F
 from lodgelens.functions.sql import literal
 from lodgelens.schemas import ROOM_TYPES
 
-CITY_BUCKETS = 32
-
 _AMOUNTS = ("accommodates", "number_of_reviews", "reviews_per_month", "estimated_occupancy_l365d")
 
 
@@ -24,11 +22,6 @@ def flag(condition: str) -> str:
     return f"if({condition}, 1D, 0D)"
 
 
-def city_flags() -> list[str]:
-    """One flag per hash bucket of the city, so that a saved model can score a city it never saw."""
-    return [flag(f"pmod(hash(city), {CITY_BUCKETS}) = {bucket}") for bucket in range(CITY_BUCKETS)]
-
-
 def deviation(column: str) -> Column:
     """The population standard deviation: exactly 0 for a constant, whatever the rounding."""
     return F.when(F.min(column) < F.max(column), F.stddev_pop(column)).otherwise(0.0)

@@ -1,9 +1,7 @@
 """Recognise homes that left the market and came back under a new listing id.
 
-A new listing is compared with a departed one only if a *clue* singles that one out: it is the only
-listing nearby that left on its date with the same title, the same description, the same permit, or
-the same host and layout. A title that a hundred flats of a tower share points to none of them. The
-search only counts such crowds, and never pairs them up. Pairs are then scored on all the evidence.
+Listings that a clue ties together (``relisting_pairs``) are scored on all the evidence, and then
+matched one to one, best pairs first.
 """
 
 from pyspark.sql import DataFrame
@@ -11,12 +9,17 @@ from pyspark.sql import functions as F
 
 from lodgelens.functions import sphere
 from lodgelens.functions.parsing import folded, permit_number, words
+from lodgelens.models.relisting_pairs import proposed_pairs
 from lodgelens.operators.components import connected_components, with_component
-from lodgelens.operators.joins import first_per_group, join_null_safe
-from lodgelens.operators.proximity import SpotTree, gather_spots
+from lodgelens.operators.joins import (
+    first_per_group,
+    join_null_safe,
+    union_by_name,
+    with_group_totals,
+)
 from lodgelens.operators.sizing import broadcast_if_small
 from lodgelens.schemas import SNAPSHOT_KEY
-from lodgelens.storage.scratch import checkpointed, written
+from lodgelens.storage.scratch import Scratch, written
 
 # Published coordinates are blurred, so a home can appear this many metres from its old position.
 MAX_SHIFT = 200
@@ -35,13 +38,8 @@ WEIGHTS = {
 _TRAITS = ("host_id", "latitude", "longitude", "room_type", "accommodates")
 _WORDING = ("license", "listing_name", "description")
 
-_CLUES = (
-    ("title",),
-    ("description",),
-    ("permit",),
-    ("host_id", "room_type", "accommodates"),
-    ("title", "description"),
-)
+# Wordings at least this similar on average are taken for one text with small edits.
+SAME_TEXT = 0.7
 
 
 def match_relistings(clean: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
@@ -50,16 +48,15 @@ def match_relistings(clean: DataFrame, min_score: float = MIN_SCORE) -> DataFram
     Each listing has at most one predecessor and one successor. ``home_id`` is the first id in the
     chain.
     """
-    turns = _arrivals_and_departures(clean)
-    pairs = _scored(_proposed_pairs(turns), turns).where(F.col("score") >= min_score)
-    # In a chain of ids all look alike, so nearness in time decides before the score does.
-    latest = [F.desc("previous_last_seen"), F.desc("score"), "previous_listing_id"]
-    pairs = first_per_group(pairs, ["listing_id", "city"], latest)
-    earliest = ["first_seen", F.desc("score"), "listing_id"]
-    links = checkpointed(first_per_group(pairs, ["previous_listing_id", "city"], earliest))
-    return with_component(links, "a", connected_components(links)).selectExpr(
-        "* EXCEPT (a, b, place, component)", "component.listing_id AS home_id"
-    )
+    with Scratch(clean.sparkSession) as scratch:
+        turns = scratch.write(_arrivals_and_departures(clean))
+        evidence = scratch.write(_evidence(proposed_pairs(turns, MAX_SHIFT, scratch), turns))
+        score = sum(weight * F.col(name).cast("double") for name, weight in WEIGHTS.items())
+        pairs = evidence.withColumn("score", F.round(score, 6)).where(F.col("score") >= min_score)
+        links = _one_to_one(pairs, scratch)
+        homes = with_component(links, "a", connected_components(links))
+        homes = homes.selectExpr("* EXCEPT (a, b, component)", "component.listing_id AS home_id")
+        return written(homes)
 
 
 def under_home_ids(observations: DataFrame, matches: DataFrame) -> DataFrame:
@@ -80,7 +77,7 @@ def _arrivals_and_departures(clean: DataFrame) -> DataFrame:
     lives = listed.groupBy("listing_id", "city").agg(
         F.min(record).alias("earliest"), F.max(record).alias("latest")
     )
-    return written(
+    return (
         lives.join(broadcast_if_small(spans), "city")
         .selectExpr("*", "stack(2, true, earliest, false, latest) AS (arrives, record)")
         .select("*", "record.*")
@@ -94,42 +91,35 @@ def _arrivals_and_departures(clean: DataFrame) -> DataFrame:
             f"{permit_number('license')} AS permit",
             f"{folded('listing_name')} AS title",
             f"{folded('description')} AS description",
+            f"{_word_pairs('listing_name')} AS title_pairs",
+            f"{_word_pairs('description')} AS description_pairs",
         )
     )
 
 
-def _proposed_pairs(turns: DataFrame) -> DataFrame:
-    """``city``, ``new_id`` and ``old_id`` of the listings that some clue ties together."""
-    clues = ", ".join(
-        f"if({' AND '.join(f'{part} IS NOT NULL' for part in parts)},"
-        f" xxhash64({kind}, city, {', '.join(parts)}), NULL)"
-        for kind, parts in enumerate(_CLUES)
-    )
-    turns = turns.selectExpr("*", f"explode(array({clues})) AS clue").where("clue IS NOT NULL")
-    departures = turns.where("NOT arrives").selectExpr(
-        "*", "struct(clue, snapshot_date AS left_on) AS scope"
-    )
-    spots = gather_spots(
-        departures, F.count("*").alias("listings"), F.min("listing_id").alias("old_id")
-    )
-    tree = SpotTree.build(spots, MAX_SHIFT, listings=F.sum("listings"), old_id=F.min("old_id"))
-    scopes = spots.selectExpr("scope.clue AS clue", "scope").distinct()
-    arrivals = (
-        join_null_safe(turns.where("arrives"), scopes, ["clue"])
-        .where("scope.left_on < snapshot_date")
-        .selectExpr("listing_id AS new_id", "city", "latitude", "longitude", "scope")
-    )
-    return (
-        tree.within(arrivals, keep=["new_id", "city", "scope"])
-        .groupBy("new_id", "city", "scope")
-        .agg(F.sum("found.listings").alias("listings"), F.min("found.old_id").alias("old_id"))
-        .where("listings = 1")
-        .select("city", "new_id", "old_id")
-        .distinct()
-    )
-
+def _one_to_one(pairs: DataFrame, scratch: Scratch) -> DataFrame:
+    """Accept pairs that are each other's first choice, and let the others choose again.
 
-def _scored(pairs: DataFrame, turns: DataFrame) -> DataFrame:
+    A listing with two equally good first choices is left alone: picking one would be a guess.
+    """
+    # In a chain of ids all look alike, so nearness in time decides before the score does.
+    merit = f"""struct(title_similarity + description_similarity >= {2 * SAME_TEXT},
+        datediff(previous_last_seen, first_seen), score) AS merit"""
+    left, accepted = pairs.selectExpr("*", merit), [pairs.limit(0)]
+    while not left.isEmpty():
+        bids = with_group_totals(left, ["a"], F.max("merit").alias("best_for_a"))
+        rivals = left.groupBy("b").agg(F.max("merit").alias("best_for_b"))
+        bids = join_null_safe(bids, rivals, ["b"])
+        mutual = scratch.write(bids.where("merit = best_for_a AND merit = best_for_b"))
+        choices = with_group_totals(mutual, ["a"], F.count("*").alias("choices"))
+        won = scratch.write(first_per_group(choices.where("choices = 1"), ["b"], ["listing_id"]))
+        accepted.append(won.select(*pairs.columns))
+        settled = choices.where("choices > 1").select("a").union(won.select("a"))
+        left = scratch.write(left.join(settled, "a", "left_anti").join(won, "b", "left_anti"))
+    return union_by_name(accepted)
+
+
+def _evidence(pairs: DataFrame, turns: DataFrame) -> DataFrame:
     """The evidence for each pair, and its listings as nodes ``a`` and ``b`` that sort by age."""
     old, new = (
         turns.where(which).selectExpr(f"listing_id AS {side}_id", "city", f"struct(*) AS {side}")
@@ -144,8 +134,8 @@ def _scored(pairs: DataFrame, turns: DataFrame) -> DataFrame:
         "distance_m": sphere.great_circle(
             "old.latitude", "old.longitude", "new.latitude", "new.longitude"
         ),
-        "title_similarity": _similarity("old.title", "new.title"),
-        "description_similarity": _similarity("old.description", "new.description"),
+        "title_similarity": _similarity("title_pairs"),
+        "description_similarity": _similarity("description_pairs"),
         "same_host": "(old.host_id = new.host_id) IS TRUE",
         "same_permit": "(old.permit = new.permit) IS TRUE",
         "same_layout": """(old.room_type = new.room_type
@@ -154,14 +144,16 @@ def _scored(pairs: DataFrame, turns: DataFrame) -> DataFrame:
         "b": "struct(old.first_seen, old.listing_id, city)",
     }
     both = pairs.join(old, ["old_id", "city"]).join(new, ["new_id", "city"])
-    evidence = both.selectExpr(*(f"{value} AS {name}" for name, value in columns.items()))
-    score = sum(weight * F.col(name).cast("double") for name, weight in WEIGHTS.items())
-    return checkpointed(evidence).withColumn("score", F.round(score, 6))
+    return both.selectExpr(*(f"{value} AS {name}" for name, value in columns.items()))
+
+
+def _word_pairs(text: str) -> str:
+    """The hashes of the distinct pairs of adjacent words, with the last word as one more."""
+    pairs = "array_distinct(transform(w, (word, i) -> xxhash64(word, get(w, i + 1))))"
+    return f"coalesce(transform(array({words(text)}), w -> {pairs})[0], array())"
 
 
-def _similarity(first: str, second: str) -> str:
-    """Dice's coefficient over the pairs of adjacent words in two texts; 0 if either has none."""
-    word_pairs = "array_distinct(transform(w, (word, i) -> xxhash64(word, get(w, i + 1))))"
-    sets = f"transform(array({words(first)}, {words(second)}), w -> {word_pairs})"
-    dice = "try_divide(2 * array_size(array_intersect(s[0], s[1])), array_size(flatten(s)))"
-    return f"coalesce(transform(array({sets}), s -> {dice})[0], 0)"
+def _similarity(column: str) -> str:
+    """Dice's coefficient over the word pairs of two texts; 0 if either has none."""
+    shared = f"size(array_intersect(old.{column}, new.{column}))"
+    return f"coalesce(try_divide(2 * {shared}, size(old.{column}) + size(new.{column})), 0)"

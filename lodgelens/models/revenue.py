@@ -2,22 +2,24 @@
 
 Revenue is nights times a rate that grows with size and room type, so its logarithm is close to
 linear in theirs. Fitting on that scale also blunts extreme revenues and predicts the median, which
-is what keeps the absolute error low. Training is one distributed pass.
+is what keeps the absolute error low.
 """
 
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lodgelens.models.features import city_flags, damped, flag, with_features
+from lodgelens.models.features import damped, flag, with_features
 from lodgelens.storage.folder import Folder
 
 # The listings whose id is a multiple of this are held out of training to measure the error.
 TEST_EVERY = 7
 MAX_LOG_REVENUE = 30
 
-# Rates differ by city. Where occupancy is missing, the pace of reviews has to stand in for it.
-_EXTRA_TERMS = city_flags() + [
+# Where occupancy is missing, the pace of reviews has to stand in for it.
+_EXTRA_TERMS = [
     f"{flag('estimated_occupancy_l365d IS NULL')} * {term}"
     for term in (damped("reviews_per_month"), flag("reviews_per_month > 0"))
 ]
@@ -40,9 +42,15 @@ def train(listings: DataFrame, model_folder: Folder) -> bool:
     if examples.isEmpty():
         return False
     label = F.expr(damped("actual_revenue")).alias("label")
-    examples = with_features(examples, _EXTRA_TERMS).select("features", label)
-    learner = LinearRegression(solver="normal", regParam=1e-3)
-    learner.fit(examples).write().overwrite().save(model_folder.path)
+    examples = with_features(examples, _EXTRA_TERMS).select("city", "features", label)
+    # Rates differ by city, so each has a term of its own. One that the model never saw gets none.
+    steps = [
+        StringIndexer(inputCol="city", outputCol="city_number", handleInvalid="keep"),
+        OneHotEncoder(inputCol="city_number", outputCol="city_flags"),
+        VectorAssembler(inputCols=["features", "city_flags"], outputCol="terms"),
+        LinearRegression(featuresCol="terms", regParam=1e-3),
+    ]
+    Pipeline(stages=steps).fit(examples).write().overwrite().save(model_folder.path)
     return True
 
 
@@ -50,7 +58,7 @@ def score(listings: DataFrame, model_folder: Folder | None) -> DataFrame:
     """Add ``predicted_revenue`` by the saved model, or 0 without one."""
     if model_folder is None:
         return listings.withColumn("predicted_revenue", F.lit(0.0))
-    model = LinearRegressionModel.load(model_folder.path)
+    model = PipelineModel.load(model_folder.path)
     revenue = f"round(expm1(least(greatest(prediction, 0), {MAX_LOG_REVENUE})), 2)"
     scored = model.transform(with_features(listings, _EXTRA_TERMS))
     return scored.selectExpr(*listings.columns, f"{revenue} AS predicted_revenue")

@@ -2,20 +2,30 @@
 
 from collections import Counter
 from datetime import date
-from statistics import fmean
+from statistics import fmean, median
 
 import pytest
 from pyspark.sql import functions as F
 
-from lodgelens.models import forecast, income_effects, relisting, revenue, segments
+from lodgelens.models import delisting, forecast, income_effects, relisting, revenue, segments
 from lodgelens.plans.lifecycle import churn
 from lodgelens.plans.listings import clean_listings, deduplicate
+from lodgelens.queries import models
 from lodgelens.queries.inputs import Inputs
 from lodgelens.schemas import ENTIRE_HOME, FACTS, SILVER, small_table
 from lodgelens.storage.scratch import checkpointed
-from tests.builders import JUNE, SEPTEMBER, arrow_table, input_table, record
+from tests.builders import JUNE, MARCH, SEPTEMBER, arrow_table, input_table, record
 from tests.comparison import assert_same_rows
 
+# Made up for the tests: a new host takes over a home and touches everything that names it.
+EDITS = {
+    "listing_name": "concat(listing_name, ' - renovated!')",
+    "description": "concat('New! ', description)",
+    "host_id": "abs(xxhash64(listing_id))",
+    "accommodates": "accommodates + int(listing_id % 2)",
+    "license": "NULL",
+}
+
 
 def test_the_forecast_holds_up_on_a_month_that_it_has_not_seen(spark, sample_tables):
     name = "fact_neighborhood_month"
@@ -30,16 +40,22 @@ def test_the_forecast_holds_up_on_a_month_that_it_has_not_seen(spark, sample_tab
     assert 0.7 <= covered <= 0.9
     assert error <= fmean((row.last_listing_count - n) ** 2 for row, n in forecasts)
 
+    nights = {row[:2]: row.avg_estimated_occupancy for row in months if row[2:4] == held_out}
+    rated = [(row, nights.get(row[:2])) for row, _ in forecasts]
+    rated = [(row, n) for row, n in rated if None not in (n, row.last_occupancy)]
+    error = fmean((row.forecast_occupancy - n) ** 2 for row, n in rated)
+    assert 0.7 <= fmean(row.occupancy_low <= n <= row.occupancy_high for row, n in rated) <= 0.9
+    assert error <= fmean((row.last_occupancy - n) ** 2 for row, n in rated)
+
 
-def test_listings_given_a_new_id_are_traced_back(spark, sample_tables):
+@pytest.mark.parametrize("edits", [{}, EDITS], ids=["unchanged", "edited"])
+def test_listings_given_a_new_id_are_traced_back(spark, sample_tables, edits):
     # Made up for the test: from June on, some listings appear under the negative of their id.
     clean = Inputs(spark, str(sample_tables / "sf0.01")).clean()
     renamed = (F.xxhash64("listing_id") % 5 == 0) & (F.col("snapshot_date") >= JUNE)
+    changes = {"listing_id": "-listing_id", "latitude": "latitude - 0.0005", **edits}
     disguised = clean.withColumns(
-        {
-            "listing_id": F.when(renamed, -F.col("listing_id")).otherwise(F.col("listing_id")),
-            "latitude": F.col("latitude") - F.when(renamed, 0.0005).otherwise(0),
-        }
+        {name: F.when(renamed, F.expr(new)).otherwise(F.col(name)) for name, new in changes.items()}
     )
     ids = set(disguised.select("city", "listing_id").dropna().collect())
     planted = {(city, new) for city, new in ids if new < 0 and (city, -new) in ids}
@@ -70,6 +86,77 @@ def test_a_chain_of_ids_is_one_home_but_lookalike_flats_are_left_alone(spark):
     assert_same_rows(by_home.select("kept", "new_listings"), [(0, 3), (1, 2), (1, 0)])
 
 
+def test_flats_of_a_tower_are_told_apart_by_their_wording(spark):
+    def flat(number: int, listing_id: int, **changes) -> dict:
+        text = f"Bright flat with a lift and a view of the quay, behind door {number} of the tower."
+        return record(listing_id, listing_name="Studio", description=text, **changes)
+
+    rows = [flat(n, n) for n in range(60)]
+    rows += [flat(n, 100 + n, snapshot_date=JUNE) for n in range(60)]
+    matches = relisting.match_relistings(clean_listings(input_table(spark, "listings_raw", rows)))
+    expected = [(100 + n, n) for n in range(60)]
+    assert_same_rows(matches.select("listing_id", "previous_listing_id"), expected)
+
+
+def test_the_loser_of_a_contested_predecessor_gets_its_second_choice(spark):
+    text = "Five minutes from the old mill"
+    endings = {1: " and the lake", 2: " by bike or on foot", 3: " and the lake", 4: " and the sea"}
+    rows = [
+        record(n, listing_name="Attic", description=text + end, snapshot_date=[MARCH, JUNE][n > 2])
+        for n, end in endings.items()
+    ]
+    matches = relisting.match_relistings(clean_listings(input_table(spark, "listings_raw", rows)))
+    assert_same_rows(matches.select("listing_id", "previous_listing_id"), [(3, 1), (4, 2)])
+
+
+def test_every_city_has_its_own_level_of_revenue(spark, folder):
+    levels = {f"city {n}": 1000 * 1.1**n for n in range(40)}
+    rows = [record(1, city=city, estimated_revenue_l365d=level) for city, level in levels.items()]
+    raw = input_table(spark, "listings_raw", [*rows, record(1, city="unseen")])
+    listings = revenue.with_split(clean_listings(raw))
+    revenue.train(listings, folder / "model")
+    scored = revenue.score(listings, folder / "model")
+    predicted = dict(scored.select("city", "predicted_revenue").collect())
+    assert min(levels.values()) < predicted.pop("unseen") < max(levels.values())
+    assert predicted == pytest.approx(levels, rel=0.01)
+
+
+def test_the_saved_reports_state_the_held_out_error_and_ranking(spark, sample_tables, folder):
+    data = str(sample_tables / "sf0.01")
+    rows = models.revenue_model(spark, data, folder.path).collect()
+    usual = median(row.actual_revenue for row in rows if row.data_split == "train")
+    tested = [row for row in rows if row.data_split == "test"]
+    assert tuple(spark.read.parquet(f"{folder.path}/revenue_model/evaluation").first()) == (
+        len(tested),
+        pytest.approx(fmean(abs(row.actual_revenue - row.predicted_revenue) for row in tested)),
+        pytest.approx(fmean(abs(row.actual_revenue - usual) for row in tested), rel=0.01),
+    )
+
+    tested = models.delisting_model(spark, data, folder.path).where("data_split = 'test'").collect()
+    stayed, gone = ([row.departure_risk for row in tested if row.departed == it] for it in (0, 1))
+    auc = fmean((a > b) + (a == b) / 2 for a in gone for b in stayed)
+    report = spark.read.parquet(f"{folder.path}/delisting_model/evaluation").first()
+    assert tuple(report) == (len(tested), pytest.approx(auc, abs=0.002))
+
+
+def test_the_risk_of_delisting_never_looks_ahead(spark, sample_tables, folder):
+    observations = checkpointed(Inputs(spark, str(sample_tables / "sf0.001")).observations())
+    outcomes = delisting.with_outcomes(observations)
+    latest = outcomes.where("data_split = 'unlabelled' AND listing_id % 2 = 0")
+    key = ["city", "snapshot_date", "listing_id"]
+
+    def early_risks(taught, scored) -> list:
+        delisting.train(delisting.with_outcomes(taught), folder / "model")
+        risks = delisting.score(delisting.with_outcomes(scored), folder / "model")
+        early = risks.where(F.col("snapshot_date") < JUNE).orderBy(key).collect()
+        return [row.departure_risk for row in early]
+
+    # Neither the held-out outcomes nor anything after an observation may change its risk.
+    past = observations.where(F.col("snapshot_date") < JUNE)
+    blind = early_risks(observations.join(latest, key, "left_anti"), past)
+    assert blind == pytest.approx(early_risks(observations, observations), rel=1e-6)
+
+
 def test_held_out_revenues_do_not_reach_the_model(spark, sample_tables, folder):
     current = Inputs(spark, str(sample_tables / "sf0.001")).current()
     listings = checkpointed(revenue.with_split(current))
