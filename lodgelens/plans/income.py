@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lodgelens.functions.parsing import parse_income
 from lodgelens.operators.joins import union_by_name
 from lodgelens.plans.tracts import neighbours_of
-from lodgelens.storage.scratch import written
+from lodgelens.storage.scratch import Scratch, written
 
 # A census id names its summary level (140 is the tract) and ends in state, county and tract digits.
 TRACT_LEVEL = "1400000US"
@@ -39,19 +39,20 @@ def fill_from_neighbours(shapes: DataFrame, income: DataFrame) -> DataFrame:
     published = income.groupBy(F.col("tract_geoid").alias("geoid")).agg(
         F.expr("avg(DISTINCT median_income)").alias("median_income")
     )
-    tracts = written(shapes.select(*_TRACT).distinct().join(published, "geoid", "left"))
-    gaps = tracts.where("median_income IS NULL").select(*_TRACT)
-    borders = written(neighbours_of(shapes, gaps))
-
-    rings = [tracts.where("median_income IS NOT NULL").withColumn("fill_round", F.lit(0))]
-    while not rings[-1].isEmpty():
-        sources = rings[-1].withColumnRenamed("geoid", "neighbour")
-        ring = (
-            borders.join(sources, ["shape_set", "neighbour"])
-            .join(union_by_name(rings[-2:]), _TRACT, "left_anti")
-            .groupBy(*_TRACT)
-            .agg(F.avg("median_income").alias("median_income"))
-        )
-        rings.append(written(ring).withColumn("fill_round", F.lit(len(rings))))
-    filled = gaps.join(union_by_name(rings), _TRACT, "left")
-    return filled.unionByName(rings[0]).withColumnRenamed("geoid", "tract_geoid")
+    with Scratch(shapes.sparkSession) as scratch:
+        tracts = scratch.write(shapes.select(*_TRACT).distinct().join(published, "geoid", "left"))
+        gaps = tracts.where("median_income IS NULL").select(*_TRACT)
+        borders = scratch.write(neighbours_of(shapes, gaps))
+
+        rings = [tracts.where("median_income IS NOT NULL").withColumn("fill_round", F.lit(0))]
+        while not rings[-1].isEmpty():
+            sources = rings[-1].withColumnRenamed("geoid", "neighbour")
+            ring = (
+                borders.join(sources, ["shape_set", "neighbour"])
+                .join(union_by_name(rings[-2:]), _TRACT, "left_anti")
+                .groupBy(*_TRACT)
+                .agg(F.avg("median_income").alias("median_income"))
+            )
+            rings.append(scratch.write(ring).withColumn("fill_round", F.lit(len(rings))))
+        filled = gaps.join(union_by_name(rings), _TRACT, "left")
+        return written(filled.unionByName(rings[0]).withColumnRenamed("geoid", "tract_geoid"))

@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lodgelens.plans import estimates
-from lodgelens.plans.facts import FACT_INPUTS
 from lodgelens.queries.inputs import Inputs
 from lodgelens.storage.parquet import store
-from lodgelens.storage.scratch import checkpointed, output_folder
+from lodgelens.storage.scratch import Scratch, output_folder
 
 
 def approx_market_counts(
@@ -32,15 +31,15 @@ def approx_revenue_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_income_tiers(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Write the listings' analysis columns with an income tier, and report the tiers per city.
+    """Write the whole listing rows with an income tier, and report the tiers per city.
 
     Two approximate cut points per city replace the ranking of its rows, so equal incomes always
     share a tier.
     """
-    columns = [*FACT_INPUTS["fact_listing_summary"], "host_id", "tract_geoid", "median_income"]
-    silver = Inputs(spark, data_dir).silver().select(*columns)
-    tiered = estimates.with_listing_tiers(checkpointed(silver))
-    return estimates.tier_sizes(store(tiered, output_folder(spark, output_dir) / "listing_tiers"))
+    folder = output_folder(spark, output_dir) / "listing_tiers"
+    with Scratch(spark) as scratch:
+        silver = scratch.write(Inputs(spark, data_dir).silver())
+        return estimates.tier_sizes(store(estimates.with_listing_tiers(silver), folder))
 
 
 def approx_dominant_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
