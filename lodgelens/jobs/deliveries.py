@@ -3,8 +3,6 @@
 Every function here can be repeated without changing the outcome.
 """
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,7 +14,7 @@ from lodgelens.plans.listings import clean_listings
 from lodgelens.plans.silver import Geography, enrich
 from lodgelens.schemas import NEIGHBOURHOOD_KEY, SNAPSHOT_KEY
 from lodgelens.storage.keyed_table import differences
-from lodgelens.storage.scratch import checkpointed
+from lodgelens.storage.scratch import Scratch
 
 
 def apply_deliveries(lake: Lake, deliveries: DataFrame, geography: Geography) -> None:
@@ -24,7 +22,7 @@ def apply_deliveries(lake: Lake, deliveries: DataFrame, geography: Geography) ->
     snapshots = refresh_silver(lake, deliveries, geography)
     refresh_neighborhood_month(lake, snapshots)
     refresh_listing_summary(lake, snapshots)
-    refresh_host_summary(lake)
+    refresh_host_summary(lake, snapshots)
 
 
 def refresh_silver(lake: Lake, deliveries: DataFrame, geography: Geography) -> DataFrame:
@@ -56,14 +54,15 @@ def refresh_neighborhood_month(lake: Lake, snapshots: DataFrame) -> DataFrame:
     partitions of other cities and years are left alone.
     """
     fact = lake.fact("fact_neighborhood_month")
-    fact = replace(fact, schema={**fact.schema, "refreshed": "boolean"})
     months = _months_of(snapshots)
     silver = keep_matching(facts.with_period(lake.silver.read()), months).drop("year", "month")
-    recomputed = facts.neighborhood_month(silver).withColumn("refreshed", F.lit(True))
     same_years = keep_matching(fact.read(), months.drop("month"))
     carried_over = same_years.join(months, months.columns, "left_anti")
-    fact.replace_partitions(recomputed.unionByName(carried_over))
-    return fact.read().fillna({"refreshed": False})
+    fact.replace_partitions(facts.neighborhood_month(silver).unionByName(carried_over))
+
+    marked = months.distinct().withColumn("refreshed", F.lit(True))
+    flagged = fact.read().join(marked, months.columns, "left").fillna({"refreshed": False})
+    return flagged.select(*fact.schema, "refreshed")
 
 
 def refresh_listing_summary(lake: Lake, snapshots: DataFrame) -> None:
@@ -73,31 +72,38 @@ def refresh_listing_summary(lake: Lake, snapshots: DataFrame) -> None:
     lake.fact("fact_listing_summary").replace_partitions(keep_matching(rows, years))
 
 
-def refresh_host_summary(lake: Lake) -> DataFrame:
-    """Merge the present state of silver into the host fact: insert, update and delete groups.
+def refresh_host_summary(lake: Lake, snapshots: DataFrame) -> DataFrame:
+    """Merge the effect of these snapshots into the host fact: insert, update and delete groups.
 
-    A host's size spans the market, and the largest hosts are in nearly every neighbourhood and
-    delivery. Tracing which groups a delivery reaches would thus cost more than comparing them all.
-    If none differs, the stored files stay as they are. Returns the fact as read back, with each
-    group's listing total and largest host from before the merge.
+    Of silver, only these snapshots are read; they adjust the stored counts per listing. A host's
+    size spans the market, and the largest hosts are in nearly every neighbourhood, so all groups
+    are then derived from the counts. If none differs, the fact's files stay as they are. Returns
+    the fact as read back, with each group's listing total and largest host from before the merge.
     """
+    _adjust_host_rows(lake, snapshots)
     fact = lake.fact("fact_host_summary")
-    stored, fresh = fact.read(), facts.host_summary(lake.silver.read())
-    changes = checkpointed(differences(stored, fresh, NEIGHBOURHOOD_KEY))
-    outdated = changes.where("old_row IS NOT NULL").select("old_row.*")
-    written = changes.where("new_row IS NOT NULL").select("new_row.*", "old_row")
-    if not changes.isEmpty():
-        untouched = join_null_safe(stored, outdated, NEIGHBOURHOOD_KEY, "left_anti")
-        fact.replace(checkpointed(untouched.unionByName(written.drop("old_row"))))
-
-    earlier = written.selectExpr(*NEIGHBOURHOOD_KEY, "old_row", "true AS changed")
-    return join_null_safe(fact.read(), earlier, NEIGHBOURHOOD_KEY, "left").selectExpr(
-        *fact.schema,
-        *(
-            f"if(changed, old_row.{name}, {name}) AS previous_{name}"
-            for name in ("total_listings", "largest_host_size")
-        ),
-    )
+    earlier = fact.read()
+    with Scratch(lake.folder.spark) as scratch:
+        fresh = scratch.write(facts.summarise_hosts(lake.host_rows.read()))
+        if not differences(earlier, fresh, NEIGHBOURHOOD_KEY).isEmpty():
+            fact.revise(fresh)
+            earlier = fact.read_previous()
+
+    figures = (f"{name} AS previous_{name}" for name in ("total_listings", "largest_host_size"))
+    earlier = earlier.selectExpr(*NEIGHBOURHOOD_KEY, *figures)
+    return join_null_safe(fact.read(), earlier, NEIGHBOURHOOD_KEY, "left")
+
+
+def _adjust_host_rows(lake: Lake, snapshots: DataFrame) -> None:
+    """Replace the counts of these snapshots by those in silver. Only changed rows are written."""
+    dates = snapshots.groupBy("city").agg(F.collect_set("snapshot_date").alias("dates"))
+    stored = lake.host_rows.read().join(broadcast_if_small(dates), "city")
+    undelivered = F.expr("filter(rows, own -> NOT array_contains(dates, own.snapshot_date))")
+    delivered = facts.host_rows(keep_matching(lake.silver.read(), snapshots))
+    parts = stored.withColumn("rows", undelivered).drop("dates").unionByName(delivered)
+    together = F.sort_array(F.flatten(F.collect_list("rows"))).alias("rows")
+    adjusted = parts.groupBy(*facts.HOST_ROWS_KEY).agg(together).where("size(rows) > 0")
+    lake.host_rows.merge(stored.drop("dates"), adjusted)
 
 
 def _months_of(snapshots: DataFrame) -> DataFrame:

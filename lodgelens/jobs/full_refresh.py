@@ -108,7 +108,7 @@ class FullRefresh:
 
     def _build(self, step: str) -> None:
         if step == "silver":
-            self.lake.build_silver(*self.read_sources())
+            self.lake.rebuild_silver(*self.read_sources())
         elif step == "publish":
             publish_gold(self.lake, self.warehouse)
             create_marts(self.warehouse)

@@ -1,6 +1,7 @@
 """The stored layers: silver listings and the gold facts built from them."""
 
 import logging
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -8,12 +9,13 @@ from pyspark.sql import functions as F
 
 from lodgelens.jobs.concurrency import concurrently
 from lodgelens.operators.joins import union_by_name
-from lodgelens.plans.facts import BUILDERS
+from lodgelens.plans import facts
 from lodgelens.plans.listings import clean_listings
 from lodgelens.plans.silver import Geography, enrich
-from lodgelens.schemas import FACTS, SILVER, SNAPSHOT_KEY
+from lodgelens.schemas import EXTRA_COLUMNS, FACTS, SILVER, SNAPSHOT_KEY
 from lodgelens.storage.folder import Folder
-from lodgelens.storage.parquet import ParquetTable
+from lodgelens.storage.keyed_table import KeyedTable
+from lodgelens.storage.parquet import ParquetTable, RevisedTable
 
 log = logging.getLogger(__name__)
 
@@ -23,6 +25,9 @@ FACT_PARTITIONS = {
     "fact_listing_summary": ("city", "year"),
 }
 
+# Set by whatever replaced a snapshot after a full build: a load, a delivery or a census edition.
+_LINEAGE = {"load_id": "string", "delivery_id": "bigint", "shape_set": "string"}
+
 
 @dataclass(frozen=True)
 class Lake:
@@ -32,24 +37,44 @@ class Lake:
 
     @property
     def silver(self) -> ParquetTable:
-        """``delivery_id`` names the delivery that a snapshot came from; null for a plain load."""
-        schema = {**SILVER, "delivery_id": "bigint"}
+        """The enriched listings, with columns that say where each snapshot came from."""
+        schema = SILVER | EXTRA_COLUMNS | _LINEAGE
         return ParquetTable(self.folder / "silver" / "listings_enriched", schema, SNAPSHOT_KEY)
 
+    @property
+    def host_rows(self) -> KeyedTable:
+        """The counts that the host fact is derived from; a delivery adjusts them."""
+        return KeyedTable(self.folder / "state" / "host_rows", facts.HOST_ROWS, facts.HOST_ROWS_KEY)
+
     def fact(self, name: str) -> ParquetTable:
-        return ParquetTable(self.folder / "gold" / name, FACTS[name], FACT_PARTITIONS[name])
+        kind = ParquetTable if FACT_PARTITIONS[name] else RevisedTable
+        return kind(self.folder / "gold" / name, FACTS[name], FACT_PARTITIONS[name])
 
     def read_gold(self) -> dict[str, DataFrame]:
         """The three stored facts by name."""
         return {name: self.fact(name).read() for name in FACTS}
 
-    def build_silver(self, raw: DataFrame, geography: Geography) -> None:
-        """Clean and enrich raw records, replacing the snapshots among them and no others."""
-        self.silver.replace_partitions(enrich(clean_listings(raw), geography))
+    def build_silver(self, raw: DataFrame, geography: Geography) -> DataFrame:
+        """Clean and enrich raw records, replacing the snapshots among them and no others.
+
+        Returns these snapshots as read back.
+        """
+        load_id = uuid.uuid4().hex
+        rows = enrich(clean_listings(raw), geography)
+        self.silver.replace_partitions(rows.withColumn("load_id", F.lit(load_id)))
+        return self.silver.read().where(F.col("load_id") == load_id)
+
+    def rebuild_silver(self, raw: DataFrame, geography: Geography) -> None:
+        """Make these records the whole silver table: any other snapshot goes."""
+        self.silver.replace(enrich(clean_listings(raw), geography))
 
     def build_fact(self, name: str) -> None:
         """Replace a fact wholly from the stored silver table, and log five rows as read back."""
-        self.fact(name).replace(BUILDERS[name](self.silver.read()))
+        if name == "fact_host_summary":
+            self.host_rows.replace(facts.host_rows(self.silver.read()))
+            self.fact(name).replace(facts.summarise_hosts(self.host_rows.read()))
+        else:
+            self.fact(name).replace(facts.BUILDERS[name](self.silver.read()))
         preview(name, self.fact(name).read(), 5)
 
     def build_gold(self) -> None:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodgelens.operators.joins import join_null_safe, union_by_name
-from lodgelens.schemas import FACTS, NEIGHBOURHOOD_KEY, NEIGHBOURHOOD_MONTH_KEY
+from lodgelens.schemas import FACTS, NEIGHBOURHOOD_KEY, NEIGHBOURHOOD_MONTH_KEY, SILVER
 
 _PLACE_AND_LISTING = (*NEIGHBOURHOOD_KEY, "listing_id")
 _ACTIVITY = (
@@ -28,6 +28,12 @@ FACT_INPUTS = {
     ),
 }
 
+HOST_ROWS_KEY = FACT_INPUTS["fact_host_summary"]
+HOST_ROWS = {
+    **{name: SILVER[name] for name in HOST_ROWS_KEY},
+    "rows": "array<struct<snapshot_date:date,count:bigint>>",
+}
+
 # The means in the neighbourhood fact, each with the silver column that it averages.
 _MEANS = {
     "avg_reviews_per_month": "reviews_per_month",
@@ -72,9 +78,26 @@ def host_summary(silver: DataFrame) -> DataFrame:
     host and neighbourhood, weighted by the rows it stands for, so even a host that owns a third of
     the market is no hot key. Four columns of ``silver`` are read three times: pass stored rows.
     """
+    return _host_summary(silver, rows=F.lit(1))
+
+
+def host_rows(silver: DataFrame) -> DataFrame:
+    """Per neighbourhood, listing and host, its ``rows`` in each snapshot."""
+    counts = silver.groupBy(*HOST_ROWS_KEY, "snapshot_date").count()
+    by_date = F.sort_array(F.collect_list(F.struct("snapshot_date", "count")))
+    return counts.groupBy(*HOST_ROWS_KEY).agg(by_date.alias("rows"))
+
+
+def summarise_hosts(counted: DataFrame) -> DataFrame:
+    """The same as ``host_summary``, from the result of ``host_rows``."""
+    total = F.expr("aggregate(rows.count, 0L, (total, own) -> total + own)")
+    return _host_summary(counted, rows=total)
+
+
+def _host_summary(silver: DataFrame, rows: Column) -> DataFrame:
     hosted = silver.where("host_id IS NOT NULL")
     sizes = hosted.groupBy("host_id").agg(F.count_distinct("listing_id").alias("host_size"))
-    presence = hosted.groupBy(*NEIGHBOURHOOD_KEY, "host_id").agg(F.count("*").alias("weight"))
+    presence = hosted.groupBy(*NEIGHBOURHOOD_KEY, "host_id").agg(F.sum(rows).alias("weight"))
     listings = silver.select(*NEIGHBOURHOOD_KEY, "listing_id").distinct()
     weighted_size = F.col("weight").cast("double") * F.col("host_size")
     return (

@@ -1,19 +1,14 @@
 """Census tracts, and where listings lie among them and among each other."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
-from lodgelens.operators.sizing import spread
+from lodgelens.jobs.editions import decode_intact
 from lodgelens.plans import hotspots, income, neighbours, placement, tracts
 from lodgelens.plans.listings import at_latest_snapshot
 from lodgelens.plans.silver import enrich
 from lodgelens.queries.inputs import Inputs
-from lodgelens.sources.shapefile import decode_shapefiles
 from lodgelens.storage.parquet import store
-from lodgelens.storage.scratch import checkpointed, output_folder
-
-log = logging.getLogger(__name__)
+from lodgelens.storage.scratch import output_folder
 
 
 def tract_shapefile_read(
@@ -25,13 +20,9 @@ def tract_shapefile_read(
     the job.
     """
     folder = output_folder(spark, output_dir)
-    pairs = spread(Inputs(spark, data_dir).table("tract_shapefiles"))
-    decoded = checkpointed(decode_shapefiles(pairs))
-    faults = decoded.where("fault IS NOT NULL").select("shapefile_id", "shape_set", "fault")
-    report = folder / "damaged_shapefiles"
-    if damaged := store(faults, report).count():
-        log.warning("%d shapefile pairs are not intact; see %s", damaged, report.path)
-    stored = store(decoded.where("fault IS NULL").drop("fault"), folder / "decoded_tracts")
+    pairs = Inputs(spark, data_dir).table("tract_shapefiles")
+    decoded = decode_intact(pairs, folder / "damaged_shapefiles")
+    stored = store(decoded.drop("fault"), folder / "decoded_tracts")
     leading = ["shapefile_id", "record_number"]
     hidden = [*leading, "namelsad", "awater", "geometry_wkt"]
     return stored.selectExpr(*leading, f"* EXCEPT ({', '.join(hidden)})")

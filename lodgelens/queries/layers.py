@@ -10,7 +10,7 @@ from lodgelens.operators.joins import union_by_name
 from lodgelens.plans.silver import Geography
 from lodgelens.queries.inputs import Inputs
 from lodgelens.schemas import FACTS, SILVER, SNAPSHOT_KEY
-from lodgelens.sources.landing import land_listing_files
+from lodgelens.sources.landing import land_listing_files, new_landing
 from lodgelens.sources.listing_csv import read_listing_files
 from lodgelens.storage.folder import Folder
 from lodgelens.storage.scratch import output_folder
@@ -22,10 +22,11 @@ def silver_listings_enriched(
 ) -> DataFrame:
     """Clean the loaded records, add tract and income, and write the partitioned silver table.
 
-    One row per usable record and containing tract. Only the snapshots in the input are replaced, so
-    the job can be repeated.
+    One row per usable record and containing tract. Only the snapshots in the input are replaced and
+    returned, so the job can be repeated.
     """
-    return _lake_with_silver(Inputs(spark, data_dir), output_dir).silver.read().selectExpr(*SILVER)
+    inputs, lake = Inputs(spark, data_dir), Lake(output_folder(spark, output_dir))
+    return lake.build_silver(inputs.table("listings_raw"), inputs.geography()).selectExpr(*SILVER)
 
 
 def silver_from_files(
@@ -34,11 +35,11 @@ def silver_from_files(
     """Build the silver table from the CSV files of the snapshots in the manifest.
 
     The rows are those that ``silver_listings_enriched`` would give for the files' records. Columns
-    unknown to the schema are stored too.
+    unknown to the schema are stored too, in the map ``extra_columns``.
     """
     inputs, lake = Inputs(spark, data_dir), Lake(output_folder(spark, output_dir))
-    lake.build_silver(_listed_file_records(inputs, lake.folder), inputs.geography())
-    return lake.silver.read().selectExpr(*SILVER)
+    records = _listed_file_records(inputs, lake.folder)
+    return lake.build_silver(records, inputs.geography()).selectExpr(*SILVER)
 
 
 def gold_build(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -47,7 +48,8 @@ def gold_build(spark: SparkSession, data_dir: str, output_dir: str | None = None
     One row per fact and city, counted from the written folders, so that the facts can be held
     against each other.
     """
-    lake = _lake_with_silver(Inputs(spark, data_dir), output_dir)
+    inputs, lake = Inputs(spark, data_dir), Lake(output_folder(spark, output_dir))
+    lake.rebuild_silver(inputs.table("listings_raw"), inputs.geography())
     lake.build_gold()
     return lake.control_totals()
 
@@ -157,14 +159,8 @@ def resume_after_stop(
     return refresh.rows_per_city(inputs.table("city_sources"))
 
 
-def _lake_with_silver(inputs: Inputs, output_dir: str | None) -> Lake:
-    lake = Lake(output_folder(inputs.spark, output_dir))
-    lake.build_silver(inputs.table("listings_raw"), inputs.geography())
-    return lake
-
-
 def _listed_file_records(inputs: Inputs, folder: Folder) -> DataFrame:
-    landing = folder / "landing"
+    landing = new_landing(folder)
     land_listing_files(inputs.table("listing_files"), landing)
     return read_listing_files(landing, inputs.table("snapshot_manifest")).drop("file_id")
 

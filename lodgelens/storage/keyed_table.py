@@ -61,6 +61,17 @@ class KeyedTable:
         untouched = join_null_safe(rows, changes.select(*self.key), self.key, "left_anti")
         return untouched.unionByName(changes.where("NOT deleted").selectExpr(*self.schema))
 
+    def replace(self, rows: DataFrame) -> None:
+        """Start anew with these rows, which must have distinct keys."""
+        full, pending = self._versions()
+        version = 0 if full is None else max([full, *pending]) + 1
+        self._write(rows.selectExpr(*self.schema), "full", version)
+
+    def clear(self) -> None:
+        """Start anew without rows."""
+        if self.exists():
+            self.replace(no_rows(self.folder.spark, self.schema))
+
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
         """Insert or replace the rows, which must have distinct keys.
 

@@ -7,6 +7,7 @@ import struct
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable
+from contextlib import suppress
 from pathlib import Path
 from statistics import fmean, median
 
@@ -17,7 +18,8 @@ from pyspark.sql import Row
 
 from lodgelens.models.segments import FEATURES
 from lodgelens.plans.marts import MARTS
-from lodgelens.schemas import FACTS, LISTING_FILE_COLUMNS, RAW_LISTINGS
+from lodgelens.schemas import FACTS, INPUT_TABLES, LISTING_FILE_COLUMNS, RAW_LISTINGS
+from lodgelens.sources.shapefile_codec import DamagedPair, decode_pair
 from tests.builders import arrow_table
 from tests.comparison import Result, assert_same_result, assert_same_rows, defined_result
 
@@ -123,6 +125,28 @@ def tract_shapefile_read(result, data):
         assert all(row.tract_geoid.encode() in dbf for row in rows if row.tract_geoid)
 
 
+@expectation
+def silver_edition_backfill(result, data):
+    shapes = []
+    for pair in table(data, "tract_shapefiles"):
+        with suppress(DamagedPair):
+            tracts = [own for own in decode_pair(pair["shp"], pair["dbf"]) if own["tract_geoid"]]
+            shapes += [{**pair, **own, "geoid": own["tract_geoid"]} for own in tracts]
+    cities = table(data, "city_sources")
+    for city in cities:
+        series = city["shape_set"].rpartition("_")[:2]
+        names = {shape["shape_set"] for shape in shapes if "_" in shape["shape_set"]}
+        related = [name for name in names if name.rpartition("_")[:2] == series]
+        city["shape_set"] = max([city["shape_set"], *related])
+
+    inputs = {"tract_shapes": table(data, "tract_shapes") + shapes, "city_sources": cities}
+    inputs = {name: arrow_table(rows, INPUT_TABLES[name]) for name, rows in inputs.items()}
+    editions = {city["city"]: city["shape_set"] for city in cities}
+    silver = defined_result("silver_listings_enriched", data, **inputs).rows
+    expected = [{**row.asDict(), "shape_set": editions[row.city]} for row in silver]
+    assert_same_rows(result.rows, [[row[name] for name, _ in result.dtypes] for row in expected])
+
+
 @expectation
 def tract_income_fill(result, data):
     current = {city["shape_set"] for city in table(data, "city_sources")}

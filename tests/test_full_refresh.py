@@ -7,7 +7,7 @@ from lodgelens.jobs.full_refresh import STEPS, FullRefresh
 from lodgelens.jobs.lake import Lake
 from lodgelens.schemas import FACTS
 from lodgelens.storage.warehouse import Warehouse
-from tests.builders import input_table, record, two_tracts
+from tests.builders import JUNE, input_table, record, two_tracts
 from tests.comparison import assert_same_rows, files_in
 
 
@@ -59,20 +59,32 @@ def test_a_step_that_fails_once_is_tried_again(refresh):
     assert refresh.lake.silver.read().count() == 3
 
 
-def test_a_second_run_replaces_the_tables_under_the_views(spark, refresh):
+def test_a_second_run_replaces_all_of_silver_and_the_tables_under_the_views(spark, refresh):
     assert refresh.run() == list(STEPS)
-    raw = input_table(spark, "listings_raw", [record(5, neighbourhood_cleansed="Hill")])
-    FullRefresh(lambda: (raw, two_tracts(spark)), refresh.lake, refresh.warehouse).run()
-    health = spark.sql("SELECT neighbourhood_cleansed, median_income FROM vw_market_health")
-    assert health.collect() == [("Hill", 40_000)]
-
-
-def test_publishing_fails_if_rows_go_astray(refresh, monkeypatch):
-    refresh.run(stop_after="fact_listing_summary")
-    write = Warehouse.replace_table
-    monkeypatch.setattr(Warehouse, "replace_table", lambda w, n, rows: write(w, n, rows.limit(1)))
-    with pytest.raises(publish.LoadMismatch, match="^FACT_LISTING_SUMMARY$"):
-        publish.publish_gold(refresh.lake, refresh.warehouse)
+    for name in ("Hill", "Dale"):
+        rows = [record(5, neighbourhood_cleansed=name, snapshot_date=JUNE)]
+        raw = input_table(spark, "listings_raw", rows)
+        FullRefresh(lambda: (raw, two_tracts(spark)), refresh.lake, refresh.warehouse).run()
+        health = spark.sql("SELECT neighbourhood_cleansed, median_income FROM vw_market_health")
+        assert health.collect() == [(name, 40_000)]
+
+
+@pytest.mark.parametrize(
+    "kept, error",
+    [("LISTING_ID = 2", "^FACT_LISTING_SUMMARY$"), ("isnull(raise_error('no room'))", "no room")],
+)
+def test_a_failed_publish_leaves_the_earlier_tables(refresh, monkeypatch, kept, error):
+    refresh.run()
+    warehouse, stage = refresh.warehouse, Warehouse.stage_table
+    earlier = {name: warehouse.read(name).collect() for name in FACTS}
+
+    def faulty(self, name, rows, partition_by):
+        return stage(self, name, rows.where(kept if "LISTING" in name else "true"), partition_by)
+
+    monkeypatch.setattr(Warehouse, "stage_table", faulty)
+    with pytest.raises(Exception, match=error):
+        publish.publish_gold(refresh.lake, warehouse)
+    assert {name: warehouse.read(name).collect() for name in FACTS} == earlier
 
 
 def test_city_tables_are_combined_by_column_name(spark, refresh):

@@ -1,15 +1,22 @@
 """Merging later records gives what a rebuild would, in any order and however often."""
 
+from dataclasses import replace
 from datetime import date
+from pathlib import Path
 
-from lodgelens.jobs import listing_tables
+import pytest
+
+from lodgelens.jobs import deliveries, editions, listing_tables
 from lodgelens.jobs.deliveries import apply_deliveries
 from lodgelens.jobs.lake import Lake
 from lodgelens.plans.facts import BUILDERS
 from lodgelens.plans.listings import clean_listings, deduplicate
-from tests.builders import JUNE, MARCH, SEPTEMBER, input_table, record, two_tracts
+from lodgelens.storage.folder import Folder
+from tests.builders import JUNE, MARCH, SEPTEMBER, input_table, polygon, record, square, two_tracts
 from tests.comparison import assert_same_rows, files_in
 
+LOADED = [record(1), record(2, snapshot_date=JUNE), record(3, city="birkmoor")]
+
 
 def test_deliveries_touch_only_what_they_affect(spark, folder):
     lake, geography = Lake(folder), two_tracts(spark).indexed()
@@ -39,6 +46,77 @@ def test_deliveries_touch_only_what_they_affect(spark, folder):
     assert files_in(lake.silver.folder) | files_in(hosts.folder) == settled
 
 
+@pytest.fixture
+def lake(spark, folder) -> Lake:
+    lake = Lake(folder)
+    lake.build_silver(input_table(spark, "listings_raw", LOADED), two_tracts(spark))
+    lake.build_gold()
+    return lake
+
+
+def deliver_to_silver(lake: Lake, *rows):
+    spark = lake.folder.spark
+    delivered = input_table(spark, "listing_deliveries", rows)
+    return deliveries.refresh_silver(lake, delivered, two_tracts(spark))
+
+
+def test_only_the_months_of_the_latest_delivery_count_as_refreshed(lake):
+    for number, day in enumerate([MARCH, JUNE]):
+        snapshots = deliver_to_silver(lake, record(9, snapshot_date=day, delivery_id=number))
+        months = deliveries.refresh_neighborhood_month(lake, snapshots)
+        assert months.where("refreshed").select("city", "month").collect() == [("ashby", day.month)]
+
+
+def test_the_host_merge_reads_only_delivered_snapshots_and_survives_stops(lake, monkeypatch):
+    fact, move = lake.fact("fact_host_summary"), Folder.move_to
+    before = fact.read().collect()
+    snapshots = deliver_to_silver(lake, *(record(n, delivery_id=1) for n in (7, 8, 8)))
+    rebuilt = BUILDERS["fact_host_summary"](lake.silver.read()).collect()
+    # Made up for the test: the other snapshots' files are ruined, so that reading one would fail.
+    for path in files_in(lake.silver.folder):
+        if f"city=ashby/snapshot_date={MARCH}" not in path:
+            Path(path).write_bytes(b"not Parquet")
+
+    for last_step in ("/fact_host_summary", "/staged"):
+
+        def stopping(source, target):
+            if source.path.endswith(last_step):
+                raise InterruptedError
+            move(source, target)
+
+        with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+            patch.setattr(Folder, "move_to", stopping)
+            deliveries.refresh_host_summary(lake, snapshots)
+        assert_same_rows(fact.read(), before)
+    merged = deliveries.refresh_host_summary(lake, snapshots)
+    assert_same_rows(fact.read(), rebuilt)
+    sizes = merged.select("largest_host_size", "previous_largest_host_size")
+    assert_same_rows(sizes, [(4, 3), (4, 3)])
+
+
+def test_a_new_edition_rewrites_only_its_cities_and_only_once(spark, lake):
+    cities = [
+        {"city": city, "shape_set": shape_set, "income_file": "census"}
+        for city, shape_set in (("ashby", "west_2025"), ("birkmoor", "west_coast_2025"))
+    ]
+    geography = replace(two_tracts(spark), cities=input_table(spark, "city_sources", cities))
+    named = {"1": "west_2026", "01001000200": "west_2027", None: "west_2028"}
+    shapes = [
+        {"geoid": geoid, "shape_set": shape_set, "geometry_wkt": polygon(square(0, 0, 2))}
+        for geoid, shape_set in named.items()
+    ]
+    raw = input_table(spark, "listings_raw", LOADED)
+    shapes = input_table(spark, "tract_shapes", shapes)
+    untouched = files_in(lake.silver.folder / "city=birkmoor")
+    editions.apply_edition(lake, raw, geography, shapes)
+    rows = lake.silver.read().select("listing_id", "shape_set", "median_income", "accommodates")
+    assert_same_rows(rows, [(1, "west_2027", 9e4, 2), (2, "west_2027", 9e4, 2), (3, None, 4e4, 2)])
+
+    settled = files_in(lake.silver.folder)
+    editions.apply_edition(lake, raw, geography, shapes)
+    assert untouched.items() < settled.items() == files_in(lake.silver.folder).items()
+
+
 def test_late_old_data_moves_only_the_first_sighting(spark, folder):
     table = listing_tables.current_table(folder)
     arrivals = [

@@ -1,16 +1,45 @@
 """Every query against its definition or expectation, on sample, awkward and empty tables."""
 
+import inspect
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
+from lodgelens.operators.components import TASK_EDGES_SETTING
+from lodgelens.queries import streams
 from lodgelens.queries.catalog import QUERIES
 from lodgelens.queries.definitions import defined_names
+from lodgelens.schemas import SILVER
+from lodgelens.storage.folder import Folder
 from tests import awkward_market
-from tests.comparison import Result, assert_same_result, defined_result
+from tests.builders import polygon, square
+from tests.comparison import Result, assert_same_result, assert_same_rows, defined_result
 from tests.expectations import EXPECTATIONS
 
+STREAMS = [name for name, query in QUERIES.items() if query.__module__ == streams.__name__]
+GRAPHS = [
+    "listing_hotspots",
+    "host_operator_groups",
+    "dense_tract_regions",
+    "relisted_listing_match",
+    "home_churn",
+]
+
+
+def run(spark, name: str, data: Path, output: Path | None = None) -> Result:
+    stores = output and "output_dir" in inspect.signature(QUERIES[name]).parameters
+    result = QUERIES[name](spark, str(data), **({"output_dir": str(output)} if stores else {}))
+    return Result(result.dtypes, result.collect())
+
+
+def check(name: str, result: Result, data: Path) -> None:
+    if name in EXPECTATIONS:
+        EXPECTATIONS[name](result, data)
+    else:
+        assert_same_result(result, defined_result(name, data))
+
 
 @pytest.fixture(scope="module")
 def data_sets(sample_tables, tmp_path_factory) -> dict[str, Path]:
@@ -22,27 +51,85 @@ def data_sets(sample_tables, tmp_path_factory) -> dict[str, Path]:
 
 
 @pytest.fixture(scope="module")
-def outcomes(request, spark, data_sets):
-    """The selected queries, run several at a time: on small data each leaves most cores idle."""
-
-    def run(name: str, data_set: str) -> Result:
-        result = QUERIES[name](spark, str(data_sets[data_set]))
-        return Result(result.dtypes, result.collect())
-
-    selected = [item for item in request.session.items if "outcomes" in item.fixturenames]
+def pool():
+    """Runs several queries at a time: on small data each leaves most cores idle."""
     pool = ThreadPoolExecutor(6)
-    yield {item.name: pool.submit(run, **item.callspec.params) for item in selected}
+    yield pool
     pool.shutdown(cancel_futures=True)
 
 
+@pytest.fixture(scope="module")
+def outcomes(request, spark, data_sets, pool, tmp_path_factory):
+    """The selected queries. A batch query writes one data set after another into one folder."""
+
+    def run_after(earlier, name: str, data_set: str) -> Result:
+        if earlier:
+            earlier.exception()
+        output = outputs / name / (data_set if name in STREAMS else "reused")
+        return run(spark, name, data_sets[data_set], output)
+
+    outputs, latest, started = tmp_path_factory.mktemp("outputs"), {}, {}
+    for item in request.session.items:
+        if "outcomes" in item.fixturenames:
+            case = item.callspec.params
+            started[item.name] = pool.submit(run_after, latest.get(case["name"]), **case)
+            latest[case["name"]] = started[item.name]
+    return started
+
+
 @pytest.mark.parametrize("name", QUERIES)
 @pytest.mark.parametrize("data_set", ["sample", "awkward", "empty"])
 def test_result(request, outcomes, data_sets, name, data_set):
-    result = outcomes.pop(request.node.name).result()
-    if name in EXPECTATIONS:
-        EXPECTATIONS[name](result, data_sets[data_set])
-    else:
-        assert_same_result(result, defined_result(name, data_sets[data_set]))
+    check(name, outcomes.pop(request.node.name).result(), data_sets[data_set])
+
+
+@pytest.mark.parametrize("files", [1, 7])
+def test_streams_go_on_after_a_stop(spark, data_sets, pool, tmp_path, monkeypatch, files):
+    whole, parted, mark = data_sets["awkward"], tmp_path / "data", Folder.mark
+    for source in whole.iterdir():
+        rows = pq.read_table(source)
+        (parted / source.name).mkdir(parents=True)
+        for part in range(files):
+            start, end = (len(rows) * n // files for n in (part, part + 1))
+            pq.write_table(rows[start:end], parted / source.name / f"{part}.parquet")
+
+    def stop_after_the_first_batch(folder: Folder, name: str) -> None:
+        if name == "wave-0":
+            raise InterruptedError
+        mark(folder, name)
+
+    def start_all() -> dict:
+        return {name: pool.submit(run, spark, name, parted, tmp_path / name) for name in STREAMS}
+
+    with monkeypatch.context() as patch:
+        patch.setattr(Folder, "mark", stop_after_the_first_batch)
+        assert {type(call.exception()) for call in start_all().values()} == {InterruptedError}
+    for name, call in start_all().items():
+        check(name, call.result(), whole)
+
+
+def test_graphs_too_large_for_one_task_give_the_same_rows(spark, data_sets, pool, configure):
+    def run_all() -> list[Result]:
+        return list(pool.map(lambda name: run(spark, name, data_sets["sample"]), GRAPHS))
+
+    in_one_task = run_all()
+    configure({TASK_EDGES_SETTING: "3"})
+    for distributed, expected in zip(run_all(), in_one_task):
+        assert_same_result(distributed, expected)
+
+
+def test_what_queries_store_beyond_their_result(spark, data_sets, pool, tmp_path):
+    names = ["silver_from_files", "approx_income_tiers", "tract_shapefile_read"]
+    list(pool.map(lambda name: run(spark, name, data_sets["awkward"], tmp_path), names))
+
+    def stored(name: str):
+        return spark.read.parquet(str(tmp_path / name))
+
+    assert stored("silver/listings_enriched").where("extra_columns.instant_bookable = 't'").first()
+    assert set(stored("listing_tiers").columns) > set(SILVER)
+    assert_same_rows(stored("damaged_shapefiles").select("shapefile_id"), [(1,), (2,)])
+    geometry = stored("decoded_tracts").where("record_number = 3").first().geometry_wkt
+    assert geometry == polygon(square(-3.0, 5.0, 1))
 
 
 def test_every_query_is_documented():
