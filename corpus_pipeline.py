@@ -12,7 +12,7 @@ from lodgelens.storage.scratch import Scratch, written
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without letters, and those that resemble no labelled language in particular."""
+    """Drop documents without letters, and those like no labelled language in particular."""
     return queries.fit_languages(docs).keep_identified(docs)
 
 
