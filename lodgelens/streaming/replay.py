@@ -52,7 +52,9 @@ def _stream(table: ParquetTable, trial_file: str, trials: int, last_wave: int) -
     """One source per wave, as a checkpoint needs the same at each start; later ones see no file."""
     inbox = Inbox(table.folder, table.schema)
     in_trial_file = F.col("_metadata.file_name") == trial_file
-    own_wave = F.when(in_trial_file, F.pmod(F.hash(*table.schema), trials + 1)).otherwise(trials)
+    # Two columns only: each one in a filter doubles the constraints that Catalyst derives from it.
+    share = F.pmod(F.hash(*list(table.schema)[:2]), trials + 1)
+    own_wave = F.when(in_trial_file, share).otherwise(trials)
     patterns = [*[re.sub(r"[^\w.-]", "?", trial_file)] * trials, "*"]
     return union_by_name(
         inbox.read_stream(pattern if wave <= last_wave else _NO_FILE).where(own_wave == wave)
