@@ -12,24 +12,36 @@ read only for queries that have a pivot in it.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from lodgelens.llm.arrays import bounds_of, changes, joined, owners_of, ranges, split_words, subset
+from lodgelens.llm.arrays import (
+    bounds_of,
+    changes,
+    flat_bytes,
+    joined,
+    owners_of,
+    ranges,
+    split_words,
+    subset,
+)
 
 # Postings are ordered by term and then by document; ``holders`` is the length of each term's list.
-INDEX = """doc_ids array<long>, lengths array<long>, terms array<string>, holders array<long>,
-    postings binary, frequencies binary"""
+# The long columns are packed, so that Spark hands them to a task without looking at each value.
+INDEX = """doc_ids array<long>, lengths array<long>, terms string, holders binary, postings binary,
+    frequencies binary"""
 
 BLOCK_DOCS = 128
 
 # A list is long if it has one document in so many. At most _LONG_CELLS of them are kept unpacked.
-_LONG_FROM = 16
+_LONG_FROM = 12
 _LONG_CELLS = 2**22
 _PAIRS_AT_A_TIME = 2**20
+_QUERIES_PER_FETCH = 8
 # Each term scores a whole number of these, so that sums are exact and ties do not depend on order.
 _SCORE_UNIT = 2.0**-30
 # A posting of a short list is one number: the document in so many low bits, and the score above.
@@ -64,19 +76,25 @@ def invert(docs: pa.RecordBatch) -> pa.RecordBatch:
     pairs = words.codes.astype(np.int64) << 32
     pairs |= np.argsort(order).repeat(lengths)
     pairs, frequencies = np.unique(pairs, return_counts=True)
-    lists = {
-        "doc_ids": docs["doc_id"].take(order),
-        "lengths": pa.array(lengths[order]),
-        "terms": words.vocabulary.cast(pa.string()),
-        "holders": pa.array(np.bincount(pairs >> 32)),
-    }
-    packed = {"postings": pairs, "frequencies": frequencies}
+    packed = {"holders": np.bincount(pairs >> 32), "postings": pairs, "frequencies": frequencies}
+    terms = pa.ListArray.from_arrays([0, len(words.vocabulary)], words.vocabulary.cast(pa.string()))
     return pa.record_batch(
-        {name: pa.ListArray.from_arrays([0, len(values)], values) for name, values in lists.items()}
-        | {name: [values.astype("<u4").tobytes()] for name, values in packed.items()}
+        {
+            "doc_ids": [docs["doc_id"].to_numpy()[order]],
+            "lengths": [lengths[order]],
+            "terms": pc.binary_join(terms, " "),
+            **{name: [values.astype("<u4").tobytes()] for name, values in packed.items()},
+        }
     )
 
 
+def vocabulary(index: pa.StructScalar) -> pa.RecordBatch:
+    """Each ``term`` of a row of ``INDEX`` with the number of its ``holders``."""
+    holders = _numbers(index["holders"]).astype(np.int64)
+    terms = pc.split_pattern(index["terms"], " ").values[: len(holders)]
+    return pa.record_batch({"term": terms, "holders": holders})
+
+
 class ShardSearch:
     """A shard opened for a block of queries. Both are rows of ``INDEX``."""
 
@@ -93,9 +111,9 @@ class ShardSearch:
         self._blocks = -(-len(self._doc_ids) // BLOCK_DOCS)
         self.blocks_read = 0
 
-        in_shard = pc.index_in(queries["terms"].values, shard["terms"].values)
-        term = in_shard.fill_null(-1).to_numpy()
-        holders = np.append(_numbers(shard["holders"]), 0)
+        ours, asked = vocabulary(shard), vocabulary(queries)
+        term = pc.index_in(asked["term"], ours["term"]).fill_null(-1).to_numpy()
+        holders = np.append(ours["holders"], 0)
         sizes, starts = holders[term], bounds_of(holders)[term]
         most = _LONG_CELLS // (self._blocks * BLOCK_DOCS)
         long = np.flatnonzero(sizes * _LONG_FROM > len(self._doc_ids))
@@ -118,35 +136,27 @@ class ShardSearch:
         docs, scores = scored(slice(None))
         self._short = _as_lists(scores << _DOC_BITS | docs, bounds_of(sizes))
 
-        # From here on a term is its number if its list is short, and ~row in _long if it is long.
-        name = np.arange(len(sizes))
-        name[long] = ~np.arange(len(long))
-        asked_by = _numbers(queries["postings"])
-        self._queries = len(queries["doc_ids"])
-        order = np.argsort(asked_by.astype(np.min_scalar_type(self._queries)), kind="stable")
-        self._terms = name.repeat(_numbers(queries["holders"]))[order]
-        self._bounds = bounds_of(np.bincount(asked_by, minlength=self._queries))
+        self._long_row = np.full(len(sizes), -1)
+        self._long_row[long] = np.arange(len(long))
+        self._asks_long = _terms_by_query(queries, long)
+        self._asks_short = _terms_by_query(queries, np.flatnonzero(sizes))
 
     def top(self, k: int, floors: np.ndarray) -> Hits:
         """Each query's best k, but none below its floor: the k-th best that other shards gave."""
         # Queries with the same commonest term are alike, so together they need fewer long lists.
-        commonest = np.full(self._queries, -len(self._block_max))
-        is_long = self._terms < 0
-        np.maximum.at(commonest, owners_of(self._bounds)[is_long], self._terms[is_long])
-        parts = -(-self._queries * self._blocks * BLOCK_DOCS // _PAIRS_AT_A_TIME)
-        groups = np.array_split(np.argsort(commonest, kind="stable"), min(parts, self._queries))
+        rows = np.append(self._long_row[self._asks_long.values], 0)
+        order = np.argsort(rows[self._asks_long.offsets[:-1]], kind="stable")
+        parts = -(-len(order) * self._blocks * BLOCK_DOCS // _PAIRS_AT_A_TIME)
+        groups = np.array_split(order, min(parts, len(order)))
         return joined(*(_best(joined(*self._traverse(own, k, floors[own])), k) for own in groups))
 
     def _traverse(self, queries: np.ndarray, k: int, floors: np.ndarray) -> Iterator[Hits]:
-        known = np.empty((len(queries), self._blocks * BLOCK_DOCS))
-        asks = np.zeros((len(queries), len(self._block_max)))
-        for row, query in enumerate(queries):
-            terms = self._terms[self._bounds[query] : self._bounds[query + 1]]
-            asks[row, ~terms[terms < 0]] = 1
-            known[row] = self._short_scores(terms[terms >= 0])
-        known = known.reshape(len(queries), self._blocks, BLOCK_DOCS)
+        known = self._short_scores(queries).reshape(len(queries), self._blocks, BLOCK_DOCS)
+        terms = self._asks_long.take(queries)
+        asks = np.zeros((len(queries), len(self._block_max)), bool)
+        asks[terms.value_parent_indices(), self._long_row[terms.values]] = True
         used = np.flatnonzero(asks.any(axis=0))
-        asks = asks.take(used, axis=1)
+        asks = asks.take(used, axis=1).astype(float)
         upper_bounds = known.max(axis=2) + asks @ self._block_max[used]
 
         best = np.maximum(floors / _SCORE_UNIT, 1)[:, None].repeat(k, axis=1)
@@ -165,10 +175,28 @@ class ShardSearch:
             doc_ids = self._doc_ids[block * BLOCK_DOCS + doc]
             yield Hits(queries[rows[row]], doc_ids, scores[row, doc] * _SCORE_UNIT)
 
-    def _short_scores(self, terms: np.ndarray) -> np.ndarray:
-        postings = np.frombuffer(self._short.take(terms).buffers()[2], np.int64)
-        docs, scores = postings & (2**_DOC_BITS - 1), postings >> _DOC_BITS
-        return np.bincount(docs, scores, self._blocks * BLOCK_DOCS)
+    def _short_scores(self, queries: np.ndarray) -> np.ndarray:
+        """What each document gets from the short lists of each query."""
+        terms = self._asks_short.take(queries)
+        lists, bounds = terms.values, terms.offsets.to_numpy()
+        known = np.empty((len(queries), self._blocks * BLOCK_DOCS))
+        for first in range(0, len(queries), _QUERIES_PER_FETCH):
+            own = bounds[first : first + _QUERIES_PER_FETCH + 1]
+            data, ends = flat_bytes(self._short.take(lists[own[0] : own[-1]]))
+            for row, (start, end) in enumerate(pairwise(ends[own - own[0]]), first):
+                postings = data[start:end].view(np.int64)
+                docs = postings & (2**_DOC_BITS - 1)
+                known[row] = np.bincount(docs, postings >> _DOC_BITS, known.shape[1])
+        return known
+
+
+def _terms_by_query(queries: pa.StructScalar, terms: np.ndarray) -> pa.ListArray:
+    """For each query, which of these terms it has, in their order."""
+    holders, count = _numbers(queries["holders"]), len(queries["doc_ids"])
+    asked_by = _numbers(queries["postings"])[ranges(bounds_of(holders)[terms], holders[terms])]
+    order = np.argsort(asked_by.astype(np.min_scalar_type(count)), kind="stable")
+    bounds = bounds_of(np.bincount(asked_by, minlength=count))
+    return pa.ListArray.from_arrays(bounds, terms.repeat(holders[terms])[order])
 
 
 def _numbers(field: pa.Scalar) -> np.ndarray:

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lodgelens.llm.arrays import ROW_BYTES, rebatched
-from lodgelens.llm.block_max_wand import INDEX, Bm25, ShardSearch, invert
+from lodgelens.llm.block_max_wand import INDEX, Bm25, ShardSearch, invert, vocabulary
 from lodgelens.llm.frames import VALID_TEXT, bound_arrow_batches
 from lodgelens.operators.joins import first_per_group
 from lodgelens.storage.scratch import Scratch, written
@@ -100,9 +100,9 @@ class SearchIndex:
         blocks = blocks.withColumn("block", F.monotonically_increasing_id())
         blocks = scratch.write(blocks, maxRecordsPerFile=1)
 
-        lists = self.shards.selectExpr("inline(arrays_zip(index.terms, index.holders)) (term, n)")
-        holders = lists.groupBy("term").agg(F.sum("n").alias("n"))
-        asked = blocks.selectExpr("block", "posexplode(index.terms) AS (number, term)")
+        lists = self.shards.select("index").mapInArrow(_vocabularies, "term string, holders long")
+        holders = lists.groupBy("term").agg(F.sum("holders").alias("n"))
+        asked = blocks.selectExpr("block", "posexplode(split(index.terms, ' ')) AS (number, term)")
         asked = asked.join(holders, "term", "left").fillna({"n": 0})
         idf = F.log1p((self.n_docs - F.col("n") + 0.5) / (F.col("n") + 0.5)).alias("idf")
         in_order = F.sort_array(F.collect_list(F.struct("number", idf))).idf
@@ -141,6 +141,10 @@ def _inverted(texts: DataFrame, size: int) -> DataFrame:
     return indexes.selectExpr("struct(*) AS index")
 
 
+def _vocabularies(batches: Batches) -> Batches:
+    return (vocabulary(index) for batch in batches for index in batch["index"])
+
+
 def _with_floors(blocks: DataFrame, best: DataFrame, k: int) -> DataFrame:
     kth = best.where(F.col("place") == k).groupBy("block")
     kth = kth.agg(F.collect_list(F.struct("query", "score")).alias("raised"))

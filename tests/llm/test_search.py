@@ -54,7 +54,7 @@ def test_most_blocks_are_never_read():
         invert(pa.record_batch({"doc_id": range(len(own)), "text": own})).to_struct_array()[0]
         for own in (texts, texts[:100])
     )
-    idf = np.log1p([int(term[1:]) / 4 for term in asked["terms"].as_py()])
+    idf = np.log1p([int(term[1:]) / 4 for term in asked["terms"].as_py().split()])
     search = ShardSearch(shard, asked, idf, 20, Bm25())
     assert len(search.top(1, np.zeros(100)).query) == sum(map(bool, texts[:100]))
     assert search.blocks_read < 100 * 40 / 2
