@@ -35,7 +35,7 @@ _GUESS = "lang_pred string, score double, bits_per_byte double"
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A lower-case sample text for each language."""
+    """A sample text for each language. Case, digits and ASCII punctuation play no part."""
 
     samples: Mapping[str, bytes]
 
@@ -60,8 +60,8 @@ class LanguageModel:
         parts: dict[str, list[str]] = {}
         for row in sorted(_lowest_lots(excerpts.distinct(), share // _EXCERPT_CHARS).collect()):
             parts.setdefault(row.lang, []).append(row.text)
-        lowered = {lang: pc.utf8_lower(" ".join(texts)).as_py() for lang, texts in parts.items()}
-        return cls({lang: sample.encode()[:share] for lang, sample in lowered.items()})
+        samples = {lang: _letters(pa.array([" ".join(own)]))[0] for lang, own in parts.items()}
+        return cls({lang: sample[:share].tobytes() for lang, sample in samples.items()})
 
     def identify(self, docs: DataFrame) -> DataFrame:
         """Add ``lang_pred``, ``score`` and ``bits_per_byte`` to each row, from its ``text`` alone.
@@ -109,11 +109,11 @@ def _lowest_lots(excerpts: DataFrame, count: int) -> DataFrame:
 def _guess(
     texts: pa.Array, languages: list[str], counters: list[PhraseCounter], phrase_bits: np.ndarray
 ) -> pa.StructArray:
-    data, bounds = flat_bytes(pc.utf8_lower(texts))
+    data, bounds = _letters(texts)
     lengths = np.maximum(np.diff(bounds), 1)
     stretches, first_stretch = _stretches(data, bounds)
     phrases = [np.add.reduceat(counter.count(stretches), first_stretch) for counter in counters]
-    costs = np.array(phrases) * phrase_bits[:, None] / lengths
+    costs = np.maximum(phrases, 1) * phrase_bits[:, None] / lengths
     spelled_out = np.full(len(texts), phrase_bits.min())
     best, runner_up = np.sort(np.vstack([costs, spelled_out]), axis=0)[:2]
 
@@ -127,6 +127,17 @@ def _guess(
     return pa.record_batch(columns).to_struct_array()
 
 
+def _letters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The texts in lower case, with one space for each run of ASCII digits, signs and spaces."""
+    data, bounds = flat_bytes(pc.utf8_lower(texts))
+    is_letter = (data >= 0x80) | ((data >= ord("a")) & (data <= ord("z")))
+    follows_letter = np.append(False, is_letter)
+    follows_letter[bounds] = False
+    is_kept = is_letter | follows_letter[:-1]
+    dropped = np.searchsorted(np.flatnonzero(~is_kept), bounds)
+    return np.where(is_letter, data, ord(" "))[is_kept], bounds - dropped
+
+
 def _stretches(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The texts as the columns of a matrix, one or more each, and the first column of each text."""
     first = bounds_of(np.diff(bounds) // _STRETCH_BYTES + 1)
