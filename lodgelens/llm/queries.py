@@ -45,8 +45,9 @@ def without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's class of exact and near copies."""
-    return near_dedup.near_duplicate_classes(read_table(spark, data_dir, "documents"))
+    """Each document's class of exact and near copies, named after its first document."""
+    classes = near_dedup.near_duplicate_classes(read_table(spark, data_dir, "documents"))
+    return classes.select("doc_id", "class_id")
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

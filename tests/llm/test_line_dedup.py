@@ -1,5 +1,9 @@
 import random
 
+import duckdb
+import pyarrow.parquet as pq
+
+from lodgelens.llm import definitions, queries
 from lodgelens.llm.line_dedup import hashed_lines, remove_boilerplate, widespread_lines
 from tests.llm.corpus import ODD_TEXTS, assert_awkward_columns_kept, documents, with_awkward_columns
 
@@ -36,6 +40,15 @@ def test_estimates_near_the_threshold_are_replaced_by_exact_counts(spark):
     assert [600 < row.sites < 1200 for row in found if not row.is_exact] == [True]
 
 
+def test_the_sample_equals_the_definition(spark, sample_tables):
+    connection = duckdb.connect()
+    connection.register("documents", pq.read_table(sample_tables / "sf0.01/documents.parquet"))
+    expected = connection.sql(definitions.WITHOUT_BOILERPLATE)
+    found = queries.without_boilerplate(spark, str(sample_tables / "sf0.01"))
+    assert found.columns == expected.columns
+    assert sorted(found.collect()) == sorted(expected.fetchall())
+
+
 def test_odd_rows_and_columns(spark):
     long_text = "\n".join(f"banner\nline {n}" for n in range(50_000))
     rows = [(n, text, None, "a") for n, text in enumerate(ODD_TEXTS)]

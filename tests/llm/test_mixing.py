@@ -3,6 +3,7 @@ from collections import Counter
 
 import pytest
 
+from lodgelens.llm.__main__ import main
 from lodgelens.llm.mixing import mix_sources, source_rates
 from tests.llm.corpus import ODD_TEXTS, assert_awkward_columns_kept, documents, with_awkward_columns
 
@@ -63,6 +64,14 @@ def test_the_order_is_random_but_depends_only_on_the_seed(docs):
     assert sum(row.source == "large" for row in mixed[:500]) == pytest.approx(300, abs=45)
 
 
+def test_the_command_line_saves_one_epoch_of_the_sample(spark, sample_tables, tmp_path):
+    main(["mix", "--data", str(sample_tables / "sf0.01"), "--save", str(tmp_path / "mix")])
+    docs = spark.read.parquet(str(sample_tables / "sf0.01/documents.parquet"))
+    mixed = spark.read.parquet(str(tmp_path / "mix")).select(*docs.columns).collect()
+    assert set(mixed) < set(docs.collect())
+    assert len(mixed) == pytest.approx(docs.count(), rel=0.1)
+
+
 def test_odd_rows_and_columns(spark):
     rows = [(n, text, None, "a") for n, text in enumerate(ODD_TEXTS)]
     rows += [(None, "no id", None, "a"), *[(70, "twice", None, "a")] * 2, (71, None, None, "mute")]

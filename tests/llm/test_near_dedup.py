@@ -3,8 +3,10 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
+from lodgelens.llm import queries
 from lodgelens.llm.arrays import scramble
 from lodgelens.llm.bag_minhash import Bags, shingle_bags, signatures
 from lodgelens.llm.near_dedup import BLOCK_BYTES, drop_near_duplicates, near_duplicate_classes
@@ -80,6 +82,13 @@ def test_classes_equal_brute_force(spark, block_bytes):
     assert sorted(found.collect()) == [(n, own, sizes[own]) for n, own in expected.items()]
 
 
+def test_classes_of_the_sample(spark, sample_tables):
+    docs = pq.read_table(sample_tables / "sf0.001/documents.parquet").sort_by("doc_id").to_pydict()
+    ids, classes = docs["doc_id"], brute_force_classes(docs["text"])
+    found = queries.near_duplicates(spark, str(sample_tables / "sf0.001")).collect()
+    assert sorted(found) == [(ids[place], ids[first]) for place, first in classes.items()]
+
+
 def test_odd_rows_and_columns(spark):
     long_text, exactly_enough = prose(0, 100_000), prose(1, 12)
     rows = [
