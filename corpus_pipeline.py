@@ -4,10 +4,13 @@ Each stage takes ``(spark, docs, sf_dir)`` and works on what the stage before it
 written to the shared folder and read back, so a lost executor never costs more than one stage.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lodgelens.llm import bpe, line_dedup, mixing, near_dedup, queries
 from lodgelens.llm.frames import packed, read_table, unpacked
+from lodgelens.session import build_session
 from lodgelens.storage.scratch import Scratch, written
 
 
@@ -34,9 +37,16 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its token ids."""
-    encoded = bpe.encode(docs, queries.tokenizer_file())
-    return encoded.selectExpr("doc_id", "lang", "source", "bigint(size(ids)) AS n_tokens", "ids")
+    """Replace each text by its token ids, with a checksum of the text that they decode to."""
+    tokenizer = queries.tokenizer_file()
+    return bpe.decode(bpe.encode(docs, tokenizer), tokenizer).selectExpr(
+        "doc_id",
+        "lang",
+        "source",
+        "ids",
+        "bigint(size(ids)) AS n_tokens",
+        "sha2(decoded, 256) AS decoded_sha256",
+    )
 
 
 STAGES = [
@@ -56,3 +66,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in earlier:
             docs = scratch.write(stage(spark, docs, sf_dir))
         return written(last(spark, docs, sf_dir))
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="folder that holds documents.parquet")
+    parser.add_argument("--save", required=True, help="new folder for the token ids, as Parquet")
+    options = parser.parse_args()
+    run(build_session(), options.data).write.parquet(options.save)
