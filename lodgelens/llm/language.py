@@ -72,7 +72,8 @@ class LanguageModel:
         letter, or any text if nothing was learned, is ``und`` with score 0 and null bits.
         """
         languages = sorted(self.samples)
-        phrase_bits = np.array([math.log2(len(self.samples[lang]) + 1) for lang in languages])
+        # A phrase is a place in the sample or a literal byte, so even a tiny sample is not cheap.
+        phrase_bits = np.log2([len(self.samples[lang]) + 256 for lang in languages])
         edges = [tuple(build_automaton(self.samples[lang])) for lang in languages]
         automata = docs.sparkSession.sparkContext.broadcast(edges)
 

@@ -64,6 +64,12 @@ def test_the_whole_text_decides(spark, model):
     assert model.identify(documents(spark, [(0, text, "one")])).first().lang_pred == "two"
 
 
+def test_a_label_with_hardly_any_text_does_not_win_everything(spark, model):
+    widened = LanguageModel({**model.samples, "rare": b"a"})
+    text = prose(100, 30, LETTERS["two"])
+    assert widened.identify(documents(spark, [(0, text)])).first().lang_pred == "two"
+
+
 def test_equal_costs_go_to_the_first_language_with_no_confidence(spark):
     twins = LanguageModel({"b": b"text", "a": b"text"})
     row = twins.identify(documents(spark, [(0, "text")])).first()

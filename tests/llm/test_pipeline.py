@@ -16,7 +16,7 @@ from tests.llm.corpus import (
 )
 
 LETTERS = {"one": "abcdef", "two": "defghé"}
-BANNER = "bad cafe face"
+BANNER = prose(99, 15, LETTERS["one"])
 
 
 def texts_of(docs) -> dict:
