@@ -96,6 +96,9 @@ def refresh_host_summary(lake: Lake, snapshots: DataFrame) -> DataFrame:
 
 def _adjust_host_rows(lake: Lake, snapshots: DataFrame) -> None:
     """Replace the counts of these snapshots by those in silver. Only changed rows are written."""
+    if not lake.host_rows.exists():
+        lake.host_rows.replace(facts.host_rows(lake.silver.read()))
+        return
     dates = snapshots.groupBy("city").agg(F.collect_set("snapshot_date").alias("dates"))
     stored = lake.host_rows.read().join(broadcast_if_small(dates), "city")
     undelivered = F.expr("filter(rows, own -> NOT array_contains(dates, own.snapshot_date))")

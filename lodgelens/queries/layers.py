@@ -11,7 +11,7 @@ from lodgelens.plans.silver import Geography
 from lodgelens.queries.inputs import Inputs
 from lodgelens.schemas import FACTS, SILVER, SNAPSHOT_KEY
 from lodgelens.sources.landing import land_listing_files, new_landing
-from lodgelens.sources.listing_csv import read_listing_files
+from lodgelens.sources.listing_csv import listed_records
 from lodgelens.storage.folder import Folder
 from lodgelens.storage.scratch import output_folder
 from lodgelens.storage.warehouse import Warehouse
@@ -162,7 +162,7 @@ def resume_after_stop(
 def _listed_file_records(inputs: Inputs, folder: Folder) -> DataFrame:
     landing = new_landing(folder)
     land_listing_files(inputs.table("listing_files"), landing)
-    return read_listing_files(landing, inputs.table("snapshot_manifest")).drop("file_id")
+    return listed_records(landing, inputs.table("snapshot_manifest"))
 
 
 def _write_fact(inputs: Inputs, name: str, output_dir: str | None) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lodgelens.operators.joins import union_by_name
 from lodgelens.schemas import SNAPSHOT, small_table
 from lodgelens.sources.income_csv import read_named_income_files
-from lodgelens.sources.listing_csv import read_listing_files
+from lodgelens.sources.listing_csv import listed_records
 from lodgelens.sources.shapefile import read_shapefile_pairs
 from lodgelens.storage.folder import Folder
 
@@ -66,7 +66,7 @@ class BronzeFolder:
 
     def listing_records(self) -> DataFrame:
         """The records of the listed snapshots, as text."""
-        return read_listing_files(self.folder, self.manifest()).drop("file_id")
+        return listed_records(self.folder, self.manifest())
 
     def shapefile_pairs(self) -> DataFrame:
         """The binary shapefiles of every shape set, each once."""

@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame
 
-from lodgelens.operators.sizing import keep_matching
+from lodgelens.operators.sizing import keep_matching, reads_little
 from lodgelens.schemas import LISTING_FILE_COLUMNS, SNAPSHOT
 from lodgelens.sources.csv_files import find_csv_files, read_csv_files
 from lodgelens.storage.folder import Folder
+from lodgelens.storage.scratch import written
 
 BRONZE = {"file_id": "bigint", **SNAPSHOT, **dict.fromkeys(LISTING_FILE_COLUMNS, "string")}
 
@@ -22,3 +23,12 @@ def read_listing_files(folder: Folder, manifest: DataFrame | None = None) -> Dat
     number = r"regexp_extract(path, r'_(-?[0-9]+)\.csv(?:\.gz)?$', 1)"
     files = files.selectExpr("path", f"try_cast({number} AS bigint) AS file_id", *SNAPSHOT)
     return read_csv_files(files, folder, LISTING_FILE_COLUMNS)
+
+
+def listed_records(folder: Folder, manifest: DataFrame) -> DataFrame:
+    """The raw records of the listed snapshots, for the silver job.
+
+    That reads a large input twice, so it is parsed once into Parquet, which Spark can also split.
+    """
+    records = read_listing_files(folder, manifest).drop("file_id")
+    return records if reads_little(records) else written(records)
