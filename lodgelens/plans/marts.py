@@ -120,6 +120,7 @@ def _income_tier_comparison() -> str:
 
 
 def _host_concentration() -> str:
+    hosts = _with_latest_income("{fact_host_summary}")
     return f"""
         SELECT {", ".join(FACTS["fact_host_summary"])},
                try_divide(largest_host_size, total_listings) AS largest_host_share,
@@ -127,7 +128,7 @@ def _host_concentration() -> str:
                     WHEN largest_host_share > {MEDIUM_CONCENTRATION}D THEN 'Medium'
                     ELSE 'Low' END AS concentration_risk,
                median_income, income_group
-        FROM {_with_income_tiers(_with_latest_income("{fact_host_summary}"))}"""
+        FROM {_with_income_tiers(hosts, landmarks=_LATEST_MONTHS)}"""
 
 
 def _saturation_risk() -> str:

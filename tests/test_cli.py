@@ -57,7 +57,7 @@ def test_from_downloads_to_the_warehouse(spark, places, tmp_path):
     assert main(["run", *everything, "--database", "market", "--retry-delay", "0"]) == 0
     silver = spark.read.parquet(str(tmp_path / "lake/silver/listings_enriched"))
     assert_same_rows(
-        silver.select("listing_id", "tract_geoid", "median_income", "amenities"),
+        silver.select("listing_id", "tract_geoid", "median_income", "extra_columns.amenities"),
         [(1, "01001000100", 250_000.0, '["Wifi",\n"Oven"]'), (3, "01001000200", None, None)],
     )
     concentration = spark.table("market.vw_host_concentration").select("city", "largest_host_size")
