@@ -16,7 +16,7 @@ from tests.llm.corpus import (
 )
 
 LETTERS = {"one": "abcdef", "two": "defghé"}
-BANNER = prose(99, 15, LETTERS["one"])
+BANNERS = {lang: prose(99, 15, letters) for lang, letters in LETTERS.items()}
 
 
 def texts_of(docs) -> dict:
@@ -26,9 +26,10 @@ def texts_of(docs) -> dict:
 def test_each_stage_acts_on_what_the_one_before_kept(spark):
     langs = {n: ["one", "two"][n % 2] for n in range(60)}
     clean = {n: prose(n, 20_000 if n == 7 else 80, LETTERS[lang]) for n, lang in langs.items()}
-    rows = [(n, f"{BANNER}\n{clean[n]}", langs[n], f"site {min(n, 12)}") for n in clean]
+    rows = [(n, f"{BANNERS[langs[n]]}\n{clean[n]}", langs[n], f"site {min(n, 24)}") for n in clean]
     rows += [(70, None, "one"), (71, ""), (72, "$$$ 1", "two"), (73, "незнакомыйязык")]
-    rows += [(80, BANNER), (81, clean[2]), (82, edited(clean[3], 0, 1)), rows[4], (None, clean[5])]
+    rows += [(80, BANNERS["one"]), (81, clean[2]), (82, edited(clean[3], 0, 1))]
+    rows += [rows[4], (None, clean[5])]
     docs = with_awkward_columns(documents(spark, rows), "score", "copy", "n_lines", "ids")
     docs = docs.selectExpr("*", "bigint(length(text)) AS n_chars")
 
