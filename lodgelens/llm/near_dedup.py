@@ -12,10 +12,9 @@ never listed. Instead each step settles what it can and leaves the next one less
 The classes are the same as if every two texts of a bucket had been compared.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lodgelens.llm.arrays import ROW_BYTES
 from lodgelens.llm.frames import ROW_KEY, TEXT, VALID_TEXT, bound_arrow_batches, packed, unpacked
 from lodgelens.llm.resemblance import Resemblance
 from lodgelens.operators.components import connected_components, with_component
@@ -23,8 +22,10 @@ from lodgelens.operators.joins import first_per_group, join_null_safe, union_by_
 from lodgelens.operators.sizing import task_count
 from lodgelens.storage.scratch import Scratch, written
 
-BLOCK_BYTES = 256 * 2**10
+BLOCK_BYTES = 2**20
 
+# What a text counts for in a block beside its bytes, which bounds the pairs of a block too.
+_ROW_BYTES = 1024
 # Leaders are drawn anew at most so often. Only the work left for the blocks depends on it.
 _LEADER_DRAWS = 3
 _LINK = "a long, b long"
@@ -57,7 +58,7 @@ def _classify(docs: DataFrame, resemblance: Resemblance, block_bytes: int) -> Da
         "bigint(doc_id) AS doc_id",
         f"{ROW_KEY} AS row_key",
         f"substring(unhex(sha2({TEXT}, 256)), 1, 16) AS digest",
-        f"bigint(octet_length({TEXT})) + {ROW_BYTES} AS bytes",
+        f"bigint(octet_length({TEXT})) + {_ROW_BYTES} AS bytes",
         f"{VALID_TEXT} AS text",
     )
     signed = docs.drop("text").withColumn("buckets", F.lit(None).cast("array<long>")).schema
@@ -105,31 +106,30 @@ class _LinkSearch:
         return connected_components(union_by_name([*links, self._block_links(members, texts)]))
 
     def _shared_buckets(self, nodes: DataFrame) -> DataFrame:
-        """Members of the buckets with several nodes. Buckets with the same nodes become one."""
-        members = nodes.selectExpr("node", "bytes", "explode(buckets) AS band")
-        buckets = members.groupBy("band").agg(
-            F.count("*").alias("nodes"), F.bit_xor(F.xxhash64("node")).alias("bucket")
-        )
-        shared = self._store(buckets.where("nodes > 1"))
-        members = members.join(shared.hint("shuffle_hash"), "band")
-        return members.select("bucket", "node", "bytes").distinct()
+        """Members of the buckets with several nodes, each with the ``bands`` that put it there.
+
+        A group of near copies has a bucket in every band, mostly under the same few leaders.
+        Buckets with one leader become one, so the group is not searched once for each band.
+        """
+        members = nodes.selectExpr("node", "xxhash64(digest) lot", "bytes", "explode(buckets) band")
+        bands = members.groupBy("band").agg(F.count("*").alias("n"), F.min(_lot(0)).alias("bucket"))
+        members = members.join(self._store(bands.where("n > 1")).hint("shuffle_hash"), "band")
+        return members.groupBy("bucket", "node", "lot", "bytes").agg(F.count("*").alias("bands"))
 
     def _leader_links(self, members: DataFrame, texts: DataFrame, draw: int) -> DataFrame:
-        """Check each node against the leader from another class that leads most of its buckets."""
-        lot = F.xxhash64(F.lit(draw), "node")
-        leaders = members.groupBy("bucket").agg(
-            F.min_by("node", lot).alias("b"), F.min_by("component", lot).alias("leading_class")
-        )
+        """Check each node against the leader from another class that has most bands with it."""
+        leader = [F.min_by(name, _lot(draw)) for name in ("node", "component")]
+        leaders = members.groupBy("bucket").agg(*leader).toDF("bucket", "b", "leading_class")
         led = join_null_safe(members, leaders, ["bucket"]).where("component != leading_class")
-        votes = led.groupBy(F.col("node").alias("a"), "b").count()
-        pairs = first_per_group(votes, ["a"], [F.desc("count"), "b"]).select("a", "b")
+        votes = led.groupBy(F.col("node").alias("a"), "b").agg(F.sum("bands").alias("bands"))
+        pairs = first_per_group(votes, ["a"], [F.desc("bands"), "b"]).select("a", "b")
         pairs = pairs.join(texts.toDF("b", "other_text").hint("shuffle_hash"), "b")
         pairs = pairs.repartition(self._tasks, "a").join(texts.toDF("a", "text"), "a")
         return pairs.mapInArrow(self._resemblance.linked_pairs, _LINK)
 
     def _unsettled(self, members: DataFrame) -> DataFrame:
         """Members of the buckets with several classes, with the blocks that their bucket needs."""
-        members = self._store(members.select("bucket", "node", "bytes", "component"))
+        members = self._store(members.drop("main_class", "main_blocks", "other_blocks"))
         classes = members.groupBy("bucket", "component").agg(F.sum("bytes").alias("bytes"))
         buckets = classes.groupBy("bucket").agg(
             F.max(F.struct("bytes", "component")).component.alias("main_class"),
@@ -172,6 +172,11 @@ class _LinkSearch:
         return gathered.applyInArrow(lambda block: resemblance.spanning_links(block), _LINK)
 
 
+def _lot(draw: int) -> Column:
+    """The lowest leads its bucket. It depends on the text alone, and so do the merged buckets."""
+    return F.xxhash64(F.lit(draw), "lot")
+
+
 def _texts_of(nodes: DataFrame, docs: DataFrame) -> DataFrame:
     """``node`` and ``text``, from the first row that has it: the join sees no group of copies."""
     wanted = nodes.selectExpr("node", "first.row_key").hint("shuffle_hash")
