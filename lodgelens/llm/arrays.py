@@ -12,6 +12,8 @@ Rows = TypeVar("Rows", bound=tuple)
 # What a row counts for beside its text, so that a batch of empty texts is bounded too.
 ROW_BYTES = 256
 
+# Splitting needs several bytes for each byte of text, so it takes only so many at a time.
+_SPLIT_BYTES = 2**19
 _NON_ASCII_SEPARATORS = r"[^\x00-\x7F\p{L}\p{M}\p{N}]+"
 _IN_WORD = np.array([byte >= 0x80 or chr(byte).isalnum() for byte in range(256)])
 
@@ -25,7 +27,13 @@ class Words(NamedTuple):
 
 
 def split_words(texts: pa.Array) -> Words:
-    """Split texts into lower-case runs of letters, marks and digits."""
+    """Split one or more texts into lower-case runs of letters, marks and digits."""
+    parts, counts = zip(*map(_spelled_words, rebatched_texts([texts], _SPLIT_BYTES)))
+    encoded = pa.concat_arrays(parts).dictionary_encode()
+    return Words(encoded.dictionary, encoded.indices.to_numpy(), bounds_of(np.concatenate(counts)))
+
+
+def _spelled_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     spaced = pc.replace_substring_regex(pc.utf8_lower(texts), _NON_ASCII_SEPARATORS, " ")
     data, text_bounds = flat_bytes(spaced)
     inside = _IN_WORD[data]
@@ -34,9 +42,7 @@ def split_words(texts: pa.Array) -> Words:
     is_start = inside & ~follows_word[:-1]
     letters = data[inside]
     words = strings(letters, np.append(np.flatnonzero(is_start[inside]), len(letters)))
-    encoded = words.dictionary_encode()
-    bounds = np.searchsorted(np.flatnonzero(is_start), text_bounds)
-    return Words(encoded.dictionary, encoded.indices.to_numpy(), bounds)
+    return words, np.diff(np.searchsorted(np.flatnonzero(is_start), text_bounds))
 
 
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:

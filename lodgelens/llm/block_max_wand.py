@@ -1,12 +1,13 @@
 """The inverted index of one shard, and its exact top k by block-max WAND (Ding and Suel, 2011).
 
-Documents are numbered from the longest and grouped into blocks. Queries move through the blocks in
-order, each with a threshold: the k-th best score so far. A document is a pivot, and gets scored in
-full, only if an upper bound of its score reaches that threshold.
+Documents are ordered by their most frequent word and then from the longest, so that a block holds
+similar ones and its maxima are tight. Queries move through the blocks in order, each with a
+threshold: the k-th best score so far. A document is a pivot, and gets scored in full, only if an
+upper bound of its score reaches that threshold.
 
 As in WAND, the cursors of a query's rare terms are the ones that move first; here they move a whole
 list at a time, which makes their part of the bound exact. The long lists, which hold most of the
-postings that a query touches, enter the bound with their block maxima, and a block of them is
+postings that a query touches, wait and enter the bound with their block maxima. A block of them is
 read only for queries that have a pivot in it.
 """
 
@@ -30,7 +31,7 @@ from lodgelens.llm.arrays import (
     subset,
 )
 
-# Postings are ordered by term and then by document; ``holders`` is the length of each term's list.
+# Postings are ordered by term, and ``holders`` is the length of each term's list.
 # The long columns are packed, so that Spark hands them to a task without looking at each value.
 INDEX = """doc_ids array<long>, lengths array<long>, terms string, holders binary, postings binary,
     frequencies binary"""
@@ -38,8 +39,10 @@ INDEX = """doc_ids array<long>, lengths array<long>, terms string, holders binar
 BLOCK_DOCS = 128
 
 # A list is long if it has one document in so many. At most _LONG_CELLS of them are kept unpacked.
-_LONG_FROM = 12
+_LONG_FROM = 24
 _LONG_CELLS = 2**22
+# A long list's cursor waits if it would touch one in so many pairs of query and document.
+_WAITING_FROM = 300
 _PAIRS_AT_A_TIME = 2**20
 _QUERIES_PER_FETCH = 8
 # Each term scores a whole number of these, so that sums are exact and ties do not depend on order.
@@ -72,18 +75,25 @@ def invert(docs: pa.RecordBatch) -> pa.RecordBatch:
     """The index of some rows of ``doc_id`` and ``text``, as one row of ``INDEX``."""
     words = split_words(docs["text"])
     lengths = np.diff(words.bounds)
-    order = np.argsort(-lengths, kind="stable")
     pairs = words.codes.astype(np.int64) << 32
-    pairs |= np.argsort(order).repeat(lengths)
+    pairs |= owners_of(words.bounds)
     pairs, frequencies = np.unique(pairs, return_counts=True)
-    packed = {"holders": np.bincount(pairs >> 32), "postings": pairs, "frequencies": frequencies}
+    term, doc = pairs >> 32, pairs & 0xFFFFFFFF
+
+    favourite = np.zeros(len(lengths), np.int64)
+    np.maximum.at(favourite, doc, frequencies << 32 | term)
+    _, kind, alike = np.unique(favourite & 0xFFFFFFFF, return_inverse=True, return_counts=True)
+    order = np.lexsort((-lengths, np.where(alike[kind] >= BLOCK_DOCS, kind, len(alike))))
+
+    postings = np.argsort(order)[doc]
+    packed = {"holders": np.bincount(term), "postings": postings, "frequencies": frequencies}
     terms = pa.ListArray.from_arrays([0, len(words.vocabulary)], words.vocabulary.cast(pa.string()))
     return pa.record_batch(
         {
             "doc_ids": [docs["doc_id"].to_numpy()[order]],
             "lengths": [lengths[order]],
             "terms": pc.binary_join(terms, " "),
-            **{name: [values.astype("<u4").tobytes()] for name, values in packed.items()},
+            **{name: [_packed(values)] for name, values in packed.items()},
         }
     )
 
@@ -113,50 +123,48 @@ class ShardSearch:
 
         ours, asked = vocabulary(shard), vocabulary(queries)
         term = pc.index_in(asked["term"], ours["term"]).fill_null(-1).to_numpy()
-        holders = np.append(ours["holders"], 0)
-        sizes, starts = holders[term], bounds_of(holders)[term]
-        most = _LONG_CELLS // (self._blocks * BLOCK_DOCS)
-        long = np.flatnonzero(sizes * _LONG_FROM > len(self._doc_ids))
-        long = long[np.argsort(-sizes[long])[:most]]
-
-        def scored(terms: np.ndarray | slice) -> tuple[np.ndarray, np.ndarray]:
-            at = ranges(starts[terms], sizes[terms])
-            docs = _numbers(shard["postings"])[at].astype(np.int64)
-            relative_length = _numbers(shard["lengths"])[docs] / mean_length
-            scores = bm25.saturation(_numbers(shard["frequencies"])[at], relative_length)
-            scores *= (idf[terms] / _SCORE_UNIT).repeat(sizes[terms])
-            return docs, np.ceil(scores, out=scores).astype(np.int64)
+        found = np.flatnonzero(term >= 0)
+        holders = ours["holders"].to_numpy()
+        sizes = holders[term[found]]
+        at = ranges(bounds_of(holders)[term[found]], sizes)
+
+        # From here on, terms are numbered by their place among those found.
+        docs = _numbers(shard["postings"])[at].astype(np.int64)
+        relative_length = (_numbers(shard["lengths"]) / mean_length)[docs]
+        scores = bm25.saturation(_numbers(shard["frequencies"])[at], relative_length)
+        scores *= (idf[found] / _SCORE_UNIT).repeat(sizes)
+        scores = np.ceil(scores, out=scores).astype(np.int64)
+        self._lists = _as_lists(scores << _DOC_BITS | docs, bounds_of(sizes))
+        self._asks = _terms_by_query(queries, found)
 
-        docs, scores = scored(long)
+        long = np.flatnonzero(sizes * _LONG_FROM > len(self._doc_ids))
+        long = long[np.argsort(-sizes[long])[: _LONG_CELLS // (self._blocks * BLOCK_DOCS)]]
+        at, row = ranges(bounds_of(sizes)[long], sizes[long]), owners_of(bounds_of(sizes[long]))
         self._long = np.zeros((self._blocks, len(long), BLOCK_DOCS))
-        row = owners_of(bounds_of(sizes[long]))
-        self._long[docs // BLOCK_DOCS, row, docs % BLOCK_DOCS] = scores
+        self._long[docs[at] // BLOCK_DOCS, row, docs[at] % BLOCK_DOCS] = scores[at]
         self._block_max = self._long.max(axis=2).T
-        sizes[long] = 0
-        docs, scores = scored(slice(None))
-        self._short = _as_lists(scores << _DOC_BITS | docs, bounds_of(sizes))
-
-        self._long_row = np.full(len(sizes), -1)
+        self._long_share = np.append(sizes[long] / len(self._doc_ids), 0)
+        self._long_row = np.full(len(sizes), len(long))
         self._long_row[long] = np.arange(len(long))
-        self._asks_long = _terms_by_query(queries, long)
-        self._asks_short = _terms_by_query(queries, np.flatnonzero(sizes))
 
     def top(self, k: int, floors: np.ndarray) -> Hits:
         """Each query's best k, but none below its floor: the k-th best that other shards gave."""
-        # Queries with the same commonest term are alike, so together they need fewer long lists.
-        rows = np.append(self._long_row[self._asks_long.values], 0)
-        order = np.argsort(rows[self._asks_long.offsets[:-1]], kind="stable")
-        parts = -(-len(order) * self._blocks * BLOCK_DOCS // _PAIRS_AT_A_TIME)
-        groups = np.array_split(order, min(parts, len(order)))
+        # Queries are ordered like documents, so those of a group need much the same long lists.
+        parts = -(-len(floors) * self._blocks * BLOCK_DOCS // _PAIRS_AT_A_TIME)
+        groups = np.array_split(np.arange(len(floors)), min(parts, len(floors)))
         return joined(*(_best(joined(*self._traverse(own, k, floors[own])), k) for own in groups))
 
     def _traverse(self, queries: np.ndarray, k: int, floors: np.ndarray) -> Iterator[Hits]:
-        known = self._short_scores(queries).reshape(len(queries), self._blocks, BLOCK_DOCS)
-        terms = self._asks_long.take(queries)
-        asks = np.zeros((len(queries), len(self._block_max)), bool)
-        asks[terms.value_parent_indices(), self._long_row[terms.values]] = True
-        used = np.flatnonzero(asks.any(axis=0))
-        asks = asks.take(used, axis=1).astype(float)
+        asked = self._asks.take(queries)
+        asker, term = asked.value_parent_indices().to_numpy(), asked.values.to_numpy()
+        row = self._long_row[term]
+        asking_share = np.bincount(row, minlength=len(self._long_share)) / len(queries)
+        waits = asking_share * self._long_share * _WAITING_FROM > 1
+        used, is_waiting = np.flatnonzero(waits), waits[row]
+
+        asks = np.zeros((len(queries), len(used)))
+        asks[asker[is_waiting], (waits.cumsum() - 1)[row[is_waiting]]] = 1
+        known = self._summed(asker[~is_waiting], term[~is_waiting], len(queries))
         upper_bounds = known.max(axis=2) + asks @ self._block_max[used]
 
         best = np.maximum(floors / _SCORE_UNIT, 1)[:, None].repeat(k, axis=1)
@@ -175,34 +183,40 @@ class ShardSearch:
             doc_ids = self._doc_ids[block * BLOCK_DOCS + doc]
             yield Hits(queries[rows[row]], doc_ids, scores[row, doc] * _SCORE_UNIT)
 
-    def _short_scores(self, queries: np.ndarray) -> np.ndarray:
-        """What each document gets from the short lists of each query."""
-        terms = self._asks_short.take(queries)
-        lists, bounds = terms.values, terms.offsets.to_numpy()
-        known = np.empty((len(queries), self._blocks * BLOCK_DOCS))
-        for first in range(0, len(queries), _QUERIES_PER_FETCH):
+    def _summed(self, asker: np.ndarray, term: np.ndarray, queries: int) -> np.ndarray:
+        """By query, block and document, the score from the whole lists of these terms."""
+        bounds = np.searchsorted(asker, np.arange(queries + 1))
+        known = np.empty((queries, self._blocks * BLOCK_DOCS))
+        for first in range(0, queries, _QUERIES_PER_FETCH):
             own = bounds[first : first + _QUERIES_PER_FETCH + 1]
-            data, ends = flat_bytes(self._short.take(lists[own[0] : own[-1]]))
+            data, ends = flat_bytes(self._lists.take(term[own[0] : own[-1]]))
             for row, (start, end) in enumerate(pairwise(ends[own - own[0]]), first):
                 postings = data[start:end].view(np.int64)
                 docs = postings & (2**_DOC_BITS - 1)
                 known[row] = np.bincount(docs, postings >> _DOC_BITS, known.shape[1])
-        return known
+        return known.reshape(queries, self._blocks, BLOCK_DOCS)
 
 
 def _terms_by_query(queries: pa.StructScalar, terms: np.ndarray) -> pa.ListArray:
-    """For each query, which of these terms it has, in their order."""
+    """For each query, the places in ``terms`` of those that it has."""
     holders, count = _numbers(queries["holders"]), len(queries["doc_ids"])
     asked_by = _numbers(queries["postings"])[ranges(bounds_of(holders)[terms], holders[terms])]
-    order = np.argsort(asked_by.astype(np.min_scalar_type(count)), kind="stable")
     bounds = bounds_of(np.bincount(asked_by, minlength=count))
-    return pa.ListArray.from_arrays(bounds, terms.repeat(holders[terms])[order])
+    places = owners_of(bounds_of(holders[terms]))
+    return pa.ListArray.from_arrays(bounds, places[np.argsort(asked_by, kind="stable")])
+
+
+def _packed(values: np.ndarray) -> bytes:
+    """The numbers in as few bytes each as the largest needs, and then that width."""
+    width = np.min_scalar_type(values.max(initial=0)).itemsize
+    return values.astype(f"<u{width}").tobytes() + bytes([width])
 
 
 def _numbers(field: pa.Scalar) -> np.ndarray:
     if isinstance(field, pa.ListScalar):
         return field.values.to_numpy()
-    return np.frombuffer(field.as_buffer(), "<u4")
+    data = field.as_buffer()
+    return np.frombuffer(data[:-1], f"<u{data[len(data) - 1]}")
 
 
 def _as_lists(values: np.ndarray, bounds: np.ndarray) -> pa.Array:

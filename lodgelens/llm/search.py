@@ -27,7 +27,7 @@ from lodgelens.operators.joins import first_per_group
 from lodgelens.storage.scratch import Scratch, written
 
 TOP_K = 10
-SHARD_BYTES = 12 * 2**20
+SHARD_BYTES = 16 * 2**20
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -94,8 +94,7 @@ class SearchIndex:
         """The queries as inverted indexes too, each with the corpus-wide ``idf`` of its terms."""
         texts = scratch.write(_texts(queries))
         size = texts.agg(F.sum(F.octet_length("text") + ROW_BYTES)).first()[0] or 1
-        # Filling blocks to four fifths on average keeps chance from splitting off small ones.
-        texts = texts.repartition(math.ceil(1.25 * size / self.shard_bytes))
+        texts = texts.repartition(math.ceil(size / self.shard_bytes))
         blocks = _inverted(texts, self.shard_bytes)
         blocks = blocks.withColumn("block", F.monotonically_increasing_id())
         blocks = scratch.write(blocks, maxRecordsPerFile=1)
@@ -137,8 +136,18 @@ def _texts(docs: DataFrame) -> DataFrame:
 
 
 def _inverted(texts: DataFrame, size: int) -> DataFrame:
-    indexes = texts.mapInArrow(lambda batches: map(invert, rebatched(batches, size)), INDEX)
-    return indexes.selectExpr("struct(*) AS index")
+    def invert_shards(batches: Batches) -> Batches:
+        # A small remainder joins the shard before it, since every shard costs each query some work.
+        held = []
+        for quarter in rebatched(batches, size // 4):
+            held.append(quarter)
+            if len(held) > 6:
+                yield invert(pa.concat_batches(held[:4]))
+                del held[:4]
+        if held:
+            yield invert(pa.concat_batches(held))
+
+    return texts.mapInArrow(invert_shards, INDEX).selectExpr("struct(*) AS index")
 
 
 def _vocabularies(batches: Batches) -> Batches:
