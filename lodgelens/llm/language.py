@@ -7,7 +7,6 @@ bits that it costs under the language's model, and the cheapest language wins.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
@@ -20,7 +19,6 @@ from pyspark.sql import functions as F
 from lodgelens.llm.arrays import bounds_of, flat_bytes, rebatched_texts
 from lodgelens.llm.frames import VALID_TEXT, bound_arrow_batches, packed, unpacked
 from lodgelens.llm.suffix_automaton import Automaton, PhraseCounter, build_automaton
-from lodgelens.operators.joins import first_per_group
 
 UNDETERMINED = "und"
 SAMPLE_BYTES = 256 * 2**10
@@ -49,16 +47,15 @@ class LanguageModel:
         """
         labelled = labelled.selectExpr("string(lang) AS lang", f"{VALID_TEXT} AS text")
         labelled = labelled.where("lang IS NOT NULL")
-        share = sample_bytes // max(1, labelled.select("lang").distinct().count())
+        sizes = dict(labelled.groupBy("lang").count().take(sample_bytes // _EXCERPT_CHARS + 1))
+        if not sizes:
+            return cls({})
+        share = sample_bytes // len(sizes)
         if share < _EXCERPT_CHARS:
             raise ValueError(f"{sample_bytes} bytes of sample are too few for so many languages")
 
-        start = f"1 + pmod(xxhash64(text), greatest(1, length(text) - {_EXCERPT_CHARS}))"
-        excerpts = labelled.where(F.col("text").rlike(r"\p{L}")).selectExpr(
-            "lang", "xxhash64(text) AS lot", f"substr(text, {start}, {_EXCERPT_CHARS}) AS text"
-        )
         parts: dict[str, list[str]] = {}
-        for row in sorted(_lowest_lots(excerpts.distinct(), share // _EXCERPT_CHARS).collect()):
+        for row in sorted(_excerpts(labelled, sizes, share).collect()):
             parts.setdefault(row.lang, []).append(row.text)
         samples = {lang: _letters(pa.array([" ".join(own)]))[0] for lang, own in parts.items()}
         return cls({lang: sample[:share].tobytes() for lang, sample in samples.items()})
@@ -99,12 +96,20 @@ class LanguageModel:
         return unpacked(guessed.where(is_clear))
 
 
-def _lowest_lots(excerpts: DataFrame, count: int) -> DataFrame:
-    """At most ``count`` rows per language. Spark trims groups before a shuffle only to 1000."""
-    groups = math.ceil(count / 1000)
-    grouped = excerpts.withColumn("part", F.pmod("lot", F.lit(groups)))
-    chosen = first_per_group(grouped, ["lang", "part"], ["lot", "text"], count // groups)
-    return chosen.select("lang", "lot", "text")
+def _excerpts(labelled: DataFrame, sizes: Mapping[str, int], share: int) -> DataFrame:
+    """Up to twice ``share`` characters per language; the fewer texts it has, the more of each.
+
+    A text's hash draws it into one of a fixed number of slots, and the lowest wins there. That is
+    combined map-side, so neither a large language nor many copies meet in one task.
+    """
+    lengths = [max(_EXCERPT_CHARS, 2 * share // size) for size in sizes.values()]
+    chars = F.map_from_arrays(F.lit(list(sizes)), F.lit(lengths))[F.col("lang")]
+    lot = F.xxhash64("text")
+    start = 1 + F.pmod(lot, F.greatest(F.length("text") - chars, F.lit(1)))
+    drawn = F.min(F.struct(lot.alias("lot"), F.substr("text", start, chars).alias("text")))
+    lettered = labelled.where(F.col("text").rlike(r"\p{L}"))
+    slots = lettered.groupBy("lang", F.pmod(lot, F.lit(2 * share // _EXCERPT_CHARS)))
+    return slots.agg(drawn.alias("drawn")).select("lang", "drawn.*")
 
 
 def _guess(
