@@ -3,13 +3,24 @@
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from lodgelens.operators.joins import first_per_group, join_null_safe, with_group_totals
+from lodgelens.operators.joins import (
+    first_per_group,
+    join_null_safe,
+    union_by_name,
+    with_group_totals,
+)
 from lodgelens.plans.facts import with_period
 from lodgelens.plans.marts import CITY_MEANS, SATURATION_RISK
 from lodgelens.schemas import NEIGHBOURHOOD_KEY, NEIGHBOURHOOD_MONTH_KEY
 
 _MONTH = ("year", "month")
 
+_AREAS = {"neighbourhood": NEIGHBOURHOOD_KEY, "city": ("city",), "all": ()}
+_ID_COUNTS = {"listing_count": "listing_id", "host_count": "host_id"}
+_MEANS = {"avg_occupancy": "estimated_occupancy_l365d", "avg_revenue": "estimated_revenue_l365d"}
+_DETAIL = (*NEIGHBOURHOOD_KEY, "room_type")
+ROLLUP_INPUTS = ("snapshot_date", *_DETAIL, *_ID_COUNTS.values(), *_MEANS.values())
+
 
 def extract(saturation: DataFrame, concentration: DataFrame, room_types: DataFrame) -> DataFrame:
     """One wide row per neighbourhood from three marts. Here a null neighbourhood matches itself."""
@@ -76,33 +87,55 @@ def tier_migration(market_health: DataFrame) -> DataFrame:
 def market_rollup(silver: DataFrame) -> DataFrame:
     """Monthly totals by neighbourhood, city and market, each with and without room type.
 
-    Distinct counts do not add up across levels, so each level counts its own. Spark shuffles by
-    group and id for that, which spreads even the whole-market group over all tasks.
+    Distinct counts do not add up across levels, so each level counts its own. They stay out of the
+    grouping sets, where a task would hold twelve entries for every row it reads. The columns
+    ``ROLLUP_INPUTS`` are read four times, so pass stored rows.
     """
-    detail = [*NEIGHBOURHOOD_KEY, "room_type"]
-    levels = [
-        [*_MONTH, *area, *rooms]
-        for area in (NEIGHBOURHOOD_KEY, ["city"], [])
-        for rooms in (["room_type"], [])
-    ]
+    rows = with_period(silver)
+    key = [*_MONTH, "area_level", "all_room_types", *_DETAIL]
+    id_counts = union_by_name(_id_counts(rows, level) for level in _AREAS)
+    totals = join_null_safe(_row_totals(rows), id_counts, key)
+    return totals.select(*key, "row_count", *_ID_COUNTS, *_MEANS)
+
+
+def _row_totals(rows: DataFrame) -> DataFrame:
+    """Row counts and means at every level. A task holds one entry per group, not per row."""
+    levels = [[*_MONTH, *area, *rooms] for area in _AREAS.values() for rooms in (["room_type"], [])]
     area_level = (
         F.when(F.grouping("city") == 1, "all")
         .when(F.grouping("neighbourhood_cleansed") == 1, "city")
         .otherwise("neighbourhood")
     )
     markers = {"area_level": area_level, "all_room_types": F.grouping("room_type") == 1}
-    measures = {
-        "row_count": F.count("*"),
-        "listing_count": F.count_distinct("listing_id"),
-        "host_count": F.count_distinct("host_id"),
-        "avg_occupancy": F.avg("estimated_occupancy_l365d"),
-        "avg_revenue": F.avg("estimated_revenue_l365d"),
-    }
+    measures = {"row_count": F.count("*")} | {name: F.avg(of) for name, of in _MEANS.items()}
+    return rows.groupingSets(levels, *_MONTH, *_DETAIL).agg(
+        *(value.alias(name) for name, value in (markers | measures).items())
+    )
+
+
+def _id_counts(rows: DataFrame, level: str) -> DataFrame:
+    """Distinct listings and hosts of every group at one area level, with and without room type.
+
+    An id is shuffled once per month and area, with the few room types it has there. That spreads
+    even the whole market over all tasks, and the rows of a huge host are combined map-side. Null
+    ids come along uncounted, so that a group without any id gets its zeros.
+    """
+    area = [*_MONTH, *_AREAS[level]]
+    one_type = "struct(false AS all_room_types, room_type)"
+    all_types = "struct(true AS all_room_types, string(NULL) AS room_type)"
+    counts = (
+        F.count(F.when(F.col("kind") == kind, F.col("id"))).alias(name)
+        for name, kind in _ID_COUNTS.items()
+    )
+    # Spark sorts for this aggregate, and does so fastest when the first key tells most rows apart.
     return (
-        with_period(silver)
-        .groupingSets(levels, *_MONTH, *detail)
-        .agg(*(value.alias(name) for name, value in (markers | measures).items()))
-        .select(*_MONTH, *markers, *detail, *measures)
+        rows.unpivot([*area, "room_type"], list(_ID_COUNTS.values()), "kind", "id")
+        .groupBy("id", "kind", *area)
+        .agg(F.collect_set(F.expr(one_type)).alias("rooms"))
+        .selectExpr("id", "kind", *area, f"inline(array_append(rooms, {all_types}))")
+        .groupBy(*area, "all_room_types", "room_type")
+        .agg(*counts)
+        .withColumn("area_level", F.lit(level))
     )
 
 

@@ -118,7 +118,8 @@ def market_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     ``area_level`` and ``all_room_types`` tell a total from a group whose name really is null.
     Distinct counts are exact at every level.
     """
-    return dashboard.market_rollup(Inputs(spark, data_dir).silver())
+    silver = Inputs(spark, data_dir).silver()
+    return dashboard.market_rollup(checkpointed(silver.select(*dashboard.ROLLUP_INPUTS)))
 
 
 def _view(inputs: Inputs, name: str, output_dir: str | None) -> DataFrame:

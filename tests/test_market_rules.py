@@ -2,6 +2,7 @@
 
 import pytest
 
+from lodgelens.plans.dashboard import market_rollup
 from lodgelens.plans.drift import value_drift
 from lodgelens.plans.facts import BUILDERS
 from lodgelens.plans.listings import clean_listings
@@ -60,6 +61,40 @@ def test_review_totals_that_overflow_do_not_fail_the_job(spark):
     assert mart("vw_price_supply_trends", facts).first().total_reviews is None
 
 
+def test_the_rollup_counts_an_id_once_per_group_and_keeps_groups_without_ids(spark):
+    columns = ("city", "neighbourhood_cleansed", "room_type", "listing_id", "host_id")
+    columns += ("estimated_revenue_l365d",)
+    listings = [
+        ("ashby", "Quay", "Room", 1, 1, 10.0),
+        ("ashby", "Quay", "Room", 1, 1, 10.0),
+        ("ashby", "Quay", None, 2, 1, 40.0),
+        ("ashby", None, "Room", None, None, None),
+        ("birkmoor", "Quay", "Room", 1, 2, 100.0),
+    ]
+    rows = [dict(zip(columns, listing), snapshot_date=MARCH) for listing in listings]
+    totals = market_rollup(spark.createDataFrame(arrow_table(rows, SILVER)))
+    assert_same_rows(
+        totals.drop("year", "month", "avg_occupancy"),
+        [
+            ("neighbourhood", False, "ashby", "Quay", "Room", 2, 1, 1, 10.0),
+            ("neighbourhood", False, "ashby", "Quay", None, 1, 1, 1, 40.0),
+            ("neighbourhood", False, "ashby", None, "Room", 1, 0, 0, None),
+            ("neighbourhood", False, "birkmoor", "Quay", "Room", 1, 1, 1, 100.0),
+            ("neighbourhood", True, "ashby", "Quay", None, 3, 2, 1, 20.0),
+            ("neighbourhood", True, "ashby", None, None, 1, 0, 0, None),
+            ("neighbourhood", True, "birkmoor", "Quay", None, 1, 1, 1, 100.0),
+            ("city", False, "ashby", None, "Room", 3, 1, 1, 10.0),
+            ("city", False, "ashby", None, None, 1, 1, 1, 40.0),
+            ("city", False, "birkmoor", None, "Room", 1, 1, 1, 100.0),
+            ("city", True, "ashby", None, None, 4, 2, 1, 20.0),
+            ("city", True, "birkmoor", None, None, 1, 1, 1, 100.0),
+            ("all", False, None, None, "Room", 4, 1, 2, 40.0),
+            ("all", False, None, None, None, 1, 1, 1, 40.0),
+            ("all", True, None, None, None, 5, 2, 2, 40.0),
+        ],
+    )
+
+
 def test_the_price_index_ignores_a_dear_newcomer(spark):
     rows = [
         record(1, price="$100.00"),

@@ -6,10 +6,12 @@ import pytest
 
 from lodgelens.jobs import publish
 from lodgelens.operators.joins import first_per_group
+from lodgelens.plans.dashboard import market_rollup
 from lodgelens.plans.facts import neighborhood_month
 from lodgelens.plans.marts import MARTS, mart
+from lodgelens.queries.catalog import QUERIES
 from lodgelens.queries.inputs import Inputs
-from lodgelens.schemas import FACTS
+from lodgelens.schemas import FACTS, SILVER
 from lodgelens.storage.folder import Folder
 from lodgelens.storage.parquet import ParquetTable
 from lodgelens.storage.warehouse import Warehouse
@@ -94,5 +96,17 @@ def test_a_query_that_ignores_the_tiers_does_not_pay_for_them(facts, plan_of):
     assert "Exchange" not in plan_of(mart("vw_market_health", facts).select("listing_count"))
 
 
+def test_the_rollup_does_not_copy_ids_for_every_grouping_set(folder, plan_of):
+    plan = plan_of(market_rollup(ParquetTable(folder, SILVER).read()))
+    for copies in re.findall(r"Expand \[(.*)\], \[", plan):
+        assert copies.count("listing_id#") <= 1 and copies.count("host_id#") <= 1
+    assert not re.search("Window|SinglePartition|NestedLoop|Cartesian", plan)
+
+
+def test_the_rollup_does_not_enrich_the_listings_again_for_each_level(inputs, plan_of):
+    plan = plan_of(QUERIES["market_rollup"](inputs.spark, inputs.data_dir))
+    assert len(re.findall("FileScan .*listings_raw", plan)) <= 1
+
+
 def test_listings_are_never_shuffled_by_city_alone(inputs, plan_of):
     assert not re.search(r"hashpartitioning\((city|shape_set)#\d+, \d", plan_of(inputs.silver()))
