@@ -43,7 +43,8 @@ def refresh_silver(lake: Lake, deliveries: DataFrame, geography: Geography) -> D
         .where("held_id IS NULL OR held_id < delivery_id")
         .drop("held_id")
     )
-    lake.silver.replace_partitions(enrich(keep_matching(usable, winners), geography))
+    rows = enrich(keep_matching(usable, winners), geography, by_city=True)
+    lake.silver.replace_partitions(rows, grouped=True)
     return snapshots
 
 

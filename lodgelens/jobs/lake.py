full_refresh_run: write listings without shuffling them again

Symptom: full_refresh_run wrote and read 73 MB of shuffle for 7 MB of input.
Evidence: Whole listing rows were shuffled for the tract join (23 MB), again only to group them for the silver write (20 MB), and their analysis columns once more for the listing fact, although silver is already partitioned by city.
Fix: The tract join gives each city its own run of tasks, sized by its listings and tracts, so a rebuild or a delivery writes silver straight from the join; the listing fact is written straight from silver's files.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1388 -> 1396 s, shuffle 7.97 -> 5.26 GB, spill 0.00 -> 0.00 GB, read 2.33 -> 2.89 GB, longest task 19 -> 14 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 5407 -> 5503 s, shuffle 50.35 -> 33.79 GB, spill 0.00 -> 0.00 GB, read 14.21 -> 15.18 GB, longest task 23 -> 20 s, peak JVM execution memory of a task 638 -> 839 MB; with hot keys, at 1 GB of input CPU 1551 -> 1511 s, shuffle 7.99 -> 5.29 GB, spill 0.00 -> 0.00 GB, read 2.35 -> 2.90 GB, longest task 23 -> 15 s, peak JVM execution memory of a task 268 -> 336 MB.

@@ -66,7 +66,7 @@ class Lake:
 
     def rebuild_silver(self, raw: DataFrame, geography: Geography) -> None:
         """Make these records the whole silver table: any other snapshot goes."""
-        self.silver.replace(enrich(clean_listings(raw), geography))
+        self.silver.replace(enrich(clean_listings(raw), geography, by_city=True), grouped=True)
 
     def build_fact(self, name: str) -> None:
         """Replace a fact wholly from the stored silver table, and log five rows as read back."""
@@ -74,7 +74,9 @@ class Lake:
             self.host_rows.replace(facts.host_rows(self.silver.read()))
             self.fact(name).replace(facts.summarise_hosts(self.host_rows.read()))
         else:
-            self.fact(name).replace(facts.BUILDERS[name](self.silver.read()))
+            # The listing fact keeps silver's rows, whose files hold one city and snapshot each.
+            grouped = name == "fact_listing_summary"
+            self.fact(name).replace(facts.BUILDERS[name](self.silver.read()), grouped)
         preview(name, self.fact(name).read(), 5)
 
     def build_gold(self) -> None:

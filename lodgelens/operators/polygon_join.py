@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from lodgelens.functions import planar, wkt
 from lodgelens.functions.sql import identifier, literal
 from lodgelens.operators.grid import Grid
+from lodgelens.operators.shards import Shards, advised_rows
 from lodgelens.operators.sizing import reads_little, spread
 from lodgelens.storage.scratch import checkpointed
 
@@ -65,15 +66,18 @@ class PolygonIndex:
         grid = Grid(checkpointed(self.grid.tiles))
         return PolygonIndex(self.slabs, grid, checkpointed(grid.cover(self.slabs)))
 
-    def containing(self, points: DataFrame, on: Sequence[str]) -> DataFrame:
+    def containing(self, points: DataFrame, on: Sequence[str], grouped: bool = False) -> DataFrame:
         """Left-join ``longitude``, ``latitude`` to the shapes that strictly contain them.
 
-        Only shapes that agree with the point in the columns ``on`` are considered.
+        Only shapes that agree with the point in the columns ``on`` are considered. With ``grouped``,
+        which is not for streams, points that agree in those columns come out in as few tasks as
+        their number allows, so that a write partitioned by them needs no shuffle of its own.
         """
         inside = f"""latitude >= _min_y AND latitude < _max_y
             AND longitude > _min_x AND longitude < _max_x
             AND {planar.strictly_contains("_edges", "longitude", "latitude")}"""
-        return self._left_join(points, on, inside)
+        index = self.checkpointed() if grouped and not self.cells else self
+        return index._left_join(points, on, inside, grouped=grouped)
 
     def near(self, points: DataFrame, on: Sequence[str], within: float) -> DataFrame:
         """Left-join points to the shapes whose border is at most ``within`` degrees away.
@@ -94,27 +98,35 @@ class PolygonIndex:
         condition: str,
         margin: float = 0.0,
         measures: Sequence[str] = (),
+        grouped: bool = False,
     ) -> DataFrame:
         placed = self.grid.place(points, "longitude", "latitude")
         cells = self.grid.cover(self.slabs, margin) if margin or not self.cells else self.cells
-        if not (points.isStreaming or reads_little(points)):
-            placed, cells = split_hot_cells(placed, cells)
-        twins = {key: f"_shape_{key}" for key in ("_cell", *on)}
+        may_be_hot = not (points.isStreaming or reads_little(points))
+        keys = ["_cell"]
+        if grouped:
+            placed, cells = _deal_into_shards(placed, cells, on, may_be_hot)
+            keys.append("_shard")
+        elif may_be_hot:
+            placed, cells = split_hot_cells(placed, cells, placed.groupBy("_cell").count())
+        twins = {key: f"_shape_{key}" for key in (*keys, *on)}
         cells = cells.withColumnsRenamed(twins | _SLAB)
         same_cell = " AND ".join(f"{key} = {twin}" for key, twin in twins.items())
         joined = placed.join(cells, F.expr(f"{same_cell} AND {condition}"), "left")
-        helpers = ", ".join(["_cell", *twins.values(), *_SLAB.values()])
+        helpers = ", ".join([*keys, *twins.values(), *_SLAB.values()])
         return joined.selectExpr(f"* EXCEPT ({helpers})", *measures)
 
 
-def split_hot_cells(placed: DataFrame, cells: DataFrame) -> tuple[DataFrame, DataFrame]:
+def split_hot_cells(
+    placed: DataFrame, cells: DataFrame, counts: DataFrame
+) -> tuple[DataFrame, DataFrame]:
     """Give a hot ``_cell`` several names: each of its points takes one, and its slabs take all.
 
-    Counting the points costs one more pass over their coordinates, combined map-side. A point meets
-    the same slabs under any name, and takes the same name when a task is repeated.
+    The ``counts`` of points by cell cost one more pass over their coordinates, combined map-side. A
+    point meets the same slabs under any name, and takes the same name when a task is repeated.
     """
-    counts = placed.groupBy("_cell").count().where(F.col("count") > CELL_POINTS)
-    hot = counts.orderBy(F.desc("count"), "_cell").limit(HOT_CELLS)
+    crowded = counts.where(F.col("count") > CELL_POINTS)
+    hot = crowded.orderBy(F.desc("count"), "_cell").limit(HOT_CELLS)
     hot = checkpointed(hot.selectExpr("_cell", f"ceil(count / {CELL_POINTS}) AS _names"))
 
     def renamed(rows: DataFrame, number: Column) -> DataFrame:
@@ -126,6 +138,23 @@ def split_hot_cells(placed: DataFrame, cells: DataFrame) -> tuple[DataFrame, Dat
     return renamed(placed, own), renamed(cells, F.expr("explode_outer(sequence(0L, _names - 1))"))
 
 
+def _deal_into_shards(
+    placed: DataFrame, cells: DataFrame, on: Sequence[str], may_be_hot: bool
+) -> tuple[DataFrame, DataFrame]:
+    """Send the points and the slabs of a cell to one ``_shard`` of their group.
+
+    Slabs count towards the size of a shard, so its share of them stays small enough to be hashed,
+    however many there are. The points then pass through the join unsorted.
+    """
+    counts = checkpointed(placed.groupBy("_cell", *on).count())
+    both_sides = counts.drop("_cell").unionByName(cells.groupBy(*on).count())
+    shards = Shards.fit(both_sides, on, advised_rows(placed))
+    if may_be_hot:
+        by_cell = counts.groupBy("_cell").agg(F.sum("count").alias("count"))
+        placed, cells = split_hot_cells(placed, cells, by_cell)
+    return shards.deal(placed, "_cell"), shards.deal(cells, "_cell").hint("shuffle_hash")
+
+
 def _cut_into_slabs(shapes: DataFrame) -> DataFrame:
     """About sqrt(n) slabs of about sqrt(n) edges balance the cost of cutting and of probing."""
     box = planar.bounds("edges")

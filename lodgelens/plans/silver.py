@@ -59,11 +59,12 @@ class Geography:
         return self.index(rated, "tract_geoid", "median_income")
 
 
-def enrich(clean: DataFrame, geography: Geography) -> DataFrame:
+def enrich(clean: DataFrame, geography: Geography, by_city: bool = False) -> DataFrame:
     """Add ``tract_geoid`` and ``median_income`` to clean listings, which may be a stream.
 
     A listing on a border or outside every tract stays, with nulls. Overlapping shapes and repeated
-    income lines each give a row.
+    income lines each give a row. With ``by_city``, a batch comes out arranged for a table that is
+    partitioned by city first, so that its text is shuffled once for both the join and the write.
     """
-    located = geography.income_index().containing(geography.covered(clean), ["city"])
+    located = geography.income_index().containing(geography.covered(clean), ["city"], by_city)
     return located.selectExpr(*map(identifier, clean.columns), "tract_geoid", "median_income")

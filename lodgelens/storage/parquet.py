@@ -14,7 +14,10 @@ LOOKUP_BYTES = 2**20
 
 @dataclass(frozen=True)
 class ParquetTable:
-    """A folder of Parquet files. Written rows may have more columns than ``schema`` declares."""
+    """A folder of Parquet files. Written rows may have more columns than ``schema`` declares.
+
+    Rows that already come ``grouped`` by partition are written without being shuffled again.
+    """
 
     folder: Folder
     schema: Schema
@@ -40,21 +43,23 @@ class ParquetTable:
         """
         return F.broadcast(self.read()) if self.folder.size() <= LOOKUP_BYTES else self.read()
 
-    def replace(self, rows: DataFrame) -> None:
+    def replace(self, rows: DataFrame, grouped: bool = False) -> None:
         """Replace the whole table, including partitions for which there are no new rows."""
-        self._write(rows, "static")
+        self._write(rows, "static", grouped)
 
-    def replace_partitions(self, rows: DataFrame) -> None:
+    def replace_partitions(self, rows: DataFrame, grouped: bool = False) -> None:
         """Replace or add the partitions that the rows fall in, and leave the others untouched."""
-        self._write(rows, "dynamic")
+        self._write(rows, "dynamic", grouped)
 
-    def arranged(self, rows: DataFrame) -> DataFrame:
+    def arranged(self, rows: DataFrame, grouped: bool = False) -> DataFrame:
         """The rows laid out so that small partitions get few files and a large one many tasks."""
-        return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
+        if grouped or not self.partition_by:
+            return rows
+        return rows.hint("rebalance", *self.partition_by)
 
-    def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
+    def _write(self, rows: DataFrame, overwrite_mode: str, grouped: bool) -> None:
         self.folder.create()
-        writer = self.arranged(rows).write.option("partitionOverwriteMode", overwrite_mode)
+        writer = self.arranged(rows, grouped).write.option("partitionOverwriteMode", overwrite_mode)
         writer.partitionBy(*self.partition_by).parquet(self.folder.path, mode="overwrite")
 
 
