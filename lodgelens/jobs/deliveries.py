@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lodgelens.jobs.lake import Lake
-from lodgelens.operators.joins import join_null_safe
+from lodgelens.operators.joins import join_null_safe, union_by_name
 from lodgelens.operators.sizing import broadcast_if_small, keep_matching
 from lodgelens.plans import facts
 from lodgelens.plans.listings import clean_listings
@@ -81,11 +81,11 @@ def refresh_host_summary(lake: Lake, snapshots: DataFrame) -> DataFrame:
     are then derived from the counts. If none differs, the fact's files stay as they are. Returns
     the fact as read back, with each group's listing total and largest host from before the merge.
     """
-    _adjust_host_rows(lake, snapshots)
     fact = lake.fact("fact_host_summary")
     earlier = fact.read()
     with Scratch(lake.folder.spark) as scratch:
-        fresh = scratch.write(facts.summarise_hosts(lake.host_rows.read()))
+        counts = _adjust_host_rows(lake, snapshots, scratch)
+        fresh = scratch.write(facts.summarise_hosts(counts))
         if not differences(earlier, fresh, NEIGHBOURHOOD_KEY).isEmpty():
             fact.revise(fresh)
             earlier = fact.read_previous()
@@ -95,19 +95,36 @@ def refresh_host_summary(lake: Lake, snapshots: DataFrame) -> DataFrame:
     return join_null_safe(fact.read(), earlier, NEIGHBOURHOOD_KEY, "left")
 
 
-def _adjust_host_rows(lake: Lake, snapshots: DataFrame) -> None:
-    """Replace the counts of these snapshots by those in silver. Only changed rows are written."""
+def _adjust_host_rows(lake: Lake, snapshots: DataFrame, scratch: Scratch) -> DataFrame:
+    """Replace the counts of these snapshots by those in silver, and return all counts.
+
+    A key's old and new counts come out of one aggregate, so only those that differ are merged. The
+    result is not read back from the table, where each use would join the changes to it again.
+    """
     if not lake.host_rows.exists():
         lake.host_rows.replace(facts.host_rows(lake.silver.read()))
-        return
-    dates = snapshots.groupBy("city").agg(F.collect_set("snapshot_date").alias("dates"))
-    stored = lake.host_rows.read().join(broadcast_if_small(dates), "city")
-    undelivered = F.expr("filter(rows, own -> NOT array_contains(dates, own.snapshot_date))")
+        return lake.host_rows.read()
+    dates = broadcast_if_small(
+        snapshots.groupBy("city").agg(F.collect_set("snapshot_date").alias("dates"))
+    )
+    stored = lake.host_rows.read()
+    affected = stored.join(dates, "city", "left_semi").withColumnRenamed("rows", "old")
     delivered = facts.host_rows(keep_matching(lake.silver.read(), snapshots))
-    parts = stored.withColumn("rows", undelivered).drop("dates").unionByName(delivered)
-    together = F.sort_array(F.flatten(F.collect_list("rows"))).alias("rows")
-    adjusted = parts.groupBy(*facts.HOST_ROWS_KEY).agg(together).where("size(rows) > 0")
-    lake.host_rows.merge(stored.drop("dates"), adjusted)
+    undelivered = "filter(old, own -> NOT array_contains(dates, own.snapshot_date))"
+    paired = scratch.write(
+        union_by_name([affected, delivered])
+        .groupBy(*facts.HOST_ROWS_KEY)
+        .agg(*(F.flatten(F.collect_list(name)).alias(name) for name in ("old", "rows")))
+        .join(dates, "city")
+        .selectExpr(*facts.HOST_ROWS_KEY, "old", f"sort_array(concat({undelivered}, rows)) AS new")
+    )
+
+    def side(pairs: DataFrame, name: str) -> DataFrame:
+        return pairs.selectExpr(*facts.HOST_ROWS_KEY, f"{name} AS rows").where("size(rows) > 0")
+
+    changed = paired.where("old != new")
+    lake.host_rows.merge(side(changed, "old"), side(changed, "new"))
+    return stored.join(dates, "city", "left_anti").unionByName(side(paired, "new"))
 
 
 def _months_of(snapshots: DataFrame) -> DataFrame:

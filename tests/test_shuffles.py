@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from lodgelens.jobs import deliveries
 from lodgelens.jobs.lake import Lake
 from lodgelens.operators import shards
+from lodgelens.plans import facts
 from lodgelens.plans.listings import clean_listings
 from lodgelens.plans.silver import Geography, enrich
 from lodgelens.schemas import SILVER
+from lodgelens.storage.keyed_table import KeyedTable
 from lodgelens.storage.parquet import ParquetTable
 from tests.builders import JUNE, input_table, polygon, record, square, two_tracts
 from tests.comparison import assert_same_rows
@@ -100,3 +102,35 @@ def test_cities_keep_to_their_own_tasks_and_a_hot_cell_is_spread(spark, configur
     assert sum(part.placed for part in parts) == 450_000
     assert len(tasks) > 10 and len(parts) <= len(tasks) + 1
     assert max(part.placed for part in parts) < 450_000 / 6
+
+
+def test_the_host_merge_joins_only_counts_that_changed(spark, folder, shuffles_of, monkeypatch):
+    lake, geography = Lake(folder), two_tracts(spark).indexed()
+    blank = record(None, host_id=None, neighbourhood_cleansed=None)
+    gone = record(4, neighbourhood_cleansed="Vanishing")
+    loaded = [record(1), record(2, snapshot_date=JUNE), record(3, city="birkmoor"), gone, blank]
+    lake.rebuild_silver(input_table(spark, "listings_raw", loaded), geography)
+    lake.build_fact("fact_host_summary")
+    edition = [row | {"delivery_id": 1} for row in (record(1), record(5), record(5), blank, blank)]
+    delivered = input_table(spark, "listing_deliveries", edition)
+    snapshots = deliveries.refresh_silver(lake, delivered, geography)
+    merge, summarise, merged, shuffles = KeyedTable.merge, facts.summarise_hosts, [], []
+
+    def recording_merge(table, *sides):
+        merged.append([{row.listing_id for row in side.collect()} for side in sides])
+        merge(table, *sides)
+
+    def recording_summary(counts):
+        shuffles.append(shuffles_of(counts))
+        return summarise(counts)
+
+    monkeypatch.setattr(KeyedTable, "merge", recording_merge)
+    monkeypatch.setattr(facts, "summarise_hosts", recording_summary)
+    counts = facts.host_rows(lake.silver.read()).collect()
+    summary = facts.host_summary(lake.silver.read()).collect()
+    for _ in range(2):
+        deliveries.refresh_host_summary(lake, snapshots)
+        assert_same_rows(lake.host_rows.read(), counts)
+        assert_same_rows(lake.fact("fact_host_summary").read(), summary)
+    assert merged == [[{4, None}, {5, None}], [set(), set()]]
+    assert shuffles[0] == []
