neighborhood_month_refresh: shuffle only the tracts near listings

Symptom: Every load and every delivery shuffled the tracts of all cities; for a delivery they weighed twice as much as its listings.
Evidence: At ten times sf0.1, both tract joins shuffled all 248,766 pieces of tract outline (56 and 48 MB), against 25 MB of delivered listings.
Fix: Before the shuffle, drop the pieces in map tiles where their city has no listing. The occupied tiles come from the counts the join already takes, and are broadcast only after a size check.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 777 -> 792 s, shuffle 6.63 -> 3.95 GB, spill 0.00 -> 0.00 GB, read 1.25 -> 1.48 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 245 -> 243 MB; at 6 GB of input CPU 2704 -> 2962 s, shuffle 41.76 -> 25.48 GB, spill 0.00 -> 0.00 GB, read 7.53 -> 7.89 GB, longest task 17 -> 28 s, peak JVM execution memory of a task 470 -> 772 MB; with hot keys, at 1 GB of input CPU 689 -> 943 s, shuffle 6.62 -> 3.95 GB, spill 0.00 -> 0.00 GB, read 1.24 -> 1.47 GB, longest task 10 -> 19 s, peak JVM execution memory of a task 245 -> 243 MB.

@@ -49,14 +49,17 @@ class Grid:
         return cls(tiles.selectExpr("_tile", "shiftleft(1L, halvings) AS _splits"))
 
     def place(self, points: DataFrame, x: str, y: str) -> DataFrame:
-        """Add ``_cell``: the one cell that each point lies in."""
-        cell = _cell_id(_cell(x), _cell(y))
+        """Add the one ``_cell`` that each point lies in, and its ``_tile``."""
+        cell, tile = _cell_id(_cell(x), _cell(y)), _tile_id(_tile(x), _tile(y))
         return self._with_tile(points, _tile(x), _tile(y)).selectExpr(
-            "* EXCEPT (_tile, _splits)", f"{cell} AS _cell"
+            "* EXCEPT (_tile, _splits)", f"{cell} AS _cell", f"{tile} AS _tile"
         )
 
     def cover(self, boxes: DataFrame, margin: float = 0.0) -> DataFrame:
-        """Repeat each box (``min_x`` .. ``max_y``) for every ``_cell`` within ``margin`` of it."""
+        """Repeat each box (``min_x`` .. ``max_y``) for every ``_cell`` within ``margin`` of it.
+
+        Each cell comes with its ``_tile``.
+        """
         tiles, cells = [], []
         for axis, limit in (("x", 180), ("y", 90)):
             low, high = (
@@ -73,6 +76,7 @@ class Grid:
             .selectExpr(
                 "* EXCEPT (_tile, _splits, _tile_x, _tile_y, _x, _y)",
                 f"{_cell_id('_x', '_y')} AS _cell",
+                f"{_tile_id('_tile_x', '_tile_y')} AS _tile",
             )
         )
 

@@ -12,7 +12,7 @@ from lodgelens.functions import planar, wkt
 from lodgelens.functions.sql import identifier, literal
 from lodgelens.operators.grid import Grid
 from lodgelens.operators.shards import Shards, advised_rows
-from lodgelens.operators.sizing import reads_little, spread
+from lodgelens.operators.sizing import broadcast_if_small, reads_little, spread
 from lodgelens.storage.scratch import checkpointed
 
 # A cell with more points than this is hot. The hottest so many are split; Spark may split the rest.
@@ -110,7 +110,7 @@ class PolygonIndex:
         elif may_be_hot:
             placed, cells = split_hot_cells(placed, cells, placed.groupBy("_cell").count())
         twins = {key: f"_shape_{key}" for key in (*keys, *on)}
-        cells = cells.withColumnsRenamed(twins | _SLAB)
+        placed, cells = placed.drop("_tile"), cells.drop("_tile").withColumnsRenamed(twins | _SLAB)
         same_cell = " AND ".join(f"{key} = {twin}" for key, twin in twins.items())
         joined = placed.join(cells, F.expr(f"{same_cell} AND {condition}"), "left")
         helpers = ", ".join([*keys, *twins.values(), *_SLAB.values()])
@@ -143,12 +143,15 @@ def _deal_into_shards(
 ) -> tuple[DataFrame, DataFrame]:
     """Send the points and the slabs of a cell to one ``_shard`` of their group.
 
-    Slabs count towards the size of a shard, so its share of them stays small enough to be hashed,
-    however many there are. The points then pass through the join unsorted.
+    Slabs stay behind where their group has no point in the tile. The others count towards the size
+    of a shard, so its share of them stays small enough to be hashed, however many there are. The
+    points then pass through the join unsorted.
     """
-    counts = checkpointed(placed.groupBy("_cell", *on).count())
-    both_sides = counts.drop("_cell").unionByName(cells.groupBy(*on).count())
-    shards = Shards.fit(both_sides, on, advised_rows(placed))
+    tile = ["_tile", *on]
+    counts = checkpointed(placed.groupBy("_cell", *tile).count())
+    occupied = broadcast_if_small(cells.groupBy(*tile).count().join(counts, tile, "left_semi"))
+    cells = cells.join(occupied, tile, "left_semi")
+    shards = Shards.fit(counts.drop("_cell").unionByName(occupied), on, advised_rows(placed))
     if may_be_hot:
         by_cell = counts.groupBy("_cell").agg(F.sum("count").alias("count"))
         placed, cells = split_hot_cells(placed, cells, by_cell)

@@ -134,3 +134,22 @@ def test_the_host_merge_joins_only_counts_that_changed(spark, folder, shuffles_o
         assert_same_rows(lake.fact("fact_host_summary").read(), summary)
     assert merged == [[{4, None}, {5, None}], [set(), set()]]
     assert shuffles[0] == []
+
+
+def test_only_tracts_in_tiles_with_listings_of_their_city_are_shuffled(spark, monkeypatch):
+    # The first tract reaches into four tiles, and the second lies far from every listing.
+    geography = with_squares(spark, [square(0.2, 0.2, 0.1), square(5.1, 5.1, 0.1)])
+    places = [(0.25, 0.25), (0.25, 0.25), (0.22, 0.28), (-40, -40), (None, None)]
+    rows = [record(1, longitude=x, latitude=y) for x, y in places]
+    deal, dealt = shards.Shards.deal, []
+
+    def recording(layout, side, key):
+        dealt.append(side)
+        return deal(layout, side, key)
+
+    monkeypatch.setattr(shards.Shards, "deal", recording)
+    clean = clean_listings(input_table(spark, "listings_raw", rows))
+    located = enrich(clean, geography, by_city=True)
+    assert_same_rows(located.select("tract_geoid"), [("01001000100",)] * 3 + [(None,)])
+    _, slabs = dealt
+    assert slabs.select("city", "tract_geoid").distinct().collect() == [("ashby", "01001000100")]
